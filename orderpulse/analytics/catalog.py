@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numbers import total
-from orderpulse.functions.times import HOUR, floor_time
+from orderpulse.functions.times import HOUR, floor_time, from_millis
 from orderpulse.operators.asof import as_of_join
 from orderpulse.operators.latest import latest_by_key
 from orderpulse.operators.ordered import OrderedGroups, following
@@ -23,10 +23,10 @@ def version_history(product_changes: DataFrame) -> DataFrame:
     timed = product_changes.where("ts_ms IS NOT NULL").select("product_id", "ts_ms", "seq", "row_after")
     changes = latest_by_key(timed, ["product_id", "ts_ms"], ["seq"])
     periods = OrderedGroups(timed, ["product_id"], ["ts_ms"], ["seq"]).scan(changes, next_ms=following("ts_ms"))
-    return periods.where("row_after IS NOT NULL").selectExpr(
+    return periods.where("row_after IS NOT NULL").select(
         "product_id",
-        "timestamp_millis(ts_ms) AS valid_from",
-        "timestamp_millis(next_ms) AS valid_to",
+        from_millis("ts_ms").alias("valid_from"),
+        from_millis("next_ms").alias("valid_to"),
         *(f"row_after.{name}" for name in ("name", "category", "price", "image")),
     )
 
@@ -36,12 +36,12 @@ def entries_with_version(orders: DataFrame, product_changes: DataFrame) -> DataF
 
     ``product`` is null for an id that was unknown or deleted then.
     """
-    versions = product_changes.selectExpr(
+    product = "nvl2(row_after, struct(row_after.name, row_after.category, row_after.price), NULL)"
+    versions = product_changes.withColumn("valid_from", from_millis("ts_ms")).selectExpr(
         "product_id",
-        "timestamp_millis(ts_ms) AS valid_from",
+        "valid_from",
         "struct(ts_ms, seq) AS priority",
-        """struct(timestamp_millis(ts_ms) AS version_from,
-            nvl2(row_after, struct(row_after.name, row_after.category, row_after.price), NULL) AS product) AS version""",
+        f"struct(valid_from AS version_from, {product} AS product) AS version",
     )
     entries = order_entries(orders)
     return as_of_join(entries, versions, "product_id", "ts", "version", ["seq", "item_no"]).select(

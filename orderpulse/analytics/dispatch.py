@@ -1,11 +1,14 @@
 """Planning deliveries: travel estimates, planned routes, how good the estimates are, and where to put hubs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.analytics.lifecycle import first_times
 from orderpulse.domain import COURIER_KMH, DELIVERED, IN_TRANSIT, KITCHEN, OUT_FOR_DELIVERY, Position
 from orderpulse.functions.geo import destination, ellipsoid_m, great_circle_m, initial_bearing
+from orderpulse.functions.polygons import Box
 from orderpulse.functions.times import HOUR, floor_time, seconds_between
 from orderpulse.operators.kmeans import cluster_positions
 from orderpulse.operators.percentiles import distribution
@@ -22,9 +25,34 @@ def travel_estimates(
     orders: DataFrame, shop_users: DataFrame, kitchen: Position = KITCHEN, speed_kmh: float = COURIER_KMH
 ) -> DataFrame:
     """Every order with the distance from the kitchen to its user's home and the minutes that takes."""
-    homes = lookup_join(orders.select("seq", "order_id", "user_id"), user_locations(shop_users), ["user_id"], ["seq"], "left")
-    return homes.withColumn("distance_m", F.when(F.expr("abs(lat) <= 90"), ellipsoid_m(kitchen, _HOME))).selectExpr(
-        "seq", "order_id", "user_id", *_HOME, "distance_m", f"distance_m / {speed_kmh * 1000 / 60}D AS minutes_to_deliver"
+    placed = orders.select("seq", "order_id", "user_id")
+    return (
+        lookup_join(placed, user_locations(shop_users), ["user_id"], ["seq"], "left")
+        .select(*placed.columns, *_HOME, ellipsoid_m(kitchen, _HOME).alias("distance_m"))
+        .withColumn("distance_m", F.expr("IF(abs(lat) <= 90, distance_m, NULL)"))
+        .withColumn("minutes_to_deliver", F.col("distance_m") / (speed_kmh * 1000 / 60))
+    )
+
+
+def arrival_estimates(
+    orders: DataFrame, current_positions: DataFrame, now: datetime, speed_kmh: float = COURIER_KMH
+) -> DataFrame:
+    """For every delivery in transit, how far it is from the address of its order and when it should be there.
+
+    Both are null without a known order or address. ``silent_seconds`` is the age of the position behind them.
+    """
+    addresses = orders.selectExpr("order_id", "delivery_lat AS lat", "delivery_lon AS lon")
+    travel_micros = f"ceil(remaining_m / {speed_kmh / 3.6}D) * 1000000"
+    return (
+        current_positions.where(F.col("status") == IN_TRANSIT)
+        .join(addresses, "order_id", "left")
+        .select(
+            "order_id",
+            "ts",
+            seconds_between("ts", now).alias("silent_seconds"),
+            great_circle_m(("delivery_lat", "delivery_lon"), _HOME).alias("remaining_m"),
+        )
+        .withColumn("expected_at", F.expr(f"timestamp_micros(unix_micros(ts) + {travel_micros})"))
     )
 
 
@@ -86,10 +114,8 @@ def estimate_errors_hourly(
     )
 
 
-def place_hubs(orders: DataFrame, centre: Position, reach_degrees: float, count: int) -> DataFrame:
-    """Hubs that keep the squared distances to the delivery addresses around ``centre`` small."""
-    served = orders.selectExpr("delivery_lat AS lat", "delivery_lon AS lon").where(
-        f"abs(lat - {centre.lat}D) <= {reach_degrees}D AND abs(lon - {centre.lon}D) <= {reach_degrees}D"
-    )
+def place_hubs(orders: DataFrame, city: Box, count: int) -> DataFrame:
+    """Hubs that keep the squared distances to the delivery addresses in ``city`` small."""
+    served = orders.selectExpr("delivery_lat AS lat", "delivery_lon AS lon").where(city.holds("lat", "lon"))
     hubs = cluster_positions(served, count, tolerance=1e-4)
     return hubs.selectExpr("cluster_no AS hub_no", "lat", "lon", "point_count AS order_count")

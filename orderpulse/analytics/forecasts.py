@@ -21,8 +21,8 @@ _DAILY_HARMONICS = 3
 _HUBER_SECONDS = 60
 _FITS = 3
 
-# How much of the forecast for an hour of the day is borrowed from each neighbouring hour, to damp noise.
-_NEIGHBOUR_WEIGHT = 0.1
+# The weights of an hour of the day and its two neighbours in the forecast for that hour.
+_SMOOTHING = {-1: 0.1, 0: 0.8, 1: 0.1}
 
 
 def predict_delivery_times(
@@ -43,9 +43,9 @@ def predict_delivery_times(
         "examples",
     )
     training = examples.where(F.expr("label IS NOT NULL") & (F.col("delivered_at") < instant(cutoff)))
-    prediction = _fit_huber(training, list(features))
+    prediction = f"least(greatest({_fit_huber(training, list(features))}, 0D), {longest}D)"
     return examples.where(F.col("ts") >= instant(cutoff)).selectExpr(
-        "order_id", "ts", "label AS actual_seconds", f"least(greatest({prediction}, 0D), {longest}D) AS predicted_seconds"
+        "order_id", "ts", "label AS actual_seconds", f"{prediction} AS predicted_seconds"
     )
 
 
@@ -105,13 +105,14 @@ def forecast_demand(orders: DataFrame, cutoff: datetime) -> DataFrame:
     )
     # Hours without orders count as 0, so the weights are summed over all days since the first order.
     days = "greatest((s.slot - first_hour) DIV 24, 1)"
-    neighbours = "means[int(pmod(slot - 1, 24))] + means[int(pmod(slot + 1, 24))]"
+    mean = f"s.weighted * (1 - {decay}) / (1 - pow({decay}, {days}))"
+    smoothed = " + ".join(f"{weight}D * means[int(pmod(slot + {step}, 24))]" for step, weight in _SMOOTHING.items())
     return (
-        day.selectExpr("slots", f"transform(slots, s -> s.weighted * (1 - {decay}) / (1 - pow({decay}, {days}))) AS means")
+        day.selectExpr("slots", f"transform(slots, s -> {mean}) AS means")
         .selectExpr("inline(slots)", "means")
         .selectExpr(
             f"timestamp_micros({micros(cutoff)} + slot * {hour}) AS hour_start",
             "actual AS actual_orders",
-            f"{1 - 2 * _NEIGHBOUR_WEIGHT}D * means[int(slot)] + {_NEIGHBOUR_WEIGHT}D * ({neighbours}) AS predicted_orders",
+            f"{smoothed} AS predicted_orders",
         )
     )

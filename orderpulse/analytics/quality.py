@@ -1,6 +1,7 @@
 """Checks on the data itself: what is wrong, what gets lost on the way, and where sources disagree."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from orderpulse.domain import DELIVERED, MATCH_GRACE, MATCH_WINDOW
 from orderpulse.functions.geo import great_circle_m
 from orderpulse.functions.items import items_total, to_cents
-from orderpulse.functions.times import HOUR, floor_time, seconds_between
+from orderpulse.functions.times import HOUR, floor_time, from_millis, seconds_between
 from orderpulse.operators.asof import as_of_join
 from orderpulse.operators.columns import labelled_union
 from orderpulse.operators.hopping import HoppingWindows, with_stream_time
@@ -44,6 +45,68 @@ def orders_past_grace(orders: DataFrame, windows: HoppingWindows = HoppingWindow
     )
 
 
+def grace_tradeoff(orders: DataFrame, graces: Sequence[timedelta]) -> DataFrame:
+    """For each candidate grace period, how many orders the live window stores would lose in part and wholly."""
+    candidates = (
+        F.struct(
+            F.lit(grace.total_seconds()).alias("grace_seconds"), HoppingWindows(grace=grace).missed().alias("missed")
+        )
+        for grace in sorted(set(graces))
+    )
+    windows_per_order = HoppingWindows().size // HoppingWindows().advance
+    return (
+        with_stream_time(orders.select("seq", "ts"))
+        .select(F.inline(F.array(*candidates)))
+        .groupBy("grace_seconds")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr(f"count_if(missed > 0 AND missed < {windows_per_order}) AS partly_lost"),
+            F.expr(f"count_if(missed = {windows_per_order}) AS wholly_lost"),
+        )
+    )
+
+
+def conflicting_resends(orders: DataFrame) -> DataFrame:
+    """The typed orders that were sent more than once with different content, and which fields differ."""
+    fields = ("ts", "user_id", "price", "items", "delivery_lat", "delivery_lon")
+    # Inside a struct, null takes part in min and max like any other value.
+    differing = ", ".join(f"IF(min(struct({name})) != max(struct({name})), '{name}', NULL)" for name in fields)
+    return (
+        orders.groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS times_sent"),
+            F.expr("min(seq) AS first_seq"),
+            F.expr("max(seq) AS last_seq"),
+            F.expr("min_by(price, seq) AS first_price"),
+            F.expr("max_by(price, seq) AS last_price"),
+            F.expr(f"concat_ws(',', {differing}) AS differing_fields"),
+        )
+        .where("differing_fields != ''")
+    )
+
+
+def audit_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Check that the ``row_before`` of each change is what the log, starting from ``snapshot``, had left.
+
+    The verdict is ``ok``, ``repeat`` for a change that is already applied, or names what capture must have missed.
+    Tombstones carry no row and are left out.
+    """
+    fields = ", ".join(changes.schema["row_after"].dataType.names)
+    initial = snapshot.selectExpr(key, f"struct({fields}) AS row_after")
+    log = changes.select(key, "seq", "op", "row_before", "row_after").unionByName(initial, allowMissingColumns=True)
+    verdict = """CASE WHEN row_before <=> prior.row_after THEN 'ok'
+                      WHEN row_after <=> prior.row_after THEN 'repeat'
+                      WHEN prior.row_after IS NULL THEN 'missed_insert'
+                      WHEN row_before IS NULL THEN 'missed_delete'
+                      ELSE 'missed_update' END"""
+    return (
+        OrderedGroups(log, [key], ["seq"])
+        .scan(log, prior=previous("struct(seq, row_after)"))
+        .where("op IS NOT NULL")
+        .selectExpr(key, "seq", "op", "prior.seq AS previous_seq", f"{verdict} AS verdict")
+    )
+
+
 def join_losses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """The typed orders and statuses that are in no pair of the order-status join, each with the reason."""
     return _unpaired("orders", orders, statuses).union(_unpaired("statuses", statuses, orders))
@@ -52,7 +115,8 @@ def join_losses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 def _unpaired(source: str, events: DataFrame, others: DataFrame) -> DataFrame:
     partners = others.where(arrived_in_time()).select("order_id", "ts")
     # A late row takes part with a null time, at which it finds no partner.
-    judged = events.select("seq", "order_id", F.expr("ts AS sent_at"), F.when(arrived_in_time(), F.col("ts")).alias("ts"))
+    usable_time = F.when(arrived_in_time(), F.col("ts"))
+    judged = events.select("seq", "order_id", F.expr("ts AS sent_at"), usable_time.alias("ts"))
     hot = HotKeys.find(judged, ["order_id"], ["seq"])
     known = partners.selectExpr("order_id", "true AS has_partner").distinct()
     reason = """CASE WHEN sent_at IS NULL THEN 'bad_time'
@@ -87,11 +151,8 @@ def address_mismatches(
     orders: DataFrame, shop_users: DataFrame, user_changes: DataFrame, max_metres: float = 200
 ) -> DataFrame:
     """The orders delivered more than ``max_metres`` from where their account lived when they were placed."""
-    changes = user_changes.selectExpr(
-        "user_id",
-        "timestamp_millis(ts_ms) AS valid_from",
-        "struct(ts_ms, seq) AS priority",
-        "struct(row_after.lat, row_after.lon) AS account",
+    changes = user_changes.withColumn("valid_from", from_millis("ts_ms")).selectExpr(
+        "user_id", "valid_from", "struct(ts_ms, seq) AS priority", "struct(row_after.lat, row_after.lon) AS account"
     )
     # The table's own row holds from the beginning of time, and its null priority yields to any change.
     initial = shop_users.selectExpr("user_id", "TIMESTAMP '0000-01-01' AS valid_from", "struct(lat, lon) AS account")
@@ -101,16 +162,18 @@ def address_mismatches(
         as_of_join(located, versions, "user_id", "ts", "account", ["order_id"])
         .withColumn("distance_m", great_circle_m(("delivery_lat", "delivery_lon"), ("account.lat", "account.lon")))
         .where(f"abs(account.lat) <= 90 AND distance_m > {float(max_metres)}D")
-        .selectExpr("order_id", "user_id", "ts", "account.lat AS account_lat", "account.lon AS account_lon", "distance_m")
+        .select("order_id", "user_id", "ts", "account.*", "distance_m")
+        .withColumnsRenamed({"lat": "account_lat", "lon": "account_lon"})
     )
 
 
 def stream_health(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Volume, unreadable times, repeats and lateness of typed event streams, per source and hour of arrival."""
     events = labelled_union(sources, "source", ["order_id", "seq", "ts", "arrived_at"])
-    scanned = OrderedGroups(events, ["source", "order_id", "ts"], ["seq"], ["seq"]).scan(events, earlier=previous("seq"))
+    copies = OrderedGroups(events, ["source", "order_id", "ts"], ["seq"], ["seq"])
     return (
-        scanned.withColumn("lag", seconds_between("ts", "arrived_at"))
+        copies.scan(events, earlier=previous("seq"))
+        .withColumn("lag", seconds_between("ts", "arrived_at"))
         .groupBy("source", floor_time("arrived_at", HOUR).alias("hour_start"))
         .agg(
             F.expr("count(*) AS row_count"),

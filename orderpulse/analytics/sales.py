@@ -109,4 +109,5 @@ def distinct_users_rollup(sketches: DataFrame) -> DataFrame:
 
 
 def _merged_sketches() -> list[Column]:
-    return [total("order_count").alias("order_count"), F.expr("hll_sketch_estimate(hll_union_agg(users)) AS approx_users")]
+    users = F.hll_sketch_estimate(F.hll_union_agg("users"))
+    return [total("order_count").alias("order_count"), users.alias("approx_users")]

@@ -83,12 +83,15 @@ def area_visits(positions: DataFrame, areas: DataFrame) -> DataFrame:
     """Every unbroken stay of a track inside an area. ``left_at`` is null where the track ends inside."""
     inside = AreaIndex(areas).join(track_points(positions), "lat", "lon", ["seq"])
     # Each point stands for the time until the next, so consecutive points inside an area are touching intervals.
-    stays = inside.selectExpr(
-        "area_id", "order_id", SLICE, "ts AS started_at", "next_ts AS ended_at", "ts AS last_inside_at", "1L AS ping_count"
-    )
-    measures = {"last_inside_at": "max(last_inside_at)", "ping_count": "sum(ping_count)"}
+    stays = inside.selectExpr("*", "ts AS started_at", "next_ts AS ended_at", "ts AS last_inside_at", "1L AS pings")
+    measures = {"last_inside_at": "max(last_inside_at)", "pings": "sum(pings)"}
     return merge_touching(stays, ["order_id", "area_id"], measures).selectExpr(
-        "area_id", "order_id", "started_at AS entered_at", "last_inside_at", "ended_at AS left_at", "ping_count"
+        "area_id",
+        "order_id",
+        "started_at AS entered_at",
+        "last_inside_at",
+        "ended_at AS left_at",
+        "pings AS ping_count",
     )
 
 

@@ -4,7 +4,9 @@ A polygon is held as an array of edges ``(x1, y1, x2, y2)`` over all its rings,
 Under the even-odd rule nothing else about rings, holes or winding matters.
 """
 
+import json
 import re
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -35,18 +37,28 @@ class Box(NamedTuple):
         return F.col(lat).between(self.south, self.north) & F.col(lon).between(self.west, self.east)
 
 
-def bounding_box(wkt: str) -> Box:
-    """The box around one polygon that a caller gives as text. Raises ``ValueError`` if it is not valid."""
-    if not re.fullmatch(_POLYGON, wkt, re.ASCII):
-        raise ValueError(f"expected POLYGON((lon lat, ...)) with four or more corners per ring, got {wkt!r}")
-    rings = [
-        [tuple(map(float, corner.split())) for corner in body.split(",")]
-        for body in re.findall(_RING_BODY, wkt)
-    ]
-    if any(ring[0] != ring[-1] for ring in rings):
-        raise ValueError(f"every ring must end at the corner where it starts, got {wkt!r}")
-    lons, lats = zip(*(corner for ring in rings for corner in ring))
-    return Box(min(lons), min(lats), max(lons), max(lats))
+class Polygon:
+    """One polygon that a caller gives as text. Raises ``ValueError`` if the text is not valid."""
+
+    def __init__(self, wkt: str):
+        if not re.fullmatch(_POLYGON, wkt, re.ASCII):
+            raise ValueError(f"expected POLYGON((lon lat, ...)) with four or more corners per ring, got {wkt!r}")
+        self._rings = [
+            [tuple(map(float, corner.split())) for corner in body.split(",")] for body in re.findall(_RING_BODY, wkt)
+        ]
+        if any(ring[0] != ring[-1] for ring in self._rings):
+            raise ValueError(f"every ring must end at the corner where it starts, got {wkt!r}")
+
+    def box(self) -> Box:
+        """The smallest box around all rings."""
+        lons, lats = zip(*(corner for ring in self._rings for corner in ring))
+        return Box(min(lons), min(lats), max(lons), max(lats))
+
+    def edges(self) -> Column:
+        """The edges as a literal."""
+        upward = [a + b if a[1] <= b[1] else b + a for ring in self._rings for a, b in pairwise(ring)]
+        text = json.dumps([dict(zip(("x1", "y1", "x2", "y2"), edge)) for edge in upward])
+        return F.from_json(F.lit(text), "array<struct<x1: double, y1: double, x2: double, y2: double>>")
 
 
 def polygon_edges(wkt: str) -> Column:

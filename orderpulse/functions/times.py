@@ -36,7 +36,16 @@ def instant(moment: datetime) -> Column:
 
 def readable_time(column: str) -> Column:
     """Parse ISO 8601 text that has seconds and an offset; anything else gives null."""
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_ISO_INSTANT}' THEN try_cast({column} AS timestamp) END")
+    # Spark resolves a numeric offset anew for every row, but has a short cut for Z.
+    parsed = f"try_cast(replace({column}, '+00:00', 'Z') AS timestamp)"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_ISO_INSTANT}' THEN {parsed} END")
+
+
+def from_millis(column: str) -> Column:
+    """Epoch milliseconds as a time. A number too large for a timestamp gives the nearest one, not an error."""
+    limit = 2**63 // 1000
+    clamped = f"CASE WHEN {column} > {limit} THEN {limit} WHEN {column} < -{limit} THEN -{limit} ELSE {column} END"
+    return F.expr(f"timestamp_millis({clamped})")
 
 
 def floor_time(column: str, unit: timedelta) -> Column:

@@ -36,7 +36,7 @@ def as_of_join(
 
 
 def _is_small(versions: DataFrame, key: str) -> bool:
-    per_key = versions.withColumn("bytes", row_bytes()).groupBy(key).agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    per_key = versions.groupBy(key).agg(F.count("*").alias("n"), F.sum(row_bytes()).alias("bytes"))
     ((longest, size),) = per_key.selectExpr("coalesce(max(n), 0)", "coalesce(sum(bytes), 0)").collect()
     return longest <= _MAX_BROADCAST_VERSIONS_PER_KEY and size <= broadcast_bytes(versions.sparkSession)
 

@@ -29,8 +29,8 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 class Scan:
     """A window function in the pieces that let it run slice by slice.
 
-    ``function`` and ``frame`` are applied twice: to ``value`` over the rows of a slice, and to each slice's
-    ``summary`` over the slices of the group. ``merge`` combines those two results, in that order.
+    ``function`` is applied twice: to ``value`` over the rows of a slice, and to each slice's ``summary`` over
+    the slices of the group. ``merge`` combines those two results, in that order.
     """
 
     value: str
@@ -39,6 +39,11 @@ class Scan:
     summary: str
     merge: str
 
+    @property
+    def frame_across_slices(self) -> str:
+        """A running value already has its own slice up to the row, and lacks only the slices before."""
+        return _BEFORE if self.frame == _UP_TO_HERE else self.frame
+
 
 def previous(value: str) -> Scan:
     """The value, which must not be null, of the row before; null for the first row of a group."""
@@ -111,14 +116,15 @@ class OrderedGroups:
             F.expr(f"{s.summary.format(value=s.value, position=position)} AS {name}") for name, s in scans.items()
         ]
         across = _window(self._keys, [SLICE])
+        carried = (
+            f"{s.function}({name}) OVER ({across} {s.frame_across_slices}) AS _carried_{name}"
+            for name, s in scans.items()
+        )
         return (
             sliced.where(self._hot.is_hot)
             .groupBy(*self._keys, SLICE)
             .agg(*summaries)
-            .selectExpr(
-                *(f"{key} AS _carried_{key}" for key in [*self._keys, SLICE]),
-                *(f"{s.function}({name}) OVER ({across} {s.frame}) AS _carried_{name}" for name, s in scans.items()),
-            )
+            .selectExpr(*(f"{key} AS _carried_{key}" for key in [*self._keys, SLICE]), *carried)
         )
 
     def _slice_of_row(self, like: DataFrame) -> Column:

@@ -44,10 +44,12 @@ class HotKeys:
         spark = rows.sparkSession
         min_rows = hot_key_min_rows(spark)
         rate = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
+        # Without keys the one group is the whole frame, which is never left to a single task.
+        min_probes = min_rows * rate if keys else 0
         most = min(2 * shuffle_partitions(spark), _MAX_PIECES)
         sizes = probe(rows, row_id, rate).selectExpr(f"{_key_hash(keys)} AS key").rollup("key").count()
         # At most `most` keys can each hold more than 1/most of the rows; the roll-up's total is one row more.
-        largest = dict(sizes.where(f"count > {min_rows * rate}").orderBy(F.desc("count")).take(most + 1))
+        largest = dict(sizes.where(f"count > {min_probes}").orderBy(F.desc("count")).take(most + 1))
         share = largest.pop(None, 0) / most
         pieces = {key: math.ceil(count / share) for key, count in largest.items() if count > share}
         return cls(keys, row_id, pieces, max(share / rate, 1))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.polygons import bounding_box, contains, polygon_edges
+from orderpulse.functions.polygons import Polygon, contains, polygon_edges
 from orderpulse.operators.columns import computed_once
 from orderpulse.operators.skew import lookup_join
 
@@ -17,71 +17,68 @@ _CELLS_ACROSS = 16
 
 def inside_polygon(points: DataFrame, wkt: str, lat: str, lon: str) -> DataFrame:
     """The points strictly inside one polygon. Raises ``ValueError`` if the text is no valid polygon."""
-    box = bounding_box(wkt)
-    outline = points.sparkSession.sql("VALUES (:wkt) AS outline(wkt)", {"wkt": wkt})
-    outline = outline.select(polygon_edges("wkt").alias("edges"))
-    ((text,),) = outline.select(F.to_json("edges")).collect()
-    return (
-        points.where(box.holds(lat, lon))
-        .withColumn("_edges", F.from_json(F.lit(text), outline.schema["edges"].dataType))
-        .where(contains("_edges", lat, lon))
-        .drop("_edges")
-    )
+    polygon = Polygon(wkt)
+    nearby = points.where(polygon.box().holds(lat, lon))
+    return nearby.withColumn("_edges", polygon.edges()).where(contains("_edges", lat, lon)).drop("_edges")
 
 
 class AreaIndex:
     """Map areas (``area_id``, ``wkt``, ...) prepared for joining. Areas without a valid outline are skipped.
 
-    Each area is listed under the grid cells that its bounding box touches, together with the few edges that an
-    eastward ray from that cell can meet. Points find their candidates by an equality join on the cell.
+    Each area is listed under the grid cells that it covers, and points find their areas by an equality join on
+    the cell. Only a cell that the outline runs through needs a test, against the few edges that an eastward ray
+    from that cell can meet.
     """
 
     def __init__(self, areas: DataFrame):
-        outlines = computed_once(areas, _edges=polygon_edges("wkt")).where("_edges IS NOT NULL")
-        self.valid_areas = outlines.drop("wkt", "_edges")
-        boxes = self._boxes(outlines)
-        ((self._levels,),) = boxes.selectExpr("sort_array(collect_set(level))").collect()
-        self._cells = self._cover(boxes)
+        outlines = computed_once(areas, _edges=polygon_edges("wkt")).where("_edges IS NOT NULL").drop("wkt")
+        self.valid_areas = outlines.drop("_edges")
+        boxes = _with_box_and_level(outlines)
+        self._levels = [row.level for row in boxes.select("level").distinct().collect()]
+        self._cells = _covered_cells(boxes).select(*self.valid_areas.columns, "_cell", "_edges")
 
     def join(self, points: DataFrame, lat: str, lon: str, row_id: Sequence[str]) -> DataFrame:
         """One row per point and area that strictly contains it, with the area's columns except ``wkt`` added."""
         cells = ", ".join(
             _cell_id(str(level), f"floor({lat} * {4.0**level}D)", f"floor({lon} * {4.0**level}D)")
-            for level in self._levels
+            for level in sorted(self._levels)
         )
         located = points.withColumn("_cell", F.expr(f"explode(cast(array({cells}) AS array<bigint>))"))
         candidates = lookup_join(located, self._cells, ["_cell"], row_id)
-        return candidates.where(contains("_edges", lat, lon)).drop("_cell", "_edges")
-
-    @staticmethod
-    def _boxes(outlines: DataFrame) -> DataFrame:
-        def on_globe(value: str, limit: int):
-            return F.expr(f"least(greatest({value}, -{limit}D), {limit}D)")
-
-        boxes = computed_once(
-            outlines,
-            west=on_globe("array_min(concat(_edges.x1, _edges.x2))", 180),
-            east=on_globe("array_max(concat(_edges.x1, _edges.x2))", 180),
-            south=on_globe("array_min(_edges.y1)", 90),
-            north=on_globe("array_max(_edges.y2)", 90),
-        )
-        level = f"floor(log(4, {_CELLS_ACROSS} / greatest(east - west, north - south, 1e-9)))"
-        return boxes.withColumn("level", F.expr(f"int(least({level}, {_FINEST_LEVEL}))"))
-
-    def _cover(self, boxes: DataFrame) -> DataFrame:
-        in_row = "floor(e.y1 * scale) <= y AND floor(e.y2 * scale) >= y"
-        not_west = "floor(greatest(e.x1, e.x2) * scale) >= x"
-        return (
-            boxes.selectExpr("*", "pow(4, level) AS scale")
-            .selectExpr("*", "explode(sequence(floor(south * scale), floor(north * scale))) AS y")
-            .withColumn("_edges", F.expr(f"filter(_edges, e -> {in_row})"))
-            .selectExpr("*", "explode(sequence(floor(west * scale), floor(east * scale))) AS x")
-            .selectExpr(
-                *self.valid_areas.columns,
-                f"{_cell_id('level', 'y', 'x')} AS _cell",
-                f"filter(_edges, e -> {not_west}) AS _edges",
-            )
-        )
+        # As part of the join condition, the lambda in the test would take the join out of code generation.
+        tested = computed_once(candidates, _inside=F.isnull("_edges") | contains("_edges", lat, lon))
+        return tested.where("_inside").drop("_cell", "_edges", "_inside")
+
+
+def _with_box_and_level(outlines: DataFrame) -> DataFrame:
+    def on_globe(value: str, limit: int) -> Column:
+        return F.expr(f"least(greatest({value}, -{limit}D), {limit}D)")
+
+    boxes = computed_once(
+        outlines,
+        west=on_globe("array_min(concat(_edges.x1, _edges.x2))", 180),
+        east=on_globe("array_max(concat(_edges.x1, _edges.x2))", 180),
+        south=on_globe("array_min(_edges.y1)", 90),
+        north=on_globe("array_max(_edges.y2)", 90),
+    )
+    level = f"floor(log(4, {_CELLS_ACROSS} / greatest(east - west, north - south, 1e-9)))"
+    return boxes.withColumn("level", F.expr(f"int(least({level}, {_FINEST_LEVEL}))"))
+
+
+def _covered_cells(boxes: DataFrame) -> DataFrame:
+    """The cells that lie partly or wholly in each area; ``_edges`` is null for the latter."""
+    in_row = "floor(e.y1 * scale) <= y AND floor(e.y2 * scale) >= y"
+    cells = (
+        boxes.selectExpr("*", "pow(4, level) AS scale")
+        .selectExpr("*", "explode(sequence(floor(south * scale), floor(north * scale))) AS y")
+        .withColumn("_edges", F.expr(f"filter(_edges, e -> {in_row})"))
+        .selectExpr("*", "explode(sequence(floor(west * scale), floor(east * scale))) AS x")
+        .withColumn("_edges", F.expr("filter(_edges, e -> floor(greatest(e.x1, e.x2) * scale) >= x)"))
+        .withColumn("_cell", F.expr(_cell_id("level", "y", "x")))
+    )
+    on_outline = F.expr("exists(_edges, e -> floor(least(e.x1, e.x2) * scale) <= x)")
+    centre_is_inside = contains("_edges", "((y + 0.5D) / scale)", "((x + 0.5D) / scale)")
+    return cells.where(on_outline | centre_is_inside).withColumn("_edges", F.when(on_outline, F.col("_edges")))
 
 
 def _cell_id(level: str, y: str, x: str) -> str:

@@ -1,6 +1,7 @@
 """Jobs that look for faults in the data and for what the streaming jobs lose."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,25 @@ def late_orders_past_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orders_past_grace(LogViews(spark, data_dir).orders)
 
 
+def grace_period_tradeoff(
+    spark: SparkSession, data_dir: str, *, grace_seconds: Sequence[float] = (0, 10, 60, 300, 3600, 14400)
+) -> DataFrame:
+    """How many orders the live window stores would lose with each of several grace periods."""
+    graces = [timedelta(seconds=seconds) for seconds in grace_seconds]
+    return quality.grace_tradeoff(LogViews(spark, data_dir).orders, graces)
+
+
+def order_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were sent again with other content, so that it matters which version is kept."""
+    return quality.conflicting_resends(LogViews(spark, data_dir).order_events)
+
+
+def user_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every account change, whether it follows from the one before or change capture has missed something."""
+    logs = LogViews(spark, data_dir)
+    return quality.audit_changes(logs.table("shop_users"), logs.table("user_changes"), "user_id")
+
+
 def status_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and statuses that never reach the enriched order table, with the reason."""
     logs = LogViews(spark, data_dir)
@@ -52,7 +72,7 @@ def order_address_check(spark: SparkSession, data_dir: str, *, max_metres: float
 
 
 def stream_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, bad times, repeats and lateness of the three event streams per hour, to judge the grace periods."""
+    """Volume, bad times, repeats and lateness of the three event streams per hour."""
     logs = LogViews(spark, data_dir)
     pings = typed_statuses(logs.table("delivery_pings"))
     return quality.stream_health({"orders": logs.order_events, "statuses": logs.status_events, "pings": pings})

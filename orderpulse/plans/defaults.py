@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from orderpulse.domain import Position
+from orderpulse.functions.polygons import Box
 from orderpulse.storage import scratch
 
 NOW = datetime(2025, 3, 15, 14, 30, tzinfo=UTC)
@@ -17,9 +17,8 @@ DELAY_AREA = """POLYGON((
     77.62067778131079 12.966846580403327, 77.61861133323839 12.96537193573893,
     77.61507457042217 12.965872682158846, 77.6110752789269 12.967434625129457))"""
 
-# The square that is served: its centre, and how many degrees it reaches each way.
-CITY_CENTRE = Position(lat=12.978, lon=77.594)
-CITY_REACH_DEGREES = 0.25
+# The square that is served: a quarter of a degree each way from latitude 12.978, longitude 77.594.
+CITY = Box(west=77.344, south=12.728, east=77.844, north=13.228)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -1,13 +1,13 @@
 """Dispatch planning, and reports on couriers and map areas."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.analytics import areas, dispatch, tracks
 from orderpulse.domain import COURIER_KMH, KITCHEN, Position
 from orderpulse.functions.times import MINUTE
-from orderpulse.plans.defaults import CITY_CENTRE, CITY_REACH_DEGREES, output_folder
+from orderpulse.plans.defaults import CITY, NOW, output_folder
 from orderpulse.serving.rows import first_orders
 from orderpulse.serving.tables import LogViews
 from orderpulse.sources.events import with_coordinates
@@ -21,6 +21,14 @@ def delivery_eta(
     return dispatch.travel_estimates(logs.table("order_events"), logs.table("shop_users"), kitchen, speed_kmh)
 
 
+def live_delivery_eta(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, speed_kmh: float = COURIER_KMH
+) -> DataFrame:
+    """For every delivery in transit: the distance left, the expected arrival, and how old its last position is."""
+    logs = LogViews(spark, data_dir)
+    return dispatch.arrival_estimates(_addresses(logs), logs.current_positions, now, speed_kmh)
+
+
 def delivery_route_points(
     spark: SparkSession, data_dir: str, *, kitchen: Position = KITCHEN, speed_kmh: float = COURIER_KMH
 ) -> DataFrame:
@@ -38,7 +46,7 @@ def eta_error_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_hub_placement(spark: SparkSession, data_dir: str, *, hubs: int = 8) -> DataFrame:
     """Places for dispatch hubs close to where the city's orders go, and how many orders each would serve."""
-    return dispatch.place_hubs(_addresses(LogViews(spark, data_dir)), CITY_CENTRE, CITY_REACH_DEGREES, hubs)
+    return dispatch.place_hubs(_addresses(LogViews(spark, data_dir)), CITY, hubs)
 
 
 def deliveries_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderpulse.domain import RETENTION
 from orderpulse.functions.times import utc_date
 from orderpulse.operators.columns import labelled_union
-from orderpulse.plans.defaults import NOW, output_folder
+from orderpulse.plans.defaults import DELAY_AREA, NOW, output_folder
+from orderpulse.serving import dashboard
 from orderpulse.serving.store import ServingStore, plain_item_names
 from orderpulse.serving.tables import LogViews, by_name
 from orderpulse.sources.dataset import Dataset
@@ -24,14 +25,29 @@ from orderpulse.streaming.enrichment import ItemEnricher
 from orderpulse.streaming.ingestion import ItemIngest, OrderIngest, OrderStateUpsert, PositionUpsert
 
 
-def raw_to_serving_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Run everything from raw messages to the four serving tables. Returns the size and time span of each."""
-    source = Dataset(spark, data_dir)
-    messages = source.stream("topic_messages"), source.stream("catalog_messages")
-    stack = ServingStack(spark, output_folder(spark, output_dir), *messages).run()
-    figures = ("count(*) AS row_count", "count(DISTINCT order_id) AS order_count", "min(ts) AS first_ts", "max(ts) AS last_ts")
-    tables = by_name(stack.store.snapshot())
-    return labelled_union({name: rows.selectExpr(*figures) for name, rows in tables.items()}, "table_name")
+def raw_to_serving_tables(
+    spark: SparkSession, data_dir: str, *, every: timedelta | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Run everything from raw messages to the four serving tables. Returns the size and time span of each.
+
+    With ``every``, the job does not end after the backlog but goes on at that pace.
+    """
+    store = _stack(spark, data_dir, output_folder(spark, output_dir)).run(every).store
+    sizes = ("count(*) AS row_count", "count(DISTINCT order_id) AS order_count")
+    summaries = {
+        name: rows.selectExpr(*sizes, "min(ts) AS first_ts", "max(ts) AS last_ts")
+        for name, rows in by_name(store.snapshot()).items()
+    }
+    return labelled_union(summaries, "table_name")
+
+
+def raw_to_dashboard(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, area: str = DELAY_AREA, output_dir: str | None = None
+) -> DataFrame:
+    """Catch up with the raw messages, then refresh the dashboard from the stored serving tables."""
+    root = output_folder(spark, output_dir)
+    tables = _stack(spark, data_dir, root).run().store.snapshot()
+    return dashboard.headline_figures(dashboard.refresh(tables, now, area, f"{root}/dashboard"))
 
 
 def decode_order_messages(
@@ -145,3 +161,8 @@ def retention_sweep(
     before = materialize(rows_per_date("rows_before"), "counts")
     store.sweep(now, retention)
     return before.join(rows_per_date("rows_kept"), ["table_name", "event_date"], "left").fillna(0)
+
+
+def _stack(spark: SparkSession, data_dir: str, root: str) -> ServingStack:
+    source = Dataset(spark, data_dir)
+    return ServingStack(spark, root, source.stream("topic_messages"), source.stream("catalog_messages"))

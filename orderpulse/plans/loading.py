@@ -28,13 +28,14 @@ def load_menu_json(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def publish_product_snapshot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Publish every product as a keyed JSON message. Returns the topic's messages with their fields decoded again."""
+    """Publish every product as a keyed JSON message. Returns the messages with their fields decoded again."""
     product = F.expr("struct(string(product_id) AS id, name, description, category, double(price) AS price, image)")
     topic = FileTopic(spark, output_folder(spark, output_dir))
     messages = to_messages(Dataset(spark, data_dir).table("products"), "product_id", product)
-    topic.publish(messages, f"snapshot-{len(topic.labels())}")
+    label = f"snapshot-{len(topic.labels())}"
+    topic.publish(messages, label)
     fields = "name string, description string, category string, price double, image string"
-    return from_messages(topic.read(), fields).drop("headers")
+    return from_messages(topic.read_delivery(label), fields).drop("headers")
 
 
 def extract_order_lookups(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -116,9 +116,9 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.status_history(LogViews(spark, data_dir).order_history)
 
 
-def user_orders(spark: SparkSession, data_dir: str, *, count: int = 50) -> DataFrame:
-    """The most recently updated orders of every user."""
-    return tracking.user_orders(LogViews(spark, data_dir).current_orders, count)
+def user_orders(spark: SparkSession, data_dir: str, *, count: int = 50, user_id: int | None = None) -> DataFrame:
+    """The most recently updated orders of every user, or of one."""
+    return tracking.user_orders(LogViews(spark, data_dir).current_orders, count, user_id)
 
 
 def recent_users(spark: SparkSession, data_dir: str, *, count: int = 50) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs that enrich, aggregate and watch the event streams."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +25,31 @@ from orderpulse.streaming.release import DueEventRelease
 from orderpulse.streaming.stores import OrderWindows, OverviewFeed, RunningTotal, overview_from_stores
 
 
-def run_stream_processor(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Run the three order stores and both enrichments together. Returns the size and a check sum of each output."""
-    app = StreamProcessor(Dataset(spark, data_dir), output_folder(spark, output_dir)).run()
+def run_stream_processor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_names: Mapping[str, str] | None = None,
+    items_topic: str = "enriched-order-items",
+    orders_topic: str = "enriched-orders",
+    every: timedelta | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the three order stores and both enrichments together. Returns the size and a sum of each output.
+
+    ``input_names`` gives other names for the input tables. With ``every``, the job does not end after the backlog
+    but goes on at that pace.
+    """
+    root = output_folder(spark, output_dir)
+    items, orders = (FileTopic(spark, f"{root}/topics/{name}") for name in (items_topic, orders_topic))
+    app = StreamProcessor(Dataset(spark, data_dir, input_names), root, items, orders).run(every)
     windows = app.windows.store.read()
     outputs = {
         "order_count_store": (windows, "order_count"),
         "revenue_store": (windows, "revenue"),
         "total_orders_store": (app.total.current(), "total_orders"),
-        "enriched_order_items": (from_messages(app.items.output.read(), enrichment.ENRICHED_ITEM), "orderItem.quantity"),
-        "enriched_orders": (from_messages(app.orders.output.read(), enrichment.ENRICHED_ORDER), "price"),
+        "enriched_order_items": (from_messages(items.read(), enrichment.ENRICHED_ITEM), "orderItem.quantity"),
+        "enriched_orders": (from_messages(orders.read(), enrichment.ENRICHED_ORDER), "price"),
     }
     figures = {
         name: rows.agg(F.expr("count(*) AS row_count"), total(f"double({measure})").alias("total"))

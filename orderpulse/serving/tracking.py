@@ -1,8 +1,4 @@
-"""What customers and support see: an order's tracking page, its history, and the orders of a user.
-
-The views are computed for all orders or users at once. To serve one, filter the inputs by its id first; the
-filter then reaches the scans.
-"""
+"""What customers and support see: an order's tracking page, its history, and the orders of a user."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +67,10 @@ def status_history(order_history: DataFrame) -> DataFrame:
     return numbered.select("order_id", "version_no", "status", utc_text("ts").alias("time_text"))
 
 
-def user_orders(current_orders: DataFrame, count: int = 50) -> DataFrame:
-    """The ``count`` most recently updated orders of every user."""
-    owned = current_orders.where("user_id IS NOT NULL").select("user_id", "order_id", "price", "ts")
+def user_orders(current_orders: DataFrame, count: int = 50, user_id: int | None = None) -> DataFrame:
+    """The ``count`` most recently updated orders of every user, or of the one given."""
+    wanted = F.isnotnull("user_id") if user_id is None else F.col("user_id") == user_id
+    owned = current_orders.where(wanted).select("user_id", "order_id", "price", "ts")
     newest = top_per_group(owned, ["user_id"], [F.desc("ts"), F.asc("order_id")], count)
     return newest.select("user_id", "rank_no", "order_id", "price", utc_text("ts").alias("time_text"))
 

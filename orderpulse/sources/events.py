@@ -23,7 +23,8 @@ def typed_orders(order_events: DataFrame) -> DataFrame:
 
 def with_coordinates(order_events: DataFrame) -> DataFrame:
     """Orders with numbers for the delivery coordinates."""
-    return order_events.withColumns({"delivery_lat": latitude("delivery_lat"), "delivery_lon": longitude("delivery_lon")})
+    coordinates = {"delivery_lat": latitude("delivery_lat"), "delivery_lon": longitude("delivery_lon")}
+    return order_events.withColumns(coordinates)
 
 
 def typed_statuses(status_events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ spoils nothing but itself and can be reported by its place.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -83,13 +83,18 @@ def load_menu(lines: DataFrame) -> Loaded:
     """Parse JSON lines into menu entries with their crusts, sizes and prices per size."""
     parsed = computed_once(lines, body=js.parse_object("line_text"))
     body = F.col("body")
-    prices = F.transform_values(js.as_map(js.field(body, "prices")), lambda _, price: plain_decimal(js.as_literal(price)))
+    prices = F.transform_values(js.as_map(js.field(body, "prices")), lambda _, price: _menu_price(price))
+    size_prices = F.sort_array(F.map_entries(prices)).cast("array<struct<size_name: string, price: double>>")
     entries = parsed.where("body IS NOT NULL").select(
         *_PLACE,
         *(js.as_string(js.field(body, name)).alias(name) for name in ("name", "description", "category", "image")),
-        plain_decimal(js.as_literal(js.field(body, "price"))).alias("price"),
+        _menu_price(js.field(body, "price")).alias("price"),
         F.transform(js.as_list(js.field(body, "crusts")), js.as_string).alias("crusts"),
         F.transform(js.as_list(js.field(body, "crustSizes")), js.as_string).alias("crust_sizes"),
-        F.sort_array(F.map_entries(prices)).cast("array<struct<size_name: string, price: double>>").alias("size_prices"),
+        size_prices.alias("size_prices"),
     )
     return Loaded(entries, parsed.where("body IS NULL").selectExpr(*_PLACE, "line_text", "'bad_json' AS reason"))
+
+
+def _menu_price(value: Column) -> Column:
+    return plain_decimal(js.as_literal(value))

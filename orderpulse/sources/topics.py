@@ -67,6 +67,10 @@ class FileTopic:
             return self.spark.createDataFrame([], MESSAGE).limit(0)
         return self.spark.read.schema(MESSAGE).parquet(self._deliveries)
 
+    def read_delivery(self, label: str) -> DataFrame:
+        """The messages that were published under one label."""
+        return self.spark.read.schema(MESSAGE).parquet(folders.escape_glob(f"{self.path}/sent-{label}"))
+
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(MESSAGE).options(**trigger_limits(self.spark)).parquet(self._deliveries)
 

@@ -192,7 +192,10 @@ class Table:
 class LogTable(Table):
     """An append-only table that other jobs follow as a stream, and whose folders are therefore never merged."""
 
-    _max_level = 0
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        part = _Part(batch_id, batch_id)
+        if not folders.exists(self.spark, f"{self.path}/{part.name}"):
+            self._store(self._prepare(rows, batch_id), part)
 
     def stream(self) -> DataFrame:
         """The table as a stream, from its first batch on."""

@@ -89,7 +89,7 @@ class UndeliveredOrders(StreamJob):
         self.reports = Table(spark, f"{root}/reports", order)
 
     def plan(self, orders: DataFrame, statuses: DataFrame) -> DataFrame:
-        placed = orders.where(arrived_in_time()).selectExpr("seq", "order_id", "ts", "user_id", "price", "true AS is_order")
+        placed = orders.where(arrived_in_time()).selectExpr(*self.reports.schema.names, "true AS is_order")
         confirmed = statuses.where(arrived_in_time() & (F.col("status") == DELIVERED))
         return placed.unionByName(confirmed.selectExpr("order_id", "ts", "false AS is_order"), allowMissingColumns=True)
 

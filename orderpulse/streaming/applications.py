@@ -24,31 +24,22 @@ _Stage = Callable[[timedelta | None], Iterator[StreamingQuery]]
 
 
 class StreamProcessor:
-    """Window stores and a running total of the orders, and the two enriched topics.
-
-    The names of the three inputs are those of ``source``. The outputs default to folders under ``root``.
-    """
+    """Window stores and a running total of the orders in ``source``, and the two enriched topics."""
 
     def __init__(
         self,
         source: Dataset,
         root: str,
-        *,
-        items_output: Topic | None = None,
-        orders_output: Topic | None = None,
+        items_output: Topic,
+        orders_output: Topic,
         windows: HoppingWindows = HoppingWindows(),
     ):
         spark = source.spark
         self._source = source
         self.windows = OrderWindows(spark, f"{root}/windows", windows)
         self.total = RunningTotal(spark, f"{root}/total")
-        self.items = ItemEnricher(
-            spark,
-            f"{root}/items",
-            lambda: source.table("product_changes"),
-            items_output or FileTopic(spark, f"{root}/enriched-order-items"),
-        )
-        self.orders = OrderEnricher(spark, f"{root}/orders", orders_output or FileTopic(spark, f"{root}/enriched-orders"))
+        self.items = ItemEnricher(spark, f"{root}/items", lambda: source.table("product_changes"), items_output)
+        self.orders = OrderEnricher(spark, f"{root}/orders", orders_output)
 
     def run(self, every: timedelta | None = None) -> Self:
         """Process the backlog and return, or with ``every`` go on at that pace until a query fails or is stopped."""

@@ -3,6 +3,7 @@
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpulse.sources.messages import QUARANTINE, decode_catalog
 from orderpulse.storage.tables import Table, UpsertTable
@@ -70,5 +71,4 @@ class CatalogDecoder(ProductReplica):
         accepted = batch.where("reason IS NULL")
         super().write(accepted, batch_id)
         self.changes.write(accepted, batch_id)
-        rejected = batch.where("reason IS NOT NULL")
-        self.quarantine.write(rejected.selectExpr("'products' AS topic", "seq", "reason", "msg_key", "msg_value"), batch_id)
+        self.quarantine.write(batch.where("reason IS NOT NULL").withColumn("topic", F.lit("products")), batch_id)

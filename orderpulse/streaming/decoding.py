@@ -1,9 +1,11 @@
-"""From raw event topics to typed logs."""
+"""From raw event topics to typed tables."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderpulse import schemas
 from orderpulse.serving.rows import POSITION_VERSION, position_rows
@@ -13,7 +15,7 @@ from orderpulse.storage.snapshots import side_by_side
 from orderpulse.storage.tables import LogTable, Table
 from orderpulse.streaming.job import StreamJob
 
-_LOG_SCHEMAS = {
+_DECODED = {
     "orders": f"""seq bigint, order_id string, created_at string, ts timestamp, user_id bigint, price double,
         items {schemas.ITEMS}, delivery_lat double, delivery_lon double, arrived_at timestamp""",
     "statuses": "seq bigint, order_id string, ts timestamp, status string, arrived_at timestamp",
@@ -22,52 +24,41 @@ _LOG_SCHEMAS = {
 }
 
 
-class EventDecoder(StreamJob):
-    """Decodes event messages into one typed log per kind, and sets bad ones aside with their raw value.
+class _Decoder(StreamJob):
+    """Decodes event messages, and sets bad ones aside with their raw value.
 
-    A message that the broker delivers again (same topic and ``seq``) is stored once, however much later it comes.
-    ``kinds`` restricts the job to some of ``orders``, ``statuses`` and ``pings``; by default it reads everything
-    and quarantines messages of unknown topics. With ``strict``, malformed JSON stops the job.
+    A message that the broker delivers again (same topic and ``seq``) counts once, however much later it comes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        kinds: Sequence[str] | None = None,
-        topics: EventTopics = EventTopics(),
-        strict: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, root: str, kinds: Sequence[str] | None, topics: EventTopics, strict: bool):
         super().__init__(spark, root)
         self._kinds, self._topics, self._strict = kinds, topics, strict
-        self.logs = {kind: LogTable(spark, f"{root}/{kind}", _LOG_SCHEMAS[kind]) for kind in kinds or _LOG_SCHEMAS}
         self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINE)
         self._seen = Table(spark, f"{root}/seen", "topic string, seq bigint")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         if self._kinds:
             messages = messages.where(F.col("topic").isin([getattr(self._topics, kind) for kind in self._kinds]))
-        fields = {name for log in self.logs.values() for name in log.schema.names}
-        return (
-            decode_events(messages, self._topics, self._strict)
-            .withColumnRenamed("time_text", "created_at")
-            .selectExpr("topic", "reason", "msg_key", "nvl2(reason, msg_value, NULL) AS msg_value", *sorted(fields))
-        )
+        fields = {name for kind in self._kinds or _DECODED for name in StructType.fromDDL(_DECODED[kind]).names}
+        raw_if_bad = (f"nvl2(reason, {name}, NULL) AS {name}" for name in ("msg_key", "msg_value"))
+        decoded = decode_events(messages, self._topics, self._strict).withColumnRenamed("time_text", "created_at")
+        return decoded.selectExpr("topic", "reason", *raw_if_bad, *sorted(fields))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._first_deliveries(batch).persist()
         try:
-            good = fresh.where("reason IS NULL")
-            outputs = [(self.quarantine, fresh.where("reason IS NOT NULL"))]
-            outputs += [
-                (log, good.where(F.col("topic") == getattr(self._topics, kind))) for kind, log in self.logs.items()
-            ]
-            side_by_side(self.spark, lambda output: output[0].write(output[1], batch_id), outputs)
+            outputs = self._outputs(fresh.where("reason IS NULL"))
+            outputs[self.quarantine] = fresh.where("reason IS NOT NULL")
+            side_by_side(self.spark, lambda table: table.write(outputs[table], batch_id), outputs)
             # Written last, so that a replayed batch is not taken for a redelivery of itself.
             self._seen.write(fresh, batch_id)
         finally:
             fresh.unpersist()
 
+    @abstractmethod
+    def _outputs(self, good: DataFrame) -> dict[Table | VersionedTable, DataFrame]:
+        """What to write to which table."""
+
     def _first_deliveries(self, batch: DataFrame) -> DataFrame:
         """``seq`` rises, so Parquet statistics confine the lookup to the last few files of the ledger."""
         distinct = batch.dropDuplicates(["topic", "seq"])
@@ -77,13 +68,34 @@ class EventDecoder(StreamJob):
         return distinct.join(self._seen.read().where(F.col("seq").between(low, high)), ["topic", "seq"], "left_anti")
 
 
-class PingDecoder(EventDecoder):
+class EventDecoder(_Decoder):
+    """Decodes event messages into one typed log per kind, which other jobs can follow as a stream.
+
+    ``kinds`` restricts the job to some of ``orders``, ``statuses`` and ``pings``; by default it reads everything
+    and quarantines messages of unknown topics. With ``strict``, malformed JSON stops the job.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        kinds: Sequence[str] | None = None,
+        topics: EventTopics = EventTopics(),
+        strict: bool = False,
+    ):
+        super().__init__(spark, root, kinds, topics, strict)
+        self.logs = {kind: LogTable(spark, f"{root}/{kind}", _DECODED[kind]) for kind in kinds or _DECODED}
+
+    def _outputs(self, good: DataFrame) -> dict[Table | VersionedTable, DataFrame]:
+        return {log: good.where(F.col("topic") == getattr(self._topics, kind)) for kind, log in self.logs.items()}
+
+
+class PingDecoder(_Decoder):
     """Decodes the courier topic straight into a position history with the current position of every order."""
 
-    def __init__(self, spark: SparkSession, root: str, topic: str = EventTopics().pings):
-        super().__init__(spark, root, ["pings"], EventTopics(pings=topic))
+    def __init__(self, spark: SparkSession, root: str, topic: str = "pings", strict: bool = False):
+        super().__init__(spark, root, ["pings"], EventTopics(pings=topic), strict)
         self.positions = VersionedTable(spark, f"{root}/positions", schemas.DELIVERY_STATUSES, POSITION_VERSION)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        super().write(batch, batch_id)
-        self.positions.write(position_rows(self.logs["pings"].read_batch(batch_id)), batch_id)
+    def _outputs(self, good: DataFrame) -> dict[Table | VersionedTable, DataFrame]:
+        return {self.positions: position_rows(good)}

@@ -16,6 +16,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job emits rows when only the watermark has moved, so state can be evicted with the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

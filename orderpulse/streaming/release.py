@@ -41,7 +41,7 @@ class DueEventRelease(StreamJob):
         self.output = FileTopic(spark, f"{root}/released")
 
     def plan(self, events: DataFrame) -> DataFrame:
-        fields = ", ".join(f"{column} AS {name}" for column, name in _MESSAGE_FIELDS.items() if column in events.columns)
+        fields = ", ".join(f"{name} AS {_MESSAGE_FIELDS[name]}" for name in events.columns if name in _MESSAGE_FIELDS)
         timed = typed_statuses(events).where("ts IS NOT NULL")
         messages = to_messages(
             timed.withColumn("due_at", next_tick("greatest(ts, arrived_at)", self._interval)),
