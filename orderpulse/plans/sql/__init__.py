@@ -17,7 +17,12 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained query for the job of that name."""
-    return f"{_text(_SHARED)}SELECT * FROM {_subquery(name)}"
+    return with_definitions(f"SELECT * FROM {_subquery(name)}")
+
+
+def with_definitions(select: str) -> str:
+    """A SELECT with the shared definitions in front of it."""
+    return _text(_SHARED) + select
 
 
 def _subquery(name: str) -> str:

@@ -103,7 +103,7 @@ current_positions AS (
     SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) = 1
 ),
 tracks AS (
-    SELECT order_id, ts, lat, lon, row_number() OVER track AS place, lead(ts) OVER track AS next_ts,
+    SELECT order_id, seq, ts, lat, lon, row_number() OVER track AS place, lead(ts) OVER track AS next_ts,
         lag(ts) OVER track AS from_ts, lag(lat) OVER track AS from_lat, lag(lon) OVER track AS from_lon
     FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY order_id, ts ORDER BY seq DESC) = 1)
     WINDOW track AS (PARTITION BY order_id ORDER BY ts)

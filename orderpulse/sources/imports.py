@@ -14,6 +14,7 @@ from orderpulse.functions import json_fields as js
 from orderpulse.functions.numbers import plain_decimal
 from orderpulse.operators.columns import computed_once
 from orderpulse.operators.ordered import OrderedGroups, row_number
+from orderpulse.sources.messages import with_json_objects
 from orderpulse.storage.scratch import materialize
 
 # The fields of the two CSV formats, by position.
@@ -22,7 +23,6 @@ USERS_CSV = """first_name string, last_name string, email string, residence stri
     lat decimal(10,8), lon decimal(10,8)"""
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_OPTIONS = {"quote": '"', "escape": '"'}
 _PLACE = ["file_name", "line_no"]
 
 
@@ -55,21 +55,18 @@ def load_csv(lines: DataFrame, schema: str, id_column: str) -> Loaded:
     ``bad_number``). Text is kept exactly, and is never null.
     """
     fields = StructType.fromDDL(schema).fields
-    numbers = {field.name: field.dataType.simpleString() for field in fields if field.dataType != StringType()}
-    # Spark's CSV parser repairs stray quotes and pads short lines, so the shape is checked separately.
-    well_formed = F.col("line_text").rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(fields) - 1}}}\z")
-    as_text = F.from_csv("line_text", ", ".join(f"{field.name} string" for field in fields), _CSV_OPTIONS)
-    values = {
-        field.name: plain_decimal(f"text.{field.name}", numbers[field.name])
-        if field.name in numbers
-        else F.expr(f"coalesce(text.{field.name}, '')")
-        for field in fields
-    }
-    bad_numbers = " ".join(f"WHEN text.{name} != '' AND {name} IS NULL THEN 'bad_number'" for name in numbers)
+    values, faults = {}, [f"WHEN fields IS NULL OR size(fields) != {len(fields)} THEN 'bad_fields'"]
+    for place, field in enumerate(fields):
+        text = _unquoted(f"get(fields, {place})")
+        if field.dataType == StringType():
+            values[field.name] = F.expr(text)
+        else:
+            values[field.name] = plain_decimal(text, field.dataType.simpleString())
+            faults.append(f"WHEN {text} != '' AND {field.name} IS NULL THEN 'bad_number'")
     judged = (
-        computed_once(lines.where("line_no != 1"), text=F.when(well_formed, as_text))
+        computed_once(lines.where("line_no != 1"), fields=_csv_fields("line_text"))
         .withColumns(values)
-        .withColumn("reason", F.expr(f"CASE WHEN text IS NULL THEN 'bad_fields' {bad_numbers} END"))
+        .withColumn("reason", F.expr(f"CASE {' '.join(faults)} END"))
     )
     accepted = judged.where("reason IS NULL").select(*_PLACE, *values)
     numbered = OrderedGroups(lines, [], _PLACE).scan(accepted, **{id_column: row_number()})
@@ -81,7 +78,7 @@ def load_csv(lines: DataFrame, schema: str, id_column: str) -> Loaded:
 
 def load_menu(lines: DataFrame) -> Loaded:
     """Parse JSON lines into menu entries with their crusts, sizes and prices per size."""
-    parsed = computed_once(lines, body=js.parse_object("line_text"))
+    parsed = with_json_objects(lines, body="line_text")
     body = F.col("body")
     prices = F.transform_values(js.as_map(js.field(body, "prices")), lambda _, price: _menu_price(price))
     size_prices = F.sort_array(F.map_entries(prices)).cast("array<struct<size_name: string, price: double>>")
@@ -96,5 +93,19 @@ def load_menu(lines: DataFrame) -> Loaded:
     return Loaded(entries, parsed.where("body IS NULL").selectExpr(*_PLACE, "line_text", "'bad_json' AS reason"))
 
 
+def _csv_fields(line: str) -> Column:
+    """The fields of a line with their quotes; null if the quoting is broken.
+
+    Spark's own CSV parser cannot tell: it repairs stray quotes, pads short lines and drops some characters.
+    """
+    terminated = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
+    return F.when(terminated.rlike(rf"^(?:{_CSV_FIELD},)++\z"), fields)
+
+
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
 def _menu_price(value: Column) -> Column:
     return plain_decimal(js.as_literal(value))

@@ -14,6 +14,7 @@ from orderpulse.functions import json_fields as js
 from orderpulse.functions.numbers import latitude, longitude
 from orderpulse.functions.times import readable_time
 from orderpulse.operators.columns import computed_once
+from orderpulse.settings import preferred_settings
 
 QUARANTINE = "topic string, seq bigint, reason string, msg_key string, msg_value string"
 
@@ -26,6 +27,12 @@ class EventTopics(NamedTuple):
     pings: str = "pings"
 
 
+def with_json_objects(rows: DataFrame, **text_columns: str) -> DataFrame:
+    """Parse text columns into variants named by the keywords; null where the text is not exactly one object."""
+    with preferred_settings(rows.sparkSession):
+        return computed_once(rows, **{name: js.parse_object(text) for name, text in text_columns.items()})
+
+
 def decode_events(messages: DataFrame, topics: EventTopics = EventTopics(), strict: bool = False) -> DataFrame:
     """Decode order, status and ping messages into one frame with the fields of all three.
 
@@ -34,7 +41,7 @@ def decode_events(messages: DataFrame, topics: EventTopics = EventTopics(), stri
     """
     topic, body = F.col("topic"), F.col("body")
     time_field = F.when(topic == topics.orders, js.field(body, "createdAt")).otherwise(js.field(body, "updatedAt"))
-    parsed = computed_once(messages, body=js.parse_object("msg_value"))
+    parsed = with_json_objects(messages, body="msg_value")
     identified = computed_once(
         parsed,
         order_id=js.as_string(js.field(body, "id")),
@@ -71,7 +78,7 @@ def decode_catalog(messages: DataFrame) -> DataFrame:
 
     The reasons are ``no_id``, for a key without one, and ``bad_json``.
     """
-    parsed = computed_once(messages, key=js.parse_object("msg_key"), body=js.parse_object("msg_value"))
+    parsed = with_json_objects(messages, key="msg_key", body="msg_value")
     opened = computed_once(
         parsed,
         product_id=js.as_literal(js.field(_content("key"), "id")),

@@ -197,9 +197,13 @@ class LogTable(Table):
         if not folders.exists(self.spark, f"{self.path}/{part.name}"):
             self._store(self._prepare(rows, batch_id), part)
 
-    def stream(self) -> DataFrame:
-        """The table as a stream, from its first batch on."""
-        reader = self.spark.readStream.schema(self.schema).options(**trigger_limits(self.spark))
+    def stream(self, *, in_order: bool = False) -> DataFrame:
+        """The table as a stream, from its first batch on.
+
+        The files of one batch are in no order, so a reader that needs the log ``in_order`` takes batches whole
+        and is exempt from the limits per trigger.
+        """
+        reader = self.spark.readStream.schema(self.schema).options(**{} if in_order else trigger_limits(self.spark))
         return reader.parquet(f"{folders.escape_glob(self.path)}/{_PREFIX}*", recursiveFileLookup=True)
 
 

@@ -23,6 +23,7 @@ class StuckAlerts(StreamJob):
     """
 
     output_mode = "update"
+    has_state = True
     reads_batch_repeatedly = True
 
     def __init__(

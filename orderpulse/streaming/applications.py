@@ -100,7 +100,7 @@ class ServingStack:
     def _start_ingestion(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         orders, statuses, pings = (self.events.logs[kind] for kind in EventTopics._fields)
         states = OrderStateUpsert(self.store).balance(orders.read(), statuses.read())
-        yield states.start(orders.stream(), statuses.stream(), every=every)
+        yield states.start(orders.stream(in_order=True), statuses.stream(in_order=True), every=every)
         yield self._items.start(orders.stream(), every=every)
         yield OrderIngest(self.store).start(orders.stream(), every=every)
         yield PositionUpsert(self.store).start(pings.stream(), every=every)

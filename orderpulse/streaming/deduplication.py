@@ -16,6 +16,7 @@ class OrderDeduplicator(StreamJob):
     """
 
     output_mode = "update"
+    has_state = True
     reads_batch_repeatedly = True
 
     def __init__(self, spark: SparkSession, root: str):

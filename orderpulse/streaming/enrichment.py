@@ -72,6 +72,7 @@ class OrderStatusJoin(StreamJob):
     the future evicts nothing early. ``disorder`` is how far ``arrived_at`` may run backwards along a log.
     """
 
+    has_state = True
     settings = {
         # Lets each input carry two watermarks, of which Spark follows the lowest.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.settings import preferred_settings
+from orderpulse.storage import folders
 
 _STREAM_SETTINGS = {
     # State that grows with the number of orders belongs on disk, not on the executors' heaps.
@@ -19,6 +20,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job emits rows when only the watermark has moved, so state can be evicted with the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A small batch that is cached after a shuffle should not be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -29,12 +32,14 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    has_state = False
     reads_batch_repeatedly = False
     settings: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._may_replay_state = False
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: from its inputs to the frame whose batches :meth:`write` receives."""
@@ -46,11 +51,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start the query. It runs a batch ``every`` so often, or by default stops once the backlog is done."""
+        checkpoint = f"{self.root}/checkpoint"
+        self._may_replay_state = self.has_state and folders.exists(self.spark, checkpoint)
         writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self._write_cached if self.reads_batch_repeatedly else self.write)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(self._process)
         )
         if every is None:
             writer = writer.trigger(availableNow=True)
@@ -64,9 +71,14 @@ class StreamJob(ABC):
         await_all([self.start(*streams)])
         return self
 
-    def _write_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.reads_batch_repeatedly or self._may_replay_state:
+            batch.persist()
         try:
+            if self._may_replay_state:
+                # The sinks skip a batch that they already have, but Spark saves state only if the batch is computed.
+                batch.count()
+                self._may_replay_state = False
             self.write(batch, batch_id)
         finally:
             batch.unpersist()

@@ -25,6 +25,7 @@ class OrderRollups(StreamJob):
     """Order totals per minute and per hour, from typed orders. The state is one small row per bucket."""
 
     output_mode = "update"
+    has_state = True
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -64,6 +65,7 @@ class ProductReach(StreamJob):
     """Lines, quantity and estimated distinct orders and users per product, in two fixed-size sketches each."""
 
     output_mode = "update"
+    has_state = True
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

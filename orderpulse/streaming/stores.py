@@ -18,6 +18,7 @@ class RunningTotal(StreamJob):
     """The number and the summed price of all orders ever received."""
 
     output_mode = "complete"
+    has_state = True
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

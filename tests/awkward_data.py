@@ -113,7 +113,9 @@ def write_tables(folder: Path, rows: dict[str, list[dict]], file_name: str = "pa
         location = folder / f"{table}.parquet"
         location.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(rows.get(table, []), to_arrow_schema(StructType.fromDDL(ddl)))
-        pq.write_table(content, location / f"{file_name}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(content, location / "_incoming")
+        (location / "_incoming").rename(location / f"{file_name}.parquet")
     return str(folder)
 
 

@@ -28,6 +28,12 @@ def stated_result(job: str, data_dir: str) -> pa.Table:
         return connection.sql(sql.statement(job)).to_arrow_table()
 
 
+def shared_query(query: str, data_dir: str) -> pa.Table:
+    """The result of a query that builds on the definitions which the statements share."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql.with_definitions(query)).to_arrow_table()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, *, ordered: bool = False) -> None:
     """Same column names and same rows; floats may differ by what the sequence of additions explains."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
