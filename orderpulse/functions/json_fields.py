@@ -1,72 +1,61 @@
-"""Typed access to untrusted JSON.
+"""Typed access to untrusted JSON that has been parsed into a variant.
 
-``from_json`` coerces: it reads a number into a string field and a one-element list into a struct. Messages
-from outside have to be judged by what was really sent, so they are parsed once into a variant, and each
-accessor gives null unless the field has the JSON type that it asks for.
+``from_json`` coerces: it reads a number into a string field and a one-element list into a struct. Messages from
+outside have to be judged by what was really sent, so each accessor here gives null unless it finds the JSON type
+that it asks for. An accessor reads the field ``name`` of an object (case-sensitive), or without a name the value
+itself.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(column: str) -> Column:
-    """The text as a variant if it is exactly one JSON object, otherwise null."""
-    # Spark's parser ignores whatever follows the first value. In a list that ends with a checksum of the
-    # text, trailing content either breaks the list or moves the checksum away from second place.
-    wrapped = f"try_parse_json(concat('[', {column}, ',', xxhash64({column}), ']'))"
-    return F.expr(
-        rf"""CASE WHEN try_variant_get({wrapped}, '$[1]', 'bigint') = xxhash64({column})
-                   AND {column} RLIKE r'^\s*\{{'
-             THEN variant_get({wrapped}, '$[0]') END"""
-    )
+def field(value: Column, name: str | None, as_type: str = "variant") -> Column:
+    """The field as a variant, or converted to ``as_type`` where Spark can."""
+    return F.try_variant_get(value, f"$.{name}" if name else "$", as_type)
 
 
-def field(value: Column, name: str) -> Column:
-    """A field of an object, as a variant. Names are case-sensitive."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def as_string(value: Column) -> Column:
+def string(value: Column, name: str | None = None) -> Column:
     """A JSON string, unchanged."""
-    return _if_type(value, "^STRING", "string")
+    return _if_type(value, name, ["STRING"], "string")
 
 
-def as_number(value: Column) -> Column:
+def number(value: Column, name: str | None = None) -> Column:
     """A JSON number as a double."""
-    return _if_type(value, "^(?:BIGINT|DECIMAL|DOUBLE)", "double")
+    return _if_type(value, name, ["BIGINT", "DECIMAL", "DOUBLE"], "double")
 
 
-def as_integer(value: Column, as_type: str = "bigint") -> Column:
+def integer(value: Column, name: str | None = None, as_type: str = "bigint") -> Column:
     """A JSON number without fraction or exponent that fits into ``as_type``."""
-    return _if_type(value, "^BIGINT", as_type)
+    return _if_type(value, name, ["BIGINT"], as_type)
 
 
-def as_identifier(value: Column) -> Column:
+def identifier(value: Column, name: str | None = None) -> Column:
     """A 64-bit integer, sent either as a number or as a string of its digits."""
-    digits = F.regexp_substr(as_string(value), F.lit(r"^-?\d+\z"))
-    return F.coalesce(as_integer(value), digits.try_cast("bigint"))
+    digits = F.regexp_substr(string(value, name), F.lit(r"^-?\d+\z"))
+    return F.coalesce(integer(value, name), digits.try_cast("bigint"))
 
 
-def as_literal(value: Column) -> Column:
+def literal(value: Column, name: str | None = None) -> Column:
     """The text of a JSON string or of a number written without exponent."""
-    return _if_type(value, "^(?:STRING|BIGINT|DECIMAL)", "string")
+    return _if_type(value, name, ["STRING", "BIGINT", "DECIMAL"], "string")
 
 
-def as_list(value: Column) -> Column:
+def elements(value: Column, name: str | None = None) -> Column:
     """A JSON list as an array of variants."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return field(value, name, "array<variant>")
 
 
-def as_map(value: Column) -> Column:
+def members(value: Column, name: str | None = None) -> Column:
     """A JSON object as a map from field name to variant."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return field(value, name, "map<string, variant>")
 
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object."""
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
+    return F.isnotnull(field(value, None, "struct<>"))
 
 
-def _if_type(value: Column, type_pattern: str, as_type: str) -> Column:
-    has_type = F.rlike(F.schema_of_variant(value), F.lit(type_pattern))
-    return F.when(has_type, F.try_variant_get(value, "$", as_type))
+def _if_type(value: Column, name: str | None, variant_types: list[str], as_type: str) -> Column:
+    found = F.substring_index(F.schema_of_variant(field(value, name)), "(", 1)
+    return F.when(found.isin(variant_types), field(value, name, as_type))

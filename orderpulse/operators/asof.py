@@ -10,7 +10,7 @@ from orderpulse.operators.skew import row_bytes
 from orderpulse.settings import broadcast_bytes
 
 # In the broadcast plan a fact is compared with every version of its key.
-_MAX_BROADCAST_VERSIONS_PER_KEY = 512
+_MAX_BROADCAST_VERSIONS_PER_KEY = 1024
 
 
 def as_of_join(
@@ -36,9 +36,11 @@ def as_of_join(
 
 
 def _is_small(versions: DataFrame, key: str) -> bool:
-    per_key = versions.groupBy(key).agg(F.count("*").alias("n"), F.sum(row_bytes()).alias("bytes"))
-    ((longest, size),) = per_key.selectExpr("coalesce(max(n), 0)", "coalesce(sum(bytes), 0)").collect()
-    return longest <= _MAX_BROADCAST_VERSIONS_PER_KEY and size <= broadcast_bytes(versions.sparkSession)
+    ((count, size),) = versions.agg(F.count("*"), F.sum(row_bytes())).collect()
+    if (size or 0) > broadcast_bytes(versions.sparkSession):
+        return False
+    limit = _MAX_BROADCAST_VERSIONS_PER_KEY
+    return count <= limit or versions.groupBy(key).count().where(f"count > {limit}").isEmpty()
 
 
 def _join_periods(facts: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

@@ -45,21 +45,18 @@ def _count_itemsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         later_in_basket = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes)) - 1
         places_by_item = np.split(np.argsort(codes), np.cumsum(np.bincount(codes)))[:-1]
 
-        first, second, together = [[-1]], [[-1]], [[len(batch)]]
+        # One code more than there are items stands for null.
+        no_item = len(entries.dictionary)
+        names = pa.concat_arrays([entries.dictionary, pa.nulls(1, entries.dictionary.type)])
+        yield _itemsets(names, no_item, np.array([no_item]), np.array([len(batch)]))
         for item, places in enumerate(places_by_item):
             partners, shared = np.unique(codes[_ranges(places + 1, later_in_basket[places])], return_counts=True)
-            first.append(np.full(len(partners) + 1, item))
-            second.append(np.append(partners, -1))
-            together.append(np.append(shared, len(places)))
-
-        item_a, item_b = (np.concatenate(side) for side in (first, second))
-        yield pa.record_batch(
-            {
-                "item_a": entries.dictionary.take(pa.array(item_a, mask=item_a < 0)),
-                "item_b": entries.dictionary.take(pa.array(item_b, mask=item_b < 0)),
-                "together": np.concatenate(together).astype(np.int64),
-            }
-        )
+            yield _itemsets(names, item, np.append(partners, no_item), np.append(shared, len(places)))
+
+
+def _itemsets(names: pa.Array, item: int, partners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    first = names.take(np.full(len(partners), item))
+    return pa.record_batch({"item_a": first, "item_b": names.take(partners), "together": counts})
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

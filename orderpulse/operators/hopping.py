@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.times import instant, micros
+from orderpulse.functions.times import instant, micros, shift_time
 from orderpulse.operators.ordered import SLICE, OrderedGroups, running_max
 
 
@@ -52,13 +52,9 @@ class HoppingWindows:
         starts = f"IF(first_start <= last_start, sequence(first_start, last_start, {micros(self.advance)}L), NULL)"
         return (
             panes.withColumn("start", F.expr(f"explode({starts})"))
-            .groupBy("start")
+            .groupBy(F.expr("timestamp_micros(start) AS window_start"))
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
-            .selectExpr(
-                "timestamp_micros(start) AS window_start",
-                f"timestamp_micros(start + {micros(self.size)}) AS window_end",
-                *sums,
-            )
+            .select("window_start", shift_time("window_start", self.size).alias("window_end"), *sums)
         )
 
     def missed(self) -> Column:

@@ -134,6 +134,7 @@ class OrderedGroups:
         stride = min(_PROBES_PER_SLICE, int(hot.rows_per_piece))
         most_cuts = 2 * sum(hot.pieces.values())
         probes = probe(like.where(hot.is_hot), hot.row_id, stride / hot.rows_per_piece)
+        # The limit is twice the expected number of probes. It guards the task below should the estimate be far off.
         cuts = (
             probes.selectExpr(f"{place} AS place")
             .limit(most_cuts * stride)

@@ -26,13 +26,19 @@ from orderpulse.streaming.ingestion import ItemIngest, OrderIngest, OrderStateUp
 
 
 def raw_to_serving_tables(
-    spark: SparkSession, data_dir: str, *, every: timedelta | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: timedelta | None = None,
+    retention: timedelta | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run everything from raw messages to the four serving tables. Returns the size and time span of each.
 
-    With ``every``, the job does not end after the backlog but goes on at that pace.
+    With ``every``, the job does not end after the backlog but goes on at that pace, and then also enforces
+    the ``retention``, if one is given.
     """
-    store = _stack(spark, data_dir, output_folder(spark, output_dir)).run(every).store
+    store = _stack(spark, data_dir, output_folder(spark, output_dir)).run(every, retention).store
     sizes = ("count(*) AS row_count", "count(DISTINCT order_id) AS order_count")
     summaries = {
         name: rows.selectExpr(*sizes, "min(ts) AS first_ts", "max(ts) AS last_ts")

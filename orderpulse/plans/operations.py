@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpulse.domain import BEING_COOKED, STUCK_AFTER
 from orderpulse.functions.times import DAY, HOUR, MINUTE
 from orderpulse.plans.defaults import DELAY_AREA, NOW, output_folder
-from orderpulse.serving import analyst_sql, dashboard, panels, tracking
+from orderpulse.serving import analyst_sql, dashboard, panels, rows, tracking
 from orderpulse.serving.tables import LogViews
+from orderpulse.storage.scratch import materialize
 
 ROWS_SINCE_QUERY = """
     SELECT table_name, label, count(*) AS row_count, max(ts) AS last_ts
@@ -106,9 +108,16 @@ def delayed_in_area(spark: SparkSession, data_dir: str, *, area: str = DELAY_ARE
 def order_detail(spark: SparkSession, data_dir: str, *, order_id: str | None = None) -> DataFrame:
     """The tracking page of every order, or of one: address, products, status history and courier position."""
     logs = LogViews(spark, data_dir)
-    if order_id is not None:
-        return tracking.track_order(logs, order_id)
-    return tracking.order_details(logs.orders, logs.order_items, logs.order_history, logs.current_positions)
+    wanted = F.lit(True) if order_id is None else F.col("order_id") == order_id
+    # A page shows an order as it was first sent, so its resends are left out before they multiply lines and pairs.
+    shown = ("ts", "user_id", "price", "items", "delivery_lat", "delivery_lon", "arrived_at")
+    orders = materialize(rows.first_orders(logs.order_events.where(wanted & F.isnotnull("ts")), *shown), "orders")
+    return tracking.order_details(
+        orders,
+        rows.item_rows(rows.order_lines(orders, logs.table("product_changes"))),
+        rows.status_pairs(orders, logs.status_events.where(wanted)),
+        logs.current_positions.where(wanted),
+    )
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

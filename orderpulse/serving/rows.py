@@ -11,6 +11,7 @@ from orderpulse.operators.asof import as_of_join
 from orderpulse.operators.intervals import with_partner
 from orderpulse.operators.latest import first_by_key, latest_by_key
 from orderpulse.operators.skew import HotKeys, salted_join
+from orderpulse.parallel import side_by_side
 
 # Which of an order's rows is the current one in the two upsert tables: the greatest in these columns.
 ORDER_VERSION = ("ts", "status_seq", "order_seq")
@@ -104,6 +105,16 @@ def status_side(statuses: DataFrame) -> DataFrame:
     return statuses.selectExpr("seq AS status_seq", "order_id", "status", "ts")
 
 
+def hot_order_ids(orders: DataFrame, statuses: DataFrame) -> list[HotKeys]:
+    """The order ids that hold too many rows for one task, for the order side and the status side of a join."""
+    sides = {"order_seq": orders, "status_seq": statuses}
+
+    def find(row_id: str) -> HotKeys:
+        return HotKeys.find(sides[row_id].withColumnRenamed("seq", row_id), ["order_id"], [row_id])
+
+    return side_by_side(orders.sparkSession, find, sides)
+
+
 def status_pairs(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """The history of the enriched orders: each order row with each of its statuses in the matching window."""
     orders, statuses, hot_orders, hot_statuses = _matchable(orders, statuses)
@@ -138,7 +149,5 @@ def position_rows(pings: DataFrame) -> DataFrame:
 
 
 def _matchable(orders: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys, HotKeys]:
-    orders = order_side(orders.where(arrived_in_time()))
-    statuses = status_side(statuses.where(arrived_in_time()))
-    hot_orders = HotKeys.find(orders, ["order_id"], ["order_seq"])
-    return orders, statuses, hot_orders, HotKeys.find(statuses, ["order_id"], ["status_seq"])
+    orders, statuses = orders.where(arrived_in_time()), statuses.where(arrived_in_time())
+    return order_side(orders), status_side(statuses), *hot_order_ids(orders, statuses)

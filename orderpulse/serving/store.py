@@ -1,14 +1,15 @@
 """The serving tables in storage."""
 
+import threading
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse import schemas
 from orderpulse.domain import RETENTION
+from orderpulse.parallel import side_by_side
 from orderpulse.serving.rows import ORDER_VERSION, POSITION_VERSION
 from orderpulse.serving.tables import ServingTables
-from orderpulse.storage.snapshots import side_by_side
 from orderpulse.storage.tables import Table, UpsertTable
 
 # The item table is stored under the dotted names of its messages, and read under plain ones.
@@ -32,11 +33,28 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, order: tuple[str, ...]):
         self.history = Table(spark, f"{path}/history", schema, time_column="ts")
         self.current = UpsertTable(spark, f"{path}/current", schema, keys=["order_id"], order=order, time_column="ts")
+        self._changing = threading.Lock()
+
+    def create(self) -> None:
+        """Create both if they are missing."""
+        self.history.create()
+        self.current.create()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch to both. The upsert reads the written history, so ``rows`` is computed only once."""
-        self.history.write(rows, batch_id)
-        self.current.write(self.history.read_batch(batch_id), batch_id)
+        with self._changing:
+            self.history.write(rows, batch_id)
+            self.current.write(self.history.read_batch(batch_id), batch_id)
+
+    def expire(self, cutoff: datetime) -> None:
+        """Drop the rows of both whose time is before ``cutoff``."""
+        with self._changing:
+            self.history.expire(cutoff)
+            self.current.expire(cutoff)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of both that have been replaced and are no longer read."""
+        return self.history.obsolete_folders() + self.current.obsolete_folders()
 
 
 class ServingStore:
@@ -71,17 +89,17 @@ class ServingStore:
         side_by_side(self.spark, lambda load: load[0].write(load[1], -1), loads)
 
     def sweep(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
-        """Remove the rows that are more than ``retention`` older than ``now``; call it while no job is writing.
+        """Remove the rows that are more than ``retention`` older than ``now``.
 
-        A sweep can be repeated or resumed at any point. It deletes replaced folders only if this process wrote
-        them, and returns those of earlier runs, which nothing reads any more.
+        A sweep can be repeated or resumed at any point, also while jobs write through this same store object. It
+        deletes replaced folders only if this process wrote them, and returns those of earlier runs, which nothing
+        reads any more.
         """
         side_by_side(self.spark, lambda table: table.expire(now - retention), self._tables())
         return [folder for table in self._tables() for folder in table.obsolete_folders()]
 
-    def _tables(self) -> list[Table]:
-        versioned = (self.order_states, self.positions)
-        return [self.orders, self.order_items, *(t.history for t in versioned), *(t.current for t in versioned)]
+    def _tables(self) -> list[Table | VersionedTable]:
+        return [self.orders, self.order_items, self.order_states, self.positions]
 
 
 class StoredTables:

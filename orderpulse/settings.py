@@ -1,5 +1,6 @@
 """Tuning knobs, all read from the Spark session so that they can be given to ``spark-submit``."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,10 @@ _PREFERRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Blocks in several threads can rely on one setting at a time; the last to finish takes it back.
+_holders: list[tuple[SparkSession, str]] = []
+_lock = threading.Lock()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which one side of a join is still broadcast."""
@@ -45,12 +50,18 @@ def trigger_limits(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def preferred_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
     """Apply the library's preferred Spark settings inside the block, wherever the user has chosen none."""
-    wanted = {**_PREFERRED, **(extra or {})}
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
+    held = []
+    with _lock:
+        for key, value in {**_PREFERRED, **(extra or {})}.items():
+            if (spark, key) in _holders or spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                held.append((spark, key))
+        _holders.extend(held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lock:
+            for session, key in held:
+                _holders.remove((session, key))
+                if (session, key) not in _holders:
+                    session.conf.unset(key)

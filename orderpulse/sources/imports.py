@@ -80,14 +80,14 @@ def load_menu(lines: DataFrame) -> Loaded:
     """Parse JSON lines into menu entries with their crusts, sizes and prices per size."""
     parsed = with_json_objects(lines, body="line_text")
     body = F.col("body")
-    prices = F.transform_values(js.as_map(js.field(body, "prices")), lambda _, price: _menu_price(price))
+    prices = F.transform_values(js.members(body, "prices"), lambda _, price: plain_decimal(js.literal(price)))
     size_prices = F.sort_array(F.map_entries(prices)).cast("array<struct<size_name: string, price: double>>")
     entries = parsed.where("body IS NOT NULL").select(
         *_PLACE,
-        *(js.as_string(js.field(body, name)).alias(name) for name in ("name", "description", "category", "image")),
-        _menu_price(js.field(body, "price")).alias("price"),
-        F.transform(js.as_list(js.field(body, "crusts")), js.as_string).alias("crusts"),
-        F.transform(js.as_list(js.field(body, "crustSizes")), js.as_string).alias("crust_sizes"),
+        *(js.string(body, name).alias(name) for name in ("name", "description", "category", "image")),
+        plain_decimal(js.literal(body, "price")).alias("price"),
+        _strings(body, "crusts").alias("crusts"),
+        _strings(body, "crustSizes").alias("crust_sizes"),
         size_prices.alias("size_prices"),
     )
     return Loaded(entries, parsed.where("body IS NULL").selectExpr(*_PLACE, "line_text", "'bad_json' AS reason"))
@@ -107,5 +107,5 @@ def _unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def _menu_price(value: Column) -> Column:
-    return plain_decimal(js.as_literal(value))
+def _strings(body: Column, name: str) -> Column:
+    return F.transform(js.elements(body, name), lambda element: js.string(element))

@@ -29,8 +29,18 @@ class EventTopics(NamedTuple):
 
 def with_json_objects(rows: DataFrame, **text_columns: str) -> DataFrame:
     """Parse text columns into variants named by the keywords; null where the text is not exactly one object."""
+    # Spark's parser ignores whatever follows the first value. In a list that ends with a checksum of the text,
+    # trailing content either breaks the list or moves the checksum away from second place.
+    listed, objects = {}, {}
+    for name, text in text_columns.items():
+        listed[name] = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+        objects[name] = F.expr(
+            f"""CASE WHEN try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})
+                      AND try_variant_get({name}, '$[0]', 'struct<>') IS NOT NULL
+                THEN variant_get({name}, '$[0]') END"""
+        )
     with preferred_settings(rows.sparkSession):
-        return computed_once(rows, **{name: js.parse_object(text) for name, text in text_columns.items()})
+        return computed_once(computed_once(rows, **listed), **objects)
 
 
 def decode_events(messages: DataFrame, topics: EventTopics = EventTopics(), strict: bool = False) -> DataFrame:
@@ -40,14 +50,14 @@ def decode_events(messages: DataFrame, topics: EventTopics = EventTopics(), stri
     ``bad_position``. With ``strict``, malformed JSON fails the job instead.
     """
     topic, body = F.col("topic"), F.col("body")
-    time_field = F.when(topic == topics.orders, js.field(body, "createdAt")).otherwise(js.field(body, "updatedAt"))
+    time_text = F.when(topic == topics.orders, js.string(body, "createdAt")).otherwise(js.string(body, "updatedAt"))
     parsed = with_json_objects(messages, body="msg_value")
     identified = computed_once(
         parsed,
-        order_id=js.as_string(js.field(body, "id")),
-        time_text=js.as_string(time_field),
-        delivery_lat=latitude(js.as_literal(js.field(body, "deliveryLat"))),
-        delivery_lon=longitude(js.as_literal(js.field(body, "deliveryLon"))),
+        order_id=js.string(body, "id"),
+        time_text=time_text,
+        delivery_lat=latitude(js.literal(body, "deliveryLat")),
+        delivery_lon=longitude(js.literal(body, "deliveryLon")),
     )
     malformed = F.expr("raise_error(concat('malformed JSON in topic ', topic, ' at seq ', seq))")
     reason = (
@@ -63,10 +73,10 @@ def decode_events(messages: DataFrame, topics: EventTopics = EventTopics(), stri
         .withColumns(
             {
                 "reason": reason,
-                "status": js.as_string(js.field(body, "status")),
-                "user_id": js.as_identifier(js.field(body, "userId")),
-                "price": js.as_number(js.field(body, "price")),
-                "items": F.transform(js.as_list(js.field(body, "items")), _order_item),
+                "status": js.string(body, "status"),
+                "user_id": js.identifier(body, "userId"),
+                "price": js.number(body, "price"),
+                "items": F.transform(js.elements(body, "items"), _order_item),
             }
         )
         .drop("body")
@@ -81,13 +91,13 @@ def decode_catalog(messages: DataFrame) -> DataFrame:
     parsed = with_json_objects(messages, key="msg_key", body="msg_value")
     opened = computed_once(
         parsed,
-        product_id=js.as_literal(js.field(_content("key"), "id")),
+        product_id=js.literal(js.field(_content("key"), "id")),
         after=js.field(_content("body"), "after"),
     )
     after = F.col("after")
     row_after = F.struct(
         *(
-            (js.as_number if name == "price" else js.as_string)(js.field(after, name)).alias(name)
+            (js.number if name == "price" else js.string)(after, name).alias(name)
             for name in ("name", "description", "category", "price", "image")
         )
     )
@@ -99,9 +109,9 @@ def decode_catalog(messages: DataFrame) -> DataFrame:
 
 def _order_item(entry: Column) -> Column:
     item = F.struct(
-        js.as_string(js.field(entry, "productId")).alias("product_id"),
-        js.as_integer(js.field(entry, "quantity"), "int").alias("quantity"),
-        js.as_number(js.field(entry, "price")).alias("price"),
+        js.string(entry, "productId").alias("product_id"),
+        js.integer(entry, "quantity", "int").alias("quantity"),
+        js.number(entry, "price").alias("price"),
     )
     return F.when(js.is_object(entry), item)
 

@@ -1,20 +1,15 @@
 """Outputs of batch jobs, which each run replaces as a whole."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderpulse.parallel import side_by_side
 from orderpulse.settings import preferred_settings
 from orderpulse.storage import folders
 
 _PREFIX = "version-"
 
-T = TypeVar("T")
-R = TypeVar("R")
-
 
 def publish_snapshot(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the tables as the next version under ``path`` and return them as stored.
@@ -24,7 +19,7 @@ def publish_snapshot(spark: SparkSession, path: str, tables: Mapping[str, DataFr
     """
     earlier = _versions(spark, path)
     name = f"{_PREFIX}{max(earlier, default=0) + 1}"
-    with folders.staged(spark, path, name) as target:
+    with preferred_settings(spark), folders.staged(spark, path, name) as target:
         side_by_side(spark, lambda table: tables[table].write.parquet(f"{target}/{table}"), tables)
     for version in earlier[:-1]:
         folders.remove_own(spark, f"{path}/{_PREFIX}{version}")
@@ -44,13 +39,6 @@ def read_snapshot(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
-def side_by_side(spark: SparkSession, action: Callable[[T], R], subjects: Iterable[T]) -> list[R]:
-    """Run one Spark action per subject at the same time, so that small jobs share the cluster."""
-    with preferred_settings(spark), ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), subject) for subject in subjects]
-        return [future.result() for future in running]
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
     names = folders.list_names(spark, path)
     return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

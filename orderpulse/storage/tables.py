@@ -3,11 +3,12 @@
 Every micro-batch becomes one folder, named after its batch id, so a batch that is replayed after a crash
 finds its folder and writes nothing. Keyed tables store only the keys that a batch changed and combine the
 folders when they are read, which makes the cost of a write independent of the size of the table. Runs of
-small folders are rewritten into one from time to time. A table has one writer.
+small folders are rewritten into one from time to time. Only one process may write to a table.
 """
 
 import copy
 import math
+import threading
 from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple, Self
@@ -63,6 +64,7 @@ class Table:
         self.time_column = time_column
         self._sort_by = list(sort_by) or [time_column]
         self._frozen_parts: list[_Part] | None = None
+        self._changing = threading.Lock()
 
     def create(self) -> None:
         """Create the table if it is missing; fail if it was created with another schema."""
@@ -72,16 +74,16 @@ class Table:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, unless that batch has been written before. Batch ids must rise."""
-        parts = self._live_parts()
-        if parts and batch_id <= parts[-1].last:
-            return
-        self._compact(parts)
-        self._store(self._prepare(rows, batch_id), _Part(batch_id, batch_id))
+        with self._changing:
+            parts = self._live_parts()
+            if not parts or batch_id > parts[-1].last:
+                self._compact(parts)
+                self._store(self._prepare(rows, batch_id), _Part(batch_id, batch_id))
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table as it is now, optionally only from ``since`` to ``until`` (both included).
 
-        Later writes do not change the frame. It stays readable for at least 16 further batches.
+        Later writes do not change the frame. It stays readable for 16 further batches, or until rows expire.
         """
         parts = self._live_parts()
         rows = self._scan(parts, since, until)
@@ -109,17 +111,10 @@ class Table:
         """
         if self.time_column is None:
             raise ValueError(f"{self.path} has no time column to expire by")
-        parts = self._live_parts()
-        if not parts:
-            return
-        expired = self._files(parts).where(
-            (F.col("event_date") <= _date_of(cutoff)) & (F.col(self.time_column) < instant(cutoff))
-        )
-        stale = {_PREFIX + row.batch for row in expired.select("batch").distinct().collect()}
-        for part in parts:
-            if part.name in stale:
+        with self._changing:
+            for part in self._parts_with_rows_before(cutoff):
                 self._store(self._scan([part], since=cutoff), part._replace(revision=part.revision + 1))
-        self._remove_obsolete()
+            self._remove_obsolete()
 
     def obsolete_folders(self) -> list[str]:
         """Folders that have been replaced and are no longer read, for the operator's storage clean-up."""
@@ -145,6 +140,14 @@ class Table:
                 live.append(part)
         return live
 
+    def _parts_with_rows_before(self, cutoff: datetime) -> list[_Part]:
+        parts = self._live_parts()
+        if not parts:
+            return []
+        is_older = (F.col("event_date") <= _date_of(cutoff)) & (F.col(self.time_column) < instant(cutoff))
+        names = {_PREFIX + row.batch for row in self._files(parts).where(is_older).select("batch").distinct().collect()}
+        return [part for part in parts if part.name in names]
+
     def _files(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("batch", "string").add("event_date", "date")
         locations = [f"{folders.escape_glob(self.path)}/{part.name}" for part in parts]

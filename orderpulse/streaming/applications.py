@@ -1,12 +1,13 @@
 """Several jobs wired together and run as one application."""
 
 from collections.abc import Callable, Iterator
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderpulse.functions.times import HOUR
 from orderpulse.operators.hopping import HoppingWindows
 from orderpulse.serving.store import ServingStore
 from orderpulse.sources.dataset import Dataset
@@ -73,6 +74,7 @@ class ServingStack:
         topics: EventTopics = EventTopics(),
     ):
         self._event_messages, self._catalog_messages = event_messages, catalog_messages
+        self._next_sweep = datetime.now(UTC)
         self.store = ServingStore(spark, f"{root}/tables")
         self.events = EventDecoder(spark, f"{root}/events", topics=topics)
         self.catalog = CatalogDecoder(spark, f"{root}/catalog")
@@ -80,19 +82,26 @@ class ServingStack:
             spark, f"{root}/items", self.catalog.changes.read, FileTopic(spark, f"{root}/enriched-order-items")
         )
 
-    def run(self, every: timedelta | None = None) -> Self:
+    def run(self, every: timedelta | None = None, retention: timedelta | None = None) -> Self:
         """Process the backlog stage by stage; with ``every``, then keep all stages running side by side.
 
-        While they run side by side, an item meets only the catalog changes that have been decoded by then.
+        While they run side by side, an item meets only the catalog changes that have been decoded by then,
+        and with a ``retention`` older rows are swept from the serving tables once an hour.
         """
         self.store.create()
         stages: list[_Stage] = [self._start_decoders, self._start_ingestion, self._start_item_ingestion]
         for stage in stages:
             await_all(stage(None))
         if every is not None:
-            await_all(query for stage in stages for query in stage(every))
+            await_all((query for stage in stages for query in stage(every)), lambda: self._sweep_if_due(retention))
         return self
 
+    def _sweep_if_due(self, retention: timedelta | None) -> None:
+        now = datetime.now(UTC)
+        if retention is not None and now >= self._next_sweep:
+            self.store.sweep(now, retention)
+            self._next_sweep = now + HOUR
+
     def _start_decoders(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         yield self.events.start(self._event_messages, every=every)
         yield self.catalog.start(self._catalog_messages, every=every)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderpulse import schemas
+from orderpulse.parallel import side_by_side
 from orderpulse.serving.rows import POSITION_VERSION, position_rows
 from orderpulse.serving.store import VersionedTable
 from orderpulse.sources.messages import QUARANTINE, EventTopics, decode_events
-from orderpulse.storage.snapshots import side_by_side
 from orderpulse.storage.tables import LogTable, Table
 from orderpulse.streaming.job import StreamJob
 

@@ -89,8 +89,8 @@ class OrderStatusJoin(StreamJob):
         Join state cannot move between partitions, so the choice made before the first start holds for good.
         """
         if not folders.exists(self.spark, f"{self.root}/lanes.json"):
-            for side, events in zip(self._lanes, (orders, statuses)):
-                self._lanes[side] = dict(HotKeys.find(events, ["order_id"], ["seq"]).pieces)
+            hot_orders, hot_statuses = rows.hot_order_ids(orders, statuses)
+            self._lanes = {"order_seq": dict(hot_orders.pieces), "status_seq": dict(hot_statuses.pieces)}
         return self
 
     def plan(self, orders: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, a trigger, and a sink that can repeat a batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 from typing import Self
 
@@ -63,7 +63,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-        with preferred_settings(self.spark, {**_STREAM_SETTINGS, **self.settings}):
+        with preferred_settings(self.spark, {**_STREAM_SETTINGS, **_local_settings(self.spark), **self.settings}):
             return writer.start()
 
     def run(self, *streams: DataFrame) -> Self:
@@ -84,12 +84,13 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. The first failure is raised, and stops the others."""
+def await_all(queries: Iterable[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended, calling ``meanwhile`` now and then. A failure stops them all and is raised."""
     started: list[StreamingQuery] = []
     try:
         started.extend(queries)
         while started:
+            meanwhile()
             started = [query for query in started if not query.awaitTermination(1)]
     finally:
         for query in started:
@@ -108,3 +109,10 @@ def beside_state(rows: DataFrame, state: DataFrame) -> DataFrame:
 def rows_and_state(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Take a batch of :func:`beside_state` apart again."""
     return batch.where("row IS NOT NULL").select("row.*"), batch.where("state IS NOT NULL").select("state.*")
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition is a state store of its own, and the default of 200 swamps a single machine."""
+    context = spark.sparkContext
+    is_local = context.master.partition("[")[0] == "local"
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}

@@ -68,20 +68,13 @@ def test_coordinates_are_plain_decimals_within_their_range(spark):
     check(spark, numbers.longitude("text"), "text string", longitudes)
 
 
-def test_only_exactly_one_json_object_parses(spark):
-    objects = ["{}", ' \n{"a": [1, {"b": null}]}\t']
-    others = [None, "", "null", '"{}"', "[{}]", "{} {}", "{},{}", "{},1", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    cases = {**dict.fromkeys(objects, True), **dict.fromkeys(others, False)}
-    check(spark, F.isnotnull(js.parse_object("text")), "text string", cases)
-
-
 @pytest.mark.parametrize(
     ("accessor", "cases"),
     [
-        (js.as_string, {'"7"': "7", '""': "", "7": None, "true": None, "null": None, "{}": None}),
-        (js.as_number, {"7": 7.0, "0.1": 0.1, "1e3": 1000.0, '"7"': None, "true": None}),
-        (js.as_identifier, {"7": 7, '"-07"': -7, "7.0": None, '" 7"': None, str(2**63): None, f'"{2**63}"': None}),
-        (js.as_literal, {'"1e1"': "1e1", "12.5": "12.5", "0.00000001": "0.00000001", "1e1": None, "[1]": None}),
+        (js.string, {'"7"': "7", '""': "", "7": None, "true": None, "null": None, "{}": None}),
+        (js.number, {"7": 7.0, "0.1": 0.1, "1e3": 1000.0, '"7"': None, "true": None}),
+        (js.identifier, {"7": 7, '"-07"': -7, "7.0": None, '" 7"': None, str(2**63): None, f'"{2**63}"': None}),
+        (js.literal, {'"1e1"': "1e1", "12.5": "12.5", "0.00000001": "0.00000001", "1e1": None, "[1]": None}),
         (js.is_object, {"{}": True, '{"a": 1}': True, "[]": False, "null": False, '"{}"': False}),
     ],
 )

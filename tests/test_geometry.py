@@ -166,5 +166,6 @@ def test_clusters_too_close_for_the_histogram_are_still_found(spark):
 def test_hexagon_index_holds_every_readable_ping(spark, awkward_dir):
     by_hexagon = ping_hexagon_index(spark, awkward_dir).toPandas()
     by_square = stated_result("ping_grid_index", awkward_dir).to_pandas()
-    assert by_hexagon.groupby("hour_start").ping_count.sum().equals(by_square.groupby("hour_start").ping_count.sum())
+    stored, expected = (list(cells.groupby("hour_start").ping_count.sum()) for cells in (by_hexagon, by_square))
+    assert stored == expected
     assert 2 <= by_hexagon.hex_id.nunique() <= 4

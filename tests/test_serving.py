@@ -35,10 +35,11 @@ def test_a_refresh_stores_whole_panels_and_a_stale_one_empties_them(spark, awkwa
     assert all(rows.isEmpty() for rows in read_snapshot(spark, str(tmp_path)).values())
 
 
-def test_one_order_and_one_user_can_be_looked_up_in_the_store(spark, stored_tables, awkward_dir):
+def test_one_order_and_one_user_can_be_looked_up(spark, stored_tables, awkward_dir):
     pages, lists = (spark.createDataFrame(stated_result(job, awkward_dir)) for job in ("order_detail", "user_orders"))
     assert_same_rows(tracking.track_order(stored_tables, "busy"), pages.where("order_id = 'busy'"))
     assert_same_rows(tracking.user_orders(stored_tables.current_orders, user_id=1), lists.where("user_id = 1"))
+    assert_same_rows(operations.order_detail(spark, awkward_dir, order_id="busy"), pages.where("order_id = 'busy'"))
     assert tracking.track_order(stored_tables, "x' OR '1' = '1").isEmpty()
 
 

@@ -14,13 +14,20 @@ from orderpulse.plans import ingestion, loading
 from orderpulse.plans.defaults import NOW
 from orderpulse.sources import imports, topics
 from orderpulse.sources.database import read_jdbc_table
-from orderpulse.sources.messages import EventTopics, decode_events
+from orderpulse.sources.messages import EventTopics, decode_events, with_json_objects
 from orderpulse.storage.snapshots import read_snapshot
 from tests import awkward_data
 from tests.comparison import assert_same_rows
 from tests.support import rows_of
 
 
+def test_only_exactly_one_json_object_parses(spark):
+    objects = ["{}", ' \n{"a": [1, {"b": null}]}\t']
+    others = [None, "", "null", '"{}"', "[{}]", "{} {}", "{},{}", "{},1", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    parsed = with_json_objects(spark.createDataFrame(zip(objects + others), "text string"), body="text")
+    assert [row.text for row in parsed.where("body IS NOT NULL").select("text").collect()] == objects
+
+
 def test_a_fault_in_an_optional_field_nulls_only_that_field(spark):
     order = {
         "id": "a",

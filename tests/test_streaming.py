@@ -3,7 +3,9 @@
 import itertools
 import json
 import time
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,7 @@ from orderpulse.serving.store import ServingStore
 from orderpulse.sources.dataset import Dataset
 from orderpulse.sources.events import typed_orders, typed_pings, typed_statuses
 from orderpulse.sources.topics import FileTopic
+from orderpulse.streaming.applications import ServingStack
 from orderpulse.streaming.decoding import EventDecoder
 from orderpulse.streaming.enrichment import ItemEnricher, OrderEnricher
 from orderpulse.streaming.ingestion import ItemIngest, OrderIngest, PositionUpsert
@@ -42,6 +45,14 @@ def producer(spark, tmp_path):
     return Producer(spark, tmp_path)
 
 
+def eventually(look):
+    """The first true value of ``look``, or its last one after two minutes."""
+    deadline = time.monotonic() + 120
+    while not (found := look()) and time.monotonic() < deadline:
+        time.sleep(0.3)
+    return found
+
+
 def order(order_id, ts, arrived_at=None, **fields):
     return {"order_id": order_id, "created_at": ts.isoformat(), "arrived_at": arrived_at or ts, **fields}
 
@@ -148,12 +159,9 @@ def test_the_feed_can_be_read_while_orders_stream_in(spark, producer):
     feed = OverviewFeed(spark, producer.output)
 
     def reading(as_of):
-        deadline = time.monotonic() + 120
-        while not (found := rows_of(feed.readings.read(as_of, as_of))) and time.monotonic() < deadline:
-            query.awaitTermination(0.5)
-        return found
+        return eventually(lambda: rows_of(feed.readings.read(as_of, as_of)))
 
-    query = feed.start(typed_orders(producer.source.stream("order_events")), every=timedelta(seconds=2))
+    query = feed.start(typed_orders(producer.source.stream("order_events")), every=2 * SECOND)
     try:
         producer.send(order_events=[order("a", NOW - 30 * SECOND, price=5.0), order("b", NOW - SECOND, NOW, price=2.0)])
         assert reading(NOW) == [(NOW, 2, 7.0, 0, 0.0)]
@@ -162,3 +170,32 @@ def test_the_feed_can_be_read_while_orders_stream_in(spark, producer):
         assert query.isActive and feed.readings.read(since=NOW).count() == 31
     finally:
         query.stop()
+
+
+def test_the_running_stack_takes_in_new_messages_and_sweeps_out_old_rows(spark, producer):
+    def send_order(order_id, age):
+        moment = datetime.now(UTC) - age
+        value = json.dumps({"id": order_id, "createdAt": moment.isoformat()})
+        producer.send(topic_messages=[{"topic": "orders", "msg_value": value, "arrived_at": moment}])
+        return f"event_date={moment.date()}"
+
+    def stored_dates():
+        return {folder.name for folder in Path(stack.store.orders.path).glob("batch=*/event_date=*")}
+
+    inputs = (producer.source.stream(table) for table in ("topic_messages", "catalog_messages"))
+    stack = ServingStack(spark, producer.output, *inputs)
+    old_date = send_order("old", 3 * DAY)
+    stack.run()
+    assert stored_dates() == {old_date}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stack.run, every=SECOND, retention=DAY)
+        try:
+            assert eventually(lambda: not stored_dates())
+            new_date = send_order("new", SECOND)
+            assert eventually(stored_dates) == {new_date}
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        running.result()
+    assert rows_of(stack.store.snapshot().orders.select("order_id")) == [("new",)]
