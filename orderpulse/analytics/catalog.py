@@ -9,7 +9,7 @@ from orderpulse.operators.asof import as_of_join
 from orderpulse.operators.latest import latest_by_key
 from orderpulse.operators.ordered import OrderedGroups, following
 from orderpulse.operators.skew import lookup_join
-from orderpulse.serving.rows import order_entries, with_change_on_arrival
+from orderpulse.serving.rows import order_entries, product_with, with_change_on_arrival
 
 
 def current_catalog(product_changes: DataFrame) -> DataFrame:
@@ -36,12 +36,11 @@ def entries_with_version(orders: DataFrame, product_changes: DataFrame) -> DataF
 
     ``product`` is null for an id that was unknown or deleted then.
     """
-    product = "nvl2(row_after, struct(row_after.name, row_after.category, row_after.price), NULL)"
     versions = product_changes.withColumn("valid_from", from_millis("ts_ms")).selectExpr(
         "product_id",
         "valid_from",
         "struct(ts_ms, seq) AS priority",
-        f"struct(valid_from AS version_from, {product} AS product) AS version",
+        f"struct(valid_from AS version_from, {product_with('name', 'category', 'price')}) AS version",
     )
     entries = order_entries(orders)
     return as_of_join(entries, versions, "product_id", "ts", "version", ["seq", "item_no"]).select(
@@ -115,7 +114,7 @@ def product_sales(orders: DataFrame, product_changes: DataFrame) -> DataFrame:
 def dropped_entries(orders: DataFrame, product_changes: DataFrame) -> DataFrame:
     """The entries that enrichment on arrival loses, each with the reason."""
     entries = order_entries(orders.select("seq", "order_id", "items", "arrived_at"))
-    dropped = with_change_on_arrival(entries, product_changes).where("change.row_after IS NULL")
+    dropped = with_change_on_arrival(entries, product_changes).where("change.product IS NULL")
     ever_known = product_changes.selectExpr("product_id", "true AS ever_known").distinct()
     reason = """CASE WHEN product_id IS NULL THEN 'no_product_id'
                      WHEN ever_known IS NULL THEN 'unknown_product'

@@ -1,4 +1,7 @@
-"""One row per key. These are aggregations, so a hot key shrinks to one row per task before the shuffle."""
+"""One row per key. These are aggregations, so a hot key shrinks to one row per task before the shuffle.
+
+The ``order`` columns must not be null, and must tell the rows of a key apart unless those are equal anyway.
+"""
 
 from collections.abc import Sequence
 
@@ -17,7 +20,12 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _pick(function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    picked = F.expr(f"{function}(struct({values}), struct({', '.join(order)})) AS _picked")
-    columns = [f"`{name}`" if name in keys else f"_picked.`{name}`" for name in rows.columns]
-    return rows.groupBy(*keys).agg(picked).selectExpr(*columns)
+    values = [f"`{name}`" for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # With an aggregate per column, the scan leaves out the columns that nobody goes on to use.
+        picked = rows.groupBy(*keys).agg(*(F.expr(f"{function}({name}, {order[0]}) AS {name}") for name in values))
+    else:
+        # Comparing structs is too slow to be done once per column.
+        whole_row = F.expr(f"{function}(struct({', '.join(values)}), struct({', '.join(order)})) AS _row")
+        picked = rows.groupBy(*keys).agg(whole_row).select(*keys, "_row.*")
+    return picked.selectExpr(*(f"`{name}`" for name in rows.columns))

@@ -8,13 +8,14 @@ the plain window, which is all that runs when no group is hot.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.operators.skew import HotKeys, probe
+from orderpulse.operators.skew import HotKeys, probe, probe_rate
 
 SLICE = "slice_no"
 
@@ -92,13 +93,20 @@ class OrderedGroups:
         self, like: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] | None = None
     ):
         self._keys, self._order = list(keys), list(order)
-        self._hot = HotKeys.find(like, keys, row_id or [*keys, *order])
-        self._slice = self._slice_of_row(like) if self._hot.pieces else F.lit(0)
+        row_id = row_id or [*keys, *order]
+        places = like.select(*dict.fromkeys([*keys, *order, *row_id]))
+        # Cached, so that one pass over the input serves for finding the hot groups and for cutting them.
+        probes = probe(places, row_id, probe_rate(like.sparkSession)).persist()
+        try:
+            self._hot = HotKeys.find(probes, keys, row_id)
+            self._cuts = self._find_cuts(probes) if self._hot.pieces else []
+        finally:
+            probes.unpersist()
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan, and ``slice_no``, which rises along the order of each group."""
         within = _window([*self._keys, SLICE], self._order)
-        sliced = rows.withColumn(SLICE, self._slice)
+        sliced = self._with_slice(rows)
         scanned = sliced.selectExpr(
             "*", *(f"{s.function}({s.value}) OVER ({within} {s.frame}) AS {name}" for name, s in scans.items())
         )
@@ -127,29 +135,34 @@ class OrderedGroups:
             .selectExpr(*(f"{key} AS _carried_{key}" for key in [*self._keys, SLICE]), *carried)
         )
 
-    def _slice_of_row(self, like: DataFrame) -> Column:
-        """A binary search for the row among the cuts, which are every 24th of a fixed number of probes."""
+    def _find_cuts(self, probes: DataFrame) -> list[Column]:
+        """Evenly spaced places among the sorted probes, as literal arrays: the levels of a binary search tree."""
         hot = self._hot
-        place = f"struct({hot.key_hash} AS key_hash, {', '.join(self._order)})"
-        stride = min(_PROBES_PER_SLICE, int(hot.rows_per_piece))
-        most_cuts = 2 * sum(hot.pieces.values())
-        probes = probe(like.where(hot.is_hot), hot.row_id, stride / hot.rows_per_piece)
-        # The limit is twice the expected number of probes. It guards the task below should the estimate be far off.
-        cuts = (
-            probes.selectExpr(f"{place} AS place")
-            .limit(most_cuts * stride)
+        stride = max(1, min(_PROBES_PER_SLICE, int(hot.rows_per_piece * probe_rate(probes.sparkSession))))
+        found = (
+            probe(probes.where(hot.is_hot), hot.row_id, stride / hot.rows_per_piece)
+            .selectExpr(f"{self._place} AS place")
+            # Twice the expected number of probes; this guards the task below should the estimate be far off.
+            .limit(2 * stride * sum(hot.pieces.values()))
             .selectExpr(f"filter(sort_array(collect_list(place)), (p, i) -> pmod(i + 1, {stride}) = 0) AS cuts")
         )
-        # As one JSON literal the cuts stay the same however often the plan is evaluated or a task is retried.
-        ((text,),) = cuts.select(F.to_json("cuts", _JSON_OPTIONS)).collect()
-        fixed = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS))
-        steps = F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))])
-        passed = F.aggregate(
-            steps,
-            F.lit(0),
-            lambda count, step: F.when(F.get(fixed, count + step - 1) < F.expr(place), count + step).otherwise(count),
-        )
-        return F.when(F.expr(hot.is_hot), passed).otherwise(0)
+        # As literals the cuts stay the same however often the plan is evaluated or a task is retried.
+        ((text,),) = found.select(F.to_json("cuts", _JSON_OPTIONS)).collect()
+        cuts = json.loads(text)
+        levels = (cuts[2**depth - 1 :: 2 ** (depth + 1)] for depth in reversed(range(len(cuts).bit_length())))
+        return [F.from_json(F.lit(json.dumps(level)), found.schema["cuts"].dataType, _JSON_OPTIONS) for level in levels]
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Walk down the tree of cuts, one projection per level, which keeps the search in generated code."""
+        sliced = rows.selectExpr("*", f"IF({self._hot.is_hot}, {self._place}, NULL) AS _place", f"0 AS {SLICE}")
+        for level in self._cuts:
+            sliced = sliced.withColumn("_cut", F.get(level, SLICE))
+            sliced = sliced.withColumn(SLICE, F.expr(f"2 * {SLICE} + IF(_cut < _place, 1, 0)"))
+        return sliced.drop("_place", "_cut")
+
+    @property
+    def _place(self) -> str:
+        return f"struct({self._hot.key_hash} AS key_hash, {', '.join(self._order)})"
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.settings import broadcast_bytes, hot_key_min_rows, shuffle_partitions
@@ -16,6 +17,11 @@ _PROBES_PER_HOT_KEY = 64
 _ROW_OVERHEAD_BYTES = 48
 
 
+def probe_rate(spark: SparkSession) -> float:
+    """The share of the rows that has to be looked at to notice the smallest key that could count as hot."""
+    return min(1.0, _PROBES_PER_HOT_KEY / hot_key_min_rows(spark))
+
+
 def probe(rows: DataFrame, row_id: Sequence[str], rate: float) -> DataFrame:
     """About ``rate`` of the rows, for statistics that steer partitioning and never reach a result.
 
@@ -42,10 +48,9 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys:
         """Estimate the sizes of the largest keys. ``row_id`` names columns that tell the rows of a key apart."""
         spark = rows.sparkSession
-        min_rows = hot_key_min_rows(spark)
-        rate = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
+        rate = probe_rate(spark)
         # Without keys the one group is the whole frame, which is never left to a single task.
-        min_probes = min_rows * rate if keys else 0
+        min_probes = hot_key_min_rows(spark) * rate if keys else 0
         most = min(2 * shuffle_partitions(spark), _MAX_PIECES)
         sizes = probe(rows, row_id, rate).selectExpr(f"{_key_hash(keys)} AS key").rollup("key").count()
         # At most `most` keys can each hold more than 1/most of the rows; the roll-up's total is one row more.
@@ -62,19 +67,22 @@ class HotKeys:
     @property
     def is_hot(self) -> str:
         """SQL that tells whether a row has one of the hot keys."""
-        return f"{self.key_hash} IN ({', '.join(f'{key}L' for key in self.pieces)})" if self.pieces else "false"
+        return self._is_among(self.pieces) if self.pieces else "false"
 
     def salt(self, rows: DataFrame, partners: DataFrame, lane: str) -> tuple[DataFrame, DataFrame]:
         """Deal the rows of each hot key over its lanes, and copy that key's partners into every lane."""
         if any(rows.schema[key].dataType != partners.schema[key].dataType for key in self.keys):
             raise TypeError(f"both sides of a salted join need the same types for {list(self.keys)}")
-        table = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        lanes = f"IF({self.is_hot}, map({table})[{self.key_hash}], 1)"
+        by_count = groupby(sorted(self.pieces, key=self.pieces.get), self.pieces.get)
+        lanes = f"CASE {' '.join(f'WHEN {self._is_among(keys)} THEN {count}' for count, keys in by_count)} ELSE 1 END"
         return (
             rows.withColumn(lane, F.expr(f"pmod(hash({', '.join(self.row_id)}), {lanes})")),
             partners.withColumn(lane, F.expr(f"explode(sequence(0, {lanes} - 1))")),
         )
 
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"{self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
+
 
 def salted_join(
     left: DataFrame,

@@ -114,7 +114,7 @@ def order_detail(spark: SparkSession, data_dir: str, *, order_id: str | None = N
     orders = materialize(rows.first_orders(logs.order_events.where(wanted & F.isnotnull("ts")), *shown), "orders")
     return tracking.order_details(
         orders,
-        rows.item_rows(rows.order_lines(orders, logs.table("product_changes"))),
+        rows.item_rows(orders, logs.table("product_changes")),
         rows.status_pairs(orders, logs.status_events.where(wanted)),
         logs.current_positions.where(wanted),
     )

@@ -60,32 +60,41 @@ def order_entries(orders: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def with_change_on_arrival(entries: DataFrame, product_changes: DataFrame) -> DataFrame:
-    """Add ``change``, the product's last change that had arrived when the order did; null if there was none."""
+def product_with(*fields: str) -> str:
+    """SQL for some fields of the product that a change leaves behind; null if the change removes it."""
+    return f"nvl2(row_after, struct({', '.join(f'row_after.{name}' for name in fields)}), NULL) AS product"
+
+
+def with_change_on_arrival(entries: DataFrame, product_changes: DataFrame, *fields: str) -> DataFrame:
+    """Add ``change``, the last one of the product that had arrived when the order did; null if there was none.
+
+    ``change.product`` has the given fields.
+    """
     versions = product_changes.selectExpr(
-        "product_id", "arrived_at AS valid_from", "seq AS priority", "struct(row_after) AS change"
+        "product_id", "arrived_at AS valid_from", "seq AS priority", f"struct({product_with(*fields)}) AS change"
     )
     return as_of_join(entries, versions, "product_id", "arrived_at", "change", ["seq", "item_no"])
 
 
-def order_lines(orders: DataFrame, product_changes: DataFrame) -> DataFrame:
-    """The entries of orders with their ``product`` as known on arrival; unknown and deleted ones are dropped.
+def order_lines(orders: DataFrame, product_changes: DataFrame, *fields: str) -> DataFrame:
+    """The entries of orders with these fields of their ``product`` on arrival; unknown and deleted ones are dropped.
 
     Joining by arrival time gives what a live lookup would have seen, and gives the same again on a replay.
     """
-    entries = with_change_on_arrival(order_entries(orders), product_changes)
-    return entries.withColumn("product", F.expr("change.row_after")).where("product IS NOT NULL").drop("change")
+    entries = with_change_on_arrival(order_entries(orders), product_changes, *fields)
+    return entries.withColumn("product", F.expr("change.product")).where("product IS NOT NULL").drop("change")
 
 
-def item_rows(lines: DataFrame) -> DataFrame:
-    """Order lines as rows of the item table."""
-    return lines.selectExpr(
+def item_rows(orders: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """The lines of the orders as rows of the item table."""
+    fields = ("name", "category", "image", "price")
+    return order_lines(orders, product_changes, *fields).selectExpr(
         "seq",
         "item_no",
         "order_id",
         "ts",
         "product_id",
-        *(f"product.{name} AS product_{name}" for name in ("name", "category", "image", "price")),
+        *(f"product.{name} AS product_{name}" for name in fields),
         "quantity AS order_item_quantity",
     )
 
@@ -132,7 +141,7 @@ def current_pairs(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     matched = with_partner(statuses, orders.selectExpr("order_id", "order_ts AS ts"), hot_statuses, MATCH_WINDOW)
     latest = latest_by_key(matched, ["order_id"], ["ts", "status_seq"])
     pairs = salted_join(orders, latest, hot_orders, "inner", within("order_ts", "ts", MATCH_WINDOW))
-    return latest_by_key(pairs.select(*PAIR_COLUMNS), ["order_id"], ["order_seq"])
+    return latest_by_key(pairs.select(*PAIR_COLUMNS), latest.columns, ["order_seq"])
 
 
 def position_rows(pings: DataFrame) -> DataFrame:

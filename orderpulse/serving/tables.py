@@ -98,4 +98,4 @@ class LogViews(Dataset):
         return recent.where(F.col("ts") >= instant(moment))
 
     def _items_of(self, orders: DataFrame) -> DataFrame:
-        return rows.item_rows(rows.order_lines(orders, self.table("product_changes")))
+        return rows.item_rows(orders, self.table("product_changes"))

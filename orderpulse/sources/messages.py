@@ -91,20 +91,17 @@ def decode_catalog(messages: DataFrame) -> DataFrame:
     parsed = with_json_objects(messages, key="msg_key", body="msg_value")
     opened = computed_once(
         parsed,
-        product_id=js.literal(js.field(_content("key"), "id")),
+        product_id=js.literal(_content("key"), "id"),
         after=js.field(_content("body"), "after"),
     )
     after = F.col("after")
-    row_after = F.struct(
-        *(
-            (js.number if name == "price" else js.string)(after, name).alias(name)
-            for name in ("name", "description", "category", "price", "image")
-        )
+    product = F.struct(
+        *(js.string(after, name).alias(name) for name in ("name", "description", "category", "image")),
+        js.number(after, "price").alias("price"),
     )
     reason = "CASE WHEN product_id IS NULL THEN 'no_id' WHEN msg_value IS NOT NULL AND body IS NULL THEN 'bad_json' END"
-    return opened.withColumns({"row_after": F.when(js.is_object(after), row_after), "reason": F.expr(reason)}).drop(
-        "key", "body", "after"
-    )
+    decoded = opened.withColumns({"row_after": F.when(js.is_object(after), product), "reason": F.expr(reason)})
+    return decoded.drop("key", "body", "after")
 
 
 def _order_item(entry: Column) -> Column:

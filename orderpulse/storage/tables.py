@@ -24,6 +24,8 @@ from orderpulse.storage import folders
 
 _PREFIX = "batch="
 _FAN_IN = 16
+# A table's first batch is usually a whole backlog, which the small batches after it should not drag into a merge.
+_BACKLOG_LEVEL = 2
 
 
 class _Part(NamedTuple):
@@ -78,7 +80,7 @@ class Table:
             parts = self._live_parts()
             if not parts or batch_id > parts[-1].last:
                 self._compact(parts)
-                self._store(self._prepare(rows, batch_id), _Part(batch_id, batch_id))
+                self._store(self._prepare(rows, batch_id), _Part(batch_id, batch_id, 0 if parts else _BACKLOG_LEVEL))
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table as it is now, optionally only from ``since`` to ``until`` (both included).

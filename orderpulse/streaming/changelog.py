@@ -13,6 +13,9 @@ _PRODUCT = "name: string, description: string, category: string, price: double,
 _USER = """first_name: string, last_name: string, email: string, residence: string, lat: decimal(10,8),
     lon: decimal(10,8), created_at: timestamp, updated_at: timestamp"""
 
+# Seeded rows stand before every position of a log.
+_SEEDED = -(2**63)
+
 
 class Replica(StreamJob):
     """Applies changes (key, ``seq``, ``row_after``) to a copy of a table. Per key the highest ``seq`` decides.
@@ -29,15 +32,19 @@ class Replica(StreamJob):
 
     def seed(self, snapshot: DataFrame) -> Self:
         """Start from a copy of the database table, whose rows give way to any change. Has an effect only once."""
-        self._rows.write(snapshot.selectExpr(self._key, "bigint(NULL) AS seq", "struct(*) AS row_after"), -1)
+        self._rows.write(snapshot.selectExpr(self._key, f"{_SEEDED} AS seq", "struct(*) AS row_after"), -1)
         return self
 
+    def plan(self, changes: DataFrame) -> DataFrame:
+        return changes.select(self._key, "seq", "row_after")
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._rows.write(batch, batch_id)
 
     def current(self) -> DataFrame:
         """The rows that exist now, each with the ``seq`` of its deciding change, which is null for a seeded row."""
-        return self._rows.read().where("row_after IS NOT NULL").select(self._key, "seq", "row_after.*")
+        present = self._rows.read().where("row_after IS NOT NULL")
+        return present.selectExpr(self._key, f"nullif(seq, {_SEEDED}) AS seq", "row_after.*")
 
 
 class UserReplica(Replica):

@@ -56,11 +56,10 @@ class ItemEnricher(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         item = F.expr(
             """struct(order_id AS orderId, created_at AS createdAt,
-                struct(product_id AS id, product.name, product.description, product.category, product.image,
-                       product.price) AS product,
+                struct(product_id AS id, product.*) AS product,
                 struct(product_id AS productId, quantity, item_price AS price) AS orderItem)"""
         )
-        lines = rows.order_lines(batch, self._product_changes())
+        lines = rows.order_lines(batch, self._product_changes(), "name", "description", "category", "image", "price")
         self.output.publish(to_messages(lines, "product_id", item, seq="seq", item_no="item_no"), f"items-{batch_id}")
 
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, a trigger, and a sink that can repeat a batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 from typing import Self
 
@@ -28,13 +28,14 @@ _STREAM_SETTINGS = {
 class StreamJob(ABC):
     """One streaming query that keeps its checkpoint and its tables under ``root``.
 
-    A new job object with the same root resumes where the last one stopped.
+    A new job object with the same root resumes where the last one stopped. Subclasses declare whether their plan
+    ``has_state``, whether their sink ``reads_batch_repeatedly`` and so needs it cached, and further ``settings``.
     """
 
     output_mode = "append"
     has_state = False
     reads_batch_repeatedly = False
-    settings: dict[str, str] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

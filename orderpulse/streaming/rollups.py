@@ -112,7 +112,7 @@ class CategoryLeaderboard(StreamJob):
         return orders.where("ts IS NOT NULL").select("seq", "order_id", minute, "items", "arrived_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        lines = rows.order_lines(batch, self._product_changes()).selectExpr(
+        lines = rows.order_lines(batch, self._product_changes(), "category").selectExpr(
             "minute_start", "product.category", "order_id", "1L AS line_count", "coalesce(quantity, 0) AS quantity"
         )
         totals = self._orders.add(lines, batch_id)

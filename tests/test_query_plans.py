@@ -40,6 +40,11 @@ def test_a_time_is_parsed_once_however_many_conditions_use_it(plan_of):
     assert plan_of("orders_overview").count("RLIKE") == 1
 
 
+def test_wide_columns_are_not_read_where_nothing_shows_them(plan_of):
+    assert "items" not in plan_of("stuck_orders")
+    assert "description" not in plan_of("popular_items")
+
+
 def test_items_meet_a_small_catalog_without_being_shuffled(plan_of):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of("enrich_items_as_of")) == ["product_id"]
 

@@ -105,6 +105,7 @@ def interrupted_results(request, spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(folders, "staged", crasher.staged)
         patch.setattr("orderpulse.storage.tables._FAN_IN", 2)
+        patch.setattr("orderpulse.storage.tables._BACKLOG_LEVEL", 0)
         with running_ahead(request, run) as results:
             yield results
 

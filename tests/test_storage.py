@@ -45,6 +45,7 @@ def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
 )
 def test_merging_folders_keeps_the_content(spark, tmp_path, monkeypatch, kind, options, expected, folder_count):
     monkeypatch.setattr(tables, "_FAN_IN", 2)
+    monkeypatch.setattr(tables, "_BACKLOG_LEVEL", 0)
     table = kind(spark, str(tmp_path), "key int, value bigint", **options)
     for batch in [*range(9), 3]:
         table.write(spark.sql(f"SELECT {batch % 2} AS key, {10 - batch} AS value"), batch)
@@ -52,6 +53,16 @@ def test_merging_folders_keeps_the_content(spark, tmp_path, monkeypatch, kind, o
     assert len(list(tmp_path.iterdir())) - len(table.obsolete_folders()) == folder_count
 
 
+def test_the_backlog_is_not_rewritten_along_with_the_small_batches_after_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.write(spark.range(100), 0)
+    backlog = set(table.read().inputFiles())
+    for batch in range(1, 18):
+        table.write(spark.range(1), batch)
+    assert len(table.obsolete_folders()) == 16
+    assert table.read().count() == 117 and backlog < set(table.read().inputFiles())
+
+
 def test_a_frozen_table_does_not_see_later_batches(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.write(spark.range(1), 0)
