@@ -48,14 +48,14 @@ def _clusters(spots: DataFrame, centres: list[Position]) -> DataFrame:
     distances = ", ".join(f"pow(lat - {c.lat}D, 2) + pow(lon - {c.lon}D, 2)" for c in centres)
     return (
         spots.selectExpr("*", f"array({distances}) AS distances")
-        .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS cluster_no"))
+        .selectExpr("*", "array_min(distances) AS distance")
+        .groupBy(F.expr("int(array_position(distances, distance)) AS cluster_no"))
         .agg(
             F.expr("count(*) AS spot_count"),
             F.expr("sum(weight) AS point_count"),
             F.expr("sum(lat * weight) / sum(weight) AS mean_lat"),
             F.expr("sum(lon * weight) / sum(weight) AS mean_lon"),
-            F.expr("struct(max(array_min(distances)), "
-                   "max_by(lat, array_min(distances)) AS lat, max_by(lon, array_min(distances)) AS lon) AS farthest"),
+            F.expr("struct(max(distance), max_by(lat, distance) AS lat, max_by(lon, distance) AS lon) AS farthest"),
         )
         .selectExpr(
             "*",
@@ -75,6 +75,7 @@ def _best_start(spots: DataFrame, count: int) -> list[Position]:
     )
     sums = np.array(sorted(cell.sums for cell in histogram.collect())).reshape(-1, 3)
     if not len(sums):
+        # Without points any centre will do: it attracts nothing, and the result is empty.
         return [Position(0.0, 0.0)]
     weights = sums[:, 2]
     cells = (sums[:, 0] + 1j * sums[:, 1]) / weights

@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +29,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(JOBS)
+
+
 def test_lists_are_given_as_json_and_switches_without_a_value():
     parser = cli.build_parser()
     assert parser.parse_args(["topic_peek", "data", "--positions", "[1, 2]"]).positions == [1, 2]
