@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.times import instant, micros, shift_time
 from orderpulse.operators.ordered import SLICE, OrderedGroups, running_max
+from orderpulse.settings import hot_key_min_rows
 
 
-def with_stream_time(events: DataFrame, earlier: datetime | None = None) -> DataFrame:
+def with_stream_time(events: DataFrame, earlier: datetime | None = None, row_count: int | None = None) -> DataFrame:
     """Add ``stream_time``: the greatest ``ts`` up to the row in ``seq`` order, and not less than ``earlier``.
 
     A watermark moves once per micro-batch, so what it drops depends on how the log is cut into batches.
-    This clock moves with every row.
+    This clock moves with every row. A caller who knows the ``row_count`` spares a small batch the slicing.
     """
-    timed = OrderedGroups(events, [], ["seq"]).scan(events, stream_time=running_max("ts")).drop(SLICE)
+    if row_count is not None and row_count < hot_key_min_rows(events.sparkSession):
+        # All rows are in one group; naming it keeps Spark from warning about that in every batch.
+        timed = events.withColumn("stream_time", F.expr("max(ts) OVER (PARTITION BY isnull(seq) ORDER BY seq)"))
+    else:
+        timed = OrderedGroups(events, [], ["seq"]).scan(events, stream_time=running_max("ts")).drop(SLICE)
     if earlier is None:
         return timed
     return timed.withColumn("stream_time", F.greatest("stream_time", instant(earlier)))

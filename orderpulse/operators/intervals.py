@@ -1,16 +1,32 @@
-"""Matching rows by closeness in time, and merging intervals that touch."""
+"""Spans of time: measuring them, matching rows by closeness in time, and merging intervals that touch."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.times import floor_time, shift_time
+from orderpulse.functions.times import floor_time, from_micros, shift_time
 from orderpulse.operators.ordered import SLICE
 from orderpulse.operators.skew import HotKeys, salted_join
 
 
+class TimeSpan(NamedTuple):
+    """How many rows have a time, and the earliest and latest of those times."""
+
+    rows: int
+    first: datetime | None
+    last: datetime | None
+
+
+def time_span(rows: DataFrame, column: str) -> TimeSpan:
+    """Measure a time column."""
+    time = f"unix_micros({column})"
+    ((count, first, last),) = rows.selectExpr(f"count({time})", f"min({time})", f"max({time})").collect()
+    return TimeSpan(count, from_micros(first), from_micros(last)) if count else TimeSpan(0, None, None)
+
+
 def with_partner(rows: DataFrame, partners: DataFrame, hot: HotKeys, distance: timedelta) -> DataFrame:
     """The rows that have a partner with the same keys whose ``ts`` is at most ``distance`` from their own."""
     return _join_reach(rows, partners, hot, distance, "left_semi")

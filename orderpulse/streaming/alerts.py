@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.domain import BEING_COOKED, DELIVERED, MATCH_GRACE, MATCH_WINDOW, STUCK_AFTER
 from orderpulse.functions.times import from_micros, instant, micros, seconds_between, within
-from orderpulse.operators.intervals import without_partner
+from orderpulse.operators.intervals import time_span, without_partner
 from orderpulse.operators.skew import HotKeys, salted_join
 from orderpulse.serving.rows import arrived_in_time
 from orderpulse.storage.tables import ResultTable, Table
@@ -48,10 +48,10 @@ class StuckAlerts(StreamJob):
         moves, entries = rows_and_state(batch)
         self._moves.write(moves, batch_id)
         entries = entries.where("entry IS NOT NULL")
-        ((oldest,),) = entries.selectExpr("unix_micros(min(entry.ts))").collect()
+        oldest = time_span(entries, "entry.ts").first
         if oldest is None:
             return
-        known = self._moves.read(since=from_micros(oldest))
+        known = self._moves.read(since=oldest)
         hot = HotKeys.find(known, ["order_id"], ["seq"])
         later = salted_join(known, entries, hot, "left_semi", F.expr("struct(ts, seq) > entry"))
         exits = later.groupBy("order_id").agg(F.expr("min(ts) AS resolved_at"))

@@ -11,7 +11,8 @@ from orderpulse.domain import IN_TRANSIT
 from orderpulse.functions.items import total_quantity
 from orderpulse.functions.numbers import total
 from orderpulse.functions.sketches import distinct_sketch
-from orderpulse.functions.times import HOUR, MINUTE, floor_time, from_micros
+from orderpulse.functions.times import HOUR, MINUTE, floor_time
+from orderpulse.operators.intervals import time_span
 from orderpulse.operators.ranking import top_per_group
 from orderpulse.operators.skew import lookup_join
 from orderpulse.operators.spatial import AreaIndex
@@ -168,9 +169,9 @@ class _OrdersPerBucket:
         )
 
     def _whole_buckets(self, added: DataFrame) -> DataFrame:
-        ((first, last),) = added.selectExpr(*(f"unix_micros({f}({self._bucket}))" for f in ("min", "max"))).collect()
-        if first is None:
+        span = time_span(added, self._bucket)
+        if not span.rows:
             return added
-        stored = self._table.read(from_micros(first), from_micros(last))
+        stored = self._table.read(span.first, span.last)
         touched = added.select(self._bucket).distinct()
         return lookup_join(stored, touched, [self._bucket], [*self._keys, "order_id"], "left_semi")

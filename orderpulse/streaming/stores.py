@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.numbers import total
 from orderpulse.functions.times import from_micros, micros
 from orderpulse.operators.hopping import HoppingWindows, with_stream_time
+from orderpulse.operators.intervals import time_span
 from orderpulse.storage.tables import CounterTable, ResultTable, Table
 from orderpulse.streaming.job import StreamJob
 
@@ -54,27 +55,27 @@ class OrderWindows(StreamJob):
             keys=["window_start", "window_end"],
             time_column="window_start",
         )
-        self._clocks = Table(spark, f"{root}/clocks", "ts timestamp, arrived_at timestamp")
+        self._clock = Table(spark, f"{root}/clock", "stream_time timestamp")
 
     def plan(self, orders: DataFrame) -> DataFrame:
         return orders.where("ts IS NOT NULL").select("seq", "ts", "price", "arrived_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        timed = with_stream_time(batch.drop("arrived_at"), earlier=self._latest("ts"))
+        orders = time_span(batch, "ts")
+        if not orders.rows:
+            return
+        clock = self._clock.last_batch()
+        timed = with_stream_time(batch, None if clock is None else from_micros(clock), orders.rows)
         self.store.write(self.windows.totals(timed, ORDER_SUMS, drop_late=True), batch_id)
-        # Written last, so that a replayed batch starts from the stream time that it had the first time.
-        self._clocks.write(batch.selectExpr("max(ts) AS ts", "max(arrived_at) AS arrived_at"), batch_id)
+        # Written last, so that a replayed batch starts from the stream time that it had the first time. The
+        # entries are numbered by that time, so it can be looked up without a query and never runs backwards.
+        reached = micros(orders.last)
+        self._clock.write(self.spark.sql(f"SELECT timestamp_micros({reached}) AS stream_time"), reached)
 
     def first_window(self, since: datetime, until: datetime) -> DataFrame:
         """The stored window with the earliest start in the range, bounds included; no row if there is none."""
         return self.store.read(since, until).orderBy("window_start").limit(1)
 
-    def _latest(self, clock: str) -> datetime | None:
-        if self._clocks.last_batch() is None:
-            return None
-        ((latest,),) = self._clocks.read().selectExpr(f"unix_micros(max({clock}))").collect()
-        return None if latest is None else from_micros(latest)
-
 
 class OverviewFeed(OrderWindows):
     """Window stores that also append a reading of the last period and the one before at every ``tick``.
@@ -105,7 +106,7 @@ class OverviewFeed(OrderWindows):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
-        now = self._latest("arrived_at")
+        now = time_span(batch, "arrived_at").last
         if now is not None:
             # The readings are numbered by the clock, so the table itself remembers how far they go.
             self.readings.write(self._due_readings(self.readings.last_batch(), now), micros(now))
