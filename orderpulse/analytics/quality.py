@@ -16,6 +16,7 @@ from orderpulse.operators.hopping import HoppingWindows, with_stream_time
 from orderpulse.operators.intervals import without_partner
 from orderpulse.operators.ordered import OrderedGroups, previous, row_number
 from orderpulse.operators.skew import HotKeys, lookup_join, salted_join
+from orderpulse.parallel import side_by_side
 from orderpulse.serving.rows import HAS_POSITION, arrived_in_time
 from orderpulse.storage.scratch import materialize
 
@@ -193,16 +194,19 @@ def heavy_hitters(key_spaces: Mapping[str, DataFrame], min_share: float = 0.01)
     A frequent-items sketch proposes candidates and misses no such key. A second pass counts those candidates
     exactly and everything else as one remainder, so the many rare keys are never shuffled.
     """
-    reports = {}
-    for name, keys in key_spaces.items():
-        keys = keys.where("key_value IS NOT NULL")
-        # The sketch holds at most 2 / min_share keys.
-        ((candidates,),) = keys.freqItems(["key_value"], min_share / 2).collect()
+
+    def count_candidates(keys: DataFrame) -> DataFrame:
         key = F.col("key_value")
-        counts = keys.groupBy(F.when(key.isin(candidates), key).alias("key_value")).count()
-        reports[name] = counts.selectExpr("key_value", "count AS approx_count")
+        present = keys.where(key.isNotNull())
+        # The sketch holds at most 2 / min_share keys.
+        ((candidates,),) = present.freqItems(["key_value"], min_share / 2).collect()
+        return present.groupBy(F.when(key.isin(candidates), key).alias("key_value")).count()
+
+    spaces = list(key_spaces.values())
+    reports = dict(zip(key_spaces, side_by_side(spaces[0].sparkSession, count_candidates, spaces)))
     return (
         labelled_union(reports, "key_space")
+        .withColumnRenamed("count", "approx_count")
         .selectExpr("*", "sum(approx_count) OVER (PARTITION BY key_space) AS total_count")
         .where(f"key_value IS NOT NULL AND approx_count / total_count >= {min_share}D")
     )

@@ -135,9 +135,10 @@ def ingest_order_items_enriched(spark: SparkSession, data_dir: str, *, output_di
 
 def upsert_orders_enriched(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep one row per order with its latest status, beside the history. Returns the current rows."""
-    source, store = Dataset(spark, data_dir), ServingStore(spark, output_folder(spark, output_dir))
-    job = OrderStateUpsert(store).balance(source.table("order_events"), source.table("status_events"))
-    job.run(typed_orders(source.stream("order_events")), typed_statuses(source.stream("status_events")))
+    logs, store = LogViews(spark, data_dir), ServingStore(spark, output_folder(spark, output_dir))
+    orders, statuses = (logs.stream(table, in_order=True) for table in ("order_events", "status_events"))
+    job = OrderStateUpsert(store).prepare(logs.order_events, logs.status_events)
+    job.run(typed_orders(orders), typed_statuses(statuses))
     return store.order_states.current.read().drop("order_seq", "status_seq")
 
 

@@ -13,6 +13,7 @@ from orderpulse.operators.columns import labelled_union
 from orderpulse.operators.hopping import HoppingWindows
 from orderpulse.plans.defaults import NOW, output_folder
 from orderpulse.schemas import ITEMS
+from orderpulse.serving.tables import LogViews
 from orderpulse.sources.dataset import Dataset
 from orderpulse.sources.events import typed_orders, typed_pings, typed_statuses
 from orderpulse.sources.topics import FileTopic, from_messages
@@ -69,7 +70,7 @@ def order_window_stores(
 ) -> DataFrame:
     """Keep order count and revenue per hopping window; an order does not count in windows that have closed."""
     job = OrderWindows(spark, output_folder(spark, output_dir), HoppingWindows(size, advance, grace))
-    return job.run(_orders(spark, data_dir)).store.read()
+    return job.run(_orders(spark, data_dir, in_order=True)).store.read()
 
 
 def running_order_total(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +85,7 @@ def orders_overview_from_windows(
     """Bring the window stores and the running total up to date, and answer the overview from them alone."""
     root = output_folder(spark, output_dir)
     windows, running_total = OrderWindows(spark, f"{root}/windows"), RunningTotal(spark, f"{root}/total")
-    orders = Dataset(spark, data_dir).stream("order_events")
+    orders = Dataset(spark, data_dir).stream("order_events", in_order=True)
     await_all(job.start(stream) for job, stream in ((windows, typed_orders(orders)), (running_total, orders)))
     return overview_from_stores(windows, running_total, now)
 
@@ -103,7 +104,7 @@ def live_overview_feed(
     clients read the feed's table while it runs.
     """
     job = OverviewFeed(spark, output_folder(spark, output_dir), tick)
-    await_all([job.start(_orders(spark, data_dir), every=tick if follow else None)])
+    await_all([job.start(_orders(spark, data_dir, in_order=True), every=tick if follow else None)])
     return job.readings.read()
 
 
@@ -128,10 +129,10 @@ def enrich_order_items(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def enrich_orders_with_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish every order with each of its statuses within two hours. Returns the messages, decoded."""
-    source, root = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    logs, root = LogViews(spark, data_dir), output_folder(spark, output_dir)
     job = enrichment.OrderEnricher(spark, root, FileTopic(spark, f"{root}/enriched-orders"))
-    job.balance(source.table("order_events"), source.table("status_events"))
-    job.run(_orders(spark, data_dir), _statuses(spark, data_dir))
+    job.prepare(logs.order_events, logs.status_events)
+    job.run(_orders(spark, data_dir, in_order=True), _statuses(spark, data_dir, in_order=True))
     return (
         from_messages(job.output.read(), enrichment.ENRICHED_ORDER)
         .withColumn("ts", readable_time("createdAt"))
@@ -182,7 +183,8 @@ def stream_order_rollups(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pass every order on once, in the version that was sent first."""
-    return OrderDeduplicator(spark, output_folder(spark, output_dir)).run(_orders(spark, data_dir)).passed.read()
+    job = OrderDeduplicator(spark, output_folder(spark, output_dir))
+    return job.run(_orders(spark, data_dir, in_order=True)).passed.read()
 
 
 def stream_popular_categories(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -228,9 +230,9 @@ def stream_undelivered_orders(
     return job.reports.read()
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_orders(Dataset(spark, data_dir).stream("order_events"))
+def _orders(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return typed_orders(Dataset(spark, data_dir).stream("order_events", in_order=in_order))
 
 
-def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_statuses(Dataset(spark, data_dir).stream("status_events"))
+def _statuses(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return typed_statuses(Dataset(spark, data_dir).stream("status_events", in_order=in_order))

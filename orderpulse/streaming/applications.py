@@ -49,13 +49,13 @@ class StreamProcessor:
 
     def _start(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         source = self._source
-        raw_orders = source.stream("order_events")
+        raw_orders = source.stream("order_events", in_order=True)
         orders = typed_orders(raw_orders)
         yield self.windows.start(orders, every=every)
         yield self.total.start(raw_orders, every=every)
         yield self.items.start(raw_orders, every=every)
-        self.orders.balance(source.table("order_events"), source.table("status_events"))
-        yield self.orders.start(orders, typed_statuses(source.stream("status_events")), every=every)
+        self.orders.prepare(typed_orders(source.table("order_events")), typed_statuses(source.table("status_events")))
+        yield self.orders.start(orders, typed_statuses(source.stream("status_events", in_order=True)), every=every)
 
 
 class ServingStack:
@@ -108,7 +108,7 @@ class ServingStack:
 
     def _start_ingestion(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         orders, statuses, pings = (self.events.logs[kind] for kind in EventTopics._fields)
-        states = OrderStateUpsert(self.store).balance(orders.read(), statuses.read())
+        states = OrderStateUpsert(self.store).prepare(orders.read(), statuses.read())
         yield states.start(orders.stream(in_order=True), statuses.stream(in_order=True), every=every)
         yield self._items.start(orders.stream(), every=every)
         yield OrderIngest(self.store).start(orders.stream(), every=every)

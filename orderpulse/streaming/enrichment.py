@@ -1,20 +1,17 @@
 """Jobs that read events and publish messages: enriched items, enriched orders and first statuses."""
 
-import json
 from collections.abc import Callable
 from datetime import timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.domain import MATCH_GRACE, MATCH_WINDOW, PLACED_ORDER
-from orderpulse.functions.times import HOUR, SECOND, iso_text
-from orderpulse.operators.skew import HotKeys, salted_join
+from orderpulse.domain import PLACED_ORDER
+from orderpulse.functions.times import HOUR, iso_text
 from orderpulse.serving import rows
 from orderpulse.sources.topics import Topic, to_messages
-from orderpulse.storage import folders
 from orderpulse.streaming.job import StreamJob
+from orderpulse.streaming.status_join import OrderStatusJoin
 
 # The JSON values of the published messages.
 _ORDER_ITEM = "struct<productId: string, quantity: int, price: double>"
@@ -63,51 +60,6 @@ class ItemEnricher(StreamJob):
         self.output.publish(to_messages(lines, "product_id", item, seq="seq", item_no="item_no"), f"items-{batch_id}")
 
 
-class OrderStatusJoin(StreamJob):
-    """Joins typed order and status streams within the matching window; subclasses decide where the pairs go.
-
-    Whether a row is late is judged by its own ``arrived_at``, and so does not depend on batch boundaries. The
-    watermark only frees state. It follows the slower of event time and arrival time, so a row stamped far in
-    the future evicts nothing early. ``disorder`` is how far ``arrived_at`` may run backwards along a log.
-    """
-
-    has_state = True
-    settings = {
-        # Lets each input carry two watermarks, of which Spark follows the lowest.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    }
-
-    def __init__(self, spark: SparkSession, root: str, disorder: timedelta = HOUR):
-        super().__init__(spark, root)
-        self._delay = f"{(MATCH_GRACE + disorder) // SECOND + 1} seconds"
-        self._lanes: dict[str, dict[int, int]] = {"order_seq": {}, "status_seq": {}}
-
-    def balance(self, orders: DataFrame, statuses: DataFrame) -> Self:
-        """Spread the order ids that are hot in these batch views of the inputs over several state partitions.
-
-        Join state cannot move between partitions, so the choice made before the first start holds for good.
-        """
-        if not folders.exists(self.spark, f"{self.root}/lanes.json"):
-            hot_orders, hot_statuses = rows.hot_order_ids(orders, statuses)
-            self._lanes = {"order_seq": dict(hot_orders.pieces), "status_seq": dict(hot_statuses.pieces)}
-        return self
-
-    def plan(self, orders: DataFrame, statuses: DataFrame) -> DataFrame:
-        lanes = json.loads(folders.pin_text(self.spark, self.root, "lanes.json", json.dumps(self._lanes)))
-        hot_orders, hot_statuses = (
-            HotKeys(["order_id"], [side], {int(key): count for key, count in lanes[side].items()})
-            for side in self._lanes
-        )
-        window = f"INTERVAL {MATCH_WINDOW // SECOND} SECONDS"
-        near = F.expr(f"ts >= order_ts - {window} AND ts <= order_ts + {window}")
-        orders = rows.order_side(self._in_time(orders)).withWatermark("order_ts", self._delay)
-        statuses = rows.status_side(self._in_time(statuses)).withWatermark("ts", self._delay)
-        return salted_join(statuses, orders, hot_statuses, "inner", near, hot_orders).select(*rows.PAIR_COLUMNS)
-
-    def _in_time(self, events: DataFrame) -> DataFrame:
-        return events.withWatermark("arrived_at", self._delay).where(rows.arrived_in_time())
-
-
 class OrderEnricher(OrderStatusJoin):
     """Publishes the order with each of its statuses, keyed by order id. ``createdAt`` is the status's time."""
 

@@ -10,8 +10,9 @@ from orderpulse.serving import rows
 from orderpulse.serving.store import ServingStore
 from orderpulse.sources.topics import from_messages
 from orderpulse.storage.tables import Table
-from orderpulse.streaming.enrichment import ENRICHED_ITEM, OrderStatusJoin
+from orderpulse.streaming.enrichment import ENRICHED_ITEM
 from orderpulse.streaming.job import StreamJob
+from orderpulse.streaming.status_join import OrderStatusJoin
 
 
 class _Ingest(StreamJob):

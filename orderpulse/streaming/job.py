@@ -40,6 +40,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.checkpoint = f"{root}/checkpoint"
         self._may_replay_state = False
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -52,12 +53,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start the query. It runs a batch ``every`` so often, or by default stops once the backlog is done."""
-        checkpoint = f"{self.root}/checkpoint"
-        self._may_replay_state = self.has_state and folders.exists(self.spark, checkpoint)
+        self._may_replay_state = self.has_state and folders.exists(self.spark, self.checkpoint)
         writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._process)
         )
         if every is None:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from orderpulse.storage import scratch
 from tests import awkward_data
 from tests.support import strained_session
 
@@ -16,6 +17,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+JVM_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,6 +27,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_FOR_SHORT_JOBS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -32,6 +37,7 @@ def spark() -> Iterator[SparkSession]:
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    scratch.release(session)
     session.stop()
 
 

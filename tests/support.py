@@ -1,5 +1,6 @@
 """Helpers for the tests."""
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ def strained_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "-1")
     session.conf.set(settings.HOT_KEY_MIN_ROWS, "1")
+    session.conf.set(settings.JOIN_BACKLOG_ROWS, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
@@ -45,7 +47,7 @@ def running_ahead(request: pytest.FixtureRequest, case: Callable[..., object]) -
     On tiny inputs a job keeps about one core busy, so running several at once shortens the suite a lot.
     """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=min(8, os.cpu_count()))
     try:
         yield {test.nodeid: pool.submit(case, **test.callspec.params) for test in tests}
     finally:

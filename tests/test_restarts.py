@@ -88,6 +88,8 @@ def interrupted_results(request, spark, tmp_path_factory):
         session = spark.newSession()
         session.conf.set(settings.MAX_FILES_PER_TRIGGER, "1")
         session.conf.set(settings.HOT_KEY_MIN_ROWS, "1")
+        if job == "upsert_orders_enriched":
+            session.conf.set(settings.JOIN_BACKLOG_ROWS, "0")
         session.conf.set("spark.sql.shuffle.partitions", "3")
         data, output = base / job / "data", str(base / job / "output")
 

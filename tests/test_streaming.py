@@ -86,6 +86,24 @@ def test_the_join_forgets_old_rows_but_not_because_of_a_wrong_clock(spark, produ
     assert sorted(published) == [("a", "LAST_MOMENT"), ("b", "X"), ("fast", "STILL_KNOWN"), ("fast", "X")]
 
 
+def test_only_the_open_end_of_a_large_backlog_enters_the_join_state(strained, tmp_path):
+    producer = Producer(strained, tmp_path)
+    moments = [NOW - hours * HOUR for hours in range(24)]
+    producer.send(
+        order_events=[order("a", moment) for moment in moments],
+        status_events=[status("a", moment, "X") for moment in moments],
+    )
+    streams.enrich_orders_with_status(strained, producer.data_dir, output_dir=producer.output)
+    streamed = FileTopic(strained, f"{producer.output}/enriched-orders").read_delivery("orders-0")
+    assert streamed.select("headers.status_seq").distinct().count() == 8
+
+    # As old as a row can be: four hours late, and out of sequence by the full hour that is allowed.
+    ts, arrived_at = NOW - 5 * HOUR, NOW - HOUR
+    producer.send(order_events=[order("a", ts, arrived_at)], status_events=[status("a", ts, "Y", arrived_at)])
+    pairs = streams.enrich_orders_with_status(strained, producer.data_dir, output_dir=producer.output)
+    assert_same_rows(pairs, stated_result("enrich_orders_with_status", producer.data_dir))
+
+
 def test_a_limit_per_trigger_does_not_shuffle_the_decoded_logs_that_the_join_follows(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set(settings.MAX_FILES_PER_TRIGGER, "1")
