@@ -22,6 +22,7 @@ _RING_BODY = r"\(([^()]*+)\)"
 
 # A cross product of map coordinates is certain to have the right sign beyond this size.
 _SAFE_CROSS_PRODUCT = 1e-10
+_FEW_EDGES = 5
 
 
 class Box(NamedTuple):
@@ -78,28 +79,31 @@ def polygon_edges(wkt: str) -> Column:
 def contains(edges: str, lat: str, lon: str) -> Column:
     """Whether a point is strictly inside a polygon; points on an edge or a corner are outside.
 
-    Counts the edges that a ray to the east crosses. An edge through the point adds null, which voids the count.
+    Counts the edges that a ray to the east crosses. Spark interprets lambdas, so the usual case of few edges and
+    no close call is also written out as plain expressions, which it compiles.
     """
-    crossing = f"""CASE
-        WHEN {lat} < e.y1 OR {lat} > e.y2 OR {lon} > greatest(e.x1, e.x2) THEN 0
-        WHEN {lon} < least(e.x1, e.x2) THEN int({lat} < e.y2)
-        ELSE int(nullif({_side_of_edge(lat, lon)}, 0) > 0) * int({lat} < e.y2) END"""
-    return F.expr(f"(aggregate({edges}, 0, (n, e) -> n + {crossing}) & 1) <=> 1")
+    written_out = " + ".join(
+        f"IF(size({edges}) > {i}, {_crossing(f'{edges}[{i}]', lat, lon, exact=False)}, 0)" for i in range(_FEW_EDGES)
+    )
+    any_case = f"aggregate({edges}, 0, (n, e) -> n + {_crossing('e', lat, lon, exact=True)})"
+    return F.expr(f"(coalesce(IF(size({edges}) <= {_FEW_EDGES}, {written_out}, NULL), {any_case}) & 1) <=> 1")
 
 
-def _side_of_edge(lat: str, lon: str) -> str:
-    """Positive left of edge ``e``, negative right of it and zero on it.
+def _crossing(edge: str, lat: str, lon: str, *, exact: bool) -> str:
+    """1 if the ray crosses the edge and 0 if not; null if the point is on it or, unless ``exact``, very near it.
 
     Coordinates are decimal text at the source, and a point exactly on a slanted edge is slightly off it once
     both are binary. Close calls are therefore decided in decimal arithmetic, exact to 15 places.
     """
-
-    def cross_product(gap: str) -> str:
-        run, rise = gap.format("e.x2", "e.x1"), gap.format("e.y2", "e.y1")
-        return f"({run} * {gap.format(lat, 'e.y1')} - {rise} * {gap.format(lon, 'e.x1')})"
-
-    binary = cross_product("({} - {})")
-    decimal = cross_product(
-        "try_cast(try_cast({} AS decimal(18,15)) - try_cast({} AS decimal(18,15)) AS decimal(18,15))"
-    )
-    return f"IF(abs({binary}) > {_SAFE_CROSS_PRODUCT}, {binary}, coalesce(double({decimal}), {binary}))"
+    x1, y1, x2, y2 = (f"{edge}.{name}" for name in ("x1", "y1", "x2", "y2"))
+
+    def leftness(gap: str) -> str:
+        return f"({gap.format(x2, x1)} * {gap.format(lat, y1)} - {gap.format(y2, y1)} * {gap.format(lon, x1)})"
+
+    binary = leftness("({} - {})")
+    decimal = leftness("try_cast(try_cast({} AS decimal(18,15)) - try_cast({} AS decimal(18,15)) AS decimal(18,15))")
+    close_call = f"CASE sign(coalesce(double({decimal}), {binary})) WHEN 1 THEN int({lat} < {y2}) WHEN -1 THEN 0 END"
+    return f"""CASE WHEN {lat} < {y1} OR {lat} > {y2} OR {lon} > greatest({x1}, {x2}) THEN 0
+                    WHEN {lon} < least({x1}, {x2}) THEN int({lat} < {y2})
+                    WHEN abs({binary}) > {_SAFE_CROSS_PRODUCT} THEN int({binary} > 0 AND {lat} < {y2})
+                    ELSE {close_call if exact else 'NULL'} END"""

@@ -45,9 +45,7 @@ class AreaIndex:
         )
         located = points.withColumn("_cell", F.expr(f"explode(cast(array({cells}) AS array<bigint>))"))
         candidates = lookup_join(located, self._cells, ["_cell"], row_id)
-        # As part of the join condition, the lambda in the test would take the join out of code generation.
-        tested = computed_once(candidates, _inside=F.isnull("_edges") | contains("_edges", lat, lon))
-        return tested.where("_inside").drop("_cell", "_edges", "_inside")
+        return candidates.where(F.isnull("_edges") | contains("_edges", lat, lon)).drop("_cell", "_edges")
 
 
 def _with_box_and_level(outlines: DataFrame) -> DataFrame:
