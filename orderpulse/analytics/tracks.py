@@ -97,8 +97,9 @@ def area_visits(positions: DataFrame, areas: DataFrame) -> DataFrame:
 
 def simplified_tracks(positions: DataFrame, tolerance_degrees: float = 0.0001) -> DataFrame:
     """The points that are needed to draw each track to within the tolerance."""
-    points = track_points(positions).select("order_id", SLICE, "ts", "seq", "lat", "lon")
-    return simplify_lines(points, ["order_id", SLICE], "ts", "lon", "lat", tolerance_degrees).drop(SLICE)
+    points = track_points(positions).selectExpr("order_id", "unix_micros(ts) AS time", "seq", "lat", "lon")
+    kept = simplify_lines(points, ["order_id"], "time", "lon", "lat", tolerance_degrees)
+    return kept.selectExpr("order_id", "timestamp_micros(time) AS ts", "seq", "lat", "lon")
 
 
 def congestion_zones(positions: DataFrame, min_orders: int = 2, cells_per_degree: int = 1024) -> DataFrame:

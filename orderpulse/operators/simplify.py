@@ -1,36 +1,86 @@
 """Douglas-Peucker simplification of many lines at once."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.operators.skew import lookup_join
 from orderpulse.operators.tasks import ship_with_tasks
+from orderpulse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# A longer line is simplified in stretches, which bounds a task's memory and keeps two more points per cut.
-_MAX_STRETCH = 50_000
+# No real track needs this many levels. A line built to lose one point per level is from here on split at the farthest
+# point of its middle half, which still keeps the tolerance.
+_UNBALANCED_LEVELS = 48
 
 
 def simplify_lines(
-    points: DataFrame, keys: Sequence[str], order: str, x: str, y: str, tolerance: float
+    points: DataFrame, keys: Sequence[str], order: str, x: str, y: str, tolerance: float, task_points: int = 50_000
 ) -> DataFrame:
     """Keep a subset of each line such that every dropped point is within ``tolerance`` of what remains.
 
-    A line is the points with equal ``keys``, sorted by ``order``. Its first and last points are always kept.
+    A line is the points with equal ``keys``, sorted by the integer ``order``, which tells them apart. Its first and
+    last points are always kept. Segments of more than ``task_points`` are split by Spark, one level of the recursion
+    per pass, and all others are finished inside a task. So the result does not depend on the partitioning.
     """
-    starts_line = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) = 1"
-    lines = points.withColumn("_starts_line", F.expr(starts_line)).sortWithinPartitions(*keys, order)
+    segment = [*keys, "_from"]
+    segments = _split_long_segments(points, keys, order, x, y, tolerance, task_points)
+    starts_line = f"row_number() OVER (PARTITION BY {', '.join(segment)} ORDER BY {order}) = 1"
+    lines = segments.withColumn("_starts_line", F.expr(starts_line)).sortWithinPartitions(*segment, order)
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in _whole_lines(batches):
-            keep = _kept_points(*(stretch[name].to_numpy() for name in (x, y, "_starts_line")), tolerance)
-            yield from stretch.drop_columns("_starts_line").filter(keep).to_batches()
+        for whole in _whole_lines(batches):
+            keep = _kept_points(*(whole[name].to_numpy() for name in (x, y, "_starts_line")), tolerance)
+            yield from whole.drop_columns("_starts_line").filter(keep).to_batches()
 
-    return lines.mapInArrow(simplify, points.schema)
+    # A split point ends one segment and starts the next, and is returned with the first.
+    return lines.mapInArrow(simplify, segments.schema).where(f"{order} != _from").select(*points.columns)
+
+
+def _split_long_segments(
+    points: DataFrame, keys: Sequence[str], order: str, x: str, y: str, tolerance: float, task_points: int
+) -> DataFrame:
+    """The points by segment, which ``_from`` names after the split point that starts it. None is too long."""
+    segment, place = [*keys, "_from"], f"struct({order} AS at, {x} AS x, {y} AS y)"
+    ends = (F.expr(f"min({place}) AS _a"), F.expr(f"max({place}) AS _b"))
+    pending, finished = points.withColumn("_from", F.lit(-(2**63))), []
+    for level in count():
+        pending = materialize(pending, "segments")
+        long = materialize(pending.groupBy(*segment).count().where(f"count > {task_points}").drop("count"), "long")
+        if long.isEmpty():
+            return reduce(DataFrame.unionByName, finished, pending)
+        finished.append(lookup_join(pending, long, segment, [order], "left_anti"))
+        inside = lookup_join(pending, long, segment, [order], "left_semi")
+        inside = lookup_join(inside, materialize(inside.groupBy(*segment).agg(*ends), "ends"), segment, [order])
+
+        off_centre = F.expr(f"abs(({order} - _a.at) / (_b.at - _a.at) - 0.5)")
+        is_end, distance = F.expr(f"{order} IN (_a.at, _b.at)"), _distance_to_chord(x, y)
+        reach = distance if level < _UNBALANCED_LEVELS else F.when(off_centre <= 0.25, distance)
+        farthest = F.max(F.struct(~is_end, reach, -off_centre, order))[order]
+        splits = inside.groupBy(*segment).agg(F.when(F.max(distance) > _strictly(tolerance), farthest).alias("_split"))
+        halves = f"IF({order} > _split, array(_split), IF({order} = _split, array(_from, _split), array(_from)))"
+        pending = (
+            lookup_join(inside, materialize(splits, "splits"), segment, [order])
+            .where(F.isnotnull("_split") | is_end)
+            .select(*points.columns, F.expr(f"explode({halves}) AS _from"))
+        )
+
+
+def _distance_to_chord(x: str, y: str) -> Column:
+    dx, dy, px, py = "(_b.x - _a.x)", "(_b.y - _a.y)", f"({x} - _a.x)", f"({y} - _a.y)"
+    along = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
+    return F.expr(f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})")
+
+
+def _strictly(tolerance: float) -> float:
+    """A point right at the tolerance stays, so that the promise holds however the distance is rounded."""
+    return tolerance * (1 - 1e-9)
 
 
 def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -39,10 +89,9 @@ def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         rows = pa.Table.from_batches([*waiting, batch])
         last_start = np.flatnonzero(rows["_starts_line"].to_numpy()).max(initial=0)
-        cut = last_start if len(rows) - last_start < _MAX_STRETCH else len(rows)
-        if cut:
-            yield rows.slice(0, cut)
-        waiting = rows.slice(cut).to_batches()
+        if last_start:
+            yield rows.slice(0, last_start)
+        waiting = rows.slice(last_start).to_batches()
     if sum(map(len, waiting)):
         yield pa.Table.from_batches(waiting)
 
@@ -59,8 +108,7 @@ def _kept_points(x: np.ndarray, y: np.ndarray, starts_line: np.ndarray, toleranc
         distance = _distance_to_segment(points[undecided], points[anchors[segment - 1]], points[anchors[segment]])
         _, first, size = np.unique(segment, return_index=True, return_counts=True)
         farthest = np.repeat(np.maximum.reduceat(distance, first), size)
-        # A point right at the tolerance stays, so that the promise holds however the distance is rounded.
-        splits = farthest > tolerance * (1 - 1e-9)
+        splits = farthest > _strictly(tolerance)
         # Of equally far points the middle one is taken, which keeps the recursion shallow on a zigzag.
         ties = np.flatnonzero(splits & (distance == farthest))
         _, first, size = np.unique(segment[ties], return_index=True, return_counts=True)

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from orderpulse.analytics.tracks import simplified_tracks
 from orderpulse.operators import simplify
 from orderpulse.operators.hexagons import with_hexagon
 from orderpulse.operators.kmeans import cluster_positions
@@ -122,13 +123,27 @@ def test_simplified_tracks_keep_their_shape_with_few_points(request, any_session
     assert len(kept) <= 1.1 * needed
 
 
-def test_a_line_longer_than_a_task_may_hold_is_simplified_in_stretches(spark):
-    count = 3 * simplify._MAX_STRETCH
-    points = spark.range(count).selectExpr("0 AS line", "id", "id / 1e3D AS x", "sin(id / 1e3D) AS y")
+def test_a_line_longer_than_a_task_may_hold_is_split_only_where_the_algorithm_splits_it(spark):
+    count = 150_000
+    points = spark.range(count).selectExpr("0 AS line", "id", "id / 1e3D AS x", "sin(id / 1e4D) AS y")
     kept = sorted(row.id for row in simplify.simplify_lines(points, ["line"], "id", "x", "y", 0.01).collect())
-    line = np.column_stack([np.arange(count) / 1e3, np.sin(np.arange(count) / 1e3)])
+    line = np.column_stack([np.arange(count) / 1e3, np.sin(np.arange(count) / 1e4)])
     assert_shape_is_kept(line, kept, 0.01)
-    assert len(kept) <= 1.1 * douglas_peucker_count(line, 0.01)
+    assert len(kept) == douglas_peucker_count(line, 0.01)
+
+
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_a_parked_and_a_straight_track_keep_only_their_ends_however_long_they_are(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    positions = session.range(400_000).selectExpr(
+        "IF(id % 2 = 0, 'parked', 'straight') AS order_id",
+        "id AS seq",
+        "timestamp_seconds(id) AS ts",
+        "12D + id % 2 * id / 1e6D AS delivery_lat",
+        "77D AS delivery_lon",
+    )
+    assert sorted(row.seq for row in simplified_tracks(positions).collect()) == [0, 1, 399_998, 399_999]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
