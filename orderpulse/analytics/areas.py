@@ -14,6 +14,7 @@ from orderpulse.operators.hexagons import with_hexagon
 from orderpulse.operators.spatial import AreaIndex
 from orderpulse.schemas import DELIVERY_STATUSES
 from orderpulse.serving.rows import HAS_POSITION
+from orderpulse.storage.scratch import materialize
 from orderpulse.storage.tables import Table
 
 _POSITION = ("delivery_lat", "delivery_lon")
@@ -54,13 +55,18 @@ class PositionIndex(ABC):
         schema = f"{DELIVERY_STATUSES}, minute_start timestamp, hour_start timestamp, {cells}"
         self._table = Table(spark, path, schema, time_column="ts", sort_by=[*self._order, "ts"])
 
-    def add(self, positions: DataFrame, batch_id: int = 0) -> None:
-        """Store a batch of positions, unless it has been stored before."""
+    def add(self, positions: DataFrame) -> None:
+        """Store those of the positions that are not stored yet, which their ``seq`` tells."""
+        last_batch = self._table.last_batch()
+        if last_batch is not None:
+            positions = materialize(positions.join(self._table.read().select("seq"), "seq", "left_anti"), "positions")
+            if positions.isEmpty():
+                return
         located = self._with_cell(positions).withColumns(
             {"minute_start": floor_time("ts", MINUTE), "hour_start": floor_time("ts", HOUR)}
         )
         # With `seq` in the ranges, the rush hour around the kitchen is split over as many files as it needs.
-        self._table.write(located.repartitionByRange(*self._order, "seq"), batch_id)
+        self._table.write(located.repartitionByRange(*self._order, "seq"), 0 if last_batch is None else last_batch + 1)
 
     def read(self, since: datetime | None = None, until: datetime | None = None, box: Box | None = None) -> DataFrame:
         """The stored positions in a time range and a box; all bounds are included and optional."""

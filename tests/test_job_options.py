@@ -57,6 +57,16 @@ def test_the_position_index_is_read_by_time_and_place(spark, awkward_dir, tmp_pa
     assert "GreaterThanOrEqual(delivery_lat,12.96)" in physical_plan(found)
 
 
+@pytest.mark.parametrize("job", [delivery.ping_grid_index, delivery.ping_hexagon_index])
+def test_a_position_index_takes_in_new_pings_and_no_ping_twice(spark, tmp_path, job):
+    pings, data, index = awkward_data.tables()["delivery_pings"], tmp_path / "data", tmp_path / "index"
+    for run, new_pings in enumerate([pings[::2], pings[1::2], []]):
+        awkward_data.write_tables(data, {"delivery_pings": new_pings}, f"part-{run}")
+        stored = job(spark, str(data), output_dir=str(index)).selectExpr("sum(ping_count) AS pings")
+        assert_same_rows(stored, shared_query("SELECT count(*) AS pings FROM positions", str(data)))
+    assert len(list(index.glob("batch=*"))) == 2
+
+
 @pytest.mark.parametrize("area_id", [0, 2, 3])
 def test_any_polygon_can_be_watched_for_delays(spark, awkward_dir, area_id):
     in_areas = spark.createDataFrame(stated_result("deliveries_in_areas", awkward_dir))
