@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.domain import DELIVERED, MATCH_GRACE, MATCH_WINDOW
@@ -215,7 +215,18 @@ def heavy_hitters(key_spaces: Mapping[str, DataFrame], min_share: float = 0.01)
 def peek(records: DataFrame, log_keys: Sequence[str], positions: Sequence[int]) -> DataFrame:
     """The records at zero-based ``positions`` of each log, by ``seq``. A redelivered record counts once."""
     identity = [*log_keys, "seq"]
+    wanted = materialize(record_places(records, log_keys, positions), "wanted")
+    return lookup_join(records, wanted, identity, identity).dropDuplicates(identity)
+
+
+def record_places(records: DataFrame, log_keys: Sequence[str], positions: Sequence[int]) -> DataFrame:
+    """The ``seq`` at each of the zero-based ``positions`` of each log, with that position as ``record_no``."""
+    identity = [*log_keys, "seq"]
+    # Each task passes on only the first places of a log, as long as Spark limits window groups that far.
+    rank, needed = F.dense_rank().over(Window.partitionBy(*log_keys).orderBy("seq")), max(positions, default=0) + 1
     places = records.select(*identity)
-    numbered = OrderedGroups(places, log_keys, ["seq"]).scan(places.distinct(), place=row_number())
-    wanted = numbered.selectExpr(*identity, "place - 1 AS record_no").where(F.col("record_no").isin(list(positions)))
-    return lookup_join(records, materialize(wanted, "wanted"), identity, identity).dropDuplicates(identity)
+    if needed <= int(records.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = places.withColumn("place", rank).where(F.col("place") <= needed).distinct()
+    else:
+        numbered = OrderedGroups(places, log_keys, ["seq"]).scan(places.distinct(), place=row_number())
+    return numbered.selectExpr(*identity, "place - 1L AS record_no").where(F.col("record_no").isin(list(positions)))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from orderpulse.analytics.quality import record_places
 from orderpulse.plans.registry import JOBS
+from orderpulse.sources.dataset import Dataset
 from tests.support import physical_plan
 
 
@@ -53,5 +55,10 @@ def test_a_users_orders_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[user_id.*Partial", plan_of("user_orders"))
 
 
+def test_a_peek_limits_each_log_before_the_shuffle(spark, sample_dir):
+    places = record_places(Dataset(spark, sample_dir).table("topic_messages"), ["topic"], [0, 80])
+    assert re.search(r"WindowGroupLimit \[topic.*81, Partial", physical_plan(places))
+
+
 def test_stream_time_is_not_computed_in_one_partition(plan_of):
     assert re.search(r"Window \[max\(ts#\d+\) windowspecdefinition\(slice_no", plan_of("late_orders_past_grace"))
