@@ -41,6 +41,17 @@ def literal(value: Column, name: str | None = None) -> Column:
     return _if_type(value, name, ["STRING", "BIGINT", "DECIMAL"], "string")
 
 
+def plain_number(value: Column, name: str, json_text: Column) -> Column:
+    """Like :func:`literal`, also for a number of more than 38 digits.
+
+    A variant holds such a number as a double, just like one with an exponent, so its digits are looked up in the
+    ``json_text`` that the value was parsed from.
+    """
+    digits = F.regexp_extract(json_text, rf'(?s)^.*"{name}"\s*:\s*(-?\d+(?:\.\d+)?)\s*[,}}]', 1)
+    too_long = F.when(_if_type(value, name, ["DOUBLE"], "double") == digits.try_cast("double"), digits)
+    return F.coalesce(literal(value, name), too_long)
+
+
 def elements(value: Column, name: str | None = None) -> Column:
     """A JSON list as an array of variants."""
     return field(value, name, "array<variant>")

@@ -56,8 +56,8 @@ def decode_events(messages: DataFrame, topics: EventTopics = EventTopics(), stri
         parsed,
         order_id=js.string(body, "id"),
         time_text=time_text,
-        delivery_lat=latitude(js.literal(body, "deliveryLat")),
-        delivery_lon=longitude(js.literal(body, "deliveryLon")),
+        delivery_lat=latitude(js.plain_number(body, "deliveryLat", F.col("msg_value"))),
+        delivery_lon=longitude(js.plain_number(body, "deliveryLon", F.col("msg_value"))),
     )
     malformed = F.expr("raise_error(concat('malformed JSON in topic ', topic, ' at seq ', seq))")
     reason = (

@@ -45,6 +45,13 @@ def test_a_fault_in_an_optional_field_nulls_only_that_field(spark):
     assert decoded["items"] == [(None, None, 1.0), None, None, (None, 2, None)]
 
 
+def test_a_coordinate_with_many_decimals_is_readable_quoted_or_not_but_not_with_an_exponent(spark):
+    long = "12.5" + "0" * 39
+    values = [("pings", seq, f'{{"deliveryLat": {lat} }}') for seq, lat in enumerate([long, f'"{long}"', "1.25e1"])]
+    decoded = decode_events(spark.createDataFrame(values, "topic string, seq bigint, msg_value string"))
+    assert rows_of(decoded.select("seq", "delivery_lat")) == [(0, 12.5), (1, 12.5), (2, None)]
+
+
 def test_a_repeated_json_field_has_its_last_value(spark, tmp_path):
     value = f'{{"id": "first", "id": "last", "updatedAt": "{NOW.isoformat()}"}}'
     message = {"seq": 1, "topic": "statuses", "msg_value": value, "arrived_at": NOW}
