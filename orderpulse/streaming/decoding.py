@@ -45,8 +45,11 @@ class _Decoder(StreamJob):
         return decoded.selectExpr("topic", "reason", *raw_if_bad, *sorted(fields))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._first_deliveries(batch).persist()
+        distinct = batch.dropDuplicates(["topic", "seq"]).persist()
+        fresh = distinct
         try:
+            if self._seen.last_batch() is not None:
+                fresh = self._first_deliveries(distinct).persist()
             outputs = self._outputs(fresh.where("reason IS NULL"))
             outputs[self.quarantine] = fresh.where("reason IS NOT NULL")
             side_by_side(self.spark, lambda table: table.write(outputs[table], batch_id), outputs)
@@ -54,6 +57,7 @@ class _Decoder(StreamJob):
             self._seen.write(fresh, batch_id)
         finally:
             fresh.unpersist()
+            distinct.unpersist()
 
     @abstractmethod
     def _outputs(self, good: DataFrame) -> dict[Table | VersionedTable, DataFrame]:
@@ -61,11 +65,13 @@ class _Decoder(StreamJob):
 
     def _first_deliveries(self, batch: DataFrame) -> DataFrame:
         """``seq`` rises, so Parquet statistics confine the lookup to the last few files of the ledger."""
-        distinct = batch.dropDuplicates(["topic", "seq"])
-        if self._seen.last_batch() is None:
-            return distinct
-        ((low, high),) = batch.selectExpr("min(seq)", "max(seq)").collect()
-        return distinct.join(self._seen.read().where(F.col("seq").between(low, high)), ["topic", "seq"], "left_anti")
+        # Each topic has its own offsets. Unknown topics share one range, which keeps the list short.
+        known = F.when(F.col("topic").isin(*self._topics), F.col("topic"))
+        in_range = F.lit(False)
+        for topic, low, high in batch.groupBy(known).agg(F.min("seq"), F.max("seq")).collect():
+            same_topic = ~F.col("topic").isin(*self._topics) if topic is None else F.col("topic") == topic
+            in_range |= same_topic & F.col("seq").between(low, high)
+        return batch.join(self._seen.read().where(in_range), ["topic", "seq"], "left_anti")
 
 
 class EventDecoder(_Decoder):
