@@ -10,6 +10,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# A point in time. Those that come from the data are microseconds since the epoch, because a readable time with its
+# offset can lie just outside the years that a datetime holds.
+Moment = datetime | int
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -17,11 +21,11 @@ _MICROSECOND = timedelta(microseconds=1)
 _ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:[+-]\d\d:\d\d|Z)\z"
 
 
-def micros(value: datetime | timedelta) -> int:
+def micros(value: Moment | timedelta) -> int:
     """A duration, or an instant since the epoch, in microseconds. A naive datetime is taken as UTC."""
     if isinstance(value, datetime):
         value = (value if value.tzinfo else value.replace(tzinfo=UTC)) - _EPOCH
-    return value // _MICROSECOND
+    return value if isinstance(value, int) else value // _MICROSECOND
 
 
 def from_micros(value: int) -> datetime:
@@ -29,7 +33,7 @@ def from_micros(value: int) -> datetime:
     return _EPOCH + value * _MICROSECOND
 
 
-def instant(moment: datetime) -> Column:
+def instant(moment: Moment) -> Column:
     """A timestamp literal."""
     return F.expr(f"timestamp_micros({micros(moment)})")
 

@@ -7,27 +7,33 @@ sums are copied, so the expansion grows with the time covered and not with the n
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.times import instant, micros, shift_time
+from orderpulse.functions.times import Moment, instant, micros, shift_time
 from orderpulse.operators.ordered import SLICE, OrderedGroups, running_max
 from orderpulse.settings import hot_key_min_rows
 
 
-def with_stream_time(events: DataFrame, earlier: datetime | None = None, row_count: int | None = None) -> DataFrame:
+def with_stream_time(
+    events: DataFrame, earlier: Moment | None = None, row_count: int | None = None, **more_clocks: str
+) -> DataFrame:
     """Add ``stream_time``: the greatest ``ts`` up to the row in ``seq`` order, and not less than ``earlier``.
 
     A watermark moves once per micro-batch, so what it drops depends on how the log is cut into batches.
     This clock moves with every row. A caller who knows the ``row_count`` spares a small batch the slicing.
+    Each further keyword adds the running maximum of another column under that name.
     """
+    clocks = {"stream_time": "ts", **more_clocks}
     if row_count is not None and row_count < hot_key_min_rows(events.sparkSession):
         # All rows are in one group; naming it keeps Spark from warning about that in every batch.
-        timed = events.withColumn("stream_time", F.expr("max(ts) OVER (PARTITION BY isnull(seq) ORDER BY seq)"))
+        so_far = "OVER (PARTITION BY isnull(seq) ORDER BY seq)"
+        timed = events.selectExpr("*", *(f"max({column}) {so_far} AS {name}" for name, column in clocks.items()))
     else:
-        timed = OrderedGroups(events, [], ["seq"]).scan(events, stream_time=running_max("ts")).drop(SLICE)
+        scans = {name: running_max(column) for name, column in clocks.items()}
+        timed = OrderedGroups(events, [], ["seq"]).scan(events, **scans).drop(SLICE)
     if earlier is None:
         return timed
     return timed.withColumn("stream_time", F.greatest("stream_time", instant(earlier)))
@@ -45,12 +51,17 @@ class HoppingWindows:
         if not timedelta(0) < self.advance <= self.size or self.grace < timedelta(0):
             raise ValueError("windows need 0 < advance <= size and a grace that is not negative")
 
-    def totals(self, events: DataFrame, sums: Mapping[str, str], *, drop_late: bool = False) -> DataFrame:
+    def totals(
+        self, events: DataFrame, sums: Mapping[str, str], *, drop_late: bool = False, not_before: str | None = None
+    ) -> DataFrame:
         """One row per window in which an event counts: ``window_start``, ``window_end`` and the named sums.
 
         With ``drop_late`` the events need a ``stream_time`` and do not count in windows closed by then.
+        Nor do they count in windows that start before the time in their column ``not_before``.
         """
         first = f"greatest({self._first_holding}, {self._first_open})" if drop_late else self._first_holding
+        if not_before:
+            first = f"greatest({first}, {self._start_after(not_before, timedelta(microseconds=1))})"
         panes = events.groupBy(F.expr(f"{first} AS first_start"), F.expr(f"{self._last_holding} AS last_start")).agg(
             *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items())
         )

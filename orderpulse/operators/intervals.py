@@ -1,30 +1,53 @@
 """Spans of time: measuring them, matching rows by closeness in time, and merging intervals that touch."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.times import floor_time, from_micros, shift_time
+from orderpulse.functions.times import floor_time, micros, shift_time
 from orderpulse.operators.ordered import SLICE
 from orderpulse.operators.skew import HotKeys, salted_join
 
+_MAX_SPANS = 128
+
 
 class TimeSpan(NamedTuple):
-    """How many rows have a time, and the earliest and latest of those times."""
+    """How many rows have a time, and the earliest and latest of those times in microseconds."""
 
     rows: int
-    first: datetime | None
-    last: datetime | None
+    first: int | None
+    last: int | None
 
 
 def time_span(rows: DataFrame, column: str) -> TimeSpan:
     """Measure a time column."""
     time = f"unix_micros({column})"
-    ((count, first, last),) = rows.selectExpr(f"count({time})", f"min({time})", f"max({time})").collect()
-    return TimeSpan(count, from_micros(first), from_micros(last)) if count else TimeSpan(0, None, None)
+    return TimeSpan(*rows.selectExpr(f"count({time})", f"min({time})", f"max({time})").collect()[0])
+
+
+def touched_spans(
+    rows: DataFrame, column: str, bucket: timedelta, margin: timedelta = timedelta(0)
+) -> list[tuple[int, int]]:
+    """A few disjoint ranges, in microseconds, that hold every time of the column with a ``margin`` around it.
+
+    Times in different buckets get different ranges, so one stray old row does not stretch a range over the whole
+    history. Buckets grow until at most 128 are left.
+    """
+    time, length = f"unix_micros({column})", micros(bucket)
+    while True:
+        buckets = rows.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{time} - pmod({time}, {length})"))
+        found = buckets.agg(F.expr(f"min({time})"), F.expr(f"max({time})")).take(_MAX_SPANS + 1)
+        if len(found) <= _MAX_SPANS:
+            break
+        length *= 16
+    spans: list[tuple[int, int]] = []
+    for _, first, last in sorted(found):
+        first, last = first - micros(margin), last + micros(margin)
+        spans.append((spans.pop()[0] if spans and first <= spans[-1][1] else first, last))
+    return spans
 
 
 def with_partner(rows: DataFrame, partners: DataFrame, hot: HotKeys, distance: timedelta) -> DataFrame:

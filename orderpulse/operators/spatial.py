@@ -1,6 +1,7 @@
 """Point-in-polygon as a filter for one polygon, and as a grid join for many."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.polygons import Polygon, contains, polygon_edges
 from orderpulse.operators.columns import computed_once
 from orderpulse.operators.skew import lookup_join
+from orderpulse.storage.scratch import materialize
 
 # Grid level n has 4**n cells per degree. An area is indexed at the finest level at which it spans at most
 # 16 cells, so a continent costs no more index rows than a street block.
@@ -37,6 +39,11 @@ class AreaIndex:
         self._levels = [row.level for row in boxes.select("level").distinct().collect()]
         self._cells = _covered_cells(boxes).select(*self.valid_areas.columns, "_cell", "_edges")
 
+    def stored(self) -> Self:
+        """Write the cells to the working space, for a caller that joins many times."""
+        self._cells = materialize(self._cells, "area-cells")
+        return self
+
     def join(self, points: DataFrame, lat: str, lon: str, row_id: Sequence[str]) -> DataFrame:
         """One row per point and area that strictly contains it, with the area's columns except ``wkt`` added."""
         cells = ", ".join(

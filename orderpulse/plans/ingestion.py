@@ -135,10 +135,9 @@ def ingest_order_items_enriched(spark: SparkSession, data_dir: str, *, output_di
 
 def upsert_orders_enriched(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep one row per order with its latest status, beside the history. Returns the current rows."""
-    logs, store = LogViews(spark, data_dir), ServingStore(spark, output_folder(spark, output_dir))
-    orders, statuses = (logs.stream(table, in_order=True) for table in ("order_events", "status_events"))
-    job = OrderStateUpsert(store).prepare(logs.order_events, logs.status_events)
-    job.run(typed_orders(orders), typed_statuses(statuses))
+    source, store = Dataset(spark, data_dir), ServingStore(spark, output_folder(spark, output_dir))
+    orders, statuses = source.stream("order_events"), source.stream("status_events")
+    OrderStateUpsert(store).run(typed_orders(orders), typed_statuses(statuses))
     return store.order_states.current.read().drop("order_seq", "status_seq")
 
 
@@ -157,7 +156,10 @@ def retention_sweep(
     retention: timedelta = RETENTION,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fill the serving tables if they are empty, then remove expired rows. Returns the rows per table and date."""
+    """Fill the serving tables if they are empty, then remove expired rows. Returns the rows per table and date.
+
+    If an earlier run wrote expired rows, they are hidden and the job fails with the list of folders to delete.
+    """
     store = ServingStore(spark, output_folder(spark, output_dir))
     store.backfill(LogViews(spark, data_dir))
 

@@ -1,6 +1,19 @@
-WITH stored AS {order_window_stores}
-SELECT coalesce(c.window_end, p.window_end + INTERVAL 1 MINUTE) AS as_of,
-    coalesce(c.order_count, 0) AS current_orders, coalesce(c.revenue, 0) AS current_revenue,
-    coalesce(p.order_count, 0) AS previous_orders, coalesce(p.revenue, 0) AS previous_revenue
-FROM stored c FULL JOIN stored p ON p.window_end = c.window_start
-WHERE second(as_of) % 2 = 0 AND as_of <= (SELECT max(arrived) FROM timed_orders)
+WITH orders AS (
+    SELECT *, max(ts) OVER so_far AS stream_time, max(arrived) OVER so_far AS seen
+    FROM timed_orders WINDOW so_far AS (ORDER BY seq)
+),
+ticks AS (
+    SELECT unnest(range(time_bucket(INTERVAL 2 SECOND, min(seen) + to_microseconds(1999999)), max(seen),
+        INTERVAL 2 SECOND)) AS as_of
+    FROM orders
+),
+counted AS (
+    SELECT price, ago, date_trunc('second', ts) - to_seconds(back) AS start, start + to_minutes(ago) AS as_of
+    FROM orders, range(60) AS r(back), range(1, 3) AS p(ago)
+    WHERE stream_time < start + INTERVAL 2 MINUTE AND seen <= as_of
+)
+SELECT as_of,
+    count(*) FILTER (ago = 1) AS current_orders, coalesce(sum(price) FILTER (ago = 1), 0) AS current_revenue,
+    count(*) FILTER (ago = 2) AS previous_orders, coalesce(sum(price) FILTER (ago = 2), 0) AS previous_revenue
+FROM ticks LEFT JOIN counted USING (as_of)
+GROUP BY as_of

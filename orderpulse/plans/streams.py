@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.domain import BEING_COOKED, STUCK_AFTER
+from orderpulse.domain import BEING_COOKED, POLL_INTERVAL, STUCK_AFTER
 from orderpulse.functions.numbers import total
 from orderpulse.functions.times import MINUTE, SECOND, readable_time
 from orderpulse.operators.columns import labelled_union
 from orderpulse.operators.hopping import HoppingWindows
+from orderpulse.parallel import side_by_side
 from orderpulse.plans.defaults import NOW, output_folder
 from orderpulse.schemas import ITEMS
-from orderpulse.serving.tables import LogViews
 from orderpulse.sources.dataset import Dataset
 from orderpulse.sources.events import typed_orders, typed_pings, typed_statuses
 from orderpulse.sources.topics import FileTopic, from_messages
@@ -21,7 +22,7 @@ from orderpulse.streaming import enrichment, rollups
 from orderpulse.streaming.alerts import StuckAlerts, UndeliveredOrders
 from orderpulse.streaming.applications import StreamProcessor
 from orderpulse.streaming.deduplication import OrderDeduplicator
-from orderpulse.streaming.job import await_all
+from orderpulse.streaming.job import wall_clock
 from orderpulse.streaming.release import DueEventRelease
 from orderpulse.streaming.stores import OrderWindows, OverviewFeed, RunningTotal, overview_from_stores
 
@@ -34,16 +35,18 @@ def run_stream_processor(
     items_topic: str = "enriched-order-items",
     orders_topic: str = "enriched-orders",
     every: timedelta | None = None,
+    retention: timedelta | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the three order stores and both enrichments together. Returns the size and a sum of each output.
 
     ``input_names`` gives other names for the input tables. With ``every``, the job does not end after the backlog
-    but goes on at that pace.
+    but goes on at that pace. With a ``retention``, the order-status join forgets what is too old to be within it.
     """
-    root = output_folder(spark, output_dir)
+    source, root = Dataset(spark, data_dir, input_names), output_folder(spark, output_dir)
     items, orders = (FileTopic(spark, f"{root}/topics/{name}") for name in (items_topic, orders_topic))
-    app = StreamProcessor(Dataset(spark, data_dir, input_names), root, items, orders).run(every)
+    inputs = typed_orders(source.stream("order_events")), typed_statuses(source.stream("status_events"))
+    app = StreamProcessor(root, *inputs, lambda: source.table("product_changes"), items, orders).run(every, retention)
     windows = app.windows.store.read()
     outputs = {
         "order_count_store": (windows, "order_count"),
@@ -70,7 +73,7 @@ def order_window_stores(
 ) -> DataFrame:
     """Keep order count and revenue per hopping window; an order does not count in windows that have closed."""
     job = OrderWindows(spark, output_folder(spark, output_dir), HoppingWindows(size, advance, grace))
-    return job.run(_orders(spark, data_dir, in_order=True)).store.read()
+    return job.run(_orders(spark, data_dir)).store.read()
 
 
 def running_order_total(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -85,8 +88,7 @@ def orders_overview_from_windows(
     """Bring the window stores and the running total up to date, and answer the overview from them alone."""
     root = output_folder(spark, output_dir)
     windows, running_total = OrderWindows(spark, f"{root}/windows"), RunningTotal(spark, f"{root}/total")
-    orders = Dataset(spark, data_dir).stream("order_events", in_order=True)
-    await_all(job.start(stream) for job, stream in ((windows, typed_orders(orders)), (running_total, orders)))
+    side_by_side(spark, lambda job: job.run(_orders(spark, data_dir)), (windows, running_total))
     return overview_from_stores(windows, running_total, now)
 
 
@@ -100,11 +102,13 @@ def live_overview_feed(
 ) -> DataFrame:
     """Append the current and previous minute's totals to a feed at every tick of the order stream.
 
-    The job ends when it has caught up with the orders. With ``follow`` it goes on, one batch per tick, and
-    clients read the feed's table while it runs.
+    The job ends when it has caught up with the orders. With ``follow`` it goes on by the wall clock, also while no
+    order comes, and clients read the feed's table while it runs.
     """
     job = OverviewFeed(spark, output_folder(spark, output_dir), tick)
-    await_all([job.start(_orders(spark, data_dir, in_order=True), every=tick if follow else None)])
+    job.run(_orders(spark, data_dir))
+    if follow:
+        job.follow(_orders(spark, data_dir), wall_clock(tick))
     return job.readings.read()
 
 
@@ -129,10 +133,9 @@ def enrich_order_items(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def enrich_orders_with_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish every order with each of its statuses within two hours. Returns the messages, decoded."""
-    logs, root = LogViews(spark, data_dir), output_folder(spark, output_dir)
+    root = output_folder(spark, output_dir)
     job = enrichment.OrderEnricher(spark, root, FileTopic(spark, f"{root}/enriched-orders"))
-    job.prepare(logs.order_events, logs.status_events)
-    job.run(_orders(spark, data_dir, in_order=True), _statuses(spark, data_dir, in_order=True))
+    job.run(_orders(spark, data_dir), _statuses(spark, data_dir))
     return (
         from_messages(job.output.read(), enrichment.ENRICHED_ORDER)
         .withColumn("ts", readable_time("createdAt"))
@@ -159,16 +162,19 @@ def publish_placed_statuses(spark: SparkSession, data_dir: str, *, output_dir: s
 
 
 def release_due_events(
-    spark: SparkSession, data_dir: str, *, now: datetime = NOW, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, follow: bool = False, output_dir: str | None = None
 ) -> DataFrame:
-    """Release statuses and pings at the poll at which they are due. ``released_at`` is null while one waits."""
+    """Release statuses and pings at the poll at which they are due. ``released_at`` is null while one waits.
+
+    The job polls once, at ``now``. With ``follow`` it then goes on polling by the wall clock.
+    """
     source, root = Dataset(spark, data_dir), output_folder(spark, output_dir)
     inputs = {"statuses": "status_events", "pings": "delivery_pings"}
     jobs = {name: DueEventRelease(spark, f"{root}/{name}", first_poll=now) for name in inputs}
-    await_all(jobs[name].start(source.stream(table)) for name, table in inputs.items())
+    for moment in chain([now], wall_clock(POLL_INTERVAL) if follow else []):
+        side_by_side(spark, lambda name: jobs[name].run(source.stream(inputs[name])).poll(moment), inputs)
     events = {}
     for name, job in jobs.items():
-        job.poll(now)
         released = job.output.read().selectExpr("*", "timestamp_micros(headers.due_at) AS released_at")
         events[name] = released.unionByName(job.waiting(), allowMissingColumns=True).selectExpr(
             "headers.seq", "msg_key AS order_id", "timestamp_micros(headers.ts) AS ts", "released_at"
@@ -184,7 +190,7 @@ def stream_order_rollups(spark: SparkSession, data_dir: str, *, output_dir: str
 def stream_dedupe_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pass every order on once, in the version that was sent first."""
     job = OrderDeduplicator(spark, output_folder(spark, output_dir))
-    return job.run(_orders(spark, data_dir, in_order=True)).passed.read()
+    return job.run(_orders(spark, data_dir)).passed.read()
 
 
 def stream_popular_categories(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -230,9 +236,9 @@ def stream_undelivered_orders(
     return job.reports.read()
 
 
-def _orders(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    return typed_orders(Dataset(spark, data_dir).stream("order_events", in_order=in_order))
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_orders(Dataset(spark, data_dir).stream("order_events"))
 
 
-def _statuses(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    return typed_statuses(Dataset(spark, data_dir).stream("status_events", in_order=in_order))
+def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_statuses(Dataset(spark, data_dir).stream("status_events"))

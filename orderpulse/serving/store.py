@@ -2,6 +2,7 @@
 
 import threading
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from orderpulse.domain import RETENTION
 from orderpulse.parallel import side_by_side
 from orderpulse.serving.rows import ORDER_VERSION, POSITION_VERSION
 from orderpulse.serving.tables import ServingTables
+from orderpulse.storage import folders
 from orderpulse.storage.tables import Table, UpsertTable
 
 # The item table is stored under the dotted names of its messages, and read under plain ones.
@@ -27,10 +29,19 @@ _ITEM_COLUMNS = {
 }
 
 
+class SweepIncomplete(RuntimeError):
+    """Replaced rows are out of every reader's view, but still on disk in ``folders`` that an earlier run wrote."""
+
+    def __init__(self, left: list[str]):
+        super().__init__("\n".join(["nothing reads these folders any more; delete them to finish the sweep:", *left]))
+        self.folders = left
+
+
 class VersionedTable:
     """The current row of every order, beside the history of all its rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order: tuple[str, ...]):
+        self.path = path
         self.history = Table(spark, f"{path}/history", schema, time_column="ts")
         self.current = UpsertTable(spark, f"{path}/current", schema, keys=["order_id"], order=order, time_column="ts")
         self._changing = threading.Lock()
@@ -68,6 +79,14 @@ class ServingStore:
         self.order_states = VersionedTable(spark, f"{path}/orders_enriched", schemas.ORDERS_ENRICHED, ORDER_VERSION)
         self.positions = VersionedTable(spark, f"{path}/delivery_statuses", schemas.DELIVERY_STATUSES, POSITION_VERSION)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "ServingStore":
+        """The store at ``path``. A mistyped path fails here, where it would otherwise look like a shop at rest."""
+        store = cls(spark, path)
+        if not any(folders.exists(spark, table.path) for table in store._tables()):
+            raise FileNotFoundError(f"there are no serving tables under {path}")
+        return store
+
     def create(self) -> None:
         """Create the tables that are missing, from their declared schemas."""
         for table in self._tables():
@@ -88,32 +107,37 @@ class ServingStore:
         ]
         side_by_side(self.spark, lambda load: load[0].write(load[1], -1), loads)
 
-    def sweep(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
-        """Remove the rows that are more than ``retention`` older than ``now``.
+    def sweep(self, now: datetime, retention: timedelta = RETENTION) -> None:
+        """Remove the rows that are more than ``retention`` older than ``now``, from view and from storage.
 
-        A sweep can be repeated or resumed at any point, also while jobs write through this same store object. It
-        deletes replaced folders only if this process wrote them, and returns those of earlier runs, which nothing
-        reads any more.
+        A sweep can be repeated or resumed at any point, also while jobs write through this same store object. The
+        library never deletes what another run wrote. If such folders hold expired rows, the sweep hides those rows
+        and then raises :class:`SweepIncomplete`, which names the folders to delete.
         """
         side_by_side(self.spark, lambda table: table.expire(now - retention), self._tables())
-        return [folder for table in self._tables() for folder in table.obsolete_folders()]
+        if left := [folder for table in self._tables() for folder in table.obsolete_folders()]:
+            raise SweepIncomplete(left)
 
     def _tables(self) -> list[Table | VersionedTable]:
         return [self.orders, self.order_items, self.order_states, self.positions]
 
 
 class StoredTables:
-    """One state of a :class:`ServingStore`."""
+    """One state of a :class:`ServingStore`. Its folders are fixed at once; their files are listed when first read."""
 
     def __init__(self, store: ServingStore):
-        self._orders = store.orders.frozen()
-        self._order_items = store.order_items.frozen()
-        self.orders = self._orders.read()
-        self.order_items = plain_item_names(self._order_items.read())
-        self.current_orders = store.order_states.current.read()
-        self.order_history = store.order_states.history.read()
-        self.current_positions = store.positions.current.read()
-        self.position_history = store.positions.history.read()
+        self._orders, self._order_items = store.orders.frozen(), store.order_items.frozen()
+        self._current_orders = store.order_states.current.frozen()
+        self._order_history = store.order_states.history.frozen()
+        self._current_positions = store.positions.current.frozen()
+        self._position_history = store.positions.history.frozen()
+
+    orders = cached_property(lambda self: self._orders.read())
+    order_items = cached_property(lambda self: plain_item_names(self._order_items.read()))
+    current_orders = cached_property(lambda self: self._current_orders.read())
+    order_history = cached_property(lambda self: self._order_history.read())
+    current_positions = cached_property(lambda self: self._current_positions.read())
+    position_history = cached_property(lambda self: self._position_history.read())
 
     def orders_since(self, moment: datetime) -> DataFrame:
         return self._orders.read(since=moment)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.orderpulse.broadcastBytes"
 HOT_KEY_MIN_ROWS = "spark.orderpulse.hotKeyMinRows"
-JOIN_BACKLOG_ROWS = "spark.orderpulse.joinBacklogRows"
+ROWS_PER_STEP = "spark.orderpulse.rowsPerStep"
 MAX_FILES_PER_TRIGGER = "spark.orderpulse.maxFilesPerTrigger"
 MAX_BYTES_PER_TRIGGER = "spark.orderpulse.maxBytesPerTrigger"
 
@@ -39,18 +39,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_backlog_rows(spark: SparkSession) -> int:
-    """The largest backlog that a new stream-stream join takes into its state as a whole."""
-    return int(spark.conf.get(JOIN_BACKLOG_ROWS, "1000000"))
+def rows_per_step(spark: SparkSession) -> int:
+    """How many rows a job that reads its log in order commits at a time; by default a million per shuffle partition."""
+    return int(spark.conf.get(ROWS_PER_STEP, str(1_000_000 * shuffle_partitions(spark))))
 
 
-def trigger_limits(spark: SparkSession, *, by_default: bool = True) -> dict[str, str]:
-    """File stream options that bound one micro-batch: the user's, or ``by_default`` 256 MB per shuffle partition."""
+def trigger_limits(spark: SparkSession) -> dict[str, str]:
+    """File stream options that bound one micro-batch: the user's, or 256 MB per shuffle partition."""
     limits = {
         "maxFilesPerTrigger": spark.conf.get(MAX_FILES_PER_TRIGGER, None),
         "maxBytesPerTrigger": spark.conf.get(MAX_BYTES_PER_TRIGGER, None),
     }
-    default = {"maxBytesPerTrigger": str(256 * 2**20 * shuffle_partitions(spark))} if by_default else {}
+    default = {"maxBytesPerTrigger": str(256 * 2**20 * shuffle_partitions(spark))}
     return {option: value for option, value in limits.items() if value is not None} or default
 
 

@@ -24,14 +24,9 @@ class Dataset:
         """All rows of a table."""
         return self.spark.read.schema(INPUTS[name]).parquet(f"{self._folder}/{self._file(name)}")
 
-    def stream(self, name: str, *, in_order: bool = False) -> DataFrame:
-        """A table as a stream, from its earliest file on.
-
-        Spark cuts a backlog into batches by the age of its files, which need not follow ``seq``. For a reader that
-        needs the log ``in_order`` it is therefore cut only if the user has set a limit, and so vouches for that.
-        """
-        limits = trigger_limits(self.spark, by_default=not in_order)
-        reader = self.spark.readStream.schema(INPUTS[name]).options(**limits)
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream in bounded batches. They follow the age of its files, which need not follow ``seq``."""
+        reader = self.spark.readStream.schema(INPUTS[name]).options(**trigger_limits(self.spark))
         # A file stream wants a folder or a pattern. The braces make a pattern that matches a single file too.
         return reader.parquet(f"{self._folder}/{{{self._file(name)}}}")
 

@@ -71,6 +71,11 @@ class FileTopic:
         """The messages that were published under one label."""
         return self.spark.read.schema(MESSAGE).parquet(folders.escape_glob(f"{self.path}/sent-{label}"))
 
+    def trim(self) -> None:
+        """Remove the deliveries of this process. Call it when the writer rests and all readers have caught up."""
+        for label in self.labels():
+            folders.remove_own(self.spark, f"{self.path}/sent-{label}")
+
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(MESSAGE).options(**trigger_limits(self.spark)).parquet(self._deliveries)
 

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _created_here: set[str] = set()
+_committed_here: set[str] = set()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -52,29 +53,37 @@ def staged(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
         if exists(spark, target) or not files.rename(source, _open(spark, target)[1]):
             raise OSError(f"could not commit {target}; is another job writing to the same place?")
         _created_here.add(target)
+        _committed_here.add(target)
     finally:
         remove_own(spark, staging)
 
 
 def remove_own(spark: SparkSession, folder: str) -> bool:
-    """Remove a folder if this process created it, and tell whether it did."""
-    if folder not in _created_here:
+    """Remove a folder if this process created it, or wrote it as part of a committed one; tell whether it did."""
+    if folder not in _created_here and folder.rpartition("/")[0] not in _committed_here:
         return False
     files, path = _open(spark, folder)
     files.delete(path, True)
     _created_here.discard(folder)
+    _committed_here.discard(folder)
     return True
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    files, path = _open(spark, location)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def pin_text(spark: SparkSession, parent: str, name: str, text: str) -> str:
     """Store a small text as ``parent/name`` unless one is there already, and return the stored text."""
     files, path = _open(spark, f"{parent}/{name}")
     if files.exists(path):
-        stream = files.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return read_text(spark, f"{parent}/{name}")
     with staged(spark, parent, name) as location:
         stream = files.create(_open(spark, location)[1], False)
         try:

@@ -10,35 +10,53 @@ import copy
 import math
 import threading
 from collections.abc import Sequence
-from datetime import date, datetime
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderpulse.functions.times import from_micros, instant, micros, utc_date
+from orderpulse.functions.times import DAY, Moment, instant, micros, utc_date
 from orderpulse.operators.latest import latest_by_key
 from orderpulse.settings import preferred_settings, trigger_limits
 from orderpulse.storage import folders
 
 _PREFIX = "batch="
+_DATE_PREFIX = "event_date="
 _FAN_IN = 16
 # A table's first batch is usually a whole backlog, which the small batches after it should not drag into a merge.
 _BACKLOG_LEVEL = 2
 
+# From when to when, both included; None leaves a side open.
+_Span = tuple[Moment | None, Moment | None]
+
 
 class _Part(NamedTuple):
-    """A folder with the batches ``first`` to ``last``, merged ``level`` times and expired ``revision`` times."""
+    """A folder with the batches ``first`` to ``last``, merged ``level`` times.
+
+    Expiring rows adds a ``revision``, which holds only what is left of the date ``cut_day``. The later dates are
+    still read from the original folder, and its earlier ones no longer.
+    """
 
     first: int
     last: int
     level: int = 0
     revision: int = 0
+    cut_day: int | None = None
+
+    @property
+    def label(self) -> str:
+        return "_".join(str(number) for number in self if number is not None)
 
     @property
     def name(self) -> str:
-        return _PREFIX + "_".join(map(str, self))
+        return _PREFIX + self.label
+
+    @property
+    def original(self) -> "_Part":
+        return _Part(self.first, self.last, self.level)
 
 
 class Table:
@@ -82,19 +100,23 @@ class Table:
                 self._compact(parts)
                 self._store(self._prepare(rows, batch_id), _Part(batch_id, batch_id, 0 if parts else _BACKLOG_LEVEL))
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read(self, since: Moment | None = None, until: Moment | None = None) -> DataFrame:
         """The table as it is now, optionally only from ``since`` to ``until`` (both included).
 
         Later writes do not change the frame. It stays readable for 16 further batches, or until rows expire.
         """
+        return self.read_spans([(since, until)])
+
+    def read_spans(self, spans: Sequence[_Span]) -> DataFrame:
+        """Like :meth:`read` for several ranges of time at once, skipping what lies between them."""
         parts = self._live_parts()
-        rows = self._scan(parts, since, until)
+        rows = self._scan(parts, spans)
         return self._combine(rows) if len(parts) > 1 else rows
 
-    def frozen(self) -> Self:
-        """A copy for reading that keeps showing the table as it is now."""
+    def frozen(self, before_batch: float = math.inf) -> Self:
+        """A copy for reading that keeps showing the table as it is now, or as it was before the current batch."""
         table = copy.copy(self)
-        table._frozen_parts = self._parts()
+        table._frozen_parts = [part for part in self._parts() if part.last < before_batch]
         return table
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -105,22 +127,32 @@ class Table:
         """The id of the last batch written, if any."""
         return max((part.last for part in self._parts()), default=None)
 
-    def expire(self, cutoff: datetime) -> None:
+    def expire(self, cutoff: Moment) -> None:
         """Drop the rows whose time is before ``cutoff``.
 
-        Only folders that hold such rows are rewritten, and wholly expired dates are not even read for that.
-        The replaced folders are removed if this process wrote them; see :meth:`obsolete_folders` otherwise.
+        Earlier dates go as whole folders, later ones are not touched, and only the date of the cutoff is rewritten.
+        Replaced folders are removed if this process wrote them; :meth:`obsolete_folders` lists the others.
         """
         if self.time_column is None:
             raise ValueError(f"{self.path} has no time column to expire by")
+        day = _day_of(cutoff)
+        rest_of_day = [(cutoff, (day + 1) * micros(DAY) - 1)]
         with self._changing:
             for part in self._parts_with_rows_before(cutoff):
-                self._store(self._scan([part], since=cutoff), part._replace(revision=part.revision + 1))
+                self._store(self._scan([part], rest_of_day), part._replace(revision=part.revision + 1, cut_day=day))
             self._remove_obsolete()
+            self._remove_emptied()
 
     def obsolete_folders(self) -> list[str]:
         """Folders that have been replaced and are no longer read, for the operator's storage clean-up."""
-        return [f"{self.path}/{part.name}" for part in sorted(set(self._parts()) - set(self._live_parts()))]
+        live = self._live_parts()
+        originals = self._originals(live)
+        obsolete = [f"{self.path}/{part.name}" for part in self._parts() if part not in live and part not in originals]
+        for original, cut_day in originals.items():
+            dates = self._date_folders(original)
+            replaced = [folder for folder, day in dates.items() if day <= cut_day]
+            obsolete += replaced if len(replaced) < len(dates) else [f"{self.path}/{original.name}"]
+        return sorted(obsolete)
 
     def _prepare(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return self._combine(rows.to(self.schema))
@@ -142,32 +174,54 @@ class Table:
                 live.append(part)
         return live
 
-    def _parts_with_rows_before(self, cutoff: datetime) -> list[_Part]:
+    def _originals(self, parts: Sequence[_Part]) -> dict[_Part, int]:
+        """The folders behind those of the parts that are revisions, with the last day that is no longer read."""
+        revised = [part for part in parts if part.cut_day is not None]
+        existing = set(self._parts()) if revised else set()
+        return {part.original: part.cut_day for part in revised if part.original in existing}
+
+    def _date_folders(self, part: _Part) -> dict[str, int]:
+        """The folders of a part's dates, with the number of each day since the epoch."""
+        folder = f"{self.path}/{part.name}"
+        return {
+            f"{folder}/{name}": int(np.datetime64(unquote(name.removeprefix(_DATE_PREFIX)), "D").astype(int))
+            for name in folders.list_names(self.spark, folder)
+            if name.startswith(_DATE_PREFIX)
+        }
+
+    def _parts_with_rows_before(self, cutoff: Moment) -> list[_Part]:
         parts = self._live_parts()
         if not parts:
             return []
-        is_older = (F.col("event_date") <= _date_of(cutoff)) & (F.col(self.time_column) < instant(cutoff))
-        names = {_PREFIX + row.batch for row in self._files(parts).where(is_older).select("batch").distinct().collect()}
-        return [part for part in parts if part.name in names]
+        older = self._files(parts).where(self._within([(None, micros(cutoff) - 1)], with_dates=True))
+        labels = {row.batch for row in older.select("batch").distinct().collect()}
+        return [part for part in parts if part.label in labels]
 
     def _files(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("batch", "string").add("event_date", "date")
-        locations = [f"{folders.escape_glob(self.path)}/{part.name}" for part in parts]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*locations)
-
-    def _scan(
-        self, parts: Sequence[_Part], since: datetime | None = None, until: datetime | None = None
-    ) -> DataFrame:
+        originals = self._originals(parts)
+        locations = [f"{folders.escape_glob(self.path)}/{part.name}" for part in [*parts, *originals]]
+        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*locations)
+        if not originals:
+            return files
+        later = (f"(batch != '{part.label}' OR unix_date(event_date) > {day})" for part, day in originals.items())
+        return files.where(" AND ".join(later))
+
+    def _scan(self, parts: Sequence[_Part], spans: Sequence[_Span] = ((None, None),)) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._files(parts)
-        if since is not None:
-            rows = rows.where(F.col("event_date") >= _date_of(since))
-            rows = rows.where(F.col(self.time_column) >= instant(since))
-        if until is not None:
-            rows = rows.where(F.col("event_date") <= _date_of(until))
-            rows = rows.where(F.col(self.time_column) <= instant(until))
-        return rows.drop("batch", "event_date")
+        return self._files(parts).where(self._within(spans, with_dates=True)).drop("batch", "event_date")
+
+    def _within(self, spans: Sequence[_Span], *, with_dates: bool = False) -> str:
+        """SQL for a row's time being in one of the spans; ``with_dates`` repeats that for the partition column."""
+
+        def bound(comparison: str, moment: Moment | None) -> str:
+            if moment is None:
+                return "true"
+            time = f"{self.time_column} {comparison} timestamp_micros({micros(moment)})"
+            return f"{time} AND event_date {comparison} date_from_unix_date({_day_of(moment)})" if with_dates else time
+
+        return " OR ".join(f"{bound('>=', since)} AND {bound('<=', until)}" for since, until in spans) or "false"
 
     def _store(self, rows: DataFrame, part: _Part) -> None:
         partitions = []
@@ -193,6 +247,15 @@ class Table:
         for folder in self.obsolete_folders():
             folders.remove_own(self.spark, folder)
 
+    def _remove_emptied(self) -> None:
+        """Remove revisions that hold no row and hide none. The last part stays, as it tells the last batch."""
+        live = self._live_parts()
+        hidden = set(self._parts()) - set(live)
+        for part in live[:-1]:
+            hides = any(part.first <= other.first <= part.last for other in hidden)
+            if part.revision and not hides and not self._date_folders(part):
+                folders.remove_own(self.spark, f"{self.path}/{part.name}")
+
 
 class LogTable(Table):
     """An append-only table that other jobs follow as a stream, and whose folders are therefore never merged."""
@@ -202,13 +265,18 @@ class LogTable(Table):
         if not folders.exists(self.spark, f"{self.path}/{part.name}"):
             self._store(self._prepare(rows, batch_id), part)
 
-    def stream(self, *, in_order: bool = False) -> DataFrame:
-        """The table as a stream, from its first batch on.
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """What the batches ``first`` to ``last`` have written."""
+        return self._scan([part for part in self._live_parts() if first <= part.first <= last])
 
-        The files of one batch are in no order, so a reader that needs the log ``in_order`` takes batches whole
-        and is exempt from the limits per trigger.
-        """
-        reader = self.spark.readStream.schema(self.schema).options(**{} if in_order else trigger_limits(self.spark))
+    def trim(self) -> None:
+        """Remove the batches that this process wrote. Call it when the writer rests and all readers have caught up."""
+        for part in self._parts():
+            folders.remove_own(self.spark, f"{self.path}/{part.name}")
+
+    def stream(self) -> DataFrame:
+        """The table as a stream, from its first batch on."""
+        reader = self.spark.readStream.schema(self.schema).options(**trigger_limits(self.spark))
         return reader.parquet(f"{folders.escape_glob(self.path)}/{_PREFIX}*", recursiveFileLookup=True)
 
 
@@ -223,10 +291,9 @@ class UpsertTable(Table):
         super().__init__(spark, path, schema, **layout)
         self._keys, self._order = keys, order
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        # A row after `until` still replaces the rows before it, so that bound cannot be applied to the files.
-        rows = super().read(since)
-        return rows if until is None else rows.where(F.col(self.time_column) <= instant(until))
+    def read_spans(self, spans: Sequence[_Span]) -> DataFrame:
+        # A row after a span still replaces the rows in it, so the upper bounds cannot be applied to the files.
+        return super().read_spans([(since, None) for since, _ in spans]).where(self._within(spans))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self._keys, self._order)
@@ -238,8 +305,8 @@ class ResultTable(UpsertTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, *, keys: Sequence[str], **layout):
         super().__init__(spark, path, f"{schema}, batch_id bigint", keys=keys, order=["batch_id"], **layout)
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        return super().read(since, until).drop("batch_id")
+    def read_spans(self, spans: Sequence[_Span]) -> DataFrame:
+        return super().read_spans(spans).drop("batch_id")
 
     def _prepare(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id)).to(self.schema)
@@ -259,5 +326,5 @@ class CounterTable(Table):
         return rows.groupBy(*self._keys).agg(*sums).to(self.schema)
 
 
-def _date_of(moment: datetime) -> date:
-    return from_micros(micros(moment)).date()
+def _day_of(moment: Moment) -> int:
+    return micros(moment) // micros(DAY)

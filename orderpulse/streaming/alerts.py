@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.domain import BEING_COOKED, DELIVERED, MATCH_GRACE, MATCH_WINDOW, STUCK_AFTER
-from orderpulse.functions.times import from_micros, instant, micros, seconds_between, within
-from orderpulse.operators.intervals import time_span, without_partner
-from orderpulse.operators.skew import HotKeys, salted_join
+from orderpulse.functions.times import MINUTE, floor_time, from_micros, instant, micros, seconds_between, within
+from orderpulse.operators.intervals import touched_spans, without_partner
+from orderpulse.operators.skew import HotKeys, lookup_join
 from orderpulse.serving.rows import arrived_in_time
 from orderpulse.storage.tables import ResultTable, Table
 from orderpulse.streaming.job import StreamJob, beside_state, rows_and_state
 
+_BUCKET = 10 * MINUTE
+
 
 class StuckAlerts(StreamJob):
     """One alert per order that entered ``status``, from typed status changes in any sequence.
 
     An alert is open until the order's next other status, and withdrawn if that came within ``threshold``. The
     state store knows when each order first entered the status. Its other events are kept in a table, because a
-    late event can move that entry back and make any of them the one that resolves it.
+    late event can move that entry back and make any of them the one that resolves it. The state also lists the
+    ten-minute buckets that hold them, so a batch reads at most two buckets for an order, however old its entry is.
     """
 
     output_mode = "update"
@@ -41,20 +44,23 @@ class StuckAlerts(StreamJob):
 
     def plan(self, statuses: DataFrame) -> DataFrame:
         events = statuses.where("ts IS NOT NULL").withColumn("enters", F.col("status").eqNullSafe(self._status))
-        entries = events.groupBy("order_id").agg(F.expr("min(IF(enters, struct(ts, seq), NULL)) AS entry"))
+        entries = events.groupBy("order_id").agg(
+            F.expr("min(IF(enters, struct(ts, seq), NULL)) AS entry"),
+            F.collect_set(F.when(~F.col("enters"), floor_time("ts", _BUCKET))).alias("buckets"),
+        )
         return beside_state(events.where("NOT enters").select("order_id", "ts", "seq"), entries)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         moves, entries = rows_and_state(batch)
         self._moves.write(moves, batch_id)
         entries = entries.where("entry IS NOT NULL")
-        oldest = time_span(entries, "entry.ts").first
-        if oldest is None:
-            return
-        known = self._moves.read(since=oldest)
-        hot = HotKeys.find(known, ["order_id"], ["seq"])
-        later = salted_join(known, entries, hot, "left_semi", F.expr("struct(ts, seq) > entry"))
-        exits = later.groupBy("order_id").agg(F.expr("min(ts) AS resolved_at"))
+        # The exit is in the entry's own bucket or, if all moves there came before the entry, in the next one.
+        from_entry = F.filter(F.sort_array("buckets"), lambda start: start >= floor_time("entry.ts", _BUCKET))
+        wanted = entries.select(F.explode(F.slice(from_entry, 1, 2)).alias("start"))
+        spans = [(first, last + micros(_BUCKET) - 1) for first, last in touched_spans(wanted, "start", _BUCKET)]
+        entries = entries.drop("buckets")
+        known = lookup_join(self._moves.read_spans(spans), entries, ["order_id"], ["seq"])
+        exits = known.where("struct(ts, seq) > entry").groupBy("order_id").agg(F.expr("min(ts) AS resolved_at"))
         alerts = entries.join(exits, "order_id", "left").withColumn("entered_at", F.expr("entry.ts"))
         in_time = within("entered_at", "resolved_at", self._threshold).eqNullSafe(True)
         self.alerts.write(alerts.withColumn("withdrawn", in_time), batch_id)

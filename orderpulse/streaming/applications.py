@@ -1,5 +1,6 @@
 """Several jobs wired together and run as one application."""
 
+import warnings
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
 from typing import Self
@@ -9,53 +10,57 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.functions.times import HOUR
 from orderpulse.operators.hopping import HoppingWindows
-from orderpulse.serving.store import ServingStore
-from orderpulse.sources.dataset import Dataset
-from orderpulse.sources.events import typed_orders, typed_statuses
+from orderpulse.parallel import side_by_side
+from orderpulse.serving.store import ServingStore, SweepIncomplete
 from orderpulse.sources.messages import EventTopics
 from orderpulse.sources.topics import FileTopic, Topic
 from orderpulse.streaming.changelog import CatalogDecoder
 from orderpulse.streaming.decoding import EventDecoder
 from orderpulse.streaming.enrichment import ItemEnricher, OrderEnricher
 from orderpulse.streaming.ingestion import ItemIngest, OrderIngest, OrderStateUpsert, PositionUpsert
-from orderpulse.streaming.job import await_all
+from orderpulse.streaming.job import await_all, wall_clock
 from orderpulse.streaming.stores import OrderWindows, RunningTotal
 
 _Stage = Callable[[timedelta | None], Iterator[StreamingQuery]]
 
 
 class StreamProcessor:
-    """Window stores and a running total of the orders in ``source``, and the two enriched topics."""
+    """Window stores and a running total of the orders, and the two enriched topics.
+
+    ``orders`` and ``statuses`` are typed streams from any source, such as files or decoded Kafka topics.
+    ``product_changes`` is called for every batch of items.
+    """
 
     def __init__(
         self,
-        source: Dataset,
         root: str,
+        orders: DataFrame,
+        statuses: DataFrame,
+        product_changes: Callable[[], DataFrame],
         items_output: Topic,
         orders_output: Topic,
         windows: HoppingWindows = HoppingWindows(),
     ):
-        spark = source.spark
-        self._source = source
+        spark = orders.sparkSession
         self.windows = OrderWindows(spark, f"{root}/windows", windows)
         self.total = RunningTotal(spark, f"{root}/total")
-        self.items = ItemEnricher(spark, f"{root}/items", lambda: source.table("product_changes"), items_output)
+        self.items = ItemEnricher(spark, f"{root}/items", product_changes, items_output)
         self.orders = OrderEnricher(spark, f"{root}/orders", orders_output)
+        self._inputs = {self.windows: [orders], self.total: [orders], self.items: [orders]}
+        self._inputs[self.orders] = [orders, statuses]
 
-    def run(self, every: timedelta | None = None) -> Self:
-        """Process the backlog and return, or with ``every`` go on at that pace until a query fails or is stopped."""
-        await_all(self._start(every))
-        return self
+    def run(self, every: timedelta | None = None, retention: timedelta | None = None) -> Self:
+        """Process the backlog and return, or with ``every`` go on at that pace until a job fails.
 
-    def _start(self, every: timedelta | None) -> Iterator[StreamingQuery]:
-        source = self._source
-        raw_orders = source.stream("order_events", in_order=True)
-        orders = typed_orders(raw_orders)
-        yield self.windows.start(orders, every=every)
-        yield self.total.start(raw_orders, every=every)
-        yield self.items.start(raw_orders, every=every)
-        self.orders.prepare(typed_orders(source.table("order_events")), typed_statuses(source.table("status_events")))
-        yield self.orders.start(orders, typed_statuses(source.stream("status_events", in_order=True)), every=every)
+        With a ``retention``, the join drops once an hour the rows that could only give older pairs than that.
+        """
+        next_sweep = datetime.now(UTC)
+        for now in [next_sweep] if every is None else wall_clock(every):
+            side_by_side(self.windows.spark, lambda job: job.run(*self._inputs[job]), self._inputs)
+            if retention is not None and now >= next_sweep:
+                self.orders.forget_before(now - retention)
+                next_sweep = now + HOUR
+        return self
 
 
 class ServingStack:
@@ -74,42 +79,55 @@ class ServingStack:
         topics: EventTopics = EventTopics(),
     ):
         self._event_messages, self._catalog_messages = event_messages, catalog_messages
-        self._next_sweep = datetime.now(UTC)
+        self._catalog_query: StreamingQuery | None = None
         self.store = ServingStore(spark, f"{root}/tables")
         self.events = EventDecoder(spark, f"{root}/events", topics=topics)
         self.catalog = CatalogDecoder(spark, f"{root}/catalog")
-        self._items = ItemEnricher(
-            spark, f"{root}/items", self.catalog.changes.read, FileTopic(spark, f"{root}/enriched-order-items")
-        )
+        self._states = OrderStateUpsert(self.store)
+        self._enriched_items = FileTopic(spark, f"{root}/enriched-order-items")
+        self._items = ItemEnricher(spark, f"{root}/items", self._whole_catalog, self._enriched_items)
 
     def run(self, every: timedelta | None = None, retention: timedelta | None = None) -> Self:
         """Process the backlog stage by stage; with ``every``, then keep all stages running side by side.
 
-        While they run side by side, an item meets only the catalog changes that have been decoded by then,
-        and with a ``retention`` older rows are swept from the serving tables once an hour.
+        Once an hour the running stages pause for housekeeping. They catch up stage by stage, after which every reader
+        has passed the logs between them and these are emptied. With a ``retention``, older rows are swept too.
         """
         self.store.create()
         stages: list[_Stage] = [self._start_decoders, self._start_ingestion, self._start_item_ingestion]
-        for stage in stages:
-            await_all(stage(None))
-        if every is not None:
-            await_all((query for stage in stages for query in stage(every)), lambda: self._sweep_if_due(retention))
-        return self
-
-    def _sweep_if_due(self, retention: timedelta | None) -> None:
-        now = datetime.now(UTC)
-        if retention is not None and now >= self._next_sweep:
-            self.store.sweep(now, retention)
-            self._next_sweep = now + HOUR
+        while True:
+            for stage in stages:
+                await_all(stage(None))
+            if every is None:
+                return self
+            self._tidy(retention)
+            if await_all((query for stage in stages for query in stage(every)), at_most=HOUR):
+                return self
+
+    def _tidy(self, retention: timedelta | None) -> None:
+        for log in (*self.events.logs.values(), self._enriched_items):
+            log.trim()
+        if retention is not None:
+            now = datetime.now(UTC)
+            self._states.forget_before(now - retention)
+            try:
+                self.store.sweep(now, retention)
+            except SweepIncomplete as incomplete:
+                warnings.warn(str(incomplete), RuntimeWarning, stacklevel=1)
+
+    def _whole_catalog(self) -> DataFrame:
+        """The catalog changes, once all that are in the topic are decoded; an item would otherwise miss its product."""
+        self._catalog_query.processAllAvailable()
+        return self.catalog.changes.read()
 
     def _start_decoders(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         yield self.events.start(self._event_messages, every=every)
-        yield self.catalog.start(self._catalog_messages, every=every)
+        self._catalog_query = self.catalog.start(self._catalog_messages, every=every)
+        yield self._catalog_query
 
     def _start_ingestion(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         orders, statuses, pings = (self.events.logs[kind] for kind in EventTopics._fields)
-        states = OrderStateUpsert(self.store).prepare(orders.read(), statuses.read())
-        yield states.start(orders.stream(in_order=True), statuses.stream(in_order=True), every=every)
+        yield self._states.start(orders.stream(), statuses.stream(), every=every)
         yield self._items.start(orders.stream(), every=every)
         yield OrderIngest(self.store).start(orders.stream(), every=every)
         yield PositionUpsert(self.store).start(pings.stream(), every=every)

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.operators.latest import first_by_key
 from orderpulse.schemas import ITEMS
 from orderpulse.storage.tables import LogTable
-from orderpulse.streaming.job import StreamJob, beside_state, rows_and_state
+from orderpulse.streaming.job import beside_state, rows_and_state
+from orderpulse.streaming.ordered import OrderedJob
 
+_ORDER = f"order_id string, seq bigint, ts timestamp, user_id bigint, price double, items {ITEMS}"
 
-class OrderDeduplicator(StreamJob):
-    """Appends the first version of every order to a log, from typed orders whose batches come in ``seq`` order.
 
-    ``dropDuplicates`` would keep an arbitrary one of several versions in a batch. Here the state holds each
-    order id's lowest ``seq``, and a row passes if it has that ``seq``.
+class OrderDeduplicator(OrderedJob):
+    """Appends the first version of every order to a log, from typed orders.
+
+    ``dropDuplicates`` would keep an arbitrary one of several versions. Here the state holds each order id's lowest
+    ``seq`` and its number of rows, which tells the one batch in which the id is new. That batch's version passes,
+    unless a later batch of the same backlog brings one with a lower ``seq``.
     """
 
     output_mode = "update"
@@ -20,14 +25,23 @@ class OrderDeduplicator(StreamJob):
     reads_batch_repeatedly = True
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        schema = f"order_id string, seq bigint, ts timestamp, user_id bigint, price double, items {ITEMS}"
-        self.passed = LogTable(spark, f"{root}/passed", schema)
+        super().__init__(spark, root, f"{_ORDER}, is_new boolean")
+        self.passed = LogTable(spark, f"{root}/passed", _ORDER)
 
     def plan(self, orders: DataFrame) -> DataFrame:
         timed = orders.where("ts IS NOT NULL").select(*self.passed.schema.names)
-        return beside_state(timed, timed.groupBy("order_id").agg(F.expr("min(seq) AS seq")))
+        return beside_state(timed, _sightings(timed, "rows_ever"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        orders, first_seen = rows_and_state(batch)
-        self.passed.write(orders.join(first_seen.select("seq"), "seq", "left_semi"), batch_id)
+        orders, ever = rows_and_state(batch)
+        lowest = _sightings(orders, "rows_now").join(ever, ["order_id", "seq"])
+        super().write(orders.join(lowest.selectExpr("seq", "rows_now = rows_ever AS is_new"), "seq"), batch_id)
+
+    def apply(self, rows: DataFrame, step: int, backlog: DataFrame) -> None:
+        new = rows.where("is_new")
+        overtaken = backlog.where("NOT is_new").join(new, "order_id", "left_semi")
+        self.passed.write(first_by_key(new.unionByName(overtaken), ["order_id"], ["seq"]), step)
+
+
+def _sightings(orders: DataFrame, count: str) -> DataFrame:
+    return orders.groupBy("order_id").agg(F.expr("min(seq) AS seq"), F.count("*").alias(count))

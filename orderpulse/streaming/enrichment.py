@@ -1,13 +1,12 @@
 """Jobs that read events and publish messages: enriched items, enriched orders and first statuses."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.domain import PLACED_ORDER
-from orderpulse.functions.times import HOUR, iso_text
+from orderpulse.functions.times import iso_text
 from orderpulse.serving import rows
 from orderpulse.sources.topics import Topic, to_messages
 from orderpulse.streaming.job import StreamJob
@@ -63,15 +62,15 @@ class ItemEnricher(StreamJob):
 class OrderEnricher(OrderStatusJoin):
     """Publishes the order with each of its statuses, keyed by order id. ``createdAt`` is the status's time."""
 
-    def __init__(self, spark: SparkSession, root: str, output: Topic, disorder: timedelta = HOUR):
-        super().__init__(spark, root, disorder)
+    def __init__(self, spark: SparkSession, root: str, output: Topic):
+        super().__init__(spark, root)
         self.output = output
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def emit(self, pairs: DataFrame, batch_id: int) -> None:
         order = F.expr(
             f"""struct(order_id AS id, user_id AS userId, status, createdAt, price,
                 cast(items AS array<{_ORDER_ITEM}>) AS items)"""
         )
-        pairs = batch.withColumn("createdAt", iso_text("ts"))
+        pairs = pairs.withColumn("createdAt", iso_text("ts"))
         messages = to_messages(pairs, "order_id", order, order_seq="order_seq", status_seq="status_seq")
         self.output.publish(messages, f"orders-{batch_id}")

@@ -1,10 +1,8 @@
 """The four jobs that fill the serving tables. Each keeps its checkpoint inside the store."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from orderpulse.functions.times import HOUR, readable_time
+from orderpulse.functions.times import readable_time
 from orderpulse.operators.columns import computed_once, flatten_structs
 from orderpulse.serving import rows
 from orderpulse.serving.store import ServingStore
@@ -14,6 +12,8 @@ from orderpulse.streaming.enrichment import ENRICHED_ITEM
 from orderpulse.streaming.job import StreamJob
 from orderpulse.streaming.status_join import OrderStatusJoin
 
+_WHOLE_ROW = "to_json(struct(*))"
+
 
 class _Ingest(StreamJob):
     """A job whose unusable rows go to a quarantine table, whole and as JSON."""
@@ -25,9 +25,9 @@ class _Ingest(StreamJob):
         self.store = store
         self.quarantine = Table(self.spark, f"{self.root}/quarantine", "seq bigint, reason string, record string")
 
-    def _set_aside(self, unusable: DataFrame, batch_id: int) -> None:
+    def _set_aside(self, unusable: DataFrame, batch_id: int, record: str = _WHOLE_ROW) -> None:
         reason = "nvl2(ts, 'bad_position', 'bad_time') AS reason"
-        self.quarantine.write(unusable.selectExpr("seq", reason, "to_json(struct(*)) AS record"), batch_id)
+        self.quarantine.write(unusable.selectExpr("seq", reason, f"{record} AS record"), batch_id)
 
 
 class OrderIngest(_Ingest):
@@ -64,17 +64,22 @@ class PositionUpsert(_Ingest):
     def __init__(self, store: ServingStore):
         super().__init__(store, "positions")
 
+    def plan(self, pings: DataFrame) -> DataFrame:
+        # The batch is cached, so only the rows that need it keep their raw text.
+        record = f"IF(ts IS NOT NULL AND {rows.HAS_POSITION}, NULL, {_WHOLE_ROW}) AS record"
+        return pings.selectExpr("order_id", "seq", "ts", "delivery_lat", "delivery_lon", "status", record)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.store.positions.write(rows.position_rows(batch), batch_id)
-        self._set_aside(batch.where(f"NOT (ts IS NOT NULL AND {rows.HAS_POSITION})"), batch_id)
+        self._set_aside(batch.where("record IS NOT NULL"), batch_id, "record")
 
 
 class OrderStateUpsert(OrderStatusJoin):
     """Keeps every order with its latest status, and all earlier pairs of order and status as history."""
 
-    def __init__(self, store: ServingStore, disorder: timedelta = HOUR):
-        super().__init__(store.spark, f"{store.path}/jobs/order_states", disorder)
+    def __init__(self, store: ServingStore):
+        super().__init__(store.spark, f"{store.path}/jobs/order_states")
         self.store = store
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.order_states.write(batch, batch_id)
+    def emit(self, pairs: DataFrame, batch_id: int) -> None:
+        self.store.order_states.write(pairs, batch_id)

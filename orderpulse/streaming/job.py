@@ -1,8 +1,10 @@
 """What all streaming jobs share: a folder, a checkpoint, a trigger, and a sink that can repeat a batch."""
 
+import math
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
-from datetime import timedelta
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import UTC, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,19 +87,31 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def await_all(queries: Iterable[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
-    """Wait until all queries have ended, calling ``meanwhile`` now and then. A failure stops them all and is raised."""
+def await_all(queries: Iterable[StreamingQuery], at_most: timedelta | None = None) -> bool:
+    """Wait until all queries have ended, and tell whether they did so before they were stopped after ``at_most``.
+
+    A failure stops them all and is raised.
+    """
     started: list[StreamingQuery] = []
     try:
         started.extend(queries)
-        while started:
-            meanwhile()
+        deadline = math.inf if at_most is None else time.monotonic() + at_most.total_seconds()
+        while started and time.monotonic() < deadline:
             started = [query for query in started if not query.awaitTermination(1)]
+        return not started
     finally:
-        for query in started:
+        # Last started, first stopped: a query may be waiting for one that was started before it.
+        for query in reversed(started):
             query.stop()
 
 
+def wall_clock(every: timedelta) -> Iterator[datetime]:
+    """The time now, and then at each multiple of ``every`` without end. It drives work that no row may announce."""
+    while True:
+        yield datetime.now(UTC)
+        time.sleep(-time.time() % every.total_seconds())
+
+
 def beside_state(rows: DataFrame, state: DataFrame) -> DataFrame:
     """One stream, for update mode, that carries a batch's rows and the new aggregate of each key among them.
 

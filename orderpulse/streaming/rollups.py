@@ -12,7 +12,7 @@ from orderpulse.functions.items import total_quantity
 from orderpulse.functions.numbers import total
 from orderpulse.functions.sketches import distinct_sketch
 from orderpulse.functions.times import HOUR, MINUTE, floor_time
-from orderpulse.operators.intervals import time_span
+from orderpulse.operators.intervals import touched_spans
 from orderpulse.operators.ranking import top_per_group
 from orderpulse.operators.skew import lookup_join
 from orderpulse.operators.spatial import AreaIndex
@@ -125,7 +125,7 @@ class AreaTraffic(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, areas: DataFrame, window: timedelta = 5 * MINUTE):
         super().__init__(spark, root)
-        self._areas, self._window = AreaIndex(areas), window
+        self._areas, self._window = AreaIndex(areas).stored(), window
         self._orders = _OrdersPerBucket(spark, f"{root}/orders", "window_start", "area_id bigint", ["ping_count"])
         self.windows = ResultTable(
             spark,
@@ -150,7 +150,7 @@ class _OrdersPerBucket:
     """Sums per time bucket, group and order, from which distinct orders can be counted across batches.
 
     With no limit on lateness these rows can never be forgotten. They are therefore kept in a table, of which a
-    batch reads only the time range that it touches, and not in the state store.
+    batch reads only the buckets that it touches, and not in the state store.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket: str, group_schema: str, sums: Sequence[str]):
@@ -169,9 +169,6 @@ class _OrdersPerBucket:
         )
 
     def _whole_buckets(self, added: DataFrame) -> DataFrame:
-        span = time_span(added, self._bucket)
-        if not span.rows:
-            return added
-        stored = self._table.read(span.first, span.last)
+        stored = self._table.read_spans(touched_spans(added, self._bucket, MINUTE))
         touched = added.select(self._bucket).distinct()
         return lookup_join(stored, touched, [self._bucket], [*self._keys, "order_id"], "left_semi")

@@ -1,87 +1,61 @@
 """The stream-stream join of orders and their statuses."""
 
-import json
-from collections.abc import Sequence
-from datetime import timedelta
-from typing import NamedTuple, Self
+from abc import abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderpulse.domain import MATCH_GRACE, MATCH_WINDOW
-from orderpulse.functions.times import HOUR, SECOND, micros
-from orderpulse.operators.intervals import time_span
-from orderpulse.operators.skew import HotKeys, salted_join
+from orderpulse.domain import MATCH_WINDOW
+from orderpulse.functions.times import HOUR
+from orderpulse.operators.intervals import touched_spans
 from orderpulse.parallel import side_by_side
+from orderpulse.schemas import ITEMS
 from orderpulse.serving import rows
-from orderpulse.settings import join_backlog_rows
-from orderpulse.storage import folders
+from orderpulse.storage.tables import Table
 from orderpulse.streaming.job import StreamJob
 
-
-class _Layout(NamedTuple):
-    """How a join's state is laid out. State cannot be rearranged, so this is fixed before the first start."""
-
-    order_lanes: Sequence[tuple[int, int]] = ()
-    status_lanes: Sequence[tuple[int, int]] = ()
-    stream_from: int | None = None
+_EVENT = "is_order boolean, seq bigint, order_id string, ts timestamp, arrived_at timestamp"
 
 
 class OrderStatusJoin(StreamJob):
     """Joins typed order and status streams within the matching window; subclasses decide where the pairs go.
 
-    Whether a row is late is judged by its own ``arrived_at``, and so does not depend on batch boundaries. The
-    watermark only frees state. It follows the slower of event time and arrival time, so a row stamped far in
-    the future evicts nothing early. ``disorder`` is how far ``arrived_at`` may run backwards along a log.
+    Whether a row is late is judged by its own ``arrived_at``, which may run backwards along a log by any amount. No
+    watermark can therefore tell when a row has met its last partner, and Spark's own stream join would lose pairs.
+    Here every batch is filed by event time, joined with itself, and joined with the filed rows within the window of
+    its times. So batches may be of any size and in any order, the hours that no new row touches are never read
+    again, and an order id is spread over tasks in whichever batch it turns hot.
     """
 
-    has_state = True
-    settings = {
-        # Lets each input carry two watermarks, of which Spark follows the lowest.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    }
-
-    def __init__(self, spark: SparkSession, root: str, disorder: timedelta = HOUR):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._lateness = MATCH_GRACE + disorder
-
-    def prepare(self, orders: DataFrame, statuses: DataFrame) -> Self:
-        """Fit the join to its backlog, given as typed batch views of the inputs. Does nothing once it has started.
+        schema = f"{_EVENT}, user_id bigint, price double, items {ITEMS}, status string"
+        self.waiting = Table(spark, f"{root}/waiting", schema, time_column="ts", sort_by=["is_order", "ts"])
 
-        Hot order ids are spread over several state partitions. Of a large backlog, the pairs that no future row can
-        add to are joined right here as a batch, so the state never holds more than the last few hours.
-        """
-        if folders.exists(self.spark, self.checkpoint):
-            return self
-        hot_orders, hot_statuses = rows.hot_order_ids(orders, statuses)
-        lanes = (list(hot.pieces.items()) for hot in (hot_orders, hot_statuses))
-        layout = self._pinned(_Layout(*lanes, self._settled_before(orders, statuses)))
-        if layout.stream_from is not None:
-            self.write(rows.status_pairs(orders, statuses.where(f"unix_micros(ts) < {layout.stream_from}")), -1)
-        return self
+    @abstractmethod
+    def emit(self, pairs: DataFrame, batch_id: int) -> None:
+        """Store the pairs that one batch completes. After a crash this is called again with the same rows and id."""
 
     def plan(self, orders: DataFrame, statuses: DataFrame) -> DataFrame:
-        layout = self._pinned(_Layout())
-        hot_orders = HotKeys(["order_id"], ["order_seq"], dict(layout.order_lanes))
-        hot_statuses = HotKeys(["order_id"], ["status_seq"], dict(layout.status_lanes))
-        if layout.stream_from is not None:
-            orders = orders.where(f"unix_micros(ts) >= {layout.stream_from - micros(MATCH_WINDOW)}")
-            statuses = statuses.where(f"unix_micros(ts) >= {layout.stream_from}")
-        orders, statuses = rows.order_side(self._watermarked(orders)), rows.status_side(self._watermarked(statuses))
-        window = f"INTERVAL {MATCH_WINDOW // SECOND} SECONDS"
-        near = F.expr(f"ts >= order_ts - {window} AND ts <= order_ts + {window}")
-        return salted_join(statuses, orders, hot_statuses, "inner", near, hot_orders).select(*rows.PAIR_COLUMNS)
-
-    def _watermarked(self, events: DataFrame) -> DataFrame:
-        delay = f"{self._lateness // SECOND + 1} seconds"
-        return events.withWatermark("arrived_at", delay).where(rows.arrived_in_time()).withWatermark("ts", delay)
-
-    def _settled_before(self, *backlog: DataFrame) -> int | None:
-        """The status time, in microseconds, before which a large backlog already holds every row of every pair."""
-        spans = side_by_side(self.spark, lambda events: time_span(events, "arrived_at"), backlog)
-        if not all(span.rows for span in spans) or sum(span.rows for span in spans) <= join_backlog_rows(self.spark):
-            return None
-        return micros(min(span.last for span in spans) - self._lateness - MATCH_WINDOW)
-
-    def _pinned(self, proposal: _Layout) -> _Layout:
-        return _Layout(**json.loads(folders.pin_text(self.spark, self.root, "layout", json.dumps(proposal._asdict()))))
+        shared = ("seq", "order_id", "ts", "arrived_at")
+        orders = orders.selectExpr("true AS is_order", *shared, "user_id", "price", "items")
+        statuses = statuses.selectExpr("false AS is_order", *shared, "status")
+        return orders.unionByName(statuses, allowMissingColumns=True).where(rows.arrived_in_time())
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.waiting.write(batch, batch_id)
+        new, earlier = self.waiting.read_batch(batch_id), self.waiting.frozen(before_batch=batch_id)
+        meetings = [(new, new)]
+        if earlier.last_batch() is not None:
+            nearby = earlier.read_spans(touched_spans(new, "ts", HOUR, MATCH_WINDOW))
+            meetings = [(new, new.union(nearby)), (nearby, new)]
+        pairs, *more = side_by_side(self.spark, lambda sides: _pairs(*sides), meetings)
+        self.emit(pairs.union(more[0]) if more else pairs, batch_id)
+
+    def forget_before(self, cutoff: datetime) -> None:
+        """Drop the filed rows that cannot be in a pair whose status time is ``cutoff`` or later."""
+        self.waiting.expire(cutoff - MATCH_WINDOW)
+
+
+def _pairs(with_orders: DataFrame, with_statuses: DataFrame) -> DataFrame:
+    return rows.status_pairs(with_orders.where("is_order"), with_statuses.where("NOT is_order"))

@@ -1,16 +1,19 @@
 """Running order figures that other programs can read while the stream goes on."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numbers import total
-from orderpulse.functions.times import from_micros, micros
+from orderpulse.functions.times import micros, shift_time
 from orderpulse.operators.hopping import HoppingWindows, with_stream_time
 from orderpulse.operators.intervals import time_span
+from orderpulse.storage.bookmarks import Bookmark
 from orderpulse.storage.tables import CounterTable, ResultTable, Table
 from orderpulse.streaming.job import StreamJob
+from orderpulse.streaming.ordered import OrderedJob
 
 ORDER_SUMS = {"order_count": "1L", "revenue": "coalesce(price, 0)"}
 
@@ -36,17 +39,15 @@ class RunningTotal(StreamJob):
         return self._total.read().agg(*(total(name).alias(name) for name in ("total_orders", "total_price")))
 
 
-class OrderWindows(StreamJob):
-    """Order count and revenue per hopping window, from typed orders whose batches come in ``seq`` order.
+class OrderWindows(OrderedJob):
+    """Order count and revenue per hopping window, from typed orders.
 
-    Stream time advances with every row and is carried from batch to batch in a table, so an order is dropped
+    Stream time advances with every row and is carried from step to step in a bookmark, so an order is dropped
     from exactly the windows that were closed when it was read.
     """
 
-    reads_batch_repeatedly = True
-
     def __init__(self, spark: SparkSession, root: str, windows: HoppingWindows = HoppingWindows()):
-        super().__init__(spark, root)
+        super().__init__(spark, root, "seq bigint, ts timestamp, price double, arrived_at timestamp")
         self.windows = windows
         self.store = CounterTable(
             spark,
@@ -55,22 +56,18 @@ class OrderWindows(StreamJob):
             keys=["window_start", "window_end"],
             time_column="window_start",
         )
-        self._clock = Table(spark, f"{root}/clock", "stream_time timestamp")
+        self._stream_time = Bookmark(spark, f"{root}/stream_time", None)
 
     def plan(self, orders: DataFrame) -> DataFrame:
         return orders.where("ts IS NOT NULL").select("seq", "ts", "price", "arrived_at")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        orders = time_span(batch, "ts")
-        if not orders.rows:
-            return
-        clock = self._clock.last_batch()
-        timed = with_stream_time(batch, None if clock is None else from_micros(clock), orders.rows)
-        self.store.write(self.windows.totals(timed, ORDER_SUMS, drop_late=True), batch_id)
-        # Written last, so that a replayed batch starts from the stream time that it had the first time. The
-        # entries are numbered by that time, so it can be looked up without a query and never runs backwards.
-        reached = micros(orders.last)
-        self._clock.write(self.spark.sql(f"SELECT timestamp_micros({reached}) AS stream_time"), reached)
+    def apply(self, rows: DataFrame, step: int, backlog: DataFrame) -> None:
+        orders, earlier = time_span(rows, "ts"), self._stream_time.read().value
+        timed = with_stream_time(rows, earlier, orders.rows)
+        self.store.write(self.windows.totals(timed, ORDER_SUMS, drop_late=True), step)
+        # Written last, so that a step whose windows are not stored yet starts again from the same stream time.
+        if orders.rows and (earlier is None or orders.last > earlier):
+            self._stream_time.write(orders.last)
 
     def first_window(self, since: datetime, until: datetime) -> DataFrame:
         """The stored window with the earliest start in the range, bounds included; no row if there is none."""
@@ -80,9 +77,9 @@ class OrderWindows(StreamJob):
 class OverviewFeed(OrderWindows):
     """Window stores that also append a reading of the last period and the one before at every ``tick``.
 
-    Ticks follow the arrival clock of the stream. Started with ``every=tick`` on a live topic, each batch adds
-    the reading that is due; a batch that catches up on a backlog adds all readings that it has passed.
-    Ticks without any order in either period are left out.
+    The feed's clock is the greatest ``arrived_at`` so far. A tick is read once that clock has passed it, and shows
+    the stores as they were at that moment, so catching up gives the same readings as following live. Ticks without
+    orders read zero. While no order comes, :meth:`tick_until` moves the clock.
     """
 
     def __init__(
@@ -95,7 +92,8 @@ class OverviewFeed(OrderWindows):
         if tick % windows.advance or windows.size % windows.advance:
             raise ValueError("the tick and the window size must be multiples of the window advance")
         super().__init__(spark, root, windows)
-        self._tick = tick
+        self._tick = micros(tick)
+        # Batches are numbered by their last tick, so the table itself remembers how far the readings go.
         self.readings = Table(
             spark,
             f"{root}/readings",
@@ -104,31 +102,41 @@ class OverviewFeed(OrderWindows):
             time_column="as_of",
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        super().write(batch, batch_id)
-        now = time_span(batch, "arrived_at").last
-        if now is not None:
-            # The readings are numbered by the clock, so the table itself remembers how far they go.
-            self.readings.write(self._due_readings(self.readings.last_batch(), now), micros(now))
-
-    def _due_readings(self, served_until: int | None, now: datetime) -> DataFrame:
-        size = self.windows.size
-        since = None if served_until is None else from_micros(served_until) - 2 * size
-        ticks = (
-            self.store.read(since, now - size)
-            .selectExpr("*", "explode(array(1L, 2L)) AS periods_ago")
-            .selectExpr("*", f"unix_micros(window_start) + periods_ago * {micros(size)} AS tick")
-            .where(f"pmod(tick, {micros(self._tick)}) = 0 AND tick <= {micros(now)}")
-        )
-        if served_until is not None:
-            ticks = ticks.where(f"tick > {served_until}")
-        return ticks.groupBy(F.expr("timestamp_micros(tick) AS as_of")).agg(
-            *(
-                total(f"IF(periods_ago = {ago}, {stored}, NULL)").alias(f"{band}_{name}")
-                for ago, band in ((1, "current"), (2, "previous"))
-                for stored, name in (("order_count", "orders"), ("revenue", "revenue"))
-            )
-        )
+    def apply(self, rows: DataFrame, step: int, backlog: DataFrame) -> None:
+        arrival = "unix_micros(arrived_at)"
+        ((count, first, last),) = rows.selectExpr("count(*)", f"min_by({arrival}, seq)", f"max({arrival})").collect()
+        if count:
+            # The readings come first, while the store still holds only the steps before this one.
+            self._publish(first, last, with_stream_time(rows, self._stream_time.read().value, count, seen="arrived_at"))
+        super().apply(rows, step, backlog)
+
+    def tick_until(self, now: datetime) -> None:
+        """Append the readings before ``now``. The stream must have read everything that arrived before then."""
+        self._publish(micros(now) - self._tick, micros(now), None)
+
+    def follow(self, orders: DataFrame, clock: Iterable[datetime]) -> None:
+        """At each time that the clock gives, catch up with the orders and bring the readings up to that time."""
+        for now in clock:
+            self.run(orders).tick_until(now)
+
+    def _publish(self, start: int, now: int, incoming: DataFrame | None) -> None:
+        served = self.readings.last_batch()
+        first = start + -start % self._tick if served is None else served + self._tick
+        last = now - 1 - (now - 1) % self._tick
+        if first > last:
+            return
+        readings = self.spark.range(first, last + 1, self._tick).toDF("tick")
+        for band, ago in (("current", self.windows.size), ("previous", 2 * self.windows.size)):
+            windows = self.store.read(first - micros(ago), last - micros(ago))
+            if incoming is not None:
+                known = incoming.withColumn("earliest", shift_time("seen", -ago))
+                windows = windows.union(self.windows.totals(known, ORDER_SUMS, drop_late=True, not_before="earliest"))
+            figures = (f"order_count AS {band}_orders", f"revenue AS {band}_revenue")
+            read = windows.selectExpr(f"unix_micros(window_start) + {micros(ago)} AS tick", *figures)
+            readings = readings.unionByName(read, allowMissingColumns=True)
+        due = readings.where(f"tick BETWEEN {first} AND {last} AND pmod(tick, {self._tick}) = 0")
+        sums = (total(name).alias(name) for name in readings.columns[1:])
+        self.readings.write(due.groupBy(F.expr("timestamp_micros(tick) AS as_of")).agg(*sums), last)
 
 
 def overview_from_stores(windows: OrderWindows, running_total: RunningTotal, now: datetime) -> DataFrame:

@@ -25,6 +25,8 @@ HOUR = 3600
 AGES = [-5 * HOUR, -30, 0, 10, 20, 59, 60, 61, 90, 120, 180, HOUR, *(n * HOUR for n in (2, 4, 6, 8, 24, 26, 50))]
 LAGS = [0, 0, 0, 1, 1, 10, 70, 100, 130, -45, -30 * HOUR, 4 * HOUR, 4 * HOUR + 1e-6, 9 * HOUR]
 BAD_TIMES = [None, "", "soon", "2025-03-15T14:00:00", "2025-02-30T10:00:00Z", "2025-03-15T24:00:00Z", "1742049000000"]
+# Readable, although in UTC they fall into the years 0 and 10000.
+EXTREME_TIMES = ["0001-01-01T00:00:00+05:30", "9999-12-31T23:59:59-18:00"]
 ORDER_IDS = ["busy"] * 12 + [f"order-{n}" for n in range(22)] + ["", "Busy"]
 USER_IDS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 2**40, 99, None]
 PRODUCT_IDS = ["7", "7", "7", "007", " 7", "1", "2", "3", "4", "5", "6", "8", "é", "", "never", None]
@@ -107,6 +109,22 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+@cache
+def tables_with_extreme_times() -> dict[str, list[dict]]:
+    """The same, with the earliest readable time at the start and middle of each event log and the latest at its end."""
+    logs, chance = dict(tables()), random.Random(2)
+    for name, time_field, fields in (
+        ("order_events", "created_at", {"items": [{"product_id": "7", "quantity": 1, "price": 2.5}]}),
+        ("status_events", "updated_at", {"status": "BEING_COOKED"}),
+        ("delivery_pings", "updated_at", {"status": "IN_TRANSIT", "delivery_lat": "12.97", "delivery_lon": "77.59"}),
+    ):
+        rows = logs[name]
+        models = zip((rows[0], rows[len(rows) // 2], rows[-1]), (EXTREME_TIMES[0], *EXTREME_TIMES))
+        added = [{**row, **fields, "seq": row["seq"] + 2, "order_id": time, time_field: time} for row, time in models]
+        logs[name] = [{**row, "seq": 3 * n} for n, row in enumerate(sorted(rows + added, key=lambda row: row["seq"]))]
+    return {**logs, **_messages(chance, logs)}
+
+
 def write_tables(folder: Path, rows: dict[str, list[dict]], file_name: str = "part-0") -> str:
     """Add one file to every input table under ``folder``; it is empty for a table that ``rows`` lacks."""
     for table, ddl in INPUTS.items():

@@ -38,7 +38,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Same column names and same rows; floats may differ by what the sequence of additions explains."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
-    got, wanted = ([_plain(row) for row in table.to_pylist()] for table in (actual, expected))
+    got, wanted = ([_plain(row) for row in _with_micros(table).to_pylist()] for table in (actual, expected))
     if not ordered:
         got.sort(key=_sort_key)
         wanted.sort(key=_sort_key)
@@ -47,6 +47,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted)
 
 
+def _with_micros(table: pa.Table) -> pa.Table:
+    """Times as numbers, as some lie outside the years that a datetime holds."""
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    return pa.table(columns, table.column_names)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -12,14 +12,14 @@ from orderpulse import settings
 
 
 def strained_session(spark: SparkSession) -> SparkSession:
-    """A session that treats small inputs like huge ones: nothing is broadcast, and hot keys are split.
+    """A session that treats small inputs like huge ones: nothing is broadcast, hot keys and logs are split.
 
     Its time zone is half an hour off the full hour and has daylight saving, neither of which may show in a result.
     """
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "-1")
     session.conf.set(settings.HOT_KEY_MIN_ROWS, "1")
-    session.conf.set(settings.JOIN_BACKLOG_ROWS, "0")
+    session.conf.set(settings.ROWS_PER_STEP, "70")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session

@@ -29,6 +29,7 @@ STREAMED = {
     "upsert_orders_enriched": ["order_events", "status_events"],
     "upsert_delivery_positions": ["delivery_pings"],
     "order_window_stores": ["order_events"],
+    "live_overview_feed": ["order_events"],
     "running_order_total": ["order_events"],
     "orders_overview_from_windows": ["order_events"],
     "enrich_order_items": ["order_events"],
@@ -82,14 +83,13 @@ class Crasher:
 
 @pytest.fixture(scope="module")
 def interrupted_results(request, spark, tmp_path_factory):
-    base, crasher, tables = tmp_path_factory.mktemp("restarts"), Crasher(), awkward_data.tables()
+    base, crasher, tables = tmp_path_factory.mktemp("restarts"), Crasher(), awkward_data.tables_with_extreme_times()
 
     def run(job):
         session = spark.newSession()
         session.conf.set(settings.MAX_FILES_PER_TRIGGER, "1")
         session.conf.set(settings.HOT_KEY_MIN_ROWS, "1")
-        if job == "upsert_orders_enriched":
-            session.conf.set(settings.JOIN_BACKLOG_ROWS, "0")
+        session.conf.set(settings.ROWS_PER_STEP, "50")
         session.conf.set("spark.sql.shuffle.partitions", "3")
         data, output = base / job / "data", str(base / job / "output")
 

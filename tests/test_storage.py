@@ -1,16 +1,22 @@
 """Sinks: repeated and failed writes, merging of folders, retention, and what may be deleted."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 
-from orderpulse.functions.times import DAY, HOUR
+from orderpulse.functions.times import DAY, HOUR, readable_time
+from orderpulse.operators.intervals import time_span
 from orderpulse.plans.defaults import NOW
+from orderpulse.serving.store import ServingStore, SweepIncomplete
+from orderpulse.serving.tables import LogViews
 from orderpulse.settings import preferred_settings
 from orderpulse.storage import folders, scratch, tables
+from orderpulse.storage.bookmarks import Bookmark
 from orderpulse.storage.snapshots import publish_snapshot, read_snapshot
 from orderpulse.storage.tables import CounterTable, ResultTable, Table, UpsertTable
+from tests import awkward_data
 from tests.support import physical_plan, rows_of
 
 TIMED = "id int, ts timestamp"
@@ -19,7 +25,7 @@ TIMED = "id int, ts timestamp"
 @pytest.fixture
 def new_process(monkeypatch):
     """Call it to make the library forget which folders it has written."""
-    return lambda: monkeypatch.setattr(folders, "_created_here", set())
+    return lambda: [monkeypatch.setattr(folders, memory, set()) for memory in ("_created_here", "_committed_here")]
 
 
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -116,6 +122,51 @@ def test_folders_of_an_earlier_run_are_reported_but_never_deleted(spark, tmp_pat
     assert all(file.exists() for file in files)
 
 
+def test_expiry_drops_whole_dates_and_rewrites_only_that_of_the_cutoff(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TIMED, time_column="ts")
+    table.write(spark.createDataFrame([(hours, NOW - hours * HOUR) for hours in range(96)], TIMED), 0)
+    today = {file: file.stat().st_mtime_ns for file in tmp_path.glob(f"*/event_date={NOW.date()}/*.parquet")}
+    for kept_hours in (60, 59, 24):
+        table.expire(NOW - kept_hours * HOUR)
+        on_disk = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+        assert rows_of(on_disk) == rows_of(table.read())
+        assert sorted(row[0] for row in rows_of(on_disk)) == list(range(kept_hours + 1))
+    assert today and today == {file: file.stat().st_mtime_ns for file in today}
+
+
+def test_times_beyond_the_calendar_of_a_datetime_are_stored_read_and_expired(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TIMED, time_column="ts")
+    texts = spark.createDataFrame(list(enumerate(awkward_data.EXTREME_TIMES)), "id int, text string")
+    table.write(texts.withColumn("ts", readable_time("text")), 0)
+    span = time_span(table.read(), "ts")
+    assert [rows_of(table.read(time, time).select("id")) for time in (span.first, span.last)] == [[(0,)], [(1,)]]
+    table.expire(NOW)
+    assert rows_of(spark.read.parquet(str(tmp_path), recursiveFileLookup=True).select("id")) == [(1,)]
+
+
+def test_a_sweep_that_may_not_free_the_disk_fails_and_names_what_to_delete(spark, awkward_dir, tmp_path, new_process):
+    store = ServingStore(spark, str(tmp_path))
+    store.orders.write(LogViews(spark, awkward_dir).orders, 0)
+    new_process()
+    with pytest.raises(SweepIncomplete) as failure:
+        store.sweep(NOW)
+    kept = rows_of(store.orders.read().select("seq", "ts"))
+    for folder in failure.value.folders:
+        shutil.rmtree(folder)
+    store.sweep(NOW)
+    assert kept == rows_of(spark.read.parquet(str(tmp_path), recursiveFileLookup=True).select("seq", "ts"))
+    assert min(ts for _, ts in kept) >= NOW - DAY
+
+
+def test_a_bookmark_keeps_its_newest_value(spark, tmp_path):
+    bookmark = Bookmark(spark, str(tmp_path), "start")
+    assert bookmark.read() == (0, "start")
+    for value in range(11):
+        bookmark.write({"at": value})
+    assert bookmark.read() == (11, {"at": 10})
+    assert folders.list_names(spark, str(tmp_path)) == ["11"]
+
+
 def test_a_table_cannot_be_opened_with_another_schema(spark, tmp_path):
     for _ in range(2):
         Table(spark, str(tmp_path), "id bigint").create()

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -13,18 +14,22 @@ from orderpulse import settings
 from orderpulse.functions.times import DAY, HOUR, MINUTE, SECOND
 from orderpulse.plans import ingestion, streams
 from orderpulse.plans.defaults import NOW
+from orderpulse.plans.registry import JOBS
 from orderpulse.serving.store import ServingStore
 from orderpulse.sources.dataset import Dataset
 from orderpulse.sources.events import typed_orders, typed_pings, typed_statuses
 from orderpulse.sources.topics import FileTopic
+from orderpulse.storage.tables import Table
 from orderpulse.streaming.applications import ServingStack
+from orderpulse.streaming.changelog import CatalogDecoder
 from orderpulse.streaming.decoding import EventDecoder
-from orderpulse.streaming.enrichment import ItemEnricher, OrderEnricher
+from orderpulse.streaming.enrichment import ItemEnricher
 from orderpulse.streaming.ingestion import ItemIngest, OrderIngest, PositionUpsert
+from orderpulse.streaming.status_join import OrderStatusJoin
 from orderpulse.streaming.stores import OverviewFeed
 from tests import awkward_data
 from tests.comparison import assert_same_rows, stated_result
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 class Producer:
@@ -61,47 +66,84 @@ def status(order_id, ts, label, arrived_at=None):
     return {"order_id": order_id, "updated_at": ts.isoformat(), "status": label, "arrived_at": arrived_at or ts}
 
 
-def test_the_join_forgets_old_rows_but_not_because_of_a_wrong_clock(spark, producer):
-    output = FileTopic(spark, f"{producer.output}/topic")
+def test_the_join_keeps_pairs_however_far_the_arrival_clock_jumps(any_session, tmp_path):
+    producer = Producer(any_session, tmp_path)
+    for order_id, ts, arrived_at in (
+        ("on time", NOW, NOW),
+        ("too late", NOW, NOW + 9 * HOUR),
+        ("next week", NOW + 7 * DAY, NOW + 7 * DAY),
+        ("behind", NOW - 5.5 * HOUR, NOW - 2 * HOUR),
+        ("on time", NOW + 2 * HOUR, NOW + 6 * HOUR),
+    ):
+        producer.send(
+            order_events=[order(order_id, ts, arrived_at)], status_events=[status(order_id, ts, "X", arrived_at)]
+        )
+        pairs = streams.enrich_orders_with_status(any_session, producer.data_dir, output_dir=producer.output)
+    assert rows_of(pairs.groupBy("order_id").count()) == [("behind", 1), ("next week", 1), ("on time", 4)]
+    assert_same_rows(pairs, streams.enrich_orders_with_status(any_session, producer.data_dir))
+
+
+def test_the_join_spreads_an_id_that_turns_hot_and_forgets_what_is_too_old(strained, tmp_path):
+    producer, plans = Producer(strained, tmp_path), []
+
+    class Watched(OrderStatusJoin):
+        def emit(self, pairs, batch_id):
+            plans.append((pairs.count(), "_left_lane" in physical_plan(pairs)))
 
-    def send_and_join(orders, statuses):
-        producer.send(order_events=orders, status_events=statuses)
-        query = OrderEnricher(spark, producer.output, output).start(
-            typed_orders(producer.source.stream("order_events")),
-            typed_statuses(producer.source.stream("status_events")),
+    def send_and_join(**tables):
+        producer.send(**tables)
+        orders, statuses = (producer.source.stream(table) for table in ("order_events", "status_events"))
+        return Watched(strained, producer.output).run(typed_orders(orders), typed_statuses(statuses))
+
+    send_and_join(order_events=[order("old", NOW - 2 * DAY), order("a", NOW - 2 * HOUR)])
+    job = send_and_join(status_events=[status("a", NOW, "X")] * 50)
+    assert plans == [(0, False), (50, True)]
+    job.forget_before(NOW)
+    assert rows_of(job.waiting.read().where("is_order").select("order_id")) == [("a",)]
+
+
+@pytest.mark.parametrize("job", ["stream_dedupe_orders", "order_window_stores", "live_overview_feed"])
+def test_files_whose_ages_run_against_the_log_are_read_in_bounded_steps_and_in_order(spark, tmp_path, job):
+    orders = awkward_data.tables()["order_events"]
+    for age in range(3):
+        awkward_data.write_tables(tmp_path, {"order_events": orders[50 * age : 50 * age + 50]}, f"part-{age}")
+        os.utime(tmp_path / "order_events.parquet" / f"part-{age}.parquet", (0, time.time() - 100 * age))
+    session = spark.newSession()
+    session.conf.set(settings.MAX_FILES_PER_TRIGGER, "1")
+    session.conf.set(settings.ROWS_PER_STEP, "15" if job == "stream_dedupe_orders" else "60")
+    assert_same_rows(JOBS[job](session, str(tmp_path)), stated_result(job, str(tmp_path)))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "spans_read"),
+    [
+        ("enrich_orders_with_status", "waiting", [(-11 * HOUR, -7 * HOUR), (-2 * HOUR, 2 * HOUR)]),
+        ("stream_popular_categories", "orders", [(-9 * HOUR, -9 * HOUR), (0 * HOUR, 0 * HOUR)]),
+        ("stream_stuck_alerts", "moves", [(-9 * HOUR, -9 * HOUR + 10 * MINUTE), (0 * HOUR, 10 * MINUTE)]),
+    ],
+)
+def test_one_late_row_rereads_only_its_own_time(spark, producer, monkeypatch, job, table, spans_read):
+    def send_and_run(hours_ago):
+        times = {str(hours): NOW - hours * HOUR for hours in hours_ago}
+        producer.send(
+            order_events=[order(name, ts, items=[{"product_id": "7"}]) for name, ts in times.items()],
+            status_events=[status(name, ts, label) for name, ts in times.items() for label in ("BEING_COOKED", "X")],
         )
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsRemoved
-
-    next_year, much_later = NOW + 365 * DAY, NOW + 2 * DAY
-    forgotten = [
-        send_and_join([order("a", NOW), order("fast", next_year, NOW)], [status("fast", next_year, "X", NOW)]),
-        send_and_join([order("b", NOW + 6 * HOUR)], [status("b", NOW + 6 * HOUR, "X")]),
-        send_and_join([], [status("a", NOW + 2 * HOUR, "LAST_MOMENT", NOW + 6 * HOUR)]),
-        send_and_join([order("c", much_later)], [status("d", much_later, "X")]),
-        send_and_join([], [status("fast", next_year, "STILL_KNOWN", much_later)]),
-    ]
-    assert forgotten == [0, 0, 0, 0, 4]
-    published = [(row.msg_key, json.loads(row.msg_value)["status"]) for row in output.read().collect()]
-    assert sorted(published) == [("a", "LAST_MOMENT"), ("b", "X"), ("fast", "STILL_KNOWN"), ("fast", "X")]
-
-
-def test_only_the_open_end_of_a_large_backlog_enters_the_join_state(strained, tmp_path):
-    producer = Producer(strained, tmp_path)
-    moments = [NOW - hours * HOUR for hours in range(24)]
-    producer.send(
-        order_events=[order("a", moment) for moment in moments],
-        status_events=[status("a", moment, "X") for moment in moments],
-    )
-    streams.enrich_orders_with_status(strained, producer.data_dir, output_dir=producer.output)
-    streamed = FileTopic(strained, f"{producer.output}/enriched-orders").read_delivery("orders-0")
-    assert streamed.select("headers.status_seq").distinct().count() == 8
-
-    # As old as a row can be: four hours late, and out of sequence by the full hour that is allowed.
-    ts, arrived_at = NOW - 5 * HOUR, NOW - HOUR
-    producer.send(order_events=[order("a", ts, arrived_at)], status_events=[status("a", ts, "Y", arrived_at)])
-    pairs = streams.enrich_orders_with_status(strained, producer.data_dir, output_dir=producer.output)
-    assert_same_rows(pairs, stated_result("enrich_orders_with_status", producer.data_dir))
+        JOBS[job](spark, producer.data_dir, output_dir=producer.output)
+
+    def watched(self, spans):
+        rows = read_spans(self, spans)
+        if self.path.endswith(table):
+            times_read.update(time for (time,) in rows_of(rows.select(self.time_column)))
+        return rows
+
+    producer.send(product_changes=[{"product_id": "7", "row_after": {"category": "soup"}, "arrived_at": NOW - DAY}])
+    send_and_run(range(14))
+    times_read, read_spans = set(), Table.read_spans
+    monkeypatch.setattr(Table, "read_spans", watched)
+    send_and_run([0, 9])
+    stored = [-hours * HOUR for hours in range(14)]
+    assert times_read == {NOW + age for age in stored if any(low <= age <= high for low, high in spans_read)}
 
 
 def test_a_limit_per_trigger_does_not_shuffle_the_decoded_logs_that_the_join_follows(spark, awkward_dir):
@@ -173,21 +215,61 @@ def test_held_events_are_released_once_as_the_clock_moves(spark, producer):
     assert released_at(NOW + 10 * SECOND) == released_at(NOW + HOUR) == [("due", NOW), ("held", NOW + 10 * SECOND)]
 
 
-def test_the_feed_can_be_read_while_orders_stream_in(spark, producer):
+def test_following_releases_held_events_although_no_row_comes(spark, producer, monkeypatch):
+    producer.send(status_events=[status("soon", NOW, "X"), status("later", NOW + HOUR, "X", NOW)])
+    monkeypatch.setattr(streams, "wall_clock", lambda every: [NOW + every])
+    events = streams.release_due_events(spark, producer.data_dir, follow=True, output_dir=producer.output)
+    assert rows_of(events.select("order_id", "released_at")) == [("later", None), ("soon", NOW + 10 * SECOND)]
+
+
+def test_the_feed_counts_an_order_from_its_arrival_and_falls_to_zero_in_an_outage(spark, producer):
     feed = OverviewFeed(spark, producer.output)
 
     def reading(as_of):
-        return eventually(lambda: rows_of(feed.readings.read(as_of, as_of)))
-
-    query = feed.start(typed_orders(producer.source.stream("order_events")), every=2 * SECOND)
-    try:
-        producer.send(order_events=[order("a", NOW - 30 * SECOND, price=5.0), order("b", NOW - SECOND, NOW, price=2.0)])
-        assert reading(NOW) == [(NOW, 2, 7.0, 0, 0.0)]
-        producer.send(order_events=[order("c", NOW + 59 * SECOND, NOW + MINUTE, price=1.0)])
-        assert reading(NOW + MINUTE) == [(NOW + MINUTE, 1, 1.0, 2, 7.0)]
-        assert query.isActive and feed.readings.read(since=NOW).count() == 31
-    finally:
-        query.stop()
+        return rows_of(feed.readings.read(as_of, as_of).drop("as_of"))
+
+    def clock():
+        early, late = order("a", NOW - 30 * SECOND, price=5.0), order("b", NOW - SECOND, NOW + 30 * SECOND, price=2.0)
+        producer.send(order_events=[early, late])
+        yield NOW + 31 * SECOND
+        assert reading(NOW) == reading(NOW + 28 * SECOND) == [(1, 5.0, 0, 0.0)]
+        assert reading(NOW + 30 * SECOND) == [(2, 7.0, 0, 0.0)]
+        yield NOW + 3 * MINUTE
+
+    feed.follow(typed_orders(producer.source.stream("order_events")), clock())
+    assert reading(NOW + MINUTE) == [(0, 0.0, 2, 7.0)]
+    assert reading(NOW + 2 * MINUTE) == [(0, 0.0, 0, 0.0)]
+    assert feed.readings.read().count() == 105
+
+
+def test_the_running_stack_loses_no_item_while_the_catalog_decoder_lags(spark, producer, monkeypatch):
+    def slow_write(self, batch, batch_id):
+        eventually(stack.store.orders.last_batch)
+        write(self, batch, batch_id)
+
+    def order_message(order_id):
+        value = {"id": order_id, "createdAt": NOW.isoformat(), "items": [{"productId": order_id, "quantity": 1}]}
+        return {"topic": "orders", "msg_value": json.dumps(value), "arrived_at": NOW}
+
+    write = CatalogDecoder.write
+    monkeypatch.setattr(CatalogDecoder, "write", slow_write)
+    stack = ServingStack(spark, producer.output, *map(producer.source.stream, ("topic_messages", "catalog_messages")))
+    with monkeypatch.context() as prompt:
+        prompt.setattr(CatalogDecoder, "write", write)
+        producer.send(topic_messages=[order_message("6")])
+        stack.run()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stack.run, every=SECOND)
+        try:
+            assert eventually(lambda: len(spark.streams.active) == 7)
+            product = {"msg_key": '{"id": 7}', "msg_value": '{"op": "c", "after": {"name": "Soup"}}', "arrived_at": NOW}
+            producer.send(catalog_messages=[product], topic_messages=[order_message("7")])
+            assert eventually(lambda: rows_of(stack.store.snapshot().order_items.select("product_name"))) == [("Soup",)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        running.result()
 
 
 def test_the_running_stack_takes_in_new_messages_and_sweeps_out_old_rows(spark, producer):
@@ -209,6 +291,7 @@ def test_the_running_stack_takes_in_new_messages_and_sweeps_out_old_rows(spark,
         running = pool.submit(stack.run, every=SECOND, retention=DAY)
         try:
             assert eventually(lambda: not stored_dates())
+            assert stack.events.logs["orders"].last_batch() is None
             new_date = send_order("new", SECOND)
             assert eventually(stored_dates) == {new_date}
         finally:
