@@ -1,4 +1,8 @@
-"""The dashboard's panels and the shop's pages, answered straight from the logs."""
+"""The dashboard's panels and the shop's pages.
+
+With ``store_dir``, a job answers from the serving tables that the ingestion jobs keep there, which is the way to
+serve a live dashboard. Without it, the same tables are derived from the logs in the data folder.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -11,7 +15,8 @@ from orderpulse.domain import BEING_COOKED, STUCK_AFTER
 from orderpulse.functions.times import DAY, HOUR, MINUTE
 from orderpulse.plans.defaults import DELAY_AREA, NOW, output_folder
 from orderpulse.serving import analyst_sql, dashboard, panels, rows, tracking
-from orderpulse.serving.tables import LogViews
+from orderpulse.serving.store import ServingStore
+from orderpulse.serving.tables import LogViews, ServingTables
 from orderpulse.storage.scratch import materialize
 
 ROWS_SINCE_QUERY = """
@@ -28,10 +33,16 @@ ROWS_SINCE_QUERY = """
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, *, now: datetime = NOW, area: str = DELAY_AREA, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = NOW,
+    area: str = DELAY_AREA,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Compute and store all eight panels for ``now``. Returns the label and main figure of every row shown."""
-    published = dashboard.refresh(LogViews(spark, data_dir), now, area, output_folder(spark, output_dir))
+    published = dashboard.refresh(_tables(spark, data_dir, store_dir), now, area, output_folder(spark, output_dir))
     return dashboard.headline_figures(published)
 
 
@@ -42,50 +53,67 @@ def adhoc_sql(
     query: str = ROWS_SINCE_QUERY,
     parameters: Mapping[str, Any] | None = None,
     history: bool = False,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Answer an analyst's SQL over the four serving tables; by default, what each holds from the last day."""
     bound = {"since": NOW - DAY} if parameters is None else parameters
-    return analyst_sql.run_query(LogViews(spark, data_dir), query, bound, history=history)
+    return analyst_sql.run_query(_tables(spark, data_dir, store_dir), query, bound, history=history)
 
 
-def orders_overview(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def orders_overview(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """The number of all orders, and orders and revenue of the last minute and the minute before."""
-    return panels.orders_overview(LogViews(spark, data_dir).orders, now)
+    return panels.orders_overview(_tables(spark, data_dir, store_dir).orders, now)
 
 
-def period_summary(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def period_summary(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """Orders, revenue and average order value of the last minute against the minute before."""
-    return panels.period_summary(LogViews(spark, data_dir).orders_since(now - 2 * MINUTE), now)
+    return panels.period_summary(_tables(spark, data_dir, store_dir).orders_since(now - 2 * MINUTE), now)
 
 
-def orders_per_minute(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def orders_per_minute(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """Orders, revenue and average order value per minute of the last hour, newest first."""
-    return panels.orders_per_minute(LogViews(spark, data_dir).orders_since(now - HOUR), now)
+    return panels.orders_per_minute(_tables(spark, data_dir, store_dir).orders_since(now - HOUR), now)
 
 
-def recent_orders(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def recent_orders(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """The orders of the last two minutes; none means that the data is stale."""
-    return panels.recent_orders(LogViews(spark, data_dir).orders_since(now - 2 * MINUTE), now)
+    return panels.recent_orders(_tables(spark, data_dir, store_dir).orders_since(now - 2 * MINUTE), now)
 
 
-def popular_items(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def popular_items(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """The five products on the most order lines of the last minute."""
-    return panels.popular_items(LogViews(spark, data_dir).order_items_since(now - MINUTE), now)
+    return panels.popular_items(_tables(spark, data_dir, store_dir).order_items_since(now - MINUTE), now)
 
 
-def popular_categories(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def popular_categories(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """The five categories on the most order lines of the last minute."""
-    return panels.popular_categories(LogViews(spark, data_dir).order_items_since(now - MINUTE), now)
+    return panels.popular_categories(_tables(spark, data_dir, store_dir).order_items_since(now - MINUTE), now)
 
 
-def status_latency(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def status_latency(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """How long the orders in the kitchen have been in their current status, with exact percentiles."""
-    return panels.status_latency(LogViews(spark, data_dir).current_orders, now)
+    return panels.status_latency(_tables(spark, data_dir, store_dir).current_orders, now)
 
 
-def status_latency_approx(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def status_latency_approx(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
+) -> DataFrame:
     """How long the orders in the kitchen have been in their current status, with percentiles from a sketch."""
-    return panels.status_latency_approx(LogViews(spark, data_dir).current_orders, now)
+    return panels.status_latency_approx(_tables(spark, data_dir, store_dir).current_orders, now)
 
 
 def stuck_orders(
@@ -95,18 +123,25 @@ def stuck_orders(
     now: datetime = NOW,
     status: str = BEING_COOKED,
     threshold: timedelta = STUCK_AFTER,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The orders that have been in ``status`` for longer than ``threshold``, oldest first."""
-    return panels.stuck_orders(LogViews(spark, data_dir).current_orders, now, status, threshold)
+    return panels.stuck_orders(_tables(spark, data_dir, store_dir).current_orders, now, status, threshold)
 
 
-def delayed_in_area(spark: SparkSession, data_dir: str, *, area: str = DELAY_AREA) -> DataFrame:
+def delayed_in_area(
+    spark: SparkSession, data_dir: str, *, area: str = DELAY_AREA, store_dir: str | None = None
+) -> DataFrame:
     """The deliveries in transit whose latest position is inside the polygon ``area``, oldest first."""
-    return panels.delayed_in_area(LogViews(spark, data_dir).current_positions, area)
+    return panels.delayed_in_area(_tables(spark, data_dir, store_dir).current_positions, area)
 
 
-def order_detail(spark: SparkSession, data_dir: str, *, order_id: str | None = None) -> DataFrame:
+def order_detail(
+    spark: SparkSession, data_dir: str, *, order_id: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """The tracking page of every order, or of one: address, products, status history and courier position."""
+    if store_dir is not None:
+        return tracking.track_order(_tables(spark, data_dir, store_dir), order_id)
     logs = LogViews(spark, data_dir)
     wanted = F.lit(True) if order_id is None else F.col("order_id") == order_id
     # A page shows an order as it was first sent, so its resends are left out before they multiply lines and pairs.
@@ -120,16 +155,22 @@ def order_detail(spark: SparkSession, data_dir: str, *, order_id: str | None = N
     )
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Every stored version of every order, numbered from 1 for the current one."""
-    return tracking.status_history(LogViews(spark, data_dir).order_history)
+    return tracking.status_history(_tables(spark, data_dir, store_dir).order_history)
 
 
-def user_orders(spark: SparkSession, data_dir: str, *, count: int = 50, user_id: int | None = None) -> DataFrame:
+def user_orders(
+    spark: SparkSession, data_dir: str, *, count: int = 50, user_id: int | None = None, store_dir: str | None = None
+) -> DataFrame:
     """The most recently updated orders of every user, or of one."""
-    return tracking.user_orders(LogViews(spark, data_dir).current_orders, count, user_id)
+    return tracking.user_orders(_tables(spark, data_dir, store_dir).current_orders, count, user_id)
 
 
-def recent_users(spark: SparkSession, data_dir: str, *, count: int = 50) -> DataFrame:
+def recent_users(spark: SparkSession, data_dir: str, *, count: int = 50, store_dir: str | None = None) -> DataFrame:
     """The users behind the newest orders."""
-    return tracking.recent_users(LogViews(spark, data_dir).orders, count)
+    return tracking.recent_users(_tables(spark, data_dir, store_dir).orders, count)
+
+
+def _tables(spark: SparkSession, data_dir: str, store_dir: str | None) -> ServingTables:
+    return LogViews(spark, data_dir) if store_dir is None else ServingStore.existing(spark, store_dir).snapshot()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.times import HOUR, MINUTE, utc_text
 from orderpulse.operators.columns import labelled_union
+from orderpulse.parallel import side_by_side
 from orderpulse.serving import panels
 from orderpulse.serving.tables import ServingTables
 from orderpulse.storage.scratch import materialize
@@ -27,19 +28,33 @@ def refresh(tables: ServingTables, now: datetime, area: str, path: str) -> dict[
     def if_fresh(rows: DataFrame) -> DataFrame:
         return rows.limit(0) if is_stale else rows
 
-    last_minute_items = tables.order_items_since(now - MINUTE)
-    current_orders = materialize(if_fresh(tables.current_orders.select("order_id", "price", "status", "ts")), "current")
-    content = {
-        "orders_overview": panels.orders_overview(tables.orders, now),
-        "period_summary": panels.period_summary(last_hour, now),
-        "orders_per_minute": panels.orders_per_minute(last_hour, now),
-        "popular_items": panels.popular_items(last_minute_items, now),
-        "popular_categories": panels.popular_categories(last_minute_items, now),
-        "status_latency": panels.status_latency(current_orders, now),
-        "stuck_orders": panels.stuck_orders(current_orders, now),
-        "delayed_in_area": panels.delayed_in_area(tables.current_positions, area),
-    }
-    return publish_snapshot(last_hour.sparkSession, path, {name: if_fresh(rows) for name, rows in content.items()})
+    def order_panels() -> dict[str, DataFrame]:
+        return {
+            "orders_overview": panels.orders_overview(tables.orders, now),
+            "period_summary": panels.period_summary(last_hour, now),
+            "orders_per_minute": panels.orders_per_minute(last_hour, now),
+        }
+
+    def item_panels() -> dict[str, DataFrame]:
+        items = tables.order_items_since(now - MINUTE)
+        return {
+            "popular_items": panels.popular_items(items, now),
+            "popular_categories": panels.popular_categories(items, now),
+        }
+
+    def kitchen_panels() -> dict[str, DataFrame]:
+        current = materialize(if_fresh(tables.current_orders.select("order_id", "price", "status", "ts")), "current")
+        return {
+            "status_latency": panels.status_latency(current, now),
+            "stuck_orders": panels.stuck_orders(current, now),
+        }
+
+    def delivery_panels() -> dict[str, DataFrame]:
+        return {"delayed_in_area": panels.delayed_in_area(tables.current_positions, area)}
+
+    spark = last_hour.sparkSession
+    groups = side_by_side(spark, lambda plan: plan(), (order_panels, item_panels, kitchen_panels, delivery_panels))
+    return publish_snapshot(spark, path, {name: if_fresh(rows) for group in groups for name, rows in group.items()})
 
 
 def headline_figures(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,10 +1,11 @@
 """The serving tables as their readers see them."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.times import instant
@@ -42,7 +43,19 @@ def by_name(tables: ServingTables, *, history: bool = False) -> dict[str, DataFr
 
 
 class LogViews(Dataset):
-    """The serving tables as batch views over the raw logs, for backfills and analysis without a running stream."""
+    """The serving tables as batch views over the raw logs, for backfills and analysis without a running stream.
+
+    The files of each log are listed once, so all views show the same state however long they are in use.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None):
+        super().__init__(spark, folder, names)
+        self._opened: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = super().table(name)
+        return self._opened[name]
 
     @cached_property
     def order_events(self) -> DataFrame:

@@ -14,7 +14,7 @@ from orderpulse.storage.scratch import materialize
 def order_details(
     orders: DataFrame, order_items: DataFrame, order_history: DataFrame, current_positions: DataFrame
 ) -> DataFrame:
-    """One tracking page per order as first sent: address, products, statuses newest first, and the courier."""
+    """The tracking page of each order, given once: address, products, statuses newest first, and the courier."""
     line = "struct(item_no, product_name, product_price, product_image, order_item_quantity)"
     product = """struct(l.product_name AS name, l.product_price AS price, l.product_image AS image,
         l.order_item_quantity AS quantity)"""
@@ -31,7 +31,7 @@ def order_details(
         "order_id", "courier_time", "delivery_lat AS courier_lat", "delivery_lon AS courier_lon"
     )
     return (
-        first_orders(orders, "user_id", "delivery_lat", "delivery_lon")
+        orders.select("order_id", "seq", "user_id", "delivery_lat", "delivery_lon")
         .join(couriers, "order_id", "left")
         .join(products, "seq", "left")
         .join(statuses, "seq", "left")
@@ -49,10 +49,12 @@ def order_details(
     )
 
 
-def track_order(tables: ServingTables, order_id: str) -> DataFrame:
-    """The tracking page of one order; no row if it is unknown."""
-    sources = (tables.orders, tables.order_items, tables.order_history, tables.current_positions)
-    return order_details(*(source.where(F.col("order_id") == order_id) for source in sources))
+def track_order(tables: ServingTables, order_id: str | None = None) -> DataFrame:
+    """The tracking page of one order as it was first sent, or of every order; no row for an unknown one."""
+    wanted = F.lit(True) if order_id is None else F.col("order_id") == order_id
+    orders = first_orders(tables.orders, "user_id", "delivery_lat", "delivery_lon")
+    sources = (orders, tables.order_items, tables.order_history, tables.current_positions)
+    return order_details(*(source.where(wanted) for source in sources))
 
 
 def status_history(order_history: DataFrame) -> DataFrame:

@@ -7,19 +7,54 @@ from orderpulse.functions.times import DAY
 from orderpulse.plans import ingestion, operations
 from orderpulse.plans.defaults import NOW
 from orderpulse.serving import analyst_sql, tracking
+from orderpulse.serving.panels import recent_orders
 from orderpulse.serving.store import ServingStore
 from orderpulse.serving.tables import LogViews
 from orderpulse.storage.snapshots import read_snapshot
+from tests import awkward_data
 from tests.comparison import assert_same_rows, shared_query, stated_result
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
-def stored_tables(spark, awkward_dir, tmp_path_factory):
+def store(spark, awkward_dir, tmp_path_factory):
     store = ServingStore(spark, str(tmp_path_factory.mktemp("store")))
     store.backfill(LogViews(spark, awkward_dir))
+    return store
+
+
+@pytest.fixture(scope="module")
+def stored_tables(store):
     return store.snapshot()
 
 
+@pytest.mark.parametrize(
+    "job", ["dashboard_refresh", "adhoc_sql", "recent_orders", "order_detail", "order_status_history", "user_orders"]
+)
+def test_a_job_answers_from_a_store_without_the_logs(spark, store, awkward_dir, job):
+    answer = getattr(operations, job)(spark, "/no/logs", store_dir=store.path)
+    assert_same_rows(answer, stated_result(job, awkward_dir))
+
+
+def test_a_missing_store_is_an_error(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        operations.orders_overview(spark, awkward_dir, store_dir=str(tmp_path))
+
+
+def test_a_file_that_lands_during_a_refresh_is_in_no_panel(spark, tmp_path, monkeypatch):
+    def deliver(seq, price):
+        order = {"seq": seq, "order_id": str(seq), "created_at": NOW.isoformat(), "price": price, "arrived_at": NOW}
+        return awkward_data.write_tables(tmp_path, {"order_events": [order]}, f"part-{seq}")
+
+    def probe_then_deliver(orders, now):
+        deliver(2, 10.0)
+        return recent_orders(orders, now)
+
+    monkeypatch.setattr("orderpulse.serving.panels.recent_orders", probe_then_deliver)
+    shown = operations.dashboard_refresh(spark, deliver(1, 1.0)).select("panel", "figure")
+    assert dict(rows_of(shown)) == {"orders_overview": 1, "period_summary": 1, "orders_per_minute": 1}
+
+
 def test_raw_messages_give_the_same_dashboard_as_the_logs_that_they_encode(spark, awkward_dir):
     assert_same_rows(ingestion.raw_to_dashboard(spark, awkward_dir), stated_result("dashboard_refresh", awkward_dir))
 
