@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
 # Labelers are assumed to beat chance, which tells the two classes apart, and none is trusted absolutely.
 _RELIABILITY_RANGE = (0.6, 0.98)
-# The probability of a candidate on which all labelers abstain.
-_UNSUPPORTED = 0.05
+# Candidates are proposed generously, so a tie of votes leans to no, and without any vote one is almost surely false.
+_PRIOR_LOG_ODDS, _UNSUPPORTED = -0.5, 0.05
 _RIDGE = 0.02
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
@@ -46,7 +46,7 @@ class VoteModel:
         counts = np.array([row["count"] for row in counted], float)
 
         reliabilities = _expectation_maximisation(votes, counts)
-        labels = np.where(votes.any(axis=1), _posterior(votes, reliabilities), _UNSUPPORTED)
+        labels = np.where(votes.any(axis=1), _sigmoid(_evidence(votes, reliabilities) + _PRIOR_LOG_ODDS), _UNSUPPORTED)
         weights = _logistic_regression(facts, labels, counts)
         return cls(dict(zip(labelers, reliabilities.tolist())), dict(zip(conditions, weights.tolist())))
 
@@ -56,8 +56,8 @@ class VoteModel:
         return F.expr(f"1 / (1 + exp(-({score})))")
 
 
-def _posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
+def _evidence(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
+    return votes @ np.log(reliabilities / (1 - reliabilities))
 
 
 def _expectation_maximisation(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -65,7 +65,7 @@ def _expectation_maximisation(votes: np.ndarray, counts: np.ndarray) -> np.ndarr
     counts = np.where(np.count_nonzero(votes, axis=1) > 1, counts, 0)
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     for _ in range(_MAX_STEPS):
-        positive = _posterior(votes, reliabilities)[:, None]
+        positive = _sigmoid(_evidence(votes, reliabilities))[:, None]
         right = counts @ ((votes > 0) * positive + (votes < 0) * (1 - positive)) + _PRIOR_RELIABILITY * _PRIOR_VOTES
         cast = counts @ abs(votes) + _PRIOR_VOTES
         previous, reliabilities = reliabilities, (right / cast).clip(*_RELIABILITY_RANGE)
