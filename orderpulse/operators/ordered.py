@@ -86,19 +86,25 @@ class OrderedGroups:
 
     ``order`` must tell the rows of a group apart. The cuts are estimated from ``like``, which may be the frame
     to be scanned or a cheaper one with a similar distribution; ``row_id`` names columns of it that identify a
-    row and need no parsing.
+    row and need no parsing. Groups of fewer than ``min_rows`` rows are never cut.
     """
 
     def __init__(
-        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] | None = None
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_id: Sequence[str] | None = None,
+        min_rows: int | None = None,
     ):
         self._keys, self._order = list(keys), list(order)
+        self._probe_rate = probe_rate(like.sparkSession, min_rows)
         row_id = row_id or [*keys, *order]
         places = like.select(*dict.fromkeys([*keys, *order, *row_id]))
         # Cached, so that one pass over the input serves for finding the hot groups and for cutting them.
-        probes = probe(places, row_id, probe_rate(like.sparkSession)).persist()
+        probes = probe(places, row_id, self._probe_rate).persist()
         try:
-            self._hot = HotKeys.find(probes, keys, row_id)
+            self._hot = HotKeys.find(probes, keys, row_id, min_rows)
             self._cuts = self._find_cuts(probes) if self._hot.pieces else []
         finally:
             probes.unpersist()
@@ -138,7 +144,7 @@ class OrderedGroups:
     def _find_cuts(self, probes: DataFrame) -> list[Column]:
         """Evenly spaced places among the sorted probes, as literal arrays: the levels of a binary search tree."""
         hot = self._hot
-        stride = max(1, min(_PROBES_PER_SLICE, int(hot.rows_per_piece * probe_rate(probes.sparkSession))))
+        stride = max(1, min(_PROBES_PER_SLICE, int(hot.rows_per_piece * self._probe_rate)))
         found = (
             probe(probes.where(hot.is_hot), hot.row_id, stride / hot.rows_per_piece)
             .selectExpr(f"{self._place} AS place")

@@ -17,9 +17,9 @@ _PROBES_PER_HOT_KEY = 64
 _ROW_OVERHEAD_BYTES = 48
 
 
-def probe_rate(spark: SparkSession) -> float:
+def probe_rate(spark: SparkSession, min_rows: int | None = None) -> float:
     """The share of the rows that has to be looked at to notice the smallest key that could count as hot."""
-    return min(1.0, _PROBES_PER_HOT_KEY / hot_key_min_rows(spark))
+    return min(1.0, _PROBES_PER_HOT_KEY / (min_rows or hot_key_min_rows(spark)))
 
 
 def probe(rows: DataFrame, row_id: Sequence[str], rate: float) -> DataFrame:
@@ -45,12 +45,16 @@ class HotKeys:
     rows_per_piece: float = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys:
-        """Estimate the sizes of the largest keys. ``row_id`` names columns that tell the rows of a key apart."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], min_rows: int | None = None) -> HotKeys:
+        """Estimate the sizes of the largest keys. ``row_id`` names columns that tell the rows of a key apart.
+
+        Keys with fewer than ``min_rows`` rows, by default ``spark.orderpulse.hotKeyMinRows``, are never hot.
+        """
         spark = rows.sparkSession
-        rate = probe_rate(spark)
+        min_rows = min_rows or hot_key_min_rows(spark)
+        rate = probe_rate(spark, min_rows)
         # Without keys the one group is the whole frame, which is never left to a single task.
-        min_probes = hot_key_min_rows(spark) * rate if keys else 0
+        min_probes = min_rows * rate if keys else 0
         most = min(2 * shuffle_partitions(spark), _MAX_PIECES)
         sizes = probe(rows, row_id, rate).selectExpr(f"{_key_hash(keys)} AS key").rollup("key").count()
         # At most `most` keys can each hold more than 1/most of the rows; the roll-up's total is one row more.
