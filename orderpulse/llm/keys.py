@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.operators.ordered import OrderedGroups
 from orderpulse.operators.skew import HotKeys, salted_join
+from orderpulse.settings import hot_key_min_rows, shuffle_partitions
+
+_SMALLEST_HOT_KEY = 128
 
 
 def document_key() -> Column:
@@ -23,4 +27,23 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def spread_join(facts: DataFrame, table: DataFrame, key: str, row_id: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table that grows with the corpus and has few rows per key, salting the facts' hot keys."""
-    return salted_join(facts, table, HotKeys.find(facts, [key], row_id), how)
+    return salted_join(facts, table, HotKeys.find(facts, [key], row_id, _fair_share(facts, facts.count())), how)
+
+
+def sliced(rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
+    """The groups of a stored table, ready for window functions, with those beyond a task's share cut into slices."""
+    return OrderedGroups(rows, [key], order, min_rows=_fair_share(rows, rows.count()))
+
+
+def hot_keys(counted: DataFrame, key: str, row_id: Sequence[str]) -> HotKeys:
+    """The hot keys of facts that are too costly to probe, from a table of their exact ``count`` per key."""
+    share = _fair_share(counted, counted.selectExpr("coalesce(sum(count), 0)").first()[0])
+    # No more than about two keys per shuffle partition can exceed the share.
+    large = counted.where(f"count > {share}").select(F.xxhash64(key), F.ceil(F.col("count") / share))
+    return HotKeys([key], row_id, dict(large.collect()))
+
+
+def _fair_share(rows: DataFrame, total: int) -> int:
+    """Half a task's rows. Probing for keys of this size looks at equally many rows however large the table is."""
+    spark = rows.sparkSession
+    return max(min(_SMALLEST_HOT_KEY, hot_key_min_rows(spark)), total // (2 * shuffle_partitions(spark)))

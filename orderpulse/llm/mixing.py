@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.llm.keys import document_key, spread_join
+from orderpulse.llm.keys import document_key, sliced, spread_join
 from orderpulse.operators.ordered import OrderedGroups, group_sum, row_number, running_sum
 from orderpulse.storage.scratch import materialize
 
@@ -65,7 +65,7 @@ def _sampled(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: flo
     sources = materialize(_targets(sizes, weights, budget, max_epochs).selectExpr("*", expected), "targets")
     # The hash keeps a period in the ids from resonating with the sampling step.
     sizes = sizes.withColumn("shuffled", F.xxhash64("doc", F.lit(seed)))
-    laid_out = OrderedGroups(sizes, ["origin"], ["size", "shuffled", "doc"], ["doc"]).scan(
+    laid_out = sliced(sizes, "origin", ["size", "shuffled", "doc"]).scan(
         spread_join(sizes, sources, "origin", ["doc"]), covered=running_sum("expected")
     )
     offset = f"CAST(pmod(xxhash64(origin, {seed}), 1000000007) / 1000000007 AS {_COPIES})"
