@@ -16,8 +16,8 @@ FURNITURE, UNMARKED, ARTICLE = range(3)
 # HTML elements by what they mean for the text.
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
-_CONTAINERS = set("address article body center details div dl fieldset figure header hr main ol section summary".split())
-_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS | {"html", "table", "tr", "ul"}
+_CONTAINERS = set("address article body center details div dl fieldset figure header hr main ol section".split())
+_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS | {"html", "summary", "table", "tr", "ul"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INVISIBLE = set("audio button iframe noscript object script select style svg template textarea title video".split())
 _ENDED_BY_SIBLING = set("dd dt li td th".split())
