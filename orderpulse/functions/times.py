@@ -94,8 +94,15 @@ def utc_text(column: str) -> Column:
 
 
 def iso_text(column: str) -> Column:
-    """The time as ISO 8601 text that :func:`readable_time` turns back into the same microsecond."""
-    return F.date_format(column, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    """The time as ISO 8601 text that :func:`readable_time` turns back into the same microsecond.
+
+    It is written in UTC, unless only the widest offset brings it into the years 1 to 9999.
+    """
+    time, earliest, latest = f"unix_micros({column})", micros(datetime.min), micros(datetime.max)
+    hours = f"CASE WHEN {time} < {earliest} THEN 18 WHEN {time} > {latest} THEN -18 ELSE 0 END"
+    local = F.translate(utc_text(f"timestamp_micros({time} + {hours} * {micros(HOUR)})"), " ", "T")
+    rest = f"'.', lpad(string(pmod({time}, 1000000)), 6, '0'), decode({hours}, 0, '+00', 18, '+18', '-18'), ':00'"
+    return F.concat(local, F.expr(f"concat({rest})"))
 
 
 def _floor_micros(column: str, unit: timedelta) -> str:
