@@ -52,19 +52,16 @@ def read_page(html: str) -> Page:
     return reader.page()
 
 
-class _Line(NamedTuple):
-    text: str
-    tag: str
-    in_article: bool
-    in_main: bool
-    only_links: bool
-
-
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
+    classes: str = ""
     block: str = ""
+    """The tag of the innermost block, which may be this element."""
+    container: "_Element | None" = None
+    """The innermost block around this element that is no paragraph, heading or the like."""
     first_line: int = 0
+    end_line: int = 0
     furniture: bool = False
     hidden: bool = False
     in_link: bool = False
@@ -72,12 +69,21 @@ class _Element:
     in_main: bool = False
 
 
+class _Line(NamedTuple):
+    text: str
+    tag: str
+    container: _Element | None
+    in_article: bool
+    in_main: bool
+    only_links: bool
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self._open, self._open_tags = [_Element("")], Counter()
         self._lines: list[_Line] = []
-        self._furniture: list[tuple[_Element, int]] = []
+        self._furniture: list[_Element] = []
         self._pieces, self._only_links, self._title = [], True, ""
 
     def handle_starttag(self, tag, attrs):
@@ -112,6 +118,9 @@ class _Reader(HTMLParser):
             self._end_element()
         self._end_line()
         aside = self._in_furniture()
+        if article := _unmarked_article([line for line, is_aside in zip(self._lines, aside) if not is_aside]):
+            inside = slice(article.first_line, article.end_line)
+            self._lines[inside] = [line._replace(in_article=True) for line in self._lines[inside]]
         body = [line for line, is_aside in zip(self._lines, aside) if not is_aside]
         has_article = _is_the_story([line for line in body if line.in_article], body)
         has_main = _is_the_story([line for line in body if line.in_main], body)
@@ -136,7 +145,9 @@ class _Reader(HTMLParser):
             hidden |= "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style", "")))
         return _Element(
             tag,
+            classes=attrs.get("class", ""),
             block=tag if is_block or tag in _INVISIBLE else parent.block,
+            container=parent if parent.tag in _CONTAINERS else parent.container,
             first_line=len(self._lines),
             furniture=furniture and is_block,
             hidden=hidden or furniture and not is_block,
@@ -149,15 +160,16 @@ class _Reader(HTMLParser):
         element = self._open[-1]
         if element.tag in _BLOCKS and not element.hidden:
             self._end_line()
+        element.end_line = len(self._lines)
         if element.furniture:
-            self._furniture.append((element, len(self._lines)))
+            self._furniture.append(element)
         self._open_tags[element.tag] -= 1
         return self._open.pop()
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1]
-            self._lines.append(_Line(text, element.block, element.in_article, element.in_main, self._only_links))
+            at = self._open[-1]
+            self._lines.append(_Line(text, at.block, at.container, at.in_article, at.in_main, self._only_links))
         self._pieces, self._only_links = [], True
 
     def _in_furniture(self) -> list[bool]:
@@ -166,8 +178,8 @@ class _Reader(HTMLParser):
         headings = list(accumulate((line.tag == "h1" for line in self._lines), initial=0))
         main = list(accumulate((line.in_main for line in self._lines), initial=0))
         change = [0] * len(size)
-        for element, end in self._furniture:
-            start = element.first_line
+        for element in self._furniture:
+            start, end = element.first_line, element.end_line
             holds_story = headings[end] > headings[start] and 2 * (size[end] - size[start]) > size[-1]
             holds_main = main[end] > main[start] and not element.in_main
             if not (holds_main or holds_story and element.tag in ("article", "div", "form", "section")):
@@ -185,6 +197,20 @@ def _is_named_as_furniture(attrs: dict[str, str], in_article: bool) -> bool:
     return False
 
 
+def _unmarked_article(body: list[_Line]) -> _Element | None:
+    """The element that stands for an article: it holds the heading, and more prose beside it than any other holds."""
+    prose = Counter()
+    for line in body:
+        prose[line.container] += len(line.text) * (line.tag in _PROSE)
+    best = max(prose, key=prose.get, default=None)
+    if best is None or best.tag not in ("div", "section") or any(line.in_article for line in body):
+        return None
+    tags = {line.tag for line in body if line.container is best}
+    # Of several sections, or of several elements with one class, each may be just a part of the story.
+    alike = sum(other is not None and (other.tag, other.classes) == (best.tag, best.classes) for other in +prose)
+    return best if {"h1", "p"} <= tags and alike == 1 else None
+
+
 def _is_the_story(part: list[_Line], body: list[_Line]) -> bool:
     """Teasers are marked up as articles too; the story has the heading or most of the text."""
     has_most = 2 * sum(len(line.text) for line in part) > sum(len(line.text) for line in body)
