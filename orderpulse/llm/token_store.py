@@ -41,7 +41,7 @@ def write_tokens(docs: DataFrame, folder: str, encoder: TextEncoder, *, end_id:
     """Encode every row (``doc_id``, ``text``), append ``end_id`` and write a new store into ``folder``.
 
     A null text is empty and so just the end id. Null ids come last, and rows with equal ids are all written, ordered
-    by their text. A shard ends with the document that brings it to ``shard_tokens``, however long that one is.
+    by the hash of their text. A shard ends with the document that brings it to ``shard_tokens``, however long that is.
     """
     spark = docs.sparkSession
     shared = share(spark, encoder)
@@ -54,8 +54,8 @@ def write_tokens(docs: DataFrame, folder: str, encoder: TextEncoder, *, end_id:
             yield _shard_row(TaskContext.get().partitionId(), offset, *map(list, zip(*shard)))
             offset += sum(len(ids) for _, ids in shard) // 4
 
-    rows, by_id = docs.select(F.col("doc_id").cast("long"), "text"), F.asc_nulls_last("doc_id")
-    ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    rows, order = docs.select(F.col("doc_id").cast("long"), "text"), (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Small row groups, so that reading one document does not load a whole file.
     writer = ordered.mapInArrow(compress, _SHARDS).write.option("parquet.block.size", 8 * 2**20)
     writer.option("parquet.page.size.row.check.min", 4).parquet(f"{folder}/shards")

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from orderpulse.llm import jobs
 from orderpulse.llm.grammar import Grammar, _tally
@@ -85,7 +86,7 @@ def test_odd_rows_over_many_parts_and_shards_can_be_read_whole_or_singly(spark,
     rows = [*odd_rows(), *((n * 7 % 100, prose(n % 9, n)) for n in range(100))]
     write_tokens(table(session, rows), folder, encoder, end_id=2, shard_tokens=500)
 
-    rows.sort(key=lambda row: (row[0] is None, row[0], row[1]))
+    rows.sort(key=lambda row: (row[0] is None, row[0], xxh64_intdigest(row[1] or "", 42) ^ 2**63))
     encoded = [whole_text_ids(text, 2) for _, text in rows]
     lengths = [len(ids) // 4 for ids in encoded]
     expected = list(zip((doc_id for doc_id, _ in rows), accumulate(lengths, initial=0), lengths, encoded))
