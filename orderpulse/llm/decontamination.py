@@ -37,6 +37,8 @@ class LeakOptions:
     """The length of a seed. An item with fewer words cannot be told from chance and is never reported."""
     max_seed_chance: float = 1e-8
     """An n-gram is a seed if it is at most this probable, or in the least probable third of its segment."""
+    max_seed_items: int = 16
+    """An n-gram in more segments than this is a template's, and a seed only where half the others are as common."""
     min_share: float = 0.5
     """An alignment worth this share of the item is a leak, within the next two bounds."""
     min_words: int = 10
@@ -76,7 +78,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, options: LeakOptions =
 def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:
     hasher = WordHasher()
     segments = _numbered(_segments(items, hasher, options), "segment")
-    seeds = materialize(_seeds(segments, docs, hasher, options), "seeds")
+    improbable = materialize(_improbable_ngrams(segments, docs, hasher, options), "ngrams")
+    seeds = materialize(_outside_templates(improbable, options), "seeds")
     passages = _numbered(_passages(docs, HashFilter.of(seeds.select("seed")), hasher, options), "passage")
 
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
@@ -111,7 +114,7 @@ def _segments(items: DataFrame, hasher: WordHasher, options: LeakOptions) -> Dat
     )
 
 
-def _seeds(segments: DataFrame, docs: DataFrame, hasher: WordHasher, options: LeakOptions) -> DataFrame:
+def _improbable_ngrams(segments: DataFrame, docs: DataFrame, hasher: WordHasher, options: LeakOptions) -> DataFrame:
     words = segments.select("segment", F.posexplode("segment_words").alias("place", "word"))
     counts = materialize(_word_counts(docs, HashFilter.of(words.select("word")), hasher), "word-counts")
     ((total,),) = counts.where("word IS NULL").selectExpr("coalesce(sum(count), 0)").collect()
@@ -134,6 +137,17 @@ def _seeds(segments: DataFrame, docs: DataFrame, hasher: WordHasher, options: Le
     return in_order.select("segment", F.explode(seeds_of("words.word", "words.chance")).alias("seed"))
 
 
+def _outside_templates(ngram_uses: DataFrame, options: LeakOptions) -> DataFrame:
+    """A phrase that thousands of items start with would join each passage that has it to all of them."""
+    uses = ngram_uses.groupBy("seed").agg(F.count("*").alias("uses"))
+    return (
+        lookup_join(ngram_uses, uses, ["seed"], ["segment"])
+        .withColumn("usual", F.expr("percentile(uses, 0.5) OVER (PARTITION BY segment)"))
+        .where(f"uses <= greatest(usual, {options.max_seed_items})")
+        .select("segment", "seed")
+    )
+
+
 def _word_counts(docs: DataFrame, wanted: HashFilter, hasher: WordHasher) -> DataFrame:
     """How often all documents use each wanted ``word``; the row with a null word counts all their words."""
     shared = share(docs.sparkSession, wanted)

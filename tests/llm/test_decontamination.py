@@ -31,15 +31,19 @@ def test_edited_partial_and_mass_copies_are_found_and_clean_documents_left_alone
         5: (2, " ".join(long_item.split()[665:])),
         6: (3, short_item),
         7: (4, f"他说{chinese}。"),
+        8: (107, f"{prose(8, 14)} {prose(1107, 25)}"),
         **{n: (5, prose(5, 30)) for n in range(100, 160)},
     }
-    clean = {20: " ".join(words[:6]), 21: " ".join(reversed(words)), 22: "yes"}
+    clean = {20: " ".join(words[:6]), 21: " ".join(reversed(words)), 22: "yes", 23: prose(8, 14)}
     inserted = {**{doc_id: text for doc_id, (_, text) in leaks.items()}, **clean}
     rows = [(n, f"{prose(n + 50, n * 37 % 400)} {text} {prose(n + 500, 99)}") for n, text in inserted.items()]
     # The two halves of an item in neighbouring rows are no leak.
     rows += [(30, " ".join(prose(6, 16).split()[:8])), (31, " ".join(prose(6, 16).split()[8:])), *odd_rows()]
     items = [(1, question), (1, question), (2, long_item), (3, short_item), (4, chinese), (5, prose(5, 30))]
     items += [(6, prose(6, 16)), (7, None), (8, ""), (9, "yes"), (None, prose(7, 20))]
+    # Items that share an instruction, and a clean document through which the corpus knows all their words.
+    items += [(n, f"{prose(8, 14)} {prose(1000 + n, 25)}") for n in range(100, 130)]
+    rows += [(40, " ".join(sorted(" ".join(text for _, text in items[-30:]).split())))]
 
     found = find_leaks(table(skewed, rows), table(skewed, items, ITEMS)).collect()
     expected = [(n, n in leaks, int(n in leaks), leaks.get(n, [None])[0]) for n, _ in rows]
