@@ -131,11 +131,18 @@ def enrich_order_items(spark: SparkSession, data_dir: str, *, output_dir: str |
     )
 
 
-def enrich_orders_with_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Publish every order with each of its statuses within two hours. Returns the messages, decoded."""
+def enrich_orders_with_status(
+    spark: SparkSession, data_dir: str, *, settled_before: datetime | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every order with each of its statuses within two hours. Returns the messages, decoded.
+
+    ``settled_before`` is a time before which no further pair is expected; the join then drops the rows kept for those.
+    """
     root = output_folder(spark, output_dir)
     job = enrichment.OrderEnricher(spark, root, FileTopic(spark, f"{root}/enriched-orders"))
     job.run(_orders(spark, data_dir), _statuses(spark, data_dir))
+    if settled_before is not None:
+        job.forget_before(settled_before)
     return (
         from_messages(job.output.read(), enrichment.ENRICHED_ORDER)
         .withColumn("ts", readable_time("createdAt"))

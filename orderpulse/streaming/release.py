@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.domain import POLL_INTERVAL
-from orderpulse.functions.times import from_micros, instant, micros, next_tick
+from orderpulse.functions.times import instant, micros, next_tick
 from orderpulse.sources.events import typed_statuses
 from orderpulse.sources.topics import MESSAGE, FileTopic, to_messages
 from orderpulse.storage import folders
@@ -36,9 +36,11 @@ class DueEventRelease(StreamJob):
     def __init__(self, spark: SparkSession, root: str, first_poll: datetime, interval: timedelta = POLL_INTERVAL):
         super().__init__(spark, root)
         self._interval = interval
-        self._first_poll = int(folders.pin_text(spark, root, "first_poll", str(micros(first_poll))))
         self._held = Table(spark, f"{root}/held", f"{MESSAGE}, due_at timestamp", time_column="due_at")
         self.output = FileTopic(spark, f"{root}/released")
+        # The last poll is read from the output, so that releasing and moving the clock are one step.
+        polls = [int(label.removeprefix("poll-")) for label in self.output.labels() if label.startswith("poll-")]
+        self._clock = max(polls, default=int(folders.pin_text(spark, root, "first_poll", str(micros(first_poll)))))
 
     def plan(self, events: DataFrame) -> DataFrame:
         fields = ", ".join(f"{name} AS {_MESSAGE_FIELDS[name]}" for name in events.columns if name in _MESSAGE_FIELDS)
@@ -54,22 +56,17 @@ class DueEventRelease(StreamJob):
         return messages.selectExpr("*", "timestamp_micros(headers.due_at) AS due_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        is_due = F.col("due_at") <= instant(self._clock())
+        is_due = F.col("due_at") <= instant(self._clock)
         self.output.publish(batch.where(is_due).drop("due_at"), f"batch-{batch_id}")
         self._held.write(batch.where(~is_due), batch_id)
 
     def poll(self, now: datetime) -> None:
         """Release the held events that have become due by ``now``. Call it after the stream has caught up."""
-        if micros(now) > micros(self._clock()):
+        if micros(now) > self._clock:
             due = self.waiting().where(F.col("due_at") <= instant(now))
             self.output.publish(due.drop("due_at"), f"poll-{micros(now)}")
+            self._clock = micros(now)
 
     def waiting(self) -> DataFrame:
         """The messages that are still held, with their ``due_at``."""
-        clock = self._clock()
-        return self._held.read(since=clock).where(F.col("due_at") > instant(clock))
-
-    def _clock(self) -> datetime:
-        """The last poll. It is read from the output, so that releasing and moving the clock are one step."""
-        polls = [int(label.removeprefix("poll-")) for label in self.output.labels() if label.startswith("poll-")]
-        return from_micros(max(polls, default=self._first_poll))
+        return self._held.read(since=self._clock + 1)
