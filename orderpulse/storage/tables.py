@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderpulse.functions.times import DAY, Moment, instant, micros, utc_date
+from orderpulse.functions.times import DAY, Moment, micros, utc_date
 from orderpulse.operators.latest import latest_by_key
 from orderpulse.settings import preferred_settings, trigger_limits
 from orderpulse.storage import folders
@@ -195,7 +195,7 @@ class Table:
             return []
         older = self._files(parts).where(self._within([(None, micros(cutoff) - 1)], with_dates=True))
         labels = {row.batch for row in older.select("batch").distinct().collect()}
-        return [part for part in parts if part.label in labels]
+        return [part for part in parts if part.label in labels or part.original.label in labels]
 
     def _files(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("batch", "string").add("event_date", "date")

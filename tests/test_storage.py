@@ -134,6 +134,14 @@ def test_expiry_drops_whole_dates_and_rewrites_only_that_of_the_cutoff(spark, tm
     assert today and today == {file: file.stat().st_mtime_ns for file in today}
 
 
+def test_a_later_expiry_finds_rows_although_the_last_cutoff_left_none_on_its_date(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TIMED, time_column="ts")
+    table.write(spark.createDataFrame([(days, NOW - days * DAY) for days in (0, 2, 6)], TIMED), 0)
+    for days in (4, 1):
+        table.expire(NOW - days * DAY)
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [(0, NOW)]
+
+
 def test_times_beyond_the_calendar_of_a_datetime_are_stored_read_and_expired(spark, tmp_path):
     table = Table(spark, str(tmp_path), TIMED, time_column="ts")
     texts = spark.createDataFrame(list(enumerate(awkward_data.EXTREME_TIMES)), "id int, text string")
