@@ -2,10 +2,13 @@ WITH orders AS (
     SELECT *, max(ts) OVER so_far AS stream_time, max(arrived) OVER so_far AS seen
     FROM timed_orders WINDOW so_far AS (ORDER BY seq)
 ),
+days AS (
+    SELECT DISTINCT time_bucket(INTERVAL 1 DAY, seen + to_microseconds(1999999)) + to_days(later) AS day
+    FROM orders, range(2) AS r(later)
+),
 ticks AS (
-    SELECT unnest(range(time_bucket(INTERVAL 2 SECOND, min(seen) + to_microseconds(1999999)), max(seen),
-        INTERVAL 2 SECOND)) AS as_of
-    FROM orders
+    SELECT as_of FROM (SELECT unnest(range(day, day + INTERVAL 1 DAY, INTERVAL 2 SECOND)) AS as_of FROM days)
+    WHERE as_of >= (SELECT min(seen) FROM orders) AND as_of < (SELECT max(seen) FROM orders)
 ),
 counted AS (
     SELECT price, ago, date_trunc('second', ts) - to_seconds(back) AS start, start + to_minutes(ago) AS as_of

@@ -19,7 +19,7 @@ class OrderedJob(StreamJob):
     Spark cuts a backlog into batches by the age of its files, which need not follow ``seq``. So the stream only puts
     its batches into an inbox. Once it has caught up, the inbox is cut into ranges of ``seq``. Neither the size of a
     batch nor that of a range shows in the result. A row that turns up in a later run than rows with a higher ``seq``
-    is not skipped, but comes after them.
+    is not skipped, but comes after them. To follow a live log, call :meth:`run` again and again.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):

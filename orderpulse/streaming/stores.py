@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numbers import total
-from orderpulse.functions.times import micros, shift_time
+from orderpulse.functions.times import DAY, micros, shift_time
 from orderpulse.operators.hopping import HoppingWindows, with_stream_time
 from orderpulse.operators.intervals import time_span
 from orderpulse.storage.bookmarks import Bookmark
@@ -79,7 +79,8 @@ class OverviewFeed(OrderWindows):
 
     The feed's clock is the greatest ``arrived_at`` so far. A tick is read once that clock has passed it, and shows
     the stores as they were at that moment, so catching up gives the same readings as following live. Ticks without
-    orders read zero. While no order comes, :meth:`tick_until` moves the clock.
+    orders read zero; only where the clock jumps over whole days are those after the first left out. While no order
+    comes, :meth:`tick_until` moves the clock.
     """
 
     def __init__(
@@ -125,7 +126,8 @@ class OverviewFeed(OrderWindows):
         last = now - 1 - (now - 1) % self._tick
         if first > last:
             return
-        readings = self.spark.range(first, last + 1, self._tick).toDF("tick")
+        stops = self.spark.sql(f"SELECT timestamp_micros({last}) AS seen") if incoming is None else incoming
+        readings = self._ticks(first, last, stops)
         for band, ago in (("current", self.windows.size), ("previous", 2 * self.windows.size)):
             windows = self.store.read(first - micros(ago), last - micros(ago))
             if incoming is not None:
@@ -138,6 +140,18 @@ class OverviewFeed(OrderWindows):
         sums = (total(name).alias(name) for name in readings.columns[1:])
         self.readings.write(due.groupBy(F.expr("timestamp_micros(tick) AS as_of")).agg(*sums), last)
 
+    def _ticks(self, first: int, last: int, stops: DataFrame) -> DataFrame:
+        """The ticks in the range that fall on a day on which the clock was ``seen`` to stand, or on the day after."""
+        day, tick = micros(DAY), self._tick
+        stood = f"unix_micros(seen) + pmod(-unix_micros(seen), {tick})"
+        return (
+            stops.selectExpr(f"explode(array({first}L, {first + day}L, {stood}, {stood} + {day})) AS time")
+            .selectExpr(f"time - pmod(time, {day}) AS day")
+            .distinct()
+            .selectExpr(f"greatest(day + pmod(-day, {tick}), {first}) AS lo", f"least(day + {day - 1}, {last}) AS hi")
+            .selectExpr(f"explode(IF(lo <= hi, sequence(lo, hi, {tick}L), NULL)) AS tick")
+        )
+
 
 def overview_from_stores(windows: OrderWindows, running_total: RunningTotal, now: datetime) -> DataFrame:
     """The overview from the stores alone, at a cost that does not depend on the number of orders.

@@ -242,6 +242,12 @@ def test_the_feed_counts_an_order_from_its_arrival_and_falls_to_zero_in_an_outag
     assert feed.readings.read().count() == 105
 
 
+def test_a_clock_that_jumps_by_centuries_does_not_flood_the_feed(spark, producer):
+    producer.send(order_events=[order("a", NOW), order("b", NOW, NOW + 100_000 * DAY)])
+    readings = streams.live_overview_feed(spark, producer.data_dir, tick=30 * MINUTE)
+    assert readings.count() == 2 * 48
+
+
 def test_the_running_stack_loses_no_item_while_the_catalog_decoder_lags(spark, producer, monkeypatch):
     def slow_write(self, batch, batch_id):
         eventually(stack.store.orders.last_batch)
