@@ -43,7 +43,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = page_diff.extract_main_text(read_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return pages.select("page_id", "url", "text", n_chars, "neighbour_url", "n_shared_lines")
+    return pages.select("page_id", "url", "text", n_chars, "neighbour_path", "n_shared_lines")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

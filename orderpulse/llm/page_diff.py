@@ -4,24 +4,27 @@ Pages with similar URLs share a template, so the lines of their longest common s
 corrects the two cases that differencing cannot see: it removes furniture that changes from page to page (adverts,
 comments), and it spares a paragraph of a marked article that the neighbour happens to quote.
 
-Pairing and alignment work on line hashes. The texts are parsed a second time rather than stored, and cross the
-network once.
+Pages are put in URL order as lists of line hashes. Their texts are parsed a second time rather than stored, and cross
+the network once, compressed, to meet the hashes of their neighbours.
 """
 
+import json
 import os
-from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from orderpulse.llm.alignment import common_subsequence
 from orderpulse.llm.batches import slices, texts
-from orderpulse.llm.html_lines import FURNITURE, UNMARKED, read_page
-from orderpulse.llm.keys import spread_join
-from orderpulse.operators.ordered import OrderedGroups, following, previous
+from orderpulse.llm.html_lines import ARTICLE, FURNITURE, Page, read_page
+from orderpulse.llm.keys import hot_keys, sliced
+from orderpulse.operators.ordered import following, previous
+from orderpulse.operators.skew import salted_join
 from orderpulse.operators.tasks import ship_with_tasks
 from orderpulse.storage.scratch import materialize
 
@@ -29,92 +32,84 @@ ship_with_tasks(__name__)
 
 # Groups: the host without user and port, and the path with its query.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?([^#]*)"
-_OUTLINE = "struct<story long, headline long, hashes array<long>, sizes array<int>, zones array<byte>>"
-_VERDICT = "neighbour_url string, n_shared_lines long, deleted array<boolean>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Per input row (``page_id``, ``url``, ``html``): its ids, ``text``, ``neighbour_url`` and ``n_shared_lines``.
+    """Per input row (``page_id``, ``url``, ``html``): its ids, ``text``, ``neighbour_path`` and ``n_shared_lines``.
 
     ``text`` is the remaining blocks, joined by blank lines; it is empty for null or textless HTML. The neighbour is
     the page before or after in path order, whichever shares more of the path, the earlier on a tie. Copies of a
     page, repeated rows among them, are not its neighbours. A page without a neighbour, or without a host in its URL,
     is cleaned by its markup alone.
     """
-    page = F.struct("page_id", F.xxhash64("url").alias("url"), F.xxhash64("html").alias("html")).alias("page")
-    outlines = pages.select(
-        page,
-        "url",
-        F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
-        F.regexp_extract("url", _URL, 2).alias("path"),
-        F.arrow_udf(_outlines, _OUTLINE)("html").alias("outline"),
+    host, path = F.lower(F.regexp_extract("url", _URL, 1)).alias("host"), F.regexp_extract("url", _URL, 2).alias("path")
+    located = pages.select("page_id", "url", "html", host, path)
+    story = F.struct("host", "parsed.story").alias("story")
+
+    # Copies of a story stand in the order once, under their lowest path, so that their neighbours are other stories.
+    outline = F.arrow_udf(_outlines, "struct<story long, headline long, hashes array<long>>")
+    stories = (
+        located.where("host != ''")
+        .withColumn("parsed", outline("html"))
+        .groupBy(story)
+        .agg(F.min(F.struct("path", "parsed.headline", "parsed.hashes")).alias("model"), F.count("*").alias("count"))
     )
-    verdicts = _differences(materialize(outlines, "outlines").where("host != '' AND size(outline.hashes) > 0"))
-    bodies = pages.select(page, "url", F.arrow_udf(_bodies, "array<string>")("html").alias("lines"))
-    return bodies.join(verdicts.dropDuplicates(["page"]), "page", "left").select(
-        "page.page_id",
-        "url",
-        F.array_join(F.filter("lines", _is_kept), "\n\n").alias("text"),
-        "neighbour_url",
-        F.coalesce("n_shared_lines", F.lit(0)).alias("n_shared_lines"),
+    stories = materialize(stories, "stories")
+    models = stories.where("size(model.hashes) > 0").select("story", "story.host", "model.path", "model")
+    in_order = sliced(models, "host", ["path", "story"])
+    neighbours = in_order.scan(models, before=previous("model"), after=following("model"))
+
+    parsed = located.withColumn("parsed", F.arrow_udf(_packed, "struct<story long, page binary>")("html"))
+    # Pages without a host have no neighbour. A key of its own keeps each from the task of all the others.
+    parsed = parsed.withColumn("host", F.expr("IF(host != '', host, concat('/', xxhash64(page_id, url)))"))
+    paired = salted_join(
+        parsed.select("page_id", "url", "path", story, "parsed.page"),
+        neighbours.select("story", "before", "after"),
+        hot_keys(stories, "story", ["page_id", "url"]),
+        "left",
     )
+    difference = F.arrow_udf(_differences, "struct<text string, neighbour_path string, n_shared_lines long>")
+    result = difference(F.struct("page", "path", "before", "after")).alias("result")
+    return paired.select("page_id", "url", result).select("page_id", "url", "result.*")
 
 
-def _is_kept(_: Column, index: Column) -> Column:
-    return ~F.coalesce(F.get("deleted", index), F.lit(False))
+def _outlines(column: pa.Array) -> pa.Array:
+    pages = map(read_page, texts(column))
+    outlines = ((_story(page), _hash(page.headline), list(map(_hash, page.lines))) for page in pages)
+    return pa.array(outlines, pa.struct({"story": pa.int64(), "headline": pa.int64(), "hashes": pa.list_(pa.int64())}))
 
 
-def _differences(outlines: DataFrame) -> DataFrame:
-    """Per ``page``: its neighbour, and for each line that is no furniture whether it is ``deleted``."""
-    outlines = outlines.withColumn("story", F.struct("host", "outline.story"))
-    # Copies of a story stand in the order once, under their lowest path, so that their neighbours are other stories.
-    first_copy = F.min(F.struct("path", "url", "outline.headline", "outline.hashes")).alias("model")
-    stories = outlines.groupBy("story").agg(first_copy).select("story", "story.host", "model.path", "model")
-    stories = materialize(stories, "stories")
-    neighbours = OrderedGroups(stories, ["host"], ["path", "story"]).scan(
-        stories, before=previous("model"), after=following("model")
-    )
-    paired = spread_join(outlines, neighbours.select("story", "before", "after"), "story", ["page"])
+def _packed(column: pa.Array) -> pa.Array:
+    pages, packer = map(read_page, texts(column)), zstandard.ZstdCompressor()
+    packed = ((_story(page), packer.compress(json.dumps(page, ensure_ascii=False).encode())) for page in pages)
+    return pa.array(packed, pa.struct({"story": pa.int64(), "page": pa.binary()}))
 
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, 256)):
-            urls, counts, deleted = zip(*(_difference(**row) for row in part.drop_columns("page").to_pylist()))
-            columns = [pa.array(urls, pa.string()), pa.array(counts), pa.array(deleted, pa.list_(pa.bool_()))]
-            yield pa.record_batch([part["page"], *columns], ["page", "neighbour_url", "n_shared_lines", "deleted"])
 
-    schema = f"page {outlines.schema['page'].dataType.simpleString()}, {_VERDICT}"
-    return paired.select("page", "path", "outline", "before", "after").mapInArrow(difference, schema)
+def _differences(column: pa.Array) -> pa.Array:
+    unpacker = zstandard.ZstdDecompressor()
 
+    def difference(row: dict) -> tuple:
+        page = Page(*json.loads(unpacker.decompress(row["page"])))
+        return _difference(page, row["path"], list(filter(None, (row["before"], row["after"]))))
 
-def _difference(path: str, outline: dict, before: dict | None, after: dict | None) -> tuple[str | None, int, list]:
-    hashes, sizes, zones = (np.array(outline[name]) for name in ("hashes", "sizes", "zones"))
-    body = zones != FURNITURE
-    nearest_first = sorted(filter(None, (before, after)), key=lambda n: -len(os.path.commonprefix([path, n["path"]])))
-    for neighbour in nearest_first:
+    result = pa.struct({"text": pa.string(), "neighbour_path": pa.string(), "n_shared_lines": pa.int64()})
+    return pa.concat_arrays([pa.array(map(difference, part.to_pylist()), result) for part in slices(column, 256)])
+
+
+def _difference(page: Page, path: str, neighbours: list[dict]) -> tuple[str, str | None, int]:
+    hashes, sizes = (np.fromiter(map(measure, page.lines), np.int64) for measure in (_hash, len))
+    body, spared = np.array(page.zones) != FURNITURE, np.array(page.zones) == ARTICLE
+    for neighbour in sorted(neighbours, key=lambda other: -len(os.path.commonprefix([path, other["path"]]))):
         shared = common_subsequence(hashes, np.array(neighbour["hashes"]))
         share = sizes[shared & body].sum() / max(sizes[body].sum(), 1)
-        is_revision = share == 1 or share > 0.5 and neighbour["headline"] == outline["headline"] != 0
+        is_revision = share == 1 or share > 0.5 and neighbour["headline"] == _hash(page.headline) != 0
         if not is_revision:
-            return neighbour["url"], int(shared.sum()), (shared & (zones == UNMARKED))[body].tolist()
-    return None, 0, []
-
-
-def _outlines(column: pa.Array) -> pa.Array:
-    def outline(html: str) -> tuple:
-        lines, zones, headline = read_page(html)
-        story = "\n".join(line for line, zone in zip(lines, zones) if zone != FURNITURE)
-        return _hash(story), _hash(headline), list(map(_hash, lines)), list(map(len, lines)), zones
-
-    lists = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "zones": pa.list_(pa.int8())}
-    return pa.array(map(outline, texts(column)), pa.struct({"story": pa.int64(), "headline": pa.int64(), **lists}))
-
+            return "\n\n".join(compress(page.lines, body & ~shared | spared)), neighbour["path"], int(shared.sum())
+    return "\n\n".join(compress(page.lines, body)), None, 0
 
-def _bodies(column: pa.Array) -> pa.Array:
-    def body(html: str) -> list[str]:
-        lines, zones, _ = read_page(html)
-        return [line for line, zone in zip(lines, zones) if zone != FURNITURE]
 
-    return pa.concat_arrays([pa.array(map(body, texts(part)), pa.list_(pa.string())) for part in slices(column, 256)])
+def _story(page: Page) -> int:
+    return _hash("\n".join(line for line, zone in zip(page.lines, page.zones) if zone != FURNITURE))
 
 
 def _hash(text: str) -> int:
