@@ -14,7 +14,8 @@ ship_with_tasks(__name__)
 FURNITURE, UNMARKED, ARTICLE = range(3)
 
 # HTML elements by what they mean for the text.
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
 _CONTAINERS = set("address article body center details div dl fieldset figure header hr main ol section".split())
 _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS | {"html", "summary", "table", "tr", "ul"}
@@ -30,7 +31,7 @@ _FURNITURE_WORDS = set(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Names such as "has-sidebar" or "category-social" describe an element's surroundings or subject, not the element.
-_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+_QUALIFIERS = {"category", "enabled", "has", "no", "open", "tag", "with", "without"}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -141,7 +142,10 @@ class _Reader(HTMLParser):
         furniture = tag in _FURNITURE or tag == "header" and not (parent.in_article or parent.in_main)
         hidden = parent.hidden or tag in _INVISIBLE
         if attrs and tag not in ("html", "body", "main") and parent.block != "pre":
-            furniture |= _is_named_as_furniture(attrs, parent.in_article)
+            # The id of a heading in an article is an anchor made of its words.
+            own_id = "" if parent.in_article and tag in _HEADINGS else attrs.get("id", "")
+            names = f"{attrs.get('class', '')} {attrs.get('role', '')} {own_id}"
+            furniture |= _is_named_as_furniture(names, parent.in_article)
             hidden |= "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style", "")))
         return _Element(
             tag,
@@ -188,8 +192,8 @@ class _Reader(HTMLParser):
         return [depth > 0 for depth in accumulate(change[:-1])]
 
 
-def _is_named_as_furniture(attrs: dict[str, str], in_article: bool) -> bool:
-    for name in f"{attrs.get('class', '')} {attrs.get('id', '')} {attrs.get('role', '')}".split():
+def _is_named_as_furniture(names: str, in_article: bool) -> bool:
+    for name in names.split():
         words = {word.lower() for word in _NAME_WORDS.findall(name)}
         site_header = "header" in words and not in_article and words.isdisjoint({"article", "entry", "post"})
         if (site_header or words & _FURNITURE_WORDS) and words.isdisjoint(_QUALIFIERS):

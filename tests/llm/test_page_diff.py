@@ -84,9 +84,10 @@ def test_the_sample_pages_give_exactly_their_articles(small, sample_dir):
         ('<div class="has-sidebar"><div><a href=a>home</a> | <a href=/x>x</a></div>see <a href=a>it</a>', ["see it"]),
         ("<div class=k1><h1>t</h1><p>the story</p></div><div class=k2><p>reader</p></div>", ["t", "the story"]),
         ("<section><h1>t</h1><p>first part</p></section><section><p>rest</p></section>", ["t", "first part", "rest"]),
+        ('<article class="comments-open"><h2 id="related-work">h</h2><p>a', ["h", "a"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_marks_the_furniture(page, expected):
     lines, zones, _ = read_page(page)
