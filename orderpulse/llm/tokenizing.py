@@ -1,8 +1,7 @@
 """Vocabulary files, and encoding texts with them inside tasks."""
 
 import os
-import sys
-from array import array
+import struct
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -11,9 +10,10 @@ from orderpulse.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# About 70 MB per worker.
-_REMEMBERED_WORDS = 500_000
+# About 100 MB per worker.
+_REMEMBERED_WORDS = 680_000
 _LONGEST_REMEMBERED_WORD = 32
+_DIVIDER = b" ~ "
 _PROBE = "It's  a Test,\tof 12 words;\n\nthe END. Été ñ 語 (a) 'll x\r\n"
 
 
@@ -35,24 +35,22 @@ class TextEncoder:
     def __init__(self, path: str | Path, *, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._ids: _Remembered | None = None
-        if by_word:
-            ids = _Remembered(self._definition)
-            if ids[_PROBE.encode()] != b"".join(ids[word] for word in _PROBE.encode().split()):
-                raise ValueError(f"the tokens of {path} depend on white space, so it cannot encode word by word")
+        self._memory: _WordMemory | None = None
+        if by_word and self.encode(_PROBE.encode()) != self._memory.encode_whole(_PROBE.encode()):
+            raise ValueError(f"the tokens of {path} depend on white space, so it cannot encode word by word")
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        if self._ids is None:
-            self._ids = _Remembered(self._definition)
-        return b"".join(map(self._ids.__getitem__, text.split() if self._by_word else [text]))
+        if self._memory is None:
+            self._memory = _WordMemory(self._definition)
+        return self._memory.encode_words(text.split()) if self._by_word else self._memory.encode_whole(text)
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_ids": None}
+        return {**vars(self), "_memory": None}
 
 
-class _Remembered(dict):
-    """Packed ids by text, computed when first asked for."""
+class _WordMemory(dict):
+    """Packed ids by word. An unknown word gets a blank, and all blanks of a text are filled by one call."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -60,16 +58,31 @@ class _Remembered(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._divider = self.encode_whole(_DIVIDER)
+        self._blanks: dict[bytes, bytearray] = {}
 
-    def __missing__(self, text: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytearray:
+        return self._blanks.setdefault(word, bytearray())
+
+    def encode_whole(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        ids = array("I", encoding.ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        if len(self) >= _REMEMBERED_WORDS:
+        return struct.pack(f"<{len(encoding)}I", *encoding.ids)
+
+    def encode_words(self, words: list[bytes]) -> bytes:
+        parts = list(map(self.__getitem__, words))
+        blanks, self._blanks = self._blanks, {}
+        for (word, blank), ids in zip(blanks.items(), self._encode_each(list(blanks))):
+            blank += ids
+            if len(word) <= _LONGEST_REMEMBERED_WORD:
+                self[word] = ids
+        if len(self) > _REMEMBERED_WORDS:
             # Common words are met early, so the newest entries are the least valuable.
-            for _ in range(_REMEMBERED_WORDS // 4):
+            for _ in range(len(self) - _REMEMBERED_WORDS * 7 // 8):
                 self.popitem()
-        if len(text) <= _LONGEST_REMEMBERED_WORD:
-            self[text] = ids.tobytes()
-        return ids.tobytes()
+        return b"".join(parts)
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        """One text is encoded much faster than as many single words. It cannot be cut if a word has the divider."""
+        parts = self.encode_whole(_DIVIDER.join(words)).split(self._divider) if words and self._divider else []
+        is_cut_right = len(parts) == len(words) and not any(len(part) % 4 for part in parts)
+        return parts if is_cut_right else list(map(self.encode_whole, words))

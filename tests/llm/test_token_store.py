@@ -61,7 +61,7 @@ def test_keys_too_wide_to_pack_are_tallied_alike():
 
 
 @settings(max_examples=500)
-@given(st.lists(st.text(max_size=3) | st.sampled_from([*" \n\x0b\x1c\u0085 ́Σ", "'s", "<|endoftext|>"])))
+@given(st.lists(st.text(max_size=3) | st.sampled_from([*" \n\x0b\x1c\u0085 ́Σ", "~", "'s", "<|endoftext|>"])))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, whole_text_ids, pieces):
     assert encoder.encode("".join(pieces).encode()) == whole_text_ids("".join(pieces))
 
