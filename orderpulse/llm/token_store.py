@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.batches import encoded_texts
+from orderpulse.llm.batches import slices
 from orderpulse.llm.grammar import Grammar
 from orderpulse.llm.sharing import share
 from orderpulse.llm.tokenizing import TextEncoder
@@ -28,6 +28,7 @@ from orderpulse.storage.folders import escape_glob
 
 ship_with_tasks(__name__)
 
+_DOCS_AT_ONCE = 1024
 _ARRAYS = [field.name for field in fields(Grammar)]
 _SHARDS = (
     "part long, offset long, n_tokens long, first_doc_id long, last_doc_id long, doc_ids array<long>, "
@@ -48,9 +49,10 @@ def write_tokens(docs: DataFrame, folder: str, encoder: TextEncoder, *, end_id:
     end = end_id.to_bytes(4, "little")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), encoded_texts(batch["text"])))
+        parts = (part for batch in batches for part in slices(batch, _DOCS_AT_ONCE))
+        rows = (row for part in parts for row in zip(part["doc_id"].to_pylist(), shared.value.encode(part["text"])))
         offset = 0
-        for shard in _in_shards(((doc_id, shared.value.encode(text) + end) for doc_id, text in rows), shard_tokens):
+        for shard in _in_shards(((doc_id, ids + end) for doc_id, ids in rows), shard_tokens):
             yield _shard_row(TaskContext.get().partitionId(), offset, *map(list, zip(*shard)))
             offset += sum(len(ids) for _, ids in shard) // 4
 

@@ -2,19 +2,25 @@
 
 import os
 import struct
+from functools import cached_property
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from orderpulse.llm.batches import encoded_texts
 from orderpulse.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # About 100 MB per worker.
-_REMEMBERED_WORDS = 680_000
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
-_DIVIDER = b" ~ "
-_PROBE = "It's  a Test,\tof 12 words;\n\nthe END. Été ñ 語 (a) 'll x\r\n"
+_WORDS_PER_CALL, _DIVIDER = 64, b" ~ "
+# Latin and Cyrillic letters, except İ, whose lower case ends in a mark that joins the punctuation after it.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſА-я]+)(?P<marks>[.,;:!?]*)$"
+_PROBE = "It's  a Test,\tof 12 words;\n\nthe END. Été?! ñ... 語 (a) 'll x:\r\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -26,63 +32,66 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library that adds no special tokens. It is read where it is created.
+    """A tokenizer of the ``tokenizers`` library that adds no special tokens. Its file is read where it is created.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. ``by_word`` then encodes each
-    distinct word once per worker, which is many times faster; it is refused for a tokenizer that keeps white space.
+    If the tokenizer drops white space, folds case and parts letters from punctuation, a text's ids are those of its
+    words in a row. ``by_word`` then encodes each distinct word once per worker, which is many times faster. It is
+    refused for a tokenizer that does otherwise.
     """
 
     def __init__(self, path: str | Path, *, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._memory: _WordMemory | None = None
-        if by_word and self.encode(_PROBE.encode()) != self._memory.encode_whole(_PROBE.encode()):
-            raise ValueError(f"the tokens of {path} depend on white space, so it cannot encode word by word")
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        if self._memory is None:
-            self._memory = _WordMemory(self._definition)
-        return self._memory.encode_words(text.split()) if self._by_word else self._memory.encode_whole(text)
+        self._remembered: dict[bytes, bytes] = {}
+        if self.encode(pa.array([_PROBE])) != [self._ids(_PROBE.encode())]:
+            raise ValueError(f"the tokens of {path} depend on white space or case, so it cannot encode word by word")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
+        if not self._by_word:
+            return list(map(self._ids, encoded_texts(texts)))
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        pieces = pc.coalesce(pc.ascii_lower(letters), words.dictionary), marks.fill_null("")
+        ids = pc.binary_join_element_wise(*map(self._recall, pieces), b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_memory": None}
-
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
-class _WordMemory(dict):
-    """Packed ids by word. An unknown word gets a blank, and all blanks of a text are filled by one call."""
-
-    def __init__(self, definition: str):
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._divider = self.encode_whole(_DIVIDER)
-        self._blanks: dict[bytes, bytearray] = {}
-
-    def __missing__(self, word: bytes) -> bytearray:
-        return self._blanks.setdefault(word, bytearray())
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-    def encode_whole(self, text: bytes) -> bytes:
+    def _ids(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
-    def encode_words(self, words: list[bytes]) -> bytes:
-        parts = list(map(self.__getitem__, words))
-        blanks, self._blanks = self._blanks, {}
-        for (word, blank), ids in zip(blanks.items(), self._encode_each(list(blanks))):
-            blank += ids
-            if len(word) <= _LONGEST_REMEMBERED_WORD:
-                self[word] = ids
-        if len(self) > _REMEMBERED_WORDS:
-            # Common words are met early, so the newest entries are the least valuable.
-            for _ in range(len(self) - _REMEMBERED_WORDS * 7 // 8):
-                self.popitem()
-        return b"".join(parts)
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        """One text is encoded much faster than as many single words. It cannot be cut if a word has the divider."""
-        parts = self.encode_whole(_DIVIDER.join(words)).split(self._divider) if words and self._divider else []
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only those that this worker does not remember are encoded."""
+        words, remembered = words.dictionary_encode(), self._remembered
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = list(map(remembered.get, distinct))
+        unknown = [place for place, known in enumerate(ids) if known is None]
+        # Common words are met early, so the newest entries are the least valuable.
+        while remembered and len(remembered) + len(unknown) > _REMEMBERED_WORDS:
+            remembered.popitem()
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            for place, found in zip(places, self._ids_of_each(distinct[places].tolist())):
+                ids[place] = found
+                if len(distinct[place]) <= _LONGEST_REMEMBERED_WORD:
+                    remembered[distinct[place]] = found
+        return pa.array(ids, pa.binary()).take(words.indices)
+
+    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
+        """One text is encoded faster than as many single words, but cannot be cut if a word has the divider."""
+        parts = self._ids(_DIVIDER.join(words)).split(divider) if (divider := self._ids(_DIVIDER)) else []
         is_cut_right = len(parts) == len(words) and not any(len(part) % 4 for part in parts)
-        return parts if is_cut_right else list(map(self.encode_whole, words))
+        return parts if is_cut_right else list(map(self._ids, words))

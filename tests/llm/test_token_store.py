@@ -4,6 +4,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from orderpulse.llm.token_store import read_tokens, write_tokens
 from orderpulse.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.corpus import odd_rows, prose, table
 
+FRAGMENTS = [*" \n\x0b\x1c\x85\xa0\u0301Σ~.,!", "Word", "É", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 PHRASES = st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1)
 
 
@@ -61,9 +63,17 @@ def test_keys_too_wide_to_pack_are_tallied_alike():
 
 
 @settings(max_examples=500)
-@given(st.lists(st.text(max_size=3) | st.sampled_from([*" \n\x0b\x1c\u0085 ́Σ", "~", "'s", "<|endoftext|>"])))
+@given(st.lists(st.text(max_size=3) | st.sampled_from(FRAGMENTS)))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, whole_text_ids, pieces):
-    assert encoder.encode("".join(pieces).encode()) == whole_text_ids("".join(pieces))
+    texts = ["".join(pieces), None, " ".join(pieces)]
+    assert encoder.encode(pa.array(texts)) == list(map(whole_text_ids, texts))
+
+
+def test_every_plain_letter_is_encoded_alike_by_a_worker_that_has_to_forget(encoder, whole_text_ids, monkeypatch):
+    monkeypatch.setattr("orderpulse.llm.tokenizing._REMEMBERED_WORDS", 100)
+    for code in range(0x500):
+        text = "{0} {0}. A{0}, {0}B?! I{0}{0};:".format(chr(code))
+        assert encoder.encode(pa.array([text], pa.large_string())) == [whole_text_ids(text)]
 
 
 def test_a_tokenizer_that_keeps_white_space_cannot_encode_by_word():
