@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOpt
 def drop_contaminated(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
     contaminated = materialize(_leaks(docs, items, options).select("doc").distinct(), "contaminated")
-    return keyed(docs).join(contaminated, "doc", "left_anti").select("row.*")
+    return keyed(docs, contaminated).join(contaminated, "doc", "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:

@@ -20,9 +20,15 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc``, and all columns packed as ``row`` so that their names cannot clash with any working column."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+def keyed(docs: DataFrame, decisions: DataFrame, **more_keys: Column) -> DataFrame:
+    """``doc`` and any further keys, and all columns packed as ``row`` so that their names clash with nothing.
+
+    The keys get exactly the types that they have in ``decisions``. A join would otherwise cast them, and no later
+    step could use its partitioning.
+    """
+    keys = {"doc": document_key(), **more_keys}
+    typed = (key.cast(decisions.schema[name].dataType).alias(name) for name, key in keys.items())
+    return docs.select(*typed, F.struct("*").alias("row"))
 
 
 def spread_join(facts: DataFrame, table: DataFrame, key: str, row_id: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.llm.keys import document_key, sliced, spread_join
+from orderpulse.llm.keys import document_key, keyed, sliced, spread_join
 from orderpulse.operators.ordered import OrderedGroups, group_sum, row_number, running_sum
 from orderpulse.storage.scratch import materialize
 
@@ -49,10 +49,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, *, budget: float, max_epochs:
 def mix(docs: DataFrame, weights: DataFrame, *, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
     """Every row, with all its columns, as many times as :func:`plan_mix` takes it."""
     key = ["doc", "origin"]
-    twin = F.row_number().over(Window.partitionBy(*key).orderBy(*key)).alias("twin")
-    taken = _sampled(docs, weights, budget, max_epochs, seed).where("copies > 0").select(*key, "copies", twin)
-    rows = docs.select(document_key(), _source_key(), F.struct("*").alias("row")).select("*", twin)
-    return rows.join(taken, [*key, "twin"]).selectExpr("row", "explode(sequence(1L, copies))").select("row.*")
+    plan = _sampled(docs, weights, budget, max_epochs, seed)
+    taken = plan.groupBy(*key).agg(F.sum("copies").alias("total"), F.count("*").alias("twins")).where("total > 0")
+    # Rows that repeat id, text and source share their copies evenly, as they do in the plan.
+    twin = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    rows = keyed(docs, taken, origin=_source_key()).join(taken, key).withColumn("twin", twin).where("twin <= total")
+    return rows.selectExpr("row", "explode(sequence(bigint(twin), total, twins))").select("row.*")
 
 
 def _source_key() -> Column:

@@ -52,7 +52,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group of :func:`near_duplicate_groups`; of repeated rows, one."""
     keepers = _groups(docs, shingle_words, max_distance, tile_rows).where("doc = least")
-    return keyed(docs).join(keepers, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return keyed(docs, keepers).join(keepers, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

@@ -38,6 +38,16 @@ def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, te
     return spark.createDataFrame(rows, schema).coalesce(2).withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def shuffles_of_whole_rows(frame: DataFrame) -> int:
+    """How many shuffles of the plan carry the documents with all their columns."""
+
+    def count(node) -> int:
+        carries_rows = node.nodeName() == "Exchange" and "row" in node.schema().fieldNames()
+        return carries_rows + sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    return count(frame._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def bag(frame: DataFrame) -> Counter:
     """How often the frame has each row."""
     return Counter(map(tuple, frame.collect()))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from orderpulse.llm import jobs, mixing
-from tests.llm.corpus import bag, odd_rows, prose, table
+from tests.llm.corpus import bag, odd_rows, prose, shuffles_of_whole_rows, table
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -52,13 +52,13 @@ def test_the_sample_corpus_is_mixed_to_its_targets(small, sample_dir):
 
 
 def test_a_sliced_hot_source_gives_the_rows_that_one_window_would(small, skewed):
-    docs = table(skewed, skewed_rows(), SCHEMA)
+    docs = table(small, skewed_rows(), SCHEMA)
     plan = mixing.plan_mix(docs, mixing.weights_in_turn(docs, (5, 2, 1)), **jobs.MIX).collect()
     assert_is_a_mix_of(plan, skewed_rows())
 
-    docs = table(small, skewed_rows()[::-1], SCHEMA)
+    docs = table(skewed, skewed_rows()[::-1], SCHEMA)
     mixed = mixing.mix(docs, mixing.weights_in_turn(docs, (5, 2, 1)), **jobs.MIX)
-    assert mixed.dtypes == docs.dtypes
+    assert mixed.dtypes == docs.dtypes and shuffles_of_whole_rows(mixed) == 1
     assert bag(mixed.select("doc_id", "copies")) == Counter((r.doc_id, "copies") for r in plan for _ in range(r.copies))
 
 

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from orderpulse.llm import jobs, simhash
 from tests.llm.brute_force import component_ids, lowest_reachable
-from tests.llm.corpus import bag, odd_rows, prose, table
+from tests.llm.corpus import bag, odd_rows, prose, shuffles_of_whole_rows, table
 
 
 def plain_fingerprint(text):
@@ -68,10 +68,10 @@ def test_tiles_of_a_huge_corpus_still_meet_few_others():
     assert sum(widths) == 64 and len(simhash._neighbour_steps(widths, 2)) < 200
 
 
-def test_one_whole_row_of_each_group_stays(small):
-    docs = table(small, odd_rows())
+def test_one_whole_row_of_each_group_stays(skewed):
+    docs = table(skewed, odd_rows())
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and shuffles_of_whole_rows(kept) == 1
     assert bag(kept.select("doc_id", "row")) == Counter((n, "row") for n in (900, 903, 904, 904, None, -(2**62)))
 
 
