@@ -55,6 +55,8 @@ def write_tokens(docs: DataFrame, folder: str, encoder: TextEncoder, *, end_id:
         for shard in _in_shards(((doc_id, ids + end) for doc_id, ids in rows), shard_tokens):
             yield _shard_row(TaskContext.get().partitionId(), offset, *map(list, zip(*shard)))
             offset += sum(len(ids) for _, ids in shard) // 4
+        # The worker outlives the task, and would keep the pages of its largest block.
+        pa.default_memory_pool().release_unused()
 
     rows, order = docs.select(F.col("doc_id").cast("long"), "text"), (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
