@@ -60,7 +60,7 @@ def learn_languages(
     """Build each language's dictionary from rows with ``text`` and ``lang``; rows that lack either are ignored.
 
     The model is fitted on at most ``sample_docs`` distinct texts per language, chosen by their hash. A dictionary holds
-    the ``dictionary_words`` words that most of them use, the most common last, where references cost least. More than
+    the ``dictionary_words`` words that most of them use, the most common last, where matches cost least. More than
     ``max_languages`` labels are an error, as every task holds all dictionaries.
     """
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -80,11 +80,12 @@ def learn_languages(
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= sample_docs)
     )
+    by_use = Window.partitionBy("lang").orderBy(F.desc("count"), F.hash("word"), "word")
     entries = (
         sample.select("lang", F.explode(F.arrow_udf(_vocabularies, "array<string>")("text")).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.hash("word"))))
+        .withColumn("place", F.row_number().over(by_use))
         .where(F.col("place") <= dictionary_words)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"], " "))
