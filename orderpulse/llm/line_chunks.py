@@ -3,6 +3,8 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local minimum. The cuts
 depend only on the few lines around them, so a passage is cut alike wherever it stands. Two minima are never
 adjacent, so a chunk has at least two lines, three on average, and a single common line is never removed.
+
+Chunks are counted by their hashes. Only those whose hash repeats travel as text, to be compared byte for byte.
 """
 
 from functools import reduce
@@ -11,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.expressions import let
-from orderpulse.llm.keys import document_key
+from orderpulse.llm.keys import document_key, hot_keys
+from orderpulse.operators.skew import salted_join
+from orderpulse.storage.scratch import materialize
 
 
 def remove_repeated_chunks(docs: DataFrame, *, window_lines: int = 2) -> DataFrame:
@@ -22,24 +26,20 @@ def remove_repeated_chunks(docs: DataFrame, *, window_lines: int = 2) -> DataFra
     null stays null and has no lines, and a text that is all removed becomes empty. A chunk with fewer than two
     non-blank lines always stays. Rows that repeat both id and text are one document, and each gets its result.
     """
-    chunks = docs.select(document_key(), F.posexplode(line_chunks(F.col("text"), window_lines)).alias("place", "chunk"))
-    occurrence = F.struct("doc", "place")
-    multi_line = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(r"\S"))) > 1
-    # Grouping by the chunk itself compares bytes, so no hash collision can remove text; the hash in front only
-    # shortens the comparisons. Each task sends on one row per distinct chunk, however often the chunk occurs.
-    firsts = chunks.groupBy(F.xxhash64("chunk"), "chunk", F.when(~multi_line, occurrence)).agg(
-        F.min(occurrence).alias("first")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("first.place", "chunk")))["chunk"]
-    remaining = firsts.groupBy("first.doc").agg(F.array_join(in_order, "\n").alias("text"))
-
-    originals = docs.select(document_key(), _line_count("text").alias("n_lines"), F.length("text").alias("n_chars"))
-    return originals.join(remaining, "doc", "left").select(
-        "doc.doc_id",
-        F.when(F.col("n_lines") > 0, F.coalesce("text", F.lit(""))).alias("text"),
-        "n_lines",
-        (F.col("n_lines") - _line_count("text")).alias("n_removed_lines"),
-        F.expr("coalesce(n_chars, 0L) - coalesce(length(text), 0) AS n_removed_chars"),
+    texts = docs.select(document_key(), "text")
+    repeats = _later_copies(texts, _suspects(texts, window_lines))
+    removed = F.array_distinct(F.flatten(F.transform("repeats", _line_numbers)))
+    remaining = let(_lines(), lambda lines: _joined(lines, F.array_except(_places(lines), "removed")))
+    return (
+        texts.join(repeats.select("doc", removed.alias("removed")), "doc", "left")
+        .withColumn("remaining", F.when(F.isnotnull("removed"), remaining).otherwise(F.col("text")))
+        .select(
+            "doc.doc_id",
+            F.col("remaining").alias("text"),
+            _count(F.array_size(_lines())).alias("n_lines"),
+            _count(F.array_size("removed")).alias("n_removed_lines"),
+            _count(F.length("text") - F.length("remaining")).alias("n_removed_chars"),
+        )
     )
 
 
@@ -47,12 +47,56 @@ def line_chunks(text: Column, window_lines: int = 2) -> Column:
     """The chunks of a text, which give the text again when they are joined by line feeds."""
 
     def chunks(lines: Column) -> Column:
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda h: _rolling(h, window_lines))
-        return let(let(rolling, _chunk_ends), lambda ends: _cut(lines, ends))
+        return F.transform(_chunk_spans(lines, window_lines), lambda span: _content(lines, span))
 
     return let(F.split(text, "\n"), chunks)
 
 
+def _suspects(texts: DataFrame, window_lines: int) -> DataFrame:
+    """Per ``doc`` that has any, the ``spans`` that could go and whose hash the corpus has more than once."""
+
+    def hashed(lines: Column) -> Column:
+        return F.transform(
+            _removable_spans(lines, window_lines),
+            lambda span: F.struct(span.alias("span"), F.xxhash64(_content(lines, span)).alias("hash")),
+        )
+
+    chunks = materialize(texts.select("doc", F.inline(let(_lines(), hashed))), "chunk-hashes")
+    repeated = materialize(chunks.groupBy("hash").count().where("count > 1"), "repeated-hashes")
+    suspects = salted_join(chunks, repeated, hot_keys(repeated, "hash", ["doc", "span"]), "left_semi")
+    return materialize(suspects.groupBy("doc").agg(F.collect_set("span").alias("spans")), "suspects")
+
+
+def _later_copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per suspected ``doc``, the ``repeats``: those of its spans whose very bytes stand at an earlier place too."""
+
+    def spelled_out(lines: Column) -> Column:
+        return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
+
+    chunks = texts.join(suspects, "doc").select("doc", F.inline(let(_lines(), spelled_out)))
+    # Grouping by the content compares bytes, so no hash collision can remove text; the hash in front only shortens
+    # the comparisons. Each task sends on one row per distinct content, however often it occurs.
+    firsts = chunks.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct("doc", "span")).alias("first"))
+    originals = firsts.groupBy("first.doc").agg(F.collect_list("first.span").alias("originals"))
+    repeats = "array_except(spans, coalesce(originals, array())) AS repeats"
+    return suspects.join(originals, "doc", "left").selectExpr("doc", repeats)
+
+
+def _removable_spans(lines: Column, window_lines: int) -> Column:
+    def is_multi_line(span: Column) -> Column:
+        return F.size(F.filter(_line_numbers(span), lambda line: lines[line].rlike(r"\S"))) > 1
+
+    return F.filter(_chunk_spans(lines, window_lines), is_multi_line)
+
+
+def _chunk_spans(lines: Column, window_lines: int) -> Column:
+    def between(ends: Column) -> Column:
+        return F.transform(ends, lambda end, place: _span(F.coalesce(F.get(ends, place - 1) + 1, F.lit(0)), end))
+
+    rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window_lines))
+    return let(let(rolling, _chunk_ends), between)
+
+
 def _rolling(hashes: Column, window_lines: int) -> Column:
     """Buzhash: the exclusive-or of the last hashes, each rotated by its distance from the line."""
 
@@ -74,16 +118,33 @@ def _chunk_ends(rolling: Column) -> Column:
         is_minimum = (rolling[line] < F.get(rolling, line - 1)) & (rolling[line] <= F.get(rolling, line + 1))
         return (line == last) | (is_minimum & (line < last - 1))
 
-    return F.filter(F.transform(rolling, lambda _, line: line), ends_chunk)
+    return F.filter(_places(rolling), ends_chunk)
+
+
+def _span(first: Column, last: Column) -> Column:
+    """A run of lines as one number: Spark's set functions take linear time on numbers, but quadratic on structs."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(F.shiftright(span, 32).cast("int"), (span % 2**32).cast("int"))
+
+
+def _content(lines: Column, span: Column) -> Column:
+    return _joined(lines, _line_numbers(span))
+
+
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda line: lines[line]), "\n")
+
 
+def _places(values: Column) -> Column:
+    return F.transform(values, lambda _, place: place)
 
-def _cut(lines: Column, ends: Column) -> Column:
-    def chunk(end: Column, place: Column) -> Column:
-        numbers = F.sequence(F.coalesce(F.get(ends, place - 1) + 1, F.lit(0)), end)
-        return F.array_join(F.transform(numbers, lambda line: lines[line]), "\n")
 
-    return F.transform(ends, chunk)
+def _lines() -> Column:
+    return F.split("text", "\n")
 
 
-def _line_count(text: str) -> Column:
-    return F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long")
+def _count(number: Column) -> Column:
+    return F.coalesce(number, F.lit(0)).cast("long")
