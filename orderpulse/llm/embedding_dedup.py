@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.batches import slices
 from orderpulse.llm.components import least_in_component, roots
-from orderpulse.llm.keys import spread_join
+from orderpulse.llm.keys import hot_keys
 from orderpulse.llm.multi_index import MultiIndex
-from orderpulse.operators.skew import lookup_join, probe
+from orderpulse.operators.skew import lookup_join, probe, salted_join
 from orderpulse.operators.tasks import ship_with_tasks
 from orderpulse.storage.scratch import materialize
 
@@ -27,6 +27,8 @@ ship_with_tasks(__name__)
 
 _COMPARABLE = """coalesce(label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(double(x)) < double('inf')), false)"""
+# 128 bits, by which results find their way back to all copies of a vector without the vector being shuffled again.
+_DIGEST = "concat_ws(':', hex(xxhash64(label, embedding)), hex(xxhash64(reverse(embedding), label)))"
 _MIN_CENTROIDS = 4
 _SAMPLE_ROWS_PER_CENTROID = 16
 # The reaches to choose from. Squared distances in the unit ball are at most 4 per half, so the last one visits all.
@@ -69,19 +71,22 @@ def near_duplicate_vectors(
     a null or non-finite number; nor do vectors of different lengths link. Repeated rows link with each other. A row
     with a null id links like any other and is not kept.
     """
-    rows = vectors.selectExpr("vec_id", "struct(label, embedding) AS point", f"{_COMPARABLE} AS comparable")
-    comparable = rows.where("comparable").drop("comparable")
-    merged = comparable.groupBy("point").agg(F.min("vec_id").alias("value"), F.count("*").alias("copies"))
+    rows = vectors.selectExpr("vec_id", "label", "embedding", f"{_DIGEST} AS digest", f"{_COMPARABLE} AS comparable")
+    comparable = rows.where("comparable")
+    merged = comparable.groupBy("digest", "label", "embedding").agg(
+        F.min("vec_id").alias("value"), F.count("*").alias("copies")
+    )
     # Written at once, so that the numbers stay with their vectors when tasks are repeated.
     points = materialize(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    nodes = points.select("node", "copies", "point.*")
+    nodes = points.select("node", "copies", "label", "embedding")
     found = materialize(_verified(nodes, plan_search(nodes, min_cosine, options), min_cosine, options), "verified")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = least_in_component(points, found.selectExpr("node AS a", "root AS b")).join(counts, "node", "left")
-    classes = classes.selectExpr("point", "coalesce(links, 0) + copies - 1 AS n_links", "least AS component_id")
+    classes = classes.selectExpr("digest", "coalesce(links, 0) + copies - 1 AS n_links", "least AS component_id")
     alone = rows.where("NOT comparable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    together = spread_join(comparable, classes, "point", ["vec_id"]).drop("point")
+    hot = hot_keys(points.selectExpr("digest", "copies AS count"), "digest", ["vec_id"])
+    together = salted_join(comparable.select("vec_id", "digest"), classes, hot).drop("digest")
     return together.unionByName(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
