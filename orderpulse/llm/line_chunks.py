@@ -1,13 +1,15 @@
-"""Removing passages of several lines that a corpus repeats, by content-defined chunking. Runs wholly in the JVM.
+"""Removing passages that a corpus repeats, by content-defined chunking. Runs wholly in the JVM.
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local minimum. The cuts
 depend only on the few lines around them, so a passage is cut alike wherever it stands. Two minima are never
-adjacent, so a chunk has at least two lines, three on average, and a single common line is never removed.
+adjacent, so a chunk has at least two lines, three on average, and a short common line is never removed on its own.
+A line as long as a paragraph is a passage that was not wrapped, and is also a chunk by itself.
 
 Chunks are counted by their hashes. Only those whose hash repeats travel as text, to be compared byte for byte.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +20,18 @@ from orderpulse.operators.skew import salted_join
 from orderpulse.storage.scratch import materialize
 
 
-def remove_repeated_chunks(docs: DataFrame, *, window_lines: int = 2) -> DataFrame:
-    """Keep each multi-line chunk only where it first occurs, by ``doc_id`` (null last) and then by position.
+def remove_repeated_chunks(docs: DataFrame, *, window_lines: int = 2, paragraph_words: int | None = 50) -> DataFrame:
+    """Keep each chunk only where it first occurs, by ``doc_id`` (null last) and then by position.
 
     Returns per input row (``doc_id``, ``text``): ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines``
     and ``n_removed_chars``. Lines end at line feeds. A text from which nothing is removed comes back byte for byte;
     null stays null and has no lines, and a text that is all removed becomes empty. A chunk with fewer than two
-    non-blank lines always stays. Rows that repeat both id and text are one document, and each gets its result.
+    non-blank lines stays. A line of more than ``paragraph_words`` words goes wherever it is repeated, whatever stands
+    around it; None turns that off. Rows that repeat both id and text are one document, and each gets its result.
     """
     texts = docs.select(document_key(), "text")
-    repeats = _later_copies(texts, _suspects(texts, window_lines))
+    removable = partial(_removable_spans, window_lines=window_lines, paragraph_words=paragraph_words)
+    repeats = _later_copies(texts, _suspects(texts, removable))
     removed = F.array_distinct(F.flatten(F.transform("repeats", _line_numbers)))
     remaining = let(_lines(), lambda lines: _joined(lines, F.array_except(_places(lines), "removed")))
     return (
@@ -52,12 +56,12 @@ def line_chunks(text: Column, window_lines: int = 2) -> Column:
     return let(F.split(text, "\n"), chunks)
 
 
-def _suspects(texts: DataFrame, window_lines: int) -> DataFrame:
+def _suspects(texts: DataFrame, removable: Callable[[Column], Column]) -> DataFrame:
     """Per ``doc`` that has any, the ``spans`` that could go and whose hash the corpus has more than once."""
 
     def hashed(lines: Column) -> Column:
         return F.transform(
-            _removable_spans(lines, window_lines),
+            removable(lines),
             lambda span: F.struct(span.alias("span"), F.xxhash64(_content(lines, span)).alias("hash")),
         )
 
@@ -82,11 +86,15 @@ def _later_copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     return suspects.join(originals, "doc", "left").selectExpr("doc", repeats)
 
 
-def _removable_spans(lines: Column, window_lines: int) -> Column:
+def _removable_spans(lines: Column, window_lines: int, paragraph_words: int | None) -> Column:
     def is_multi_line(span: Column) -> Column:
         return F.size(F.filter(_line_numbers(span), lambda line: lines[line].rlike(r"\S"))) > 1
 
-    return F.filter(_chunk_spans(lines, window_lines), is_multi_line)
+    chunks = F.filter(_chunk_spans(lines, window_lines), is_multi_line)
+    if paragraph_words is None:
+        return chunks
+    paragraphs = F.filter(_places(lines), lambda line: lines[line].rlike(rf"^(?:\s*+\S++){{{paragraph_words + 1}}}+"))
+    return F.concat(chunks, F.transform(paragraphs, lambda line: _span(line, line)))
 
 
 def _chunk_spans(lines: Column, window_lines: int) -> Column:

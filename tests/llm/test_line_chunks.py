@@ -32,7 +32,9 @@ def plain_removal(rows):
         kept = []
         for chunk in [] if text is None else plain_chunks(text):
             if chunk not in seen or sum(bool(re.search(r"\S", line, re.ASCII)) for line in chunk) < 2:
-                kept += chunk
+                for line in chunk:
+                    kept += [line] if line not in seen or len(line.encode().split()) <= 50 else []
+                    seen.add(line)
             seen.add(chunk)
         count, rest = 0 if text is None else text.count("\n") + 1, "\n".join(kept)
         results[doc_id, text] = (doc_id, text and rest, count, count - len(kept), len(text or "") - len(rest))
@@ -58,6 +60,28 @@ def test_odd_rows_and_a_passage_that_most_documents_share(small):
     assert all(30 <= removed[n] <= 40 for n in range(2, 60))
 
 
+def test_a_repeated_paragraph_goes_whatever_stands_around_it(small):
+    paragraph, shorter, (first, second, third) = prose(1, 51), prose(2, 50), lines(3, 3)
+    texts = [[first, paragraph, shorter], [paragraph], [shorter], [paragraph, second, paragraph, shorter, third]]
+    docs = table(small, [(number, "\n".join(text)) for number, text in enumerate(texts)])
+    found = [row.text.splitlines() for row in sorted(remove_repeated_chunks(docs).collect())]
+    assert found == [texts[0], [], [shorter], [second, shorter, third]]
+    assert not any(row.n_removed_lines for row in remove_repeated_chunks(docs, paragraph_words=None).collect())
+
+
+def test_equal_hashes_of_different_bytes_remove_nothing(skewed, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda column: F.call_function("xxhash64", F.isnull(column)))
+    rows = [(n, "\n".join(lines(n % 20, 3))) for n in range(30)]
+    found = remove_repeated_chunks(table(skewed, rows)).select("doc_id", "text")
+    assert bag(found) == Counter((n, text if n < 20 else "") for n, text in rows)
+
+
+def test_the_texts_are_shuffled_once(skewed, sample_dir):
+    found = jobs.texts_without_repeats(skewed, sample_dir)
+    found.collect()
+    assert len(re.findall(r"FileScan parquet \[doc_id", physical_plan(found).partition("Initial Plan")[0])) == 1
+
+
 def test_cuts_do_not_move_when_lines_are_put_in_front(small):
     texts = ["\n".join([*lines(shift + 1, shift), *lines(0, 50)]) for shift in range(6)]
     chunked = evaluate(small, line_chunks(F.col("text"), window_lines=3), "text string", texts)
