@@ -29,3 +29,17 @@ def number_lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     """Each list of a column of non-null numbers as a view."""
     values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
     return (values[start:end] for start, end in zip(offsets, offsets[1:]))
+
+
+def unit_rows(embeddings: pa.ListArray, width: int) -> np.ndarray:
+    """Non-zero vectors scaled to length one in double precision, then cut or padded to ``width`` components."""
+    lengths = embeddings.value_lengths().to_numpy()
+    starts, row = lengths.cumsum() - lengths, np.repeat(np.arange(len(lengths)), lengths)
+    values = embeddings.flatten().to_numpy().astype(np.float64)
+    # Scaling by the largest component first keeps the squares from overflowing.
+    values /= np.maximum.reduceat(np.abs(values), starts)[row]
+    values /= np.sqrt(np.add.reduceat(values**2, starts))[row]
+    column = np.arange(len(values)) - starts[row]
+    matrix = np.zeros((len(lengths), width))
+    matrix[row[column < width], column[column < width]] = values[column < width]
+    return matrix

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.batches import slices
-from orderpulse.llm.components import least_in_component, roots
+from orderpulse.llm.batches import slices, unit_rows
+from orderpulse.llm.cell_links import links_in_cells
+from orderpulse.llm.components import least_in_component
 from orderpulse.llm.keys import hot_keys
 from orderpulse.llm.multi_index import MultiIndex
-from orderpulse.operators.skew import lookup_join, probe, salted_join
+from orderpulse.operators.skew import probe, salted_join
 from orderpulse.operators.tasks import ship_with_tasks
 from orderpulse.storage.scratch import materialize
 
@@ -79,7 +80,8 @@ def near_duplicate_vectors(
     # Written at once, so that the numbers stay with their vectors when tasks are repeated.
     points = materialize(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     nodes = points.select("node", "copies", "label", "embedding")
-    found = materialize(_verified(nodes, plan_search(nodes, min_cosine, options), min_cosine, options), "verified")
+    visits = _visits(nodes, plan_search(nodes, min_cosine, options))
+    found = materialize(links_in_cells(visits, min_cosine, options.block_rows), "verified")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = least_in_component(points, found.selectExpr("node AS a", "root AS b")).join(counts, "node", "left")
@@ -104,7 +106,7 @@ def plan_search(nodes: DataFrame, min_cosine: float, options: SearchOptions = Se
         return Search(MultiIndex.fit(np.ones((1, 2)), 1, rng), 0.0, 1.0)
     drawn = probe(described, ["id", str(options.seed)], 1.25 * options.sample_rows / total)
     drawn = drawn.orderBy("id", "kind").limit(options.sample_rows).toArrow().combine_chunks().to_batches()[0]
-    sample = _unit_rows(drawn["embedding"], max(2, int(np.median(drawn["embedding"].value_lengths()))))
+    sample = unit_rows(drawn["embedding"], max(2, int(np.median(drawn["embedding"].value_lengths()))))
     wanted = min(math.ceil(math.sqrt(largest / options.cell_rows)), len(sample) // _SAMPLE_ROWS_PER_CENTROID)
     index = MultiIndex.fit(sample, max(_MIN_CENTROIDS, wanted), rng)
 
@@ -115,13 +117,13 @@ def plan_search(nodes: DataFrame, min_cosine: float, options: SearchOptions = Se
 
 
 def _true_pairs_by_reach(rows: DataFrame, queries: pa.RecordBatch, index: MultiIndex, min_cosine: float) -> np.ndarray:
-    query_vectors = _unit_rows(queries["embedding"], index.width)
+    query_vectors = unit_rows(queries["embedding"], index.width)
     query_kinds, query_ids = (queries[name].to_numpy()[:, None].copy() for name in ("kind", "id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(len(_REACHES), np.int64)
         for part in (part for batch in batches for part in slices(batch, min(index.rows_at_once, 2048))):
-            vectors = _unit_rows(part["embedding"], index.width)
+            vectors = unit_rows(part["embedding"], index.width)
             allowed = (query_kinds == part["kind"].to_numpy()) & (query_ids != part["id"].to_numpy())
             close = np.nonzero(allowed & (query_vectors @ vectors.T >= min_cosine))
             pairs += _by_reach(index.reach_needed(query_vectors, vectors, *close))
@@ -146,41 +148,6 @@ def _by_reach(needed: np.ndarray) -> np.ndarray:
     return np.bincount(np.searchsorted(_REACHES[:-1], needed), minlength=len(_REACHES))
 
 
-def _verified(nodes: DataFrame, search: Search, min_cosine: float, options: SearchOptions) -> DataFrame:
-    """Per block and linked ``node``: its number of ``links`` there, and a ``root`` that they connect it with."""
-    cell = ["label", "width", "cell"]
-    visits = _visits(nodes, search)
-    sizes = visits.groupBy(*cell).agg(
-        F.greatest(F.ceil(F.count_if("resident") / options.block_rows), F.lit(1)).alias("grid_columns"),
-        F.ceil(F.count("*") / options.block_rows).alias("grid_rows"),
-    )
-    # A crowded cell becomes a grid of blocks: a visitor goes to all blocks of a row, a resident to those of a column.
-    blocks = (
-        lookup_join(visits, sizes.where("grid_rows > 1"), cell, ["node"], "left")
-        .fillna(1, ["grid_columns", "grid_rows"])
-        .withColumn("own_row", F.expr("pmod(xxhash64(node), grid_rows)"))
-        .withColumn("own_column", F.expr("IF(resident, pmod(xxhash64(node), grid_columns), NULL)"))
-        .withColumn("row", F.expr("explode(IF(resident, sequence(0L, grid_rows - 1), array(own_row)))"))
-        .withColumn("column", F.expr("explode(IF(row = own_row, sequence(0L, grid_columns - 1), array(own_column)))"))
-        .withColumns({"visits": F.expr("row = own_row"), "hosts": F.expr("column <=> own_column")})
-        .drop("grid_columns", "grid_rows", "own_row", "own_column")
-    )
-
-    def verify(block: pa.Table) -> pa.Table:
-        node, copies, resident = (block[name].to_numpy() for name in ("node", "copies", "resident"))
-        guests, hosts = (np.flatnonzero(block[name].to_numpy()) for name in ("visits", "hosts"))
-        vectors = _unit_rows(block["embedding"].combine_chunks(), block["width"][0].as_py())
-        # Two residents each visit the other; one of the two meetings counts.
-        once = ~resident[guests, None] | (node[guests, None] < node[hosts])
-        guest, host = np.nonzero(once & (vectors[guests] @ vectors[hosts].T >= min_cosine))
-        guest, host = guests[guest], hosts[host]
-        links = np.bincount(guest, copies[host], len(node)) + np.bincount(host, copies[guest], len(node))
-        found = {"node": node, "links": links.astype(np.int64), "root": node[roots(len(node), guest, host)]}
-        return pa.table(found).filter(links > 0)
-
-    return blocks.groupBy(*cell, "row", "column").applyInArrow(verify, "node long, links long, root long")
-
-
 def _visits(nodes: DataFrame, search: Search) -> DataFrame:
     """One row per vector and ``cell`` that it goes to; in the lowest of them it is ``resident``."""
     index, reach = search.index, search.reach
@@ -189,7 +156,7 @@ def _visits(nodes: DataFrame, search: Search) -> DataFrame:
     def cells_to_visit(embeddings: pa.Array) -> pa.Array:
         lists = []
         for part in slices(embeddings, index.rows_at_once):
-            distances = index.distances(_unit_rows(part, index.width))
+            distances = index.distances(unit_rows(part, index.width))
             rows, cells = index.traverse(*distances, reach)
             upward = cells >= index.homes(*distances)[rows]
             lists.append(pa.ListArray.from_arrays(np.searchsorted(rows[upward], range(len(part) + 1)), cells[upward]))
@@ -198,17 +165,3 @@ def _visits(nodes: DataFrame, search: Search) -> DataFrame:
     routed = materialize(nodes.withColumn("cells", cells_to_visit("embedding")), "routed-vectors")
     visits = routed.selectExpr("*", "size(embedding) AS width", "array_min(cells) AS home", "explode(cells) AS cell")
     return visits.withColumn("resident", F.expr("cell = home")).drop("cells", "home")
-
-
-def _unit_rows(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    """Non-zero vectors scaled to length one in double precision, then cut or padded to ``width`` components."""
-    lengths = embeddings.value_lengths().to_numpy()
-    starts, row = lengths.cumsum() - lengths, np.repeat(np.arange(len(lengths)), lengths)
-    values = embeddings.flatten().to_numpy().astype(np.float64)
-    # Scaling by the largest component first keeps the squares from overflowing.
-    values /= np.maximum.reduceat(np.abs(values), starts)[row]
-    values /= np.sqrt(np.add.reduceat(values**2, starts))[row]
-    column = np.arange(len(values)) - starts[row]
-    matrix = np.zeros((len(lengths), width))
-    matrix[row[column < width], column[column < width]] = values[column < width]
-    return matrix

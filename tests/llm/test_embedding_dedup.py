@@ -3,7 +3,9 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from orderpulse.llm import cell_links
 from orderpulse.llm.embedding_dedup import SearchOptions, near_duplicate_vectors, plan_search
 from orderpulse.llm.multi_index import MultiIndex
 from tests.llm.brute_force import component_ids
@@ -22,8 +24,8 @@ def planted_vectors():
     return vectors, np.concatenate([np.arange(1000) % 2, np.zeros(350, int)])
 
 
-def found_and_true(session, options):
-    vectors, labels = planted_vectors()
+def found_and_true(session, options, planted=None):
+    vectors, labels = planted or planted_vectors()
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
@@ -45,6 +47,21 @@ def test_crowded_cells_are_verified_in_blocks_that_count_each_link_once(skewed):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_tight_cluster_is_counted_exactly_without_comparing_its_pairs(small, monkeypatch):
+    chance = np.random.default_rng(5)
+    spread = np.concatenate([np.full(1500, 0.02), np.linspace(0.05, 0.3, 60), np.full(300, 30)])[:, None]
+    vectors = (chance.standard_normal(32) + spread * chance.standard_normal((len(spread), 32))).astype(np.float32)
+    vectors = np.concatenate([vectors, vectors[1490:1530]])
+    sent, compared = [], cell_links._compared
+    monkeypatch.setattr(cell_links, "_compared", lambda blocks, cosine: sent.append(blocks) or compared(blocks, cosine))
+    options = SearchOptions(target_recall=1.0, block_rows=100)
+    found, linked = found_and_true(small, options, (vectors, np.zeros(len(vectors), int)))
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert set(found.component_id[linked[0]]) == {0}
+    pairs = sent[0].groupBy("cell", "block").agg(F.expr("count_if(visits) * count_if(hosts) AS pairs"))
+    assert sum(row.pairs for row in pairs.collect()) < 1500**2 / 3
+
+
 def test_the_search_measures_its_recall_and_visits_few_cells(small):
     vectors, labels = planted_vectors()
     nodes = small.createDataFrame(zip(vectors.tolist(), labels.tolist()), "embedding array<float>, label int")
