@@ -14,27 +14,30 @@ from orderpulse.storage.scratch import materialize
 def order_details(
     orders: DataFrame, order_items: DataFrame, order_history: DataFrame, current_positions: DataFrame
 ) -> DataFrame:
-    """The tracking page of each order, given once: address, products, statuses newest first, and the courier."""
+    """The tracking page of each order, given once: address, products, statuses newest first, and the courier.
+
+    The items and the history must be those of the given rows only, without the ones of resends.
+    """
     line = "struct(item_no, product_name, product_price, product_image, order_item_quantity)"
     product = """struct(l.product_name AS name, l.product_price AS price, l.product_image AS image,
         l.order_item_quantity AS quantity)"""
-    products = order_items.groupBy("seq").agg(
+    products = order_items.groupBy("order_id").agg(
         F.expr(f"transform(sort_array(collect_list({line})), l -> {product}) AS products")
     )
     step = "struct(ts, status_seq, struct(time_text, status) AS shown)"
     statuses = (
         order_history.withColumn("time_text", utc_text("ts"))
-        .groupBy(F.expr("order_seq AS seq"))
+        .groupBy("order_id")
         .agg(F.expr(f"sort_array(collect_list({step}), false).shown AS statuses"))
     )
     couriers = current_positions.withColumn("courier_time", utc_text("ts")).selectExpr(
         "order_id", "courier_time", "delivery_lat AS courier_lat", "delivery_lon AS courier_lon"
     )
     return (
-        orders.select("order_id", "seq", "user_id", "delivery_lat", "delivery_lon")
+        orders.select("order_id", "user_id", "delivery_lat", "delivery_lon")
         .join(couriers, "order_id", "left")
-        .join(products, "seq", "left")
-        .join(statuses, "seq", "left")
+        .join(products, "order_id", "left")
+        .join(statuses, "order_id", "left")
         .selectExpr(
             "order_id",
             "user_id",
@@ -52,9 +55,10 @@ def order_details(
 def track_order(tables: ServingTables, order_id: str | None = None) -> DataFrame:
     """The tracking page of one order as it was first sent, or of every order; no row for an unknown one."""
     wanted = F.lit(True) if order_id is None else F.col("order_id") == order_id
-    orders = first_orders(tables.orders, "user_id", "delivery_lat", "delivery_lon")
-    sources = (orders, tables.order_items, tables.order_history, tables.current_positions)
-    return order_details(*(source.where(wanted) for source in sources))
+    orders = first_orders(tables.orders.where(wanted), "user_id", "delivery_lat", "delivery_lon")
+    items = tables.order_items.where(wanted).join(orders, "seq", "left_semi")
+    history = tables.order_history.where(wanted).join(orders.selectExpr("seq AS order_seq"), "order_seq", "left_semi")
+    return order_details(orders, items, history, tables.current_positions.where(wanted))
 
 
 def status_history(order_history: DataFrame) -> DataFrame:

@@ -51,6 +51,13 @@ def test_items_meet_a_small_catalog_without_being_shuffled(plan_of):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of("enrich_items_as_of")) == ["product_id"]
 
 
+def test_the_parts_of_a_tracking_page_meet_on_the_order_id(plan_of, spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = re.findall(r"Exchange hashpartitioning\((?:_other_)?(\w+)", plan_of("order_detail", session))
+    assert set(keys) == {"order_id", "product_id"}
+
+
 def test_a_users_orders_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[user_id.*Partial", plan_of("user_orders"))
 
