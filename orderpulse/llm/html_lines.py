@@ -3,10 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
+from orderpulse.llm.html_scan import START, TEXT, attributes, scan
 from orderpulse.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,11 +45,18 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Read any text as HTML. Character references are decoded, and white space within a line becomes one space."""
+    """Read any text as HTML, in linear time. A page that is cut off inside markup ends where that markup starts.
+
+    Character references are decoded, and white space within a line becomes one space.
+    """
     reader = _Reader()
-    # The parser rejects most marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<!_["))
-    reader.close()
+    for kind, value, rest in scan(html):
+        if kind == TEXT:
+            reader.add_text(value)
+        elif kind == START:
+            reader.start_tag(value, rest)
+        else:
+            reader.end_tag(value)
     return reader.page()
 
 
@@ -79,40 +86,39 @@ class _Line(NamedTuple):
     only_links: bool
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self):
-        super().__init__()
         self._open, self._open_tags = [_Element("")], Counter()
         self._lines: list[_Line] = []
         self._furniture: list[_Element] = []
-        self._pieces, self._only_links, self._title = [], True, ""
+        self._pieces, self._only_links, self._title = [], True, []
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, rest: str) -> None:
         if tag in _BLOCKS and not self._open[-1].hidden:
             self._end_line()
         block = self._open[-1].block
         if tag in _BLOCKS and (block == "p" or {block, tag} <= _ENDED_BY_SIBLING):
-            self.handle_endtag(block)
+            self.end_tag(block)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag not in _VOID:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._element(tag, attributes(rest) if rest else {}))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         # A stray inline end tag, as in <b><p>..</b>, does not end the block that it stands in.
         may_end_blocks = tag in _BLOCKS or tag in _INVISIBLE
         while self._open_tags[tag] and (may_end_blocks or self._open[-1].tag not in _BLOCKS):
             if self._end_element().tag == tag:
                 break
 
-    def handle_data(self, data):
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.hidden:
             self._pieces.append(data)
             self._only_links &= element.in_link or not any(map(str.isalnum, data))
         elif element.tag == "title":
-            self._title += data
+            self._title.append(data)
 
     def page(self) -> Page:
         while len(self._open) > 1:
@@ -135,7 +141,8 @@ class _Reader(HTMLParser):
             return FURNITURE if line.only_links and line.tag != "h1" else UNMARKED
 
         heading = next((line.text for line in body if line.tag == "h1"), "")
-        return Page([line.text for line in self._lines], list(map(zone, self._lines, aside)), self._title + heading)
+        headline = "".join([*self._title, heading])
+        return Page([line.text for line in self._lines], list(map(zone, self._lines, aside)), headline)
 
     def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent, is_block = self._open[-1], tag in _BLOCKS

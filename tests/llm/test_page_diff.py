@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -94,8 +95,32 @@ def test_markup_marks_the_furniture(page, expected):
     assert [line for line, zone in zip(lines, zones) if zone != FURNITURE] == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<p>cut off <a href='x", ["cut off"]),
+        ("<p>a<!-- never closed <p>b", ["a"]),
+        ("<p>a<script>if (b < c) {", ["a"]),
+        ("<p>a<!-->b<!--x--!>c<?php d ?></>e", ["abce"]),
+        ("<P title='>' lang=it's>1 < 2 <3</P><SCRIPT>'</scripts>'</Script >b", ["1 < 2 <3", "b"]),
+        ("<svg/>a<script src='s'/>b<span hidden href=/x/>c</span>", ["ab"]),
+        (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;&#x{'F' * 5000};&amp;#66;", ["\ufffdA\ufffd&#66;"]),
+    ],
+    ids=range(7),
+)
+def test_broken_markup_is_read_as_a_browser_would(page, expected):
+    assert read_page(page).lines == expected
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<a b= ", "<!--", "</", "<?", "<![", "<script>", "&#0", "<title>x"])
+def test_markup_that_is_never_closed_takes_linear_time(piece):
+    started = time.process_time()
+    assert read_page("<p>kept</p>" + piece * 100_000).lines[0] == "kept"
+    assert time.process_time() - started < 10
+
+
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/![]-&#; px", *"li nav svg article <p> <li> <nav> <b> </p> <svg>".split()])))
+@given(st.lists(st.sampled_from([*"<>/![]-&#;='\" px", *"li nav svg article <p> <li> <nav> <b> </p> <svg>".split()])))
 def test_any_tag_soup_can_be_read(pieces):
     lines, zones, _ = read_page("".join(pieces))
     assert len(lines) == len(zones) and all(line and line == line.strip() for line in lines)
