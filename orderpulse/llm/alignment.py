@@ -1,5 +1,7 @@
 """Aligning two sequences of integers, inside a task."""
 
+import math
+
 import numpy as np
 
 from orderpulse.operators.tasks import ship_with_tasks
@@ -31,16 +33,34 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return marked
 
 
-def smith_waterman(query: np.ndarray, passage: np.ndarray) -> int:
-    """The score of the best local alignment: 2 per equal element, -1 per changed, inserted or missing one."""
+def smith_waterman(query: np.ndarray, passage: np.ndarray, move: float = math.inf) -> int:
+    """The score of the best local alignment: 2 per equal element, -1 per changed, inserted or missing one.
+
+    With a penalty for a ``move``, the elements outside that alignment are aligned again, and so on. Each further
+    alignment adds what it scores beyond the penalty, so parts count in any order but no element counts twice.
+    """
     gains = np.where(query[:, None] == passage, MATCH, MISMATCH)
-    ramp = GAP * np.arange(len(passage))
-    scores = np.zeros((len(query) + 1, len(passage) + 1), np.int64)
+    scores = _local_scores(gains)
+    total = scores.max()
+    while scores.max() > move and total + move < MATCH * len(query):
+        row, column = np.unravel_index(scores.argmax(), scores.shape)
+        backwards = _local_scores(np.flip(gains[:row, :column]))
+        height, width = np.unravel_index(backwards.argmax(), backwards.shape)
+        gains[row - height : row] = gains[:, column - width : column] = MISMATCH
+        scores = _local_scores(gains)
+        total += max(scores.max() - move, 0)
+    return int(total)
+
+
+def _local_scores(gains: np.ndarray) -> np.ndarray:
+    """For each pair of prefixes, the empty ones first, the score of the best alignment that ends where they do."""
+    ramp = GAP * np.arange(gains.shape[1])
+    scores = np.zeros(np.add(gains.shape, 1), np.int64)
     for above, row, gain in zip(scores, scores[1:], gains):
         entering = np.maximum(np.maximum(above[:-1] + gain, above[1:] - GAP), 0)
         # With a linear penalty, the best gap from the left is a running maximum.
         row[1:] = np.maximum.accumulate(entering + ramp) - ramp
-    return int(scores.max())
+    return scores
 
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:

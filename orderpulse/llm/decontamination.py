@@ -1,7 +1,8 @@
 """Finding test items in training documents by seed and extend.
 
 Rare n-grams of the items are the seeds. They join passages of the documents to the items, and Smith-Waterman
-alignment over words scores each pair, so a copy is found through changes of case, punctuation and single words.
+alignment over words scores each pair, so a copy is found through changes of case, punctuation, single words and
+the order of clauses. A seed may skip a word of the item or of the document, so it outlasts an edit of every third.
 
 An n-gram is rare if the corpus's word counts make it improbable by chance. Its own count would not do: an item that
 leaked into thousands of documents has no infrequent n-gram left. Bloom filters of bounded size keep all words and
@@ -10,6 +11,7 @@ passages that cannot matter inside the scan, so neither the corpus nor the bench
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,16 @@ class LeakOptions:
     """A leak is worth at least this many words, or is the whole item unchanged."""
     sure_words: int = 13
     """An alignment worth this many words is a leak however long the item is."""
+    move_words: int = 4
+    """What a part of the item loses in worth for standing elsewhere in the passage; shorter parts add nothing."""
     segment_words: int = 96
     """Longer items are aligned in segments of this length that overlap by half."""
 
+    @property
+    def seed_shapes(self) -> list[list[int]]:
+        """The offsets of a seed's words: all in a row, or with one word skipped before the last."""
+        return [[*range(self.seed_words - 1), last] for last in (self.seed_words - 1, self.seed_words)]
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
     """Check whole documents (``doc_id``, ``text``) against test items (``item_id``, ``text``).
@@ -88,7 +97,7 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
     length = F.size("segment_words")
     worth = F.least(F.greatest(options.min_share * length, F.lit(options.min_words)), F.lit(options.sure_words), length)
     return (
-        pairs.withColumn("score", _alignment_score(F.col("segment_words"), F.col("passage_words")))
+        pairs.withColumn("score", _alignment_score(F.col("segment_words"), F.col("passage_words"), options))
         .where(F.col("score") >= MATCH * worth)
         .select("doc", "item_id", "score", (F.col("score") / (MATCH * length)).alias("similarity"))
     )
@@ -122,13 +131,16 @@ def _improbable_ngrams(segments: DataFrame, docs: DataFrame, hasher: WordHasher,
     counted = counted.withColumn("chance", (F.coalesce("count", F.lit(0)) + 1) / (total + 1))
     in_order = counted.groupBy("segment").agg(F.expr("sort_array(collect_list(struct(place, word, chance))) AS words"))
 
-    def rare_ngrams(hashes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        windows = np.lib.stride_tricks.sliding_window_view(chances, options.seed_words)
+    def rare_of_shape(hashes: np.ndarray, chances: np.ndarray, shape: list[int]) -> np.ndarray:
+        windows = chances[np.arange(len(chances) - shape[-1])[:, None] + shape]
         # An n-gram with a word that the corpus lacks can find nothing, and must not use up the rarest third.
         chance = np.where(windows.min(axis=1) > 1.5 / (total + 1), windows.prod(axis=1), np.inf)
         possible = chance[chance < np.inf]
         limit = max(options.max_seed_chance, np.quantile(possible, 1 / 3)) if len(possible) else 0
-        return np.unique(ngrams(hashes, options.seed_words)[chance <= limit])
+        return ngrams(hashes, shape)[chance <= limit]
+
+    def rare_ngrams(hashes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        return np.unique(np.concatenate([rare_of_shape(hashes, chances, shape) for shape in options.seed_shapes]))
 
     @F.arrow_udf("array<long>")
     def seeds_of(hashes: pa.Array, chances: pa.Array) -> pa.Array:
@@ -162,8 +174,8 @@ def _word_counts(docs: DataFrame, wanted: HashFilter, hasher: WordHasher) -> Dat
             yield pa.record_batch([words, counts], ["word", "count"])
             yield pa.record_batch([pa.nulls(1, pa.int64()), [total]], ["word", "count"])
 
-    partial = docs.select("text").mapInArrow(count, "word long, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    per_batch = docs.select("text").mapInArrow(count, "word long, count long")
+    return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _passages(docs: DataFrame, seeds: HashFilter, hasher: WordHasher, options: LeakOptions) -> DataFrame:
@@ -184,23 +196,31 @@ def _passages(docs: DataFrame, seeds: HashFilter, hasher: WordHasher, options: L
 
 def _around_seeds(part: Words, seeds: HashFilter, options: LeakOptions) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Gather the seeds within a segment's length into one passage, with room for a whole segment on either side."""
-    grams, reach = ngrams(part.hashes, options.seed_words), options.segment_words
-    places = seeds.find(grams)
-    rows = np.searchsorted(part.bounds, places, side="right") - 1
-    within_text = places + options.seed_words <= part.bounds[rows + 1]
-    places, rows, first = places[within_text], rows[within_text], 0
+    hits = np.hstack([_seed_hits(part, seeds, shape) for shape in options.seed_shapes])
+    places, rows, grams = hits[:, hits[0].argsort()]
+    reach, first = options.segment_words, 0
     while first < len(places):
         start, end = part.bounds[rows[first] : rows[first] + 2]
         after = np.searchsorted(places, min(places[first] + reach, end))
         words = part.hashes[max(start, places[first] - reach) : min(end, places[after - 1] + reach)]
-        yield part.first_row + int(rows[first]), words, np.unique(grams[places[first:after]])
+        yield part.first_row + int(rows[first]), words, np.unique(grams[first:after])
         first = after
 
 
-def _alignment_score(segment: Column, passage: Column) -> Column:
+def _seed_hits(part: Words, seeds: HashFilter, shape: list[int]) -> np.ndarray:
+    """The places, the rows and the hashes of the n-grams that lie within one text and may be seeds."""
+    grams = ngrams(part.hashes, shape)
+    places = seeds.find(grams)
+    rows = np.searchsorted(part.bounds, places, side="right") - 1
+    return np.stack([places, rows, grams[places]])[:, places + shape[-1] < part.bounds[rows + 1]]
+
+
+def _alignment_score(segment: Column, passage: Column, options: LeakOptions) -> Column:
+    score = partial(smith_waterman, move=MATCH * options.move_words)
+
     @F.arrow_udf("long")
     def align(segments: pa.Array, passages: pa.Array) -> pa.Array:
-        return pa.array(map(smith_waterman, number_lists(segments), number_lists(passages)), pa.int64())
+        return pa.array(map(score, number_lists(segments), number_lists(passages)), pa.int64())
 
     # Otherwise the optimiser would run the alignment twice, for the filter and for the result.
     return align.asNondeterministic()(segment, passage)

@@ -1,7 +1,7 @@
 """Turning texts into word hashes, many texts per NumPy call."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -50,11 +50,11 @@ class WordHasher:
                 group, size = [], 0
 
 
-def ngrams(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the n-gram that starts at each word."""
-    count = max(len(hashes) - length + 1, 0)
+def ngrams(hashes: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """For each word, the hash of the words at the rising offsets of ``shape``. The offsets do not enter the hash."""
+    count = max(len(hashes) - shape[-1], 0)
     combined = np.zeros(count, np.uint64)
-    for offset in range(length):
+    for offset in shape:
         combined = combined * _GOLDEN + hashes[offset : offset + count].view(np.uint64)
     return combined.view(np.int64)
 

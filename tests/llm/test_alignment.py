@@ -29,3 +29,16 @@ def test_the_marked_elements_are_a_longest_common_subsequence(left, right):
 def test_the_local_alignment_has_the_best_score(left, right):
     expected = best_cell(left, right, lambda equal, diagonal, side: max(0, diagonal + (2 if equal else -1), side - 1))
     assert smith_waterman(left, right) == expected
+
+
+def test_moved_parts_count_less_the_penalty_and_no_element_counts_twice():
+    first, second, third = np.split(np.arange(30), 3)
+    assert smith_waterman(np.arange(30), np.concatenate([third, second, first]), move=8) == 60 - 2 * 8
+    assert smith_waterman(np.tile(first, 3), first, move=8) == smith_waterman(first, np.tile(first, 3), move=8) == 20
+
+
+@settings(max_examples=300)
+@given(sequences, sequences)
+def test_moves_never_lower_a_score_nor_raise_it_above_the_shared_elements(left, right):
+    shared = np.minimum(np.bincount(left, minlength=5), np.bincount(right, minlength=5)).sum()
+    assert smith_waterman(left, right) <= smith_waterman(left, right, move=1) <= 2 * shared

@@ -52,6 +52,21 @@ def test_edited_partial_and_mass_copies_are_found_and_clean_documents_left_alone
     assert similarity[1] == similarity[2] == 1 and 0.5 < similarity[3] < 1
 
 
+def test_densely_edited_and_reordered_copies_are_found(small):
+    words, short = prose(1, 45).split(), prose(2, 18).split()
+    copies = [
+        ["other" if n % 3 == 2 else word for n, word in enumerate(words)],
+        [word for n, word in enumerate(words) if n % 3 != 2],
+        [f"{word} indeed" if n % 2 else word for n, word in enumerate(words)],
+        [*short[9:], "because", *short[:9]],
+    ]
+    clean = [short[:9] * 3, sorted(words)]
+    # Enough text around the copies for their words to be rare in the corpus.
+    rows = [(n, " ".join([prose(n + 50, 500), *text, prose(n + 60, 500)])) for n, text in enumerate(copies + clean)]
+    found = find_leaks(table(small, rows), table(small, [(1, prose(1, 45)), (2, prose(2, 18)), (3, "a b c")], ITEMS))
+    assert [row.item_id for row in sorted(found.collect())] == [1, 1, 1, 2, None, None]
+
+
 def test_the_sample_corpus_has_the_leaks_that_a_text_search_finds(small, sample_dir):
     def stretches(text):
         words = re.findall(r"[^\W_]+", text.casefold())
