@@ -106,14 +106,14 @@ def status_latency(
     spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
 ) -> DataFrame:
     """How long the orders in the kitchen have been in their current status, with exact percentiles."""
-    return panels.status_latency(_tables(spark, data_dir, store_dir).current_orders, now)
+    return panels.status_latency(_tables(spark, data_dir, store_dir).current_statuses, now)
 
 
 def status_latency_approx(
     spark: SparkSession, data_dir: str, *, now: datetime = NOW, store_dir: str | None = None
 ) -> DataFrame:
     """How long the orders in the kitchen have been in their current status, with percentiles from a sketch."""
-    return panels.status_latency_approx(_tables(spark, data_dir, store_dir).current_orders, now)
+    return panels.status_latency_approx(_tables(spark, data_dir, store_dir).current_statuses, now)
 
 
 def stuck_orders(

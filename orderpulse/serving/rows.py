@@ -19,6 +19,7 @@ POSITION_VERSION = ("ts", "seq")
 
 HAS_POSITION = "delivery_lat IS NOT NULL AND delivery_lon IS NOT NULL"
 PAIR_COLUMNS = ("order_seq", "status_seq", "order_id", "user_id", "price", "items", "status", "ts")
+STATUS_COLUMNS = ("order_id", "status", "ts")
 
 
 def order_rows(orders: DataFrame) -> DataFrame:
@@ -138,12 +139,18 @@ def current_pairs(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     and then that status's latest partner, in time linear in n + m.
     """
     orders, statuses, hot_orders, hot_statuses = _matchable(orders, statuses)
-    matched = with_partner(statuses, orders.selectExpr("order_id", "order_ts AS ts"), hot_statuses, MATCH_WINDOW)
-    latest = latest_by_key(matched, ["order_id"], ["ts", "status_seq"])
+    latest = _latest_matched(orders, statuses, hot_statuses)
     pairs = salted_join(orders, latest, hot_orders, "inner", within("order_ts", "ts", MATCH_WINDOW))
     return latest_by_key(pairs.select(*PAIR_COLUMNS), latest.columns, ["order_seq"])
 
 
+def current_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """``order_id``, ``status`` and ``ts`` of :func:`current_pairs`, from one pass over the orders' ids and times."""
+    orders, statuses = order_side(orders.where(arrived_in_time())), status_side(statuses.where(arrived_in_time()))
+    hot_statuses = HotKeys.find(statuses, ["order_id"], ["status_seq"])
+    return _latest_matched(orders, statuses, hot_statuses).select(*STATUS_COLUMNS)
+
+
 def position_rows(pings: DataFrame) -> DataFrame:
     """The history of the delivery positions: every ping with a readable time and position."""
     return pings.where(f"ts IS NOT NULL AND {HAS_POSITION}").select(
@@ -157,6 +164,11 @@ def position_rows(pings: DataFrame) -> DataFrame:
     )
 
 
+def _latest_matched(orders: DataFrame, statuses: DataFrame, hot_statuses: HotKeys) -> DataFrame:
+    matched = with_partner(statuses, orders.selectExpr("order_id", "order_ts AS ts"), hot_statuses, MATCH_WINDOW)
+    return latest_by_key(matched, ["order_id"], ["ts", "status_seq"])
+
+
 def _matchable(orders: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys, HotKeys]:
     orders, statuses = orders.where(arrived_in_time()), statuses.where(arrived_in_time())
     return order_side(orders), status_side(statuses), *hot_order_ids(orders, statuses)

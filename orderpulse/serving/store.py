@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderpulse import schemas
 from orderpulse.domain import RETENTION
 from orderpulse.parallel import side_by_side
-from orderpulse.serving.rows import ORDER_VERSION, POSITION_VERSION
+from orderpulse.serving.rows import ORDER_VERSION, POSITION_VERSION, STATUS_COLUMNS
 from orderpulse.serving.tables import ServingTables
 from orderpulse.storage import folders
 from orderpulse.storage.tables import Table, UpsertTable
@@ -135,6 +135,7 @@ class StoredTables:
     orders = cached_property(lambda self: self._orders.read())
     order_items = cached_property(lambda self: plain_item_names(self._order_items.read()))
     current_orders = cached_property(lambda self: self._current_orders.read())
+    current_statuses = cached_property(lambda self: self.current_orders.select(*STATUS_COLUMNS))
     order_history = cached_property(lambda self: self._order_history.read())
     current_positions = cached_property(lambda self: self._current_positions.read())
     position_history = cached_property(lambda self: self._position_history.read())

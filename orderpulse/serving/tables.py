@@ -21,6 +21,7 @@ class ServingTables(Protocol):
     orders: DataFrame
     order_items: DataFrame
     current_orders: DataFrame
+    current_statuses: DataFrame
     order_history: DataFrame
     current_positions: DataFrame
     position_history: DataFrame
@@ -84,6 +85,10 @@ class LogViews(Dataset):
     def current_orders(self) -> DataFrame:
         return rows.current_pairs(self.order_events, self.status_events)
 
+    @cached_property
+    def current_statuses(self) -> DataFrame:
+        return rows.current_statuses(self.order_events, self.status_events)
+
     @cached_property
     def order_history(self) -> DataFrame:
         return rows.status_pairs(self.order_events, self.status_events)

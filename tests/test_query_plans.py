@@ -47,6 +47,10 @@ def test_wide_columns_are_not_read_where_nothing_shows_them(plan_of):
     assert "description" not in plan_of("popular_items")
 
 
+def test_waiting_times_read_the_order_log_once(plan_of):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*created_at", plan_of("status_latency_approx"))) == 1
+
+
 def test_items_meet_a_small_catalog_without_being_shuffled(plan_of):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of("enrich_items_as_of")) == ["product_id"]
 

@@ -29,7 +29,16 @@ def stored_tables(store):
 
 
 @pytest.mark.parametrize(
-    "job", ["dashboard_refresh", "adhoc_sql", "recent_orders", "order_detail", "order_status_history", "user_orders"]
+    "job",
+    [
+        "dashboard_refresh",
+        "adhoc_sql",
+        "recent_orders",
+        "status_latency",
+        "order_detail",
+        "order_status_history",
+        "user_orders",
+    ],
 )
 def test_a_job_answers_from_a_store_without_the_logs(spark, store, awkward_dir, job):
     answer = getattr(operations, job)(spark, "/no/logs", store_dir=store.path)
