@@ -3,7 +3,10 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local minimum. The cuts
 depend only on the few lines around them, so a passage is cut alike wherever it stands. Two minima are never
 adjacent, so a chunk has at least two lines, three on average, and a short common line is never removed on its own.
-A line as long as a paragraph is a passage that was not wrapped, and is also a chunk by itself.
+
+The cuts near a passage's edges do depend on what stands around it, and a passage of a few lines has no others. So the
+shortest runs of lines from and up to each line that are as long as a paragraph are chunks too. They depend on nothing
+outside themselves, and together hold every word of any passage of that length.
 
 Chunks are counted by their hashes. Only those whose hash repeats travel as text, to be compared byte for byte.
 """
@@ -26,8 +29,9 @@ def remove_repeated_chunks(docs: DataFrame, *, window_lines: int = 2, paragraph_
     Returns per input row (``doc_id``, ``text``): ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines``
     and ``n_removed_chars``. Lines end at line feeds. A text from which nothing is removed comes back byte for byte;
     null stays null and has no lines, and a text that is all removed becomes empty. A chunk with fewer than two
-    non-blank lines stays. A line of more than ``paragraph_words`` words goes wherever it is repeated, whatever stands
-    around it; None turns that off. Rows that repeat both id and text are one document, and each gets its result.
+    non-blank lines stays. A run of one or more whole lines with over ``paragraph_words`` words loses all its non-blank
+    lines wherever it is repeated, whatever stands around it; None turns that off. A copy that overlaps the first
+    occurrence is no repeat. Rows that repeat both id and text are one document, and each gets its result.
     """
     texts = docs.select(document_key(), "text")
     removable = partial(_removable_spans, window_lines=window_lines, paragraph_words=paragraph_words)
@@ -57,33 +61,39 @@ def line_chunks(text: Column, window_lines: int = 2) -> Column:
 
 
 def _suspects(texts: DataFrame, removable: Callable[[Column], Column]) -> DataFrame:
-    """Per ``doc`` that has any, the ``spans`` that could go and whose hash the corpus has more than once."""
+    """Per ``doc`` that has any, the ``chunks`` (``span``, ``hash``) that could go and whose hash is repeated."""
 
     def hashed(lines: Column) -> Column:
-        return F.transform(
-            removable(lines),
-            lambda span: F.struct(span.alias("span"), F.xxhash64(_content(lines, span)).alias("hash")),
-        )
+        def chunk(hashes: Column, span: Column) -> Column:
+            return F.struct(span.alias("span"), F.xxhash64(_within(hashes, span)).alias("hash"))
+
+        return let(_hashes(lines), lambda hashes: F.transform(removable(lines), lambda span: chunk(hashes, span)))
 
     chunks = materialize(texts.select("doc", F.inline(let(_lines(), hashed))), "chunk-hashes")
     repeated = materialize(chunks.groupBy("hash").count().where("count > 1"), "repeated-hashes")
     suspects = salted_join(chunks, repeated, hot_keys(repeated, "hash", ["doc", "span"]), "left_semi")
-    return materialize(suspects.groupBy("doc").agg(F.collect_set("span").alias("spans")), "suspects")
+    per_doc = suspects.groupBy("doc").agg(F.collect_set(F.struct("span", "hash")).alias("chunks"))
+    return materialize(per_doc, "suspects")
 
 
 def _later_copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per suspected ``doc``, the ``repeats``: those of its spans whose very bytes stand at an earlier place too."""
 
     def spelled_out(lines: Column) -> Column:
-        return F.transform("spans", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
+        return F.transform("chunks", lambda chunk: chunk.withField("content", _content(lines, chunk["span"])))
 
     chunks = texts.join(suspects, "doc").select("doc", F.inline(let(_lines(), spelled_out)))
     # Grouping by the content compares bytes, so no hash collision can remove text; the hash in front only shortens
     # the comparisons. Each task sends on one row per distinct content, however often it occurs.
-    firsts = chunks.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct("doc", "span")).alias("first"))
-    originals = firsts.groupBy("first.doc").agg(F.collect_list("first.span").alias("originals"))
-    repeats = "array_except(spans, coalesce(originals, array())) AS repeats"
-    return suspects.join(originals, "doc", "left").selectExpr("doc", repeats)
+    firsts = chunks.groupBy("hash", "content").agg(F.min(F.struct("doc", "span")).alias("first"))
+    originals = firsts.selectExpr("first.doc AS first_doc", "hash AS first_hash", "first.span AS first_span")
+    overlaps = (_first(F.col("span")) <= _last(F.col("first_span"))) & (F.col("span") >= F.col("first_span"))
+    return (
+        suspects.select("doc", F.inline("chunks"))
+        .join(originals, F.expr("doc = first_doc AND hash = first_hash") & overlaps, "left_anti")
+        .groupBy("doc")
+        .agg(F.collect_list("span").alias("repeats"))
+    )
 
 
 def _removable_spans(lines: Column, window_lines: int, paragraph_words: int | None) -> Column:
@@ -91,17 +101,32 @@ def _removable_spans(lines: Column, window_lines: int, paragraph_words: int | No
         return F.size(F.filter(_line_numbers(span), lambda line: lines[line].rlike(r"\S"))) > 1
 
     chunks = F.filter(_chunk_spans(lines, window_lines), is_multi_line)
-    if paragraph_words is None:
-        return chunks
-    paragraphs = F.filter(_places(lines), lambda line: lines[line].rlike(rf"^(?:\s*+\S++){{{paragraph_words + 1}}}+"))
-    return F.concat(chunks, F.transform(paragraphs, lambda line: _span(line, line)))
+    return chunks if paragraph_words is None else F.array_union(chunks, _paragraph_spans(lines, paragraph_words))
+
+
+def _paragraph_spans(lines: Column, words: int) -> Column:
+    """The shortest runs of more than ``words`` words that start, and that end, at each non-blank line."""
+
+    def once_per_word(line: Column, number: Column) -> Column:
+        # Further words of a line that is a run by itself would only give that run again.
+        return F.array_repeat(number, F.least(F.regexp_count(line, F.lit(r"\S++")), F.lit(words + 1)))
+
+    def runs(line_of: Column) -> Column:
+        def at_line_edge(word: Column) -> Column:
+            starts_line = ~line_of[word].eqNullSafe(F.get(line_of, word - 1))
+            return starts_line | ~line_of[word + words].eqNullSafe(F.get(line_of, word + (words + 1)))
+
+        starts = F.slice(_places(line_of), 1, F.greatest(F.size(line_of) - words, F.lit(0)))
+        return F.transform(F.filter(starts, at_line_edge), lambda word: _span(line_of[word], line_of[word + words]))
+
+    return let(F.flatten(F.transform(lines, once_per_word)), runs)
 
 
 def _chunk_spans(lines: Column, window_lines: int) -> Column:
     def between(ends: Column) -> Column:
         return F.transform(ends, lambda end, place: _span(F.coalesce(F.get(ends, place - 1) + 1, F.lit(0)), end))
 
-    rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window_lines))
+    rolling = let(_hashes(lines), lambda hashes: _rolling(hashes, window_lines))
     return let(let(rolling, _chunk_ends), between)
 
 
@@ -134,12 +159,28 @@ def _span(first: Column, last: Column) -> Column:
     return F.shiftleft(first.cast("long"), 32) + last
 
 
+def _first(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
+
+def _last(span: Column) -> Column:
+    return (span % 2**32).cast("int")
+
+
 def _line_numbers(span: Column) -> Column:
-    return F.sequence(F.shiftright(span, 32).cast("int"), (span % 2**32).cast("int"))
+    return F.sequence(_first(span), _last(span))
+
+
+def _within(values: Column, span: Column) -> Column:
+    return F.slice(values, _first(span) + 1, _last(span) - _first(span) + 1)
 
 
 def _content(lines: Column, span: Column) -> Column:
-    return _joined(lines, _line_numbers(span))
+    return F.array_join(_within(lines, span), "\n")
+
+
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
 
 
 def _joined(lines: Column, numbers: Column) -> Column:

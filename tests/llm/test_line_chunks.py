@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -26,16 +27,29 @@ def plain_chunks(text):
     return [tuple(own[start:end]) for start, end in zip([0, *cuts], [*cuts, len(own)])]
 
 
+def plain_spans(text):
+    own, spans, start = text.split("\n"), set(), 0
+    words = [len(line.encode().split()) for line in own]
+    for chunk in plain_chunks(text):
+        if sum(map(bool, words[start : start + len(chunk)])) > 1:
+            spans.add((start, start + len(chunk)))
+        start += len(chunk)
+    for line in filter(words.__getitem__, range(len(own))):
+        for onwards in (range(line, len(own)), range(line, -1, -1)):
+            totals = zip(onwards, accumulate(words[other] for other in onwards))
+            if (end := next((other for other, total in totals if total > 50), None)) is not None:
+                spans.add((min(line, end), max(line, end) + 1))
+    return sorted(spans)
+
+
 def plain_removal(rows):
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        kept = []
-        for chunk in [] if text is None else plain_chunks(text):
-            if chunk not in seen or sum(bool(re.search(r"\S", line, re.ASCII)) for line in chunk) < 2:
-                for line in chunk:
-                    kept += [line] if line not in seen or len(line.encode().split()) <= 50 else []
-                    seen.add(line)
-            seen.add(chunk)
+    firsts, results = {}, {}
+    for number, (doc_id, text) in enumerate(sorted(set(rows), key=lambda row: (row[0] is None, row[0]))):
+        own, removed = [] if text is None else text.split("\n"), set()
+        for start, end in plain_spans(text or ""):
+            if firsts.setdefault(tuple(own[start:end]), (number, end)) <= (number, start):
+                removed.update(range(start, end))
+        kept = [line for place, line in enumerate(own) if place not in removed]
         count, rest = 0 if text is None else text.count("\n") + 1, "\n".join(kept)
         results[doc_id, text] = (doc_id, text and rest, count, count - len(kept), len(text or "") - len(rest))
     return Counter(results[row] for row in rows)
@@ -63,12 +77,35 @@ def test_odd_rows_and_a_passage_that_most_documents_share(small):
 def test_a_repeated_paragraph_goes_whatever_stands_around_it(small):
     paragraph, shorter, (first, second, third) = prose(1, 51), prose(2, 50), lines(3, 3)
     texts = [[first, paragraph, shorter], [paragraph], [shorter], [paragraph, second, paragraph, shorter, third]]
+    texts += [[third, shorter, paragraph, first]]
     docs = table(small, [(number, "\n".join(text)) for number, text in enumerate(texts)])
     found = [row.text.splitlines() for row in sorted(remove_repeated_chunks(docs).collect())]
-    assert found == [texts[0], [], [shorter], [second, shorter, third]]
+    # The shorter line goes only where it follows the paragraph as in the first text, and so is part of a passage.
+    assert found == [texts[0], [], [shorter], [second, third], [third, shorter, first]]
     assert not any(row.n_removed_lines for row in remove_repeated_chunks(docs, paragraph_words=None).collect())
 
 
+def test_a_passage_of_a_few_short_lines_goes_whole_from_51_words_on(small):
+    shapes = [[26, 25], [50, 50], [17] * 3, [40, 20, 5], [1, 49, 49, 1], [30, 0, 30, 2, 2], [9] * 6, [25, 25]]
+    rows, expected = [], []
+    for kind, shape in enumerate(shapes):
+        passage = [prose(10 * kind + line, words) for line, words in enumerate(shape)]
+        for copy in range(8):
+            before, after = lines(len(rows) + 1, copy % 4), lines(len(rows) + 101, 1 + copy % 3)
+            rows.append((len(rows), "\n".join([*before, *passage, *after])))
+            expected.append([*before, *after] if copy and sum(shape) > 50 else [*before, *passage, *after])
+    found = sorted(remove_repeated_chunks(table(small, rows)).collect())
+    assert [row.text.split("\n") for row in found] == expected
+
+
+def test_a_passage_that_overlaps_its_own_copies_keeps_its_first_occurrence(small):
+    refrain = lines(1, 1)
+    rows = [(1, "\n".join(refrain * 15)), (2, "\n".join(["intro", *refrain * 13, "end"]))]
+    assert bag(remove_repeated_chunks(table(small, rows)).select("doc_id", "text")) == Counter(
+        [rows[0], (2, "intro\nend")]
+    )
+
+
 def test_equal_hashes_of_different_bytes_remove_nothing(skewed, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda column: F.call_function("xxhash64", F.isnull(column)))
     rows = [(n, "\n".join(lines(n % 20, 3))) for n in range(30)]
