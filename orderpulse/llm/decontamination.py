@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.alignment import MATCH, smith_waterman
+from orderpulse.llm.alignment import MATCH, MISMATCH, smith_waterman
 from orderpulse.llm.batches import number_lists
 from orderpulse.llm.hash_filter import HashFilter
 from orderpulse.llm.keys import document_key, keyed
@@ -44,7 +44,9 @@ class LeakOptions:
     min_share: float = 0.5
     """An alignment worth this share of the item is a leak, within the next two bounds."""
     min_words: int = 10
-    """A leak is worth at least this many words, or is the whole item unchanged."""
+    """A leak is worth at least this many words, or is the whole item: unchanged, or with one edit if it is rare."""
+    max_edited_chance: float = 1e-16
+    """An item is rare if its words, all but the least probable, are together at most this probable."""
     sure_words: int = 13
     """An alignment worth this many words is a leak however long the item is."""
     move_words: int = 4
@@ -92,13 +94,14 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
     passages = _numbered(_passages(docs, HashFilter.of(seeds.select("seed")), hasher, options), "passage")
 
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    candidates = lookup_join(hits, seeds, ["seed"], ["passage"]).select("passage", "segment").distinct()
+    candidates = lookup_join(hits, seeds, ["seed"], ["passage"]).select("passage", "segment", "rare").distinct()
     pairs = lookup_join(candidates.join(passages.drop("seeds"), "passage"), segments, ["segment"], ["passage"])
     length = F.size("segment_words")
     worth = F.least(F.greatest(options.min_share * length, F.lit(options.min_words)), F.lit(options.sure_words), length)
+    once_edited = F.when(F.col("rare"), MATCH * (length - 1) + MISMATCH)
     return (
         pairs.withColumn("score", _alignment_score(F.col("segment_words"), F.col("passage_words"), options))
-        .where(F.col("score") >= MATCH * worth)
+        .where(F.col("score") >= F.least(MATCH * worth, once_edited))
         .select("doc", "item_id", "score", (F.col("score") / (MATCH * length)).alias("similarity"))
     )
 
@@ -131,22 +134,32 @@ def _improbable_ngrams(segments: DataFrame, docs: DataFrame, hasher: WordHasher,
     counted = counted.withColumn("chance", (F.coalesce("count", F.lit(0)) + 1) / (total + 1))
     in_order = counted.groupBy("segment").agg(F.expr("sort_array(collect_list(struct(place, word, chance))) AS words"))
 
-    def rare_of_shape(hashes: np.ndarray, chances: np.ndarray, shape: list[int]) -> np.ndarray:
-        windows = chances[np.arange(len(chances) - shape[-1])[:, None] + shape]
+    def rare_of_shape(hashes: np.ndarray, chances: np.ndarray, rare: bool, shape: list[int]) -> np.ndarray:
+        places = np.arange(len(chances) - shape[-1])[:, None] + shape
+        windows = chances[places]
         # An n-gram with a word that the corpus lacks can find nothing, and must not use up the rarest third.
         chance = np.where(windows.min(axis=1) > 1.5 / (total + 1), windows.prod(axis=1), np.inf)
         possible = chance[chance < np.inf]
         limit = max(options.max_seed_chance, np.quantile(possible, 1 / 3)) if len(possible) else 0
-        return ngrams(hashes, shape)[chance <= limit]
+        chosen = chance <= limit
+        if rare and chosen.any():
+            # One edit of a word that all seeds hold would hide the item, so the rarest n-gram without it is added.
+            for place in np.flatnonzero(np.bincount(places[chosen].ravel()) == chosen.sum()):
+                without = np.where((places == place).any(axis=1), np.inf, chance)
+                chosen[without.argmin()] |= without.min() < np.inf
+        return ngrams(hashes, shape)[chosen]
 
-    def rare_ngrams(hashes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        return np.unique(np.concatenate([rare_of_shape(hashes, chances, shape) for shape in options.seed_shapes]))
+    def rare_ngrams(hashes: np.ndarray, chances: np.ndarray, rare: bool) -> np.ndarray:
+        return np.unique(np.concatenate([rare_of_shape(hashes, chances, rare, shape) for shape in options.seed_shapes]))
 
     @F.arrow_udf("array<long>")
-    def seeds_of(hashes: pa.Array, chances: pa.Array) -> pa.Array:
-        return pa.array(list(map(rare_ngrams, number_lists(hashes), number_lists(chances))), pa.list_(pa.int64()))
+    def seeds_of(hashes: pa.Array, chances: pa.Array, rare: pa.Array) -> pa.Array:
+        found = map(rare_ngrams, number_lists(hashes), number_lists(chances), rare.to_pylist())
+        return pa.array(list(found), pa.list_(pa.int64()))
 
-    return in_order.select("segment", F.explode(seeds_of("words.word", "words.chance")).alias("seed"))
+    edited_chance = F.expr("aggregate(slice(sort_array(words.chance), 2, size(words)), 1D, (a, b) -> a * b)")
+    rated = in_order.withColumn("rare", edited_chance <= options.max_edited_chance)
+    return rated.select("segment", "rare", F.explode(seeds_of("words.word", "words.chance", "rare")).alias("seed"))
 
 
 def _outside_templates(ngram_uses: DataFrame, options: LeakOptions) -> DataFrame:
@@ -156,7 +169,7 @@ def _outside_templates(ngram_uses: DataFrame, options: LeakOptions) -> DataFrame
         lookup_join(ngram_uses, uses, ["seed"], ["segment"])
         .withColumn("usual", F.expr("percentile(uses, 0.5) OVER (PARTITION BY segment)"))
         .where(f"uses <= greatest(usual, {options.max_seed_items})")
-        .select("segment", "seed")
+        .select("segment", "rare", "seed")
     )
 
 

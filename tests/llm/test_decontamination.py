@@ -67,6 +67,21 @@ def test_densely_edited_and_reordered_copies_are_found(small):
     assert [row.item_id for row in sorted(found.collect())] == [1, 1, 1, 2, None, None]
 
 
+def test_a_short_item_outlasts_any_one_edit_unless_its_other_words_are_common(small):
+    items, copies = [(length, prose(length, length)) for length in (6, 8, 10, 11)], []
+    for item_id, text in items:
+        words = text.split()
+        for at, word in enumerate(words):
+            copies += [(item_id, [*words[:at], *edit, *words[at + 1 :]]) for edit in (["other"], [], [word, "indeed"])]
+        copies.append((None, [*words[:3], "other", "other", *words[5:]]))
+    items.append((1, "what is the name of Zanzibar"))
+    copies += [(None, "what is the name of it".split() * 200)] + [(1, "what is the name of Zanzibar".split())]
+    # Enough text around the copies for their words to be rare in the corpus.
+    rows = [(n, " ".join([prose(n + 50, 300), *text, prose(n + 500, 300)])) for n, (_, text) in enumerate(copies)]
+    found = find_leaks(table(small, rows), table(small, items, ITEMS))
+    assert [row.item_id for row in sorted(found.collect())] == [item_id for item_id, _ in copies]
+
+
 def test_the_sample_corpus_has_the_leaks_that_a_text_search_finds(small, sample_dir):
     def stretches(text):
         words = re.findall(r"[^\W_]+", text.casefold())
