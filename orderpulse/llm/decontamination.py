@@ -40,7 +40,7 @@ class LeakOptions:
     max_seed_chance: float = 1e-8
     """An n-gram is a seed if it is at most this probable, or in the least probable third of its segment."""
     max_seed_items: int = 16
-    """An n-gram in more segments than this is a template's, and a seed only where half the others are as common."""
+    """An n-gram in more segments than this marks a shared passage, but an item where half the others are as common."""
     min_share: float = 0.5
     """An alignment worth this share of the item is a leak, within the next two bounds."""
     min_words: int = 10
@@ -65,23 +65,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOpt
 
     Returns per input row ``doc_id``, ``contaminated``, ``n_items`` and, for the best alignment (the lowest item on a
     tie), ``item_id``, its ``score`` and its ``similarity`` from 0 to 1; these three are null for a clean document.
-    Null and empty texts match nothing. Repeated documents get equal results; items with one id count as one.
+    ``shared_passage`` tells that it holds a passage that would be a leak but is common to many items, such as a
+    context or an instruction, and so points to none of them. Null and empty texts match nothing. Repeated documents
+    get equal results; items with one id count as one.
     """
-    best = F.min(F.struct(-F.col("score"), "item_id", "score", "similarity")).alias("best")
-    leaks = _leaks(docs, items, options).groupBy("doc", "item_id").agg(best)
-    per_doc = leaks.groupBy("doc").agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
+    best = F.min(F.when(~F.col("shared"), F.struct(-F.col("score"), "item_id", "score", "similarity"))).alias("best")
+    shared = F.max("shared").alias("shared")
+    leaks = _leaks(docs, items, options).groupBy("doc", "item_id").agg(best, shared)
+    per_doc = leaks.groupBy("doc").agg(F.count("best").alias("n_items"), F.min("best").alias("best"), shared)
     return docs.select(document_key()).join(per_doc, "doc", "left").selectExpr(
         "doc.doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        "best IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "best.item_id",
         "best.score",
         "best.similarity",
+        "coalesce(shared, false) AS shared_passage",
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
+    """The rows, with all their columns, in which :func:`find_leaks` finds neither an item nor a shared passage."""
     contaminated = materialize(_leaks(docs, items, options).select("doc").distinct(), "contaminated")
     return keyed(docs, contaminated).join(contaminated, "doc", "left_anti").select("row.*")
 
@@ -90,11 +94,12 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
     hasher = WordHasher()
     segments = _numbered(_segments(items, hasher, options), "segment")
     improbable = materialize(_improbable_ngrams(segments, docs, hasher, options), "ngrams")
-    seeds = materialize(_outside_templates(improbable, options), "seeds")
+    seeds = materialize(_seeds(improbable, segments, options), "seeds")
     passages = _numbered(_passages(docs, HashFilter.of(seeds.select("seed")), hasher, options), "passage")
 
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    candidates = lookup_join(hits, seeds, ["seed"], ["passage"]).select("passage", "segment", "rare").distinct()
+    met = lookup_join(hits, seeds, ["seed"], ["passage"])
+    candidates = met.groupBy("passage", "segment", "rare").agg(F.min("shared").alias("shared"))
     pairs = lookup_join(candidates.join(passages.drop("seeds"), "passage"), segments, ["segment"], ["passage"])
     length = F.size("segment_words")
     worth = F.least(F.greatest(options.min_share * length, F.lit(options.min_words)), F.lit(options.sure_words), length)
@@ -102,7 +107,7 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
     return (
         pairs.withColumn("score", _alignment_score(F.col("segment_words"), F.col("passage_words"), options))
         .where(F.col("score") >= F.least(MATCH * worth, once_edited))
-        .select("doc", "item_id", "score", (F.col("score") / (MATCH * length)).alias("similarity"))
+        .select("doc", "item_id", "shared", "score", (F.col("score") / (MATCH * length)).alias("similarity"))
     )
 
 
@@ -162,15 +167,28 @@ def _improbable_ngrams(segments: DataFrame, docs: DataFrame, hasher: WordHasher,
     return rated.select("segment", "rare", F.explode(seeds_of("words.word", "words.chance", "rare")).alias("seed"))
 
 
-def _outside_templates(ngram_uses: DataFrame, options: LeakOptions) -> DataFrame:
-    """A phrase that thousands of items start with would join each passage that has it to all of them."""
+def _seeds(ngram_uses: DataFrame, segments: DataFrame, options: LeakOptions) -> DataFrame:
+    """The segments that each seed leads to.
+
+    A phrase that thousands of items start with would join each passage that has it to all of them. Such a ``shared``
+    seed leads only to the segment with the most of them, which stands for the others.
+    """
     uses = ngram_uses.groupBy("seed").agg(F.count("*").alias("uses"))
-    return (
+    marked = (
         lookup_join(ngram_uses, uses, ["seed"], ["segment"])
         .withColumn("usual", F.expr("percentile(uses, 0.5) OVER (PARTITION BY segment)"))
-        .where(f"uses <= greatest(usual, {options.max_seed_items})")
-        .select("segment", "rare", "seed")
+        .withColumn("shared", F.expr(f"uses > greatest(usual, {options.max_seed_items})"))
+        .withColumn("n_shared", F.expr("count_if(shared) OVER (PARTITION BY segment)"))
+    )
+    marked = materialize(marked, "marked-ngrams")
+    representatives = (
+        marked.where("shared")
+        .join(segments, "segment")
+        .groupBy("seed", "shared")
+        .agg(F.expr("min(struct(-n_shared, item_id, xxhash64(segment_words), segment, rare)) AS chosen"))
+        .select("chosen.segment", "chosen.rare", "seed", "shared")
     )
+    return marked.where("NOT shared").select(*representatives.columns).union(representatives)
 
 
 def _word_counts(docs: DataFrame, wanted: HashFilter, hasher: WordHasher) -> DataFrame:

@@ -82,6 +82,20 @@ def test_a_short_item_outlasts_any_one_edit_unless_its_other_words_are_common(sm
     assert [row.item_id for row in sorted(found.collect())] == [item_id for item_id, _ in copies]
 
 
+def test_a_copied_context_is_found_however_many_items_share_it(small):
+    contexts = {count: prose(count, 14) for count in (16, 17, 60)}
+    ids = [(100 * count + n, context) for count, context in contexts.items() for n in range(count)]
+    items = [(item_id, f"{context} {prose(item_id, 25)}") for item_id, context in ids]
+    copies = [*contexts.values(), " ".join(contexts[60].split()[:8]), items[-1][1]]
+    rows = [(n, f"{prose(n + 70, 300)} {text} {prose(n + 80, 300)}") for n, text in enumerate(copies)]
+    # A clean document through which the corpus knows all words of the items.
+    rows.append((5, " ".join(sorted({word for _, text in items for word in text.split()}))))
+    docs, benchmark = table(small, rows), table(small, items, ITEMS)
+    found = [(row.n_items, row.shared_passage) for row in sorted(find_leaks(docs, benchmark).collect())]
+    assert found == [(16, False), (0, True), (0, True), (0, False), (1, True), (0, False)]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 5]
+
+
 def test_the_sample_corpus_has_the_leaks_that_a_text_search_finds(small, sample_dir):
     def stretches(text):
         words = re.findall(r"[^\W_]+", text.casefold())
@@ -102,7 +116,7 @@ def test_only_the_contaminated_one_of_two_rows_with_one_id_is_dropped(small):
 
 def test_without_items_everything_is_clean(small):
     found = find_leaks(table(small, [(1, "some words here")]), table(small, [], ITEMS))
-    assert found.collect() == [(1, False, 0, None, None, None)]
+    assert found.collect() == [(1, False, 0, None, None, None, False)]
 
 
 def test_the_filter_has_all_its_members_and_hardly_any_stranger(small):
