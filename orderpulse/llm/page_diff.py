@@ -23,7 +23,7 @@ from orderpulse.llm.alignment import common_subsequence
 from orderpulse.llm.batches import slices, texts
 from orderpulse.llm.html_lines import ARTICLE, FURNITURE, Page, read_page
 from orderpulse.llm.keys import hot_keys, sliced
-from orderpulse.operators.ordered import following, previous
+from orderpulse.operators.ordered import following, previous, running_sum
 from orderpulse.operators.skew import salted_join
 from orderpulse.operators.tasks import ship_with_tasks
 from orderpulse.storage.scratch import materialize
@@ -32,6 +32,8 @@ ship_with_tasks(__name__)
 
 # Groups: the host without user and port, and the path with its query.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?([^#]*)"
+# Pages that differ by less than this differ by a date or a counter, not by a story.
+_STAMP_CHARS = 50
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -39,44 +41,94 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` is the remaining blocks, joined by blank lines; it is empty for null or textless HTML. The neighbour is
     the page before or after in path order, whichever shares more of the path, the earlier on a tie. Copies of a
-    page, repeated rows among them, are not its neighbours. A page without a neighbour, or without a host in its URL,
-    is cleaned by its markup alone.
+    page, repeated rows among them, are not its neighbours, and a page with only revisions beside it takes the nearest
+    other story. Where three or more pages make up a host and all look like revisions, the lines that they all have
+    are the template, unless little more than a date would be left. Any other page without a neighbour, or without a
+    host in its URL, is cleaned by its markup alone.
     """
     host, path = F.lower(F.regexp_extract("url", _URL, 1)).alias("host"), F.regexp_extract("url", _URL, 2).alias("path")
     located = pages.select("page_id", "url", "html", host, path)
     story = F.struct("host", "parsed.story").alias("story")
 
     # Copies of a story stand in the order once, under their lowest path, so that their neighbours are other stories.
-    outline = F.arrow_udf(_outlines, "struct<story long, headline long, hashes array<long>>")
+    outline = F.arrow_udf(_outlines, "struct<story long, headline long, hashes array<long>, sizes array<int>>")
+    model = F.struct("path", "parsed.headline", "parsed.hashes", "parsed.sizes")
     stories = (
         located.where("host != ''")
         .withColumn("parsed", outline("html"))
         .groupBy(story)
-        .agg(F.min(F.struct("path", "parsed.headline", "parsed.hashes")).alias("model"), F.count("*").alias("count"))
+        .agg(F.min(model).alias("model"), F.count("*").alias("count"))
     )
     stories = materialize(stories, "stories")
     models = stories.where("size(model.hashes) > 0").select("story", "story.host", "model.path", "model")
     in_order = sliced(models, "host", ["path", "story"])
     neighbours = in_order.scan(models, before=previous("model"), after=following("model"))
+    adjacent = (F.col(side).dropFields("sizes").alias(side) for side in ("before", "after"))
 
     parsed = located.withColumn("parsed", F.arrow_udf(_packed, "struct<story long, page binary>")("html"))
     # Pages without a host have no neighbour. A key of its own keeps each from the task of all the others.
     parsed = parsed.withColumn("host", F.expr("IF(host != '', host, concat('/', xxhash64(page_id, url)))"))
     paired = salted_join(
         parsed.select("page_id", "url", "path", story, "parsed.page"),
-        neighbours.select("story", "before", "after"),
+        neighbours.select("story", *adjacent).join(_beyond_revisions(neighbours), "story", "left"),
         hot_keys(stories, "story", ["page_id", "url"]),
         "left",
     )
     difference = F.arrow_udf(_differences, "struct<text string, neighbour_path string, n_shared_lines long>")
-    result = difference(F.struct("page", "path", "before", "after")).alias("result")
+    result = difference(F.struct("page", "path", "before", "after", "earlier", "later", "host_lines")).alias("result")
     return paired.select("page_id", "url", result).select("page_id", "url", "result.*")
 
 
+def _beyond_revisions(neighbours: DataFrame) -> DataFrame:
+    """Per ``story`` in a run of revisions, the stories ``earlier`` and ``later`` than the run.
+
+    A run that is its whole host has neither, and gets the ``host_lines`` that all its stories have instead.
+    """
+    # Otherwise the optimiser would compare the pages twice, for the filter and for the result.
+    linked = F.arrow_udf(_links, "boolean").asNondeterministic()
+    members = (
+        neighbours.withColumns({"starts": ~linked("model", "before"), "ends": ~linked("model", "after")})
+        .where("NOT (starts AND ends)")
+        .withColumns({"earlier": F.expr("IF(starts, before, NULL)"), "later": F.expr("IF(ends, after, NULL)")})
+        .select("story", "host", "path", "model.hashes", "starts", "earlier", "later")
+    )
+    members = materialize(members, "revisions")
+    members = sliced(members, "host", ["path", "story"]).scan(members, number=running_sum("IF(starts, 1L, 0L)"))
+    members = materialize(members.withColumn("run", F.struct("host", "number")), "numbered-revisions")
+    ends = (F.max(side).dropFields("sizes").alias(side) for side in ("earlier", "later"))
+    runs = materialize(members.groupBy("run").agg(*ends, F.count("*").alias("count")), "runs")
+    hot = hot_keys(runs, "run", ["story"])
+    whole_hosts = runs.where("earlier IS NULL AND later IS NULL AND count > 2").select("run", "count")
+    templates = (
+        salted_join(members.select("run", "story", "hashes"), whole_hosts, hot)
+        .select("run", "count", F.explode(F.array_distinct("hashes")).alias("line"))
+        .groupBy("run", "count", "line")
+        .agg(F.count("*").alias("uses"))
+        .where("uses = count")
+        .groupBy("run")
+        .agg(F.collect_list("line").alias("host_lines"))
+    )
+    beyond = salted_join(members.select("run", "story"), runs.join(templates, "run", "left"), hot)
+    return materialize(beyond.select("story", "earlier", "later", "host_lines"), "beyond-revisions")
+
+
 def _outlines(column: pa.Array) -> pa.Array:
     pages = map(read_page, texts(column))
-    outlines = ((_story(page), _hash(page.headline), list(map(_hash, page.lines))) for page in pages)
-    return pa.array(outlines, pa.struct({"story": pa.int64(), "headline": pa.int64(), "hashes": pa.list_(pa.int64())}))
+    outlines = ((_story(page), _hash(page.headline), list(map(_hash, page.lines)), _sizes(page)) for page in pages)
+    lists = {"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
+    return pa.array(outlines, pa.struct({"story": pa.int64(), "headline": pa.int64(), **lists}))
+
+
+def _links(models: pa.Array, others: pa.Array) -> pa.Array:
+    """Whether either page of each pair looks like a revision of the other, in whatever order they have their lines."""
+
+    def revises(model: dict, other: dict) -> bool:
+        known = set(other["hashes"])
+        shared = sum(size for line, size in zip(model["hashes"], model["sizes"]) if line in known)
+        return _is_revision(shared / max(sum(model["sizes"]), 1), model["headline"], other["headline"])
+
+    pairs = ((model.as_py(), other.as_py()) for model, other in zip(models, others))
+    return pa.array((b is not None and (revises(a, b) or revises(b, a)) for a, b in pairs), pa.bool_())
 
 
 def _packed(column: pa.Array) -> pa.Array:
@@ -90,22 +142,40 @@ def _differences(column: pa.Array) -> pa.Array:
 
     def difference(row: dict) -> tuple:
         page = Page(*json.loads(unpacker.decompress(row["page"])))
-        return _difference(page, row["path"], list(filter(None, (row["before"], row["after"]))))
+        pairs = (row["before"], row["after"]), (row["earlier"], row["later"])
+        neighbours = [other for pair in pairs for other in _nearest_first(row["path"], pair)]
+        return _difference(page, neighbours, row["host_lines"] or [])
 
     result = pa.struct({"text": pa.string(), "neighbour_path": pa.string(), "n_shared_lines": pa.int64()})
     return pa.concat_arrays([pa.array(map(difference, part.to_pylist()), result) for part in slices(column, 256)])
 
 
-def _difference(page: Page, path: str, neighbours: list[dict]) -> tuple[str, str | None, int]:
-    hashes, sizes = (np.fromiter(map(measure, page.lines), np.int64) for measure in (_hash, len))
+def _nearest_first(path: str, others: tuple[dict | None, ...]) -> list[dict]:
+    return sorted(filter(None, others), key=lambda other: -len(os.path.commonprefix([path, other["path"]])))
+
+
+def _difference(page: Page, neighbours: list[dict], host_lines: list[int]) -> tuple[str, str | None, int]:
+    hashes, sizes = np.fromiter(map(_hash, page.lines), np.int64), np.array(_sizes(page), np.int64)
     body, spared = np.array(page.zones) != FURNITURE, np.array(page.zones) == ARTICLE
-    for neighbour in sorted(neighbours, key=lambda other: -len(os.path.commonprefix([path, other["path"]]))):
+    template = np.isin(hashes, np.array(host_lines, np.int64))
+    template &= sizes[~template].sum() >= _STAMP_CHARS
+    deleted, path = template, None
+    for neighbour in neighbours:
         shared = common_subsequence(hashes, np.array(neighbour["hashes"]))
-        share = sizes[shared & body].sum() / max(sizes[body].sum(), 1)
-        is_revision = share == 1 or share > 0.5 and neighbour["headline"] == _hash(page.headline) != 0
-        if not is_revision:
-            return "\n\n".join(compress(page.lines, body & ~shared | spared)), neighbour["path"], int(shared.sum())
-    return "\n\n".join(compress(page.lines, body)), None, 0
+        share = sizes[shared & ~template].sum() / max(sizes[~template].sum(), 1)
+        if not _is_revision(share, _hash(page.headline), neighbour["headline"]):
+            deleted, path = shared | template, neighbour["path"]
+            break
+    return "\n\n".join(compress(page.lines, body & ~deleted | spared)), path, int(deleted.sum())
+
+
+def _is_revision(share: float, headline: int, other_headline: int) -> bool:
+    return share == 1 or share > 0.5 and headline == other_headline != 0
+
+
+def _sizes(page: Page) -> list[int]:
+    """The length of each line; furniture counts for nothing."""
+    return [0 if zone == FURNITURE else len(line) for line, zone in zip(page.lines, page.zones)]
 
 
 def _story(page: Page) -> int:

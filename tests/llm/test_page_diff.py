@@ -50,6 +50,24 @@ def test_copies_revisions_and_quoted_paragraphs_do_not_erase_a_story(small):
     assert [row.text.split("\n\n") for row in found] == expected
 
 
+def test_a_run_of_revisions_and_a_title_that_all_pages_carry_do_not_keep_the_template(skewed):
+    def one_title(blocks):
+        return "<title>Gazette</title>" + "".join(f"<div>{block}</div>" for block in [prose(7, 60), *blocks, "Imprint"])
+
+    revised = [[*story(3), day] for day in ("Monday", "Tuesday", "Friday", "Sunday")]
+    notes = [story(n)[:1] for n in range(10, 14)]
+    hosts = {
+        "inner": [(unmarked_page("news", blocks), blocks) for blocks in (story(1), *revised, story(2))],
+        "first": [(unmarked_page("news", blocks), blocks) for blocks in (*revised, story(2))],
+        "notes": [(one_title(blocks), blocks) for blocks in notes],
+        "mixed": [(one_title(blocks), blocks) for blocks in (*notes[:2], *revised, *notes[2:])],
+        "alone": [(one_title(blocks), [prose(7, 60), *blocks, "Imprint"]) for blocks in revised],
+    }
+    cases = {f"http://{host}.example/{n}": case for host, pages in hosts.items() for n, case in enumerate(pages)}
+    found = extract_main_text(table(skewed, [(1, url, page) for url, (page, _) in cases.items()], SCHEMA)).collect()
+    assert {row.url: row.text.split("\n\n") for row in found} == {url: blocks for url, (_, blocks) in cases.items()}
+
+
 def test_odd_rows(small):
     paragraphs = [f"line {n}" for n in range(30_000)]
     rows = [(1, None, None), (2, "", ""), (3, "no url", "just text"), (None, "http://a.example", "<p>x")]
