@@ -137,7 +137,7 @@ KINDS = (
     Kind(
         "spelled_email",
         rf"(?<!{_LOCAL_PART}){_LOCAL_PART}++(?:{_AT}| (?i:at) ){_LABEL}(?:(?:{_DOT}| (?i:dot) |\.){_LABEL})++",
-        needs=r"(?i)[\[({ ](?:at[\])}]|dot\b)",
+        needs=rf"(?i)[\[({{ ](?:at(?:[\])}}]| {_LABEL}\.{_LABEL})|dot\b)",
         is_valid=_by_form(yes=_AT),
         known=_MAIL_DOMAINS,
         excluded=f"{_ROLE_ACCOUNTS} www",
@@ -146,7 +146,7 @@ KINDS = (
     Kind(
         "ipv6",
         r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
-        needs="[0-9]",
+        needs=":[0-9A-Fa-f]{1,4}:",
         is_valid=lambda match: match.rlike("^(?:[^:]+:){7}[^:]+$|::"),
         cues=_NETWORK_CUES,
     ),

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderpulse.llm import jobs, personal_data
 from orderpulse.llm.personal_kinds import KINDS
@@ -57,6 +58,19 @@ def test_base_spans_equal_those_of_the_plain_patterns_on_odd_and_dense_texts(sma
     assert bag(span_report(found.spans, PLAIN_RULES).drop("spans")) == plain_report(rows)
 
 
+def test_each_kind_finds_the_same_matches_with_and_without_its_prefilter(small):
+    ats, dots = (" at ", " AT ", "[at]", " (At) ", "{at} "), (".", " dot ", " DOT ", "[dot]", " (dot) ")
+    samples = [f"john{at}mail-box{dot}example" for at in ats for dot in dots]
+    samples += ["x@y.example", "10.0.0.1", "4111 1111 1111 1111", "+49 30 1234567", "2001:db8::1", "dead:beef::cafe"]
+    samples += ["DE89 3704 0044 0532 0130 00", "123-45-6789", "(555) 010-0199", "12345678", "1.2.1990", "12 Elm Street"]
+    samples += ["Jane Smith", "José Q. Pérez-López"]
+    texts = [(text,) for sample in samples for text in (sample, f"please contact {sample} today")]
+    docs = small.createDataFrame(texts, "text string").coalesce(1).localCheckpoint()
+    for kind in KINDS:
+        matching = docs.where(F.col("text").rlike(kind.pattern))
+        assert bag(matching.where(F.col("text").rlike(kind.needs))) == bag(matching) != Counter(), kind.name
+
+
 def test_the_classifier_adds_what_the_labelers_support(small):
     cases = {
         "🥞 Dear Maria Schneider, hello": [("person", "Maria Schneider")],
