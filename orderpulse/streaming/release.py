@@ -29,9 +29,10 @@ class DueEventRelease(StreamJob):
     There are no timers. The stream works out every event's poll, publishes those whose poll has been held, and
     files the rest by due time; :meth:`poll` then releases a time range of that table. ``first_poll`` is where
     the clock stands when the job is created, and is ignored when it resumes.
-    """
 
-    reads_batch_repeatedly = True
+    A batch is not cached, as its messages take over ten times the bytes of its files. The due and the held events
+    are each chosen from the source, and only then written as JSON, so every message is still built once.
+    """
 
     def __init__(self, spark: SparkSession, root: str, first_poll: datetime, interval: timedelta = POLL_INTERVAL):
         super().__init__(spark, root)
@@ -43,22 +44,14 @@ class DueEventRelease(StreamJob):
         self._clock = max(polls, default=int(folders.pin_text(spark, root, "first_poll", str(micros(first_poll)))))
 
     def plan(self, events: DataFrame) -> DataFrame:
-        fields = ", ".join(f"{name} AS {_MESSAGE_FIELDS[name]}" for name in events.columns if name in _MESSAGE_FIELDS)
         timed = typed_statuses(events).where("ts IS NOT NULL")
-        messages = to_messages(
-            timed.withColumn("due_at", next_tick("greatest(ts, arrived_at)", self._interval)),
-            "order_id",
-            F.expr(f"struct({fields})"),
-            seq="seq",
-            ts="unix_micros(ts)",
-            due_at="unix_micros(due_at)",
-        )
-        return messages.selectExpr("*", "timestamp_micros(headers.due_at) AS due_at")
+        return timed.withColumn("due_at", next_tick("greatest(ts, arrived_at)", self._interval))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         is_due = F.col("due_at") <= instant(self._clock)
-        self.output.publish(batch.where(is_due).drop("due_at"), f"batch-{batch_id}")
-        self._held.write(batch.where(~is_due), batch_id)
+        self.output.publish(_messages(batch.where(is_due)), f"batch-{batch_id}")
+        held = _messages(batch.where(~is_due))
+        self._held.write(held.selectExpr("*", "timestamp_micros(headers.due_at) AS due_at"), batch_id)
 
     def poll(self, now: datetime) -> None:
         """Release the held events that have become due by ``now``. Call it after the stream has caught up."""
@@ -70,3 +63,10 @@ class DueEventRelease(StreamJob):
     def waiting(self) -> DataFrame:
         """The messages that are still held, with their ``due_at``."""
         return self._held.read(since=self._clock + 1)
+
+
+def _messages(events: DataFrame) -> DataFrame:
+    fields = ", ".join(f"{name} AS {_MESSAGE_FIELDS[name]}" for name in events.columns if name in _MESSAGE_FIELDS)
+    return to_messages(
+        events, "order_id", F.expr(f"struct({fields})"), seq="seq", ts="unix_micros(ts)", due_at="unix_micros(due_at)"
+    )

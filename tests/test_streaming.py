@@ -25,6 +25,7 @@ from orderpulse.streaming.changelog import CatalogDecoder
 from orderpulse.streaming.decoding import EventDecoder
 from orderpulse.streaming.enrichment import ItemEnricher
 from orderpulse.streaming.ingestion import ItemIngest, OrderIngest, PositionUpsert
+from orderpulse.streaming.release import DueEventRelease
 from orderpulse.streaming.status_join import OrderStatusJoin
 from orderpulse.streaming.stores import OverviewFeed
 from tests import awkward_data
@@ -222,6 +223,29 @@ def test_following_releases_held_events_although_no_row_comes(spark, producer, m
     assert rows_of(events.select("order_id", "released_at")) == [("later", None), ("soon", NOW + 10 * SECOND)]
 
 
+def test_a_release_builds_each_message_on_its_way_out_and_caches_none(spark, producer, monkeypatch):
+    plans = []
+
+    def watched(sink):
+        def write(self, messages, name):
+            plans.append(physical_plan(messages))
+            sink(self, messages, name)
+
+        return write
+
+    monkeypatch.setattr(FileTopic, "publish", watched(FileTopic.publish))
+    monkeypatch.setattr(Table, "write", watched(Table.write))
+    producer.send(status_events=[status("due", NOW - SECOND, "X"), status("held", NOW, "X")])
+    job = DueEventRelease(spark, producer.output, first_poll=NOW).run(producer.source.stream("status_events"))
+    assert rows_of(job.output.read().select("msg_key")) == [("due",)]
+    assert rows_of(job.waiting().select("msg_key")) == [("held",)]
+    assert len(plans) == 2
+    for plan in plans:
+        after_choosing, _, while_choosing = plan.partition("Filter ")
+        assert "InMemory" not in plan
+        assert "StructsToJson" in after_choosing and "StructsToJson" not in while_choosing
+
+
 def test_the_feed_counts_an_order_from_its_arrival_and_falls_to_zero_in_an_outage(spark, producer):
     feed = OverviewFeed(spark, producer.output)
 
