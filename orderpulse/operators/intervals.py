@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.times import floor_time, micros, shift_time
-from orderpulse.operators.ordered import SLICE
+from orderpulse.operators.ordered import SLICE, spread_like_scan
 from orderpulse.operators.skew import HotKeys, salted_join
 
 _MAX_SPANS = 128
@@ -78,13 +78,14 @@ def merge_touching(intervals: DataFrame, keys: Sequence[str], measures: Mapping[
     aggregate of it that can be applied to its own results again, such as a sum.
 
     Runs are merged within each slice first. Only the first and last run of a slice can go on in another, so
-    the second pass brings together no more than two rows per slice of a key.
+    the second pass brings together no more than two rows per slice of a key. Both run in as many tasks as the scan.
     """
     local = _merge(intervals, [*keys, SLICE], measures)
     per_slice = f"OVER (PARTITION BY {', '.join(keys)}, {SLICE})"
     at_border = f"started_at IN (min(started_at) {per_slice}, max(started_at) {per_slice})"
     marked = local.withColumn("_inner_run", F.expr(f"IF({at_border}, NULL, started_at)"))
-    return _merge(marked, [*keys, "_inner_run"], measures).drop("_inner_run")
+    across_slices = [*keys, "_inner_run"]
+    return _merge(spread_like_scan(marked, across_slices), across_slices, measures).drop("_inner_run")
 
 
 def _merge(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:

@@ -43,25 +43,34 @@ class HotKeys:
     row_id: Sequence[str]
     pieces: Mapping[int, int]
     rows_per_piece: float = 1
+    total_rows: float = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], min_rows: int | None = None) -> HotKeys:
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_id: Sequence[str],
+        min_rows: int | None = None,
+        tasks: int | None = None,
+    ) -> HotKeys:
         """Estimate the sizes of the largest keys. ``row_id`` names columns that tell the rows of a key apart.
 
         Keys with fewer than ``min_rows`` rows, by default ``spark.orderpulse.hotKeyMinRows``, are never hot.
+        The rows are to be shared among ``tasks``, by default one per shuffle partition.
         """
         spark = rows.sparkSession
         min_rows = min_rows or hot_key_min_rows(spark)
         rate = probe_rate(spark, min_rows)
         # Without keys the one group is the whole frame, which is never left to a single task.
         min_probes = min_rows * rate if keys else 0
-        most = min(2 * shuffle_partitions(spark), _MAX_PIECES)
+        most = min(2 * (tasks or shuffle_partitions(spark)), _MAX_PIECES)
         sizes = probe(rows, row_id, rate).selectExpr(f"{_key_hash(keys)} AS key").rollup("key").count()
         # At most `most` keys can each hold more than 1/most of the rows; the roll-up's total is one row more.
         largest = dict(sizes.where(f"count > {min_probes}").orderBy(F.desc("count")).take(most + 1))
         share = largest.pop(None, 0) / most
         pieces = {key: math.ceil(count / share) for key, count in largest.items() if count > share}
-        return cls(keys, row_id, pieces, max(share / rate, 1))
+        return cls(keys, row_id, pieces, max(share / rate, 1), share * most / rate)
 
     @property
     def key_hash(self) -> str:

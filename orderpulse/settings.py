@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.orderpulse.broadcastBytes"
 HOT_KEY_MIN_ROWS = "spark.orderpulse.hotKeyMinRows"
 ROWS_PER_STEP = "spark.orderpulse.rowsPerStep"
+ROWS_PER_TASK = "spark.orderpulse.rowsPerTask"
 MAX_FILES_PER_TRIGGER = "spark.orderpulse.maxFilesPerTrigger"
 MAX_BYTES_PER_TRIGGER = "spark.orderpulse.maxBytesPerTrigger"
 
@@ -44,6 +45,11 @@ def rows_per_step(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_STEP, str(1_000_000 * shuffle_partitions(spark))))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows that an ordered scan gives a task on average. It leaves room for joins that multiply them."""
+    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+
+
 def trigger_limits(spark: SparkSession) -> dict[str, str]:
     """File stream options that bound one micro-batch: the user's, or 256 MB per shuffle partition."""
     limits = {
